@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 
 
 def fit_probability(cells: DataFrame, features: Sequence[Column]) -> Column:
@@ -19,7 +19,7 @@ def fit_probability(cells: DataFrame, features: Sequence[Column]) -> Column:
     """
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
     outcomes = F.expr("posexplode(array(double(n_no), double(n_yes))) AS (label, weight)")
-    examples = checkpoint(cells.select(vector.alias("features"), outcomes).where("weight > 0"))
+    examples = materialize(cells.select(vector.alias("features"), outcomes).where("weight > 0"))
     weights = dict(examples.groupBy("label").sum("weight").collect())
     total = sum(weights.values())
     if len(weights) < 2:

@@ -18,7 +18,7 @@ from dimhist.models.logistic import fit_probability
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.joins import join_on
 from dimhist.operators.presence import Snapshots, sole_handovers
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 
 
 def match_members(
@@ -37,12 +37,12 @@ def match_members(
     traits into features with few distinct values. Decoys need three snapshots; with fewer, nothing
     is proposed.
     """
-    events = checkpoint(_events(snapshots, keys, traits))
+    events = materialize(_events(snapshots, keys, traits))
     pairs = _candidates(events, keys, signatures)
     features = compare(F.col("_gone"), F.col("_joined"))
     names = [f"_feature_{index}" for index in range(len(features))]
     known = (F.nvl(feature.cast("double"), F.lit(0.0)).alias(name) for feature, name in zip(features, names))
-    pairs = checkpoint(pairs.select("snapshot", "leaver", "joiner", "_decoy", *known))
+    pairs = materialize(pairs.select("snapshot", "leaver", "joiner", "_decoy", *known))
 
     # Real candidates come from one more pair of snapshots than decoys do.
     by_chance = f"count_if(_decoy) * {(snapshots.count - 1) / max(snapshots.count - 2, 1)}D"

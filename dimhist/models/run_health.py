@@ -14,7 +14,7 @@ from dimhist.functions.columns import pack
 from dimhist.functions.compare import differs
 from dimhist.operators.facts import look_up
 from dimhist.operators.staging import dated, stage
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 
 # The median absolute deviation of a normal distribution, in standard deviations.
@@ -56,7 +56,7 @@ def _measures(feed: DataFrame, dimension: DataFrame, spec: DimensionSpec, column
     at = F.col("snapshot_date").cast(dimension.schema["begin_date"].dataType)
     records = staged.select(*spec.keys, "snapshot_date", at.alias("_time"), pack(spec.attributes).alias("_now"))
     # Records are compared with the dimension, not with the run before, which may be the faulty one.
-    compared = look_up(checkpoint(records), dimension, spec.keys, "_time", spec.attributes)
+    compared = look_up(materialize(records), dimension, spec.keys, "_time", spec.attributes)
     is_known = F.isnotnull("applies")
 
     def share(test: Column) -> Column:

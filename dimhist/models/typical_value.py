@@ -6,34 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.operators.joins import join_on
-from dimhist.sources.scratch import checkpoint
+from dimhist.operators.summaries import summarize
+from dimhist.sources.scratch import materialize
 
-# The finest group is trusted from this many rows on, the fewest that outvote one wrong value.
+# The finest groups are small and noisy. One is heard from three rows on, the fewest that outvote a
+# wrong value, and its parent group weighs against it like ten rows of its own.
 _TRUSTED_ROWS = 3
+_PARENT_WEIGHT = 10
+# Values are counted on a logarithmic scale, in steps of a thousandth.
+_STEPS = 1000
 
 
 def typical_values(examples: DataFrame, wanted: DataFrame, traits: Sequence[str], value: str, name: str) -> DataFrame:
-    """``wanted`` with an estimate of ``value``, null only if there are no ``examples`` at all.
+    """``wanted`` with an estimate of ``value``, null only if no row of ``examples`` has a value.
 
     The estimate is the median of the examples that share the longest run of ``traits``, which go
-    from the most to the least telling. A median has the least absolute error on any scale, the
-    logarithmic one too, and ignores the wild values of a raw feed. All the medians come from one
-    pass, as sketches of a fixed size.
+    from the most to the least telling. A median has the least absolute error, and ignores the wild
+    values of a raw feed. The examples are read once, into a histogram.
     """
-    prefixes = [list(traits[:length]) for length in range(len(traits), -1, -1)]
-    medians = examples.rollup(*traits).agg(
-        (len(traits) - F.bit_count(F.grouping_id())).alias("_length"),
-        F.percentile_approx(value, 0.5, 1000).alias("_median"),
-        F.count(value).alias("_rows"),
-    )
-    medians = checkpoint(medians.where(f"_length < {len(traits)} OR _rows >= {_TRUSTED_ROWS}"))
-
-    estimates = wanted
-    for prefix in prefixes:
-        level = medians.where(f"_length = {len(prefix)}")
-        level = level.select(*prefix, "_length", F.col("_median").alias(f"_median_{len(prefix)}"))
-        if prefix:
-            estimates = join_on(estimates, level.drop("_length"), prefix, "left")
-        else:
-            estimates = estimates.withColumn("_median_0", level.agg(F.max("_median_0")).scalar())
-    return estimates.select(*wanted.columns, F.coalesce(*(f"_median_{len(p)}" for p in prefixes)).alias(name))
+    step = F.round(F.log(value) * _STEPS).cast("int").alias("_step")
+    histogram = examples.groupBy(*traits, step).agg(F.expr("count(*) AS _count"))
+    length = (len(traits) - F.bit_count(F.grouping_id())).alias("_length")
+    prefixes = [list(traits[:size]) for size in range(len(traits), -1, -1)]
+    groups = histogram.groupingSets([[*prefix, "_step"] for prefix in prefixes], *traits, "_step")
+    medians = summarize(groups.agg(length, F.expr("sum(_count) AS _count")), ["_length", *traits], "_step", "_count")
+    medians = materialize(medians.where(f"_length < {len(traits)} OR n_values >= {_TRUSTED_ROWS}"))
+
+    estimates = wanted.withColumn("_parent", F.lit(None).cast("double"))
+    for prefix in prefixes[1:-1]:
+        level = medians.where(f"_length = {len(prefix)}").select(*prefix, "median")
+        estimates = join_on(estimates, level, prefix, "left")
+        estimates = estimates.withColumn("_parent", F.coalesce("_parent", "median")).drop("median")
+    overall = medians.where("_length = 0").select("median").scalar()
+    estimates = estimates.withColumn("_parent", F.coalesce("_parent", overall))
+    finest = medians.where(f"_length = {len(traits)}").select(*traits, "median", "n_values")
+    pull = f"nvl((median - _parent) * n_values / (n_values + {_PARENT_WEIGHT}), 0)"
+    estimate = F.expr(f"exp((_parent + {pull}) / {_STEPS})").alias(name)
+    return join_on(estimates, finest, traits, "left").select(*wanted.columns, estimate)

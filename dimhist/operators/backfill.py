@@ -12,7 +12,7 @@ from dimhist.operators.joins import join_on
 from dimhist.operators.merge import upsert
 from dimhist.operators.numbering import assign_keys, highest_key
 from dimhist.operators.staging import stage
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 
 
@@ -30,7 +30,7 @@ def backfill(dimension: DataFrame, source: DataFrame, spec: DimensionSpec, as_of
     late = stage(source, spec, dimension.schema).select(*spec.keys, pack(spec.attributes).alias("_late"))
     spanning = dimension.where(spans)
     paired = join_on(spanning, late, spec.keys).withColumn("_stored", pack(spec.attributes))
-    split = checkpoint(paired.where(differs("_stored", "_late", spec.type2, dimension.schema)).drop("_stored"))
+    split = materialize(paired.where(differs("_stored", "_late", spec.type2, dimension.schema)).drop("_stored"))
 
     first_parts = split.withColumns({"end_date": at, "most_recent": F.lit("N")})
     late_values = {name: F.col("_late")[name] for name in spec.attributes}

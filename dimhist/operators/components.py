@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.operators.joins import join_on
-from dimhist.sources.scratch import set_down
+from dimhist.sources.scratch import materialize
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has one column of distinct, orderable values, and ``links`` two columns of them.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = set_down(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+    edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
     while not _only_stars(edges):
-        edges = set_down(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)))
 
     leaves = edges.withColumnRenamed("parent", "root")
     sizes = leaves.groupBy("root").agg(F.expr("count(*) + 1 AS size"))

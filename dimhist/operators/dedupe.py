@@ -23,4 +23,5 @@ def dedupe(rows: DataFrame, keys: Sequence[str], rank_by: Sequence[str] = ()) ->
     row, row_type = pack(ranking), StructType([rows.schema[name] for name in ranking])
     best = F.max_by(row, comparable(row, row_type)) if holds_map(row_type) else F.max(row)
     columns = [quoted(name) if name in keys else f"_best.{quoted(name)}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(best.alias("_best")).selectExpr(*columns)
+    # The aggregation sorts by its keys, and a leading hash settles most comparisons in one step.
+    return rows.groupBy(F.xxhash64(pack(keys)), *keys).agg(best.alias("_best")).selectExpr(*columns)

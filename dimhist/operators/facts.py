@@ -18,7 +18,7 @@ from dimhist.operators.numbering import assign_keys, highest_key
 from dimhist.operators.periods import periods
 from dimhist.operators.sequences import last_known, running_sum, total
 from dimhist.operators.temporal import as_of_join, timeline
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 
 
 def look_up(
@@ -55,7 +55,7 @@ def restated_keys(
     def changes(state: DataFrame, name: str) -> DataFrame:
         return periods(state, keys).select(*keys, F.expr("valid_from AS _at"), F.expr(f"struct(applies.key) AS {name}"))
 
-    events = checkpoint(changes(old, "_old").unionByName(changes(new, "_new"), allowMissingColumns=True))
+    events = materialize(changes(old, "_old").unionByName(changes(new, "_new"), allowMissingColumns=True))
     ordered = timeline(facts.where(all_present([*keys, time])), events, keys, time)
     keyed = ordered.scan(_was=last_known(F.col("_old")), _is=last_known(F.col("_new"))).rows
     restated = keyed.where("_is_fact AND NOT _was.key <=> _is.key")
@@ -77,7 +77,7 @@ def count_facts(dimension: DataFrame, facts: DataFrame, keys: Sequence[str], tim
     ).where("_at IS NOT NULL")
     instants = facts.where(all_present([*keys, time])).groupBy(*keys, time).agg(F.expr("count(*) AS _facts"))
     weight = F.expr("nvl(_facts, 0)")
-    counted = timeline(checkpoint(instants), edges, keys, time).scan(_before=running_sum(weight), _all=total(weight))
+    counted = timeline(materialize(instants), edges, keys, time).scan(_before=running_sum(weight), _all=total(weight))
     within = "sum(IF(_ends = 1, _before, IF(_endless, _all, 0) - _before)) AS _within"
     counts = counted.rows.where("NOT _is_fact").groupBy(F.expr("_tie AS key")).agg(F.expr(within))
     return dimension.join(counts, "key", "left").select(*dimension.columns, F.expr("nvl(_within, 0)").alias(name))

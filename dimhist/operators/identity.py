@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import all_present, pack, quoted
 from dimhist.functions.text import folded
 from dimhist.operators.components import components
-from dimhist.operators.joins import join_on
+from dimhist.operators.joins import join_on, split_by_repeated_key
 from dimhist.operators.presence import Snapshots, key_changes
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 
 
 def spelling_variants(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,7 +23,7 @@ def spelling_variants(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     group, or the least of several.
     """
     spellings = feed.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
-    spellings = checkpoint(spellings.withColumn("_folded", F.struct(*(folded(F.col(name)) for name in keys))))
+    spellings = materialize(spellings.withColumn("_folded", F.struct(*(folded(F.col(name)) for name in keys))))
     groups = spellings.groupBy("_folded").agg(
         F.min(F.struct(F.expr("-n_rows"), pack(keys).alias("spelling")))["spelling"].alias("preferred"),
         F.expr("count(*) AS _spellings"),
@@ -42,7 +42,8 @@ def typo_pairs(snapshots: Snapshots, keys: Sequence[str], column: str) -> DataFr
     """
     rest = [name for name in keys if name != column]
     members = snapshots.attendance(keys).where(all_present(keys) & (F.size("seen") < snapshots.count))
-    members = checkpoint(members.select(*rest, F.expr(f"struct({quoted(column)} AS text, seen) AS _member")))
+    members = materialize(members.select(*rest, F.expr(f"struct({quoted(column)} AS text, seen) AS _member")))
+    members, _ = split_by_repeated_key(members, rest)
 
     cuts = members.where("_member.text != ''").selectExpr("*", "explode(sequence(1, length(_member.text))) AS _cut")
     remainder = "xxhash64(concat(left(_member.text, _cut - 1), substr(_member.text, _cut + 1)))"
@@ -64,7 +65,7 @@ def typo_pairs(snapshots: Snapshots, keys: Sequence[str], column: str) -> DataFr
 
 def identity_chains(snapshots: Snapshots, keys: Sequence[str], changing: Sequence[str]) -> DataFrame:
     """``components`` of the members, linked where one took over from another with a changed key."""
-    attendance = checkpoint(snapshots.attendance(keys).where(all_present(keys)))
+    attendance = materialize(snapshots.attendance(keys).where(all_present(keys)))
     links = key_changes(attendance, keys, snapshots.count, changing).select("leaver", "joiner")
     return components(attendance.select(pack(keys)), links)
 

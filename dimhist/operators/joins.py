@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dimhist.functions.columns import pack, quoted
+from dimhist.functions.columns import fingerprint, pack, quoted
 from dimhist.functions.compare import same
+from dimhist.sources.scratch import materialize
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,6 +34,18 @@ def matched(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     return join_on(left, right.select(*keys).distinct(), keys, "semi")
 
 
+def split_by_repeated_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that certainly do not.
+
+    It spares costly steps the many rows that are alone. Keys are counted by their hashes, so the
+    shuffle is narrow; a collision only puts a lone row on the first side.
+    """
+    hashed = rows.withColumn("_hash", fingerprint(keys))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    shared, alone = (hashed.join(repeated, "_hash", how).drop("_hash") for how in ("semi", "anti"))
+    return shared, alone
+
+
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of two tables that are unique on ``keys``, as the structs ``_old`` and ``_new``."""
     old = left.select(pack(left.columns).alias("_old"))

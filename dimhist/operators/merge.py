@@ -80,7 +80,7 @@ def change_set(
         moment(as_of).cast(dimension.schema["begin_date"].dataType).alias("_at"),
     )
     changes = effects(steps, spec, close_absent).select("_change", *dimension.columns, "_origin")
-    keyed = fill_keys(changes, [*spec.keys, "_origin"], highest_key(dimension))
+    keyed = fill_keys(changes, [*spec.keys, "version", "_origin"], highest_key(dimension))
     return keyed.drop("_origin").withColumnRenamed("_change", label)
 
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits of row position.
 _POSITION_BITS = 33
@@ -29,9 +29,9 @@ def number_sorted(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number rows as they lie: by partition, then by position in it.
 
     Each task counts its own rows, and only one count per partition is collected. The rows are
-    checkpointed first, because range boundaries come from a sample and could differ between reads.
+    written down first, because range boundaries come from a sample and could differ between reads.
     """
-    placed = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_place, {_POSITION_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
@@ -55,6 +55,6 @@ def assign_keys(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFr
 
 def fill_keys(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     """Give surrogate keys to the rows whose ``key`` is null; only those are shuffled."""
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     fresh = assign_keys(rows.where("key IS NULL"), order, after)
     return rows.where("key IS NOT NULL").unionByName(fresh)

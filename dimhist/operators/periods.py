@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import all_present, pack, quoted
 from dimhist.operators.joins import join_on
 from dimhist.operators.sequences import following, in_order, running_sum
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 
 # The session setting for the most versions of one member that are gathered in one list.
 SHORT_HISTORY_ROWS = "spark.dimhist.shortHistoryRows"
@@ -34,7 +34,7 @@ def periods(dimension: DataFrame, keys: Sequence[str], columns: Sequence[str] =
     long = versions.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {limit}").drop("_size")
     if not long.count():
         return _periods_from_lists(versions, keys)
-    long = checkpoint(long)
+    long = materialize(long)
     return (
         _periods_from_lists(join_on(versions, long, keys, "anti"), keys)
         .unionByName(_periods_from_blocks(join_on(versions, long, keys, "semi"), keys))
@@ -70,12 +70,14 @@ def _periods_from_blocks(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     greatest among the few blocks that hold its number.
     """
     member = [quoted(name) for name in keys]
-    edges = versions.where(_LASTS).selectExpr(
+    interval = ["_version.begin_date", "_version.end_date"]
+    distinct = versions.where(_LASTS).groupBy(*keys, *interval).agg(F.expr("max(_version) AS _version"))
+    edges = materialize(distinct.select(*keys, "_version")).selectExpr(
         "*", "posexplode(array(_version.end_date, _version.begin_date)) AS (_begins, _at)"
     )
     edges = edges.selectExpr("*", "_at IS NULL AS _never", "_version.key AS _key")
     in_time = in_order(edges, keys, ["_never", "_at", "_begins", "_key"])
-    edges = checkpoint(in_time.scan(_number=running_sum(F.lit(1)), _next=following(["_at"])).rows)
+    edges = materialize(in_time.scan(_number=running_sum(F.lit(1)), _next=following(["_at"])).rows)
 
     ranges = edges.groupBy(*keys, "_key").agg(
         F.expr("min(_number) AS _low"), F.expr("max(_number) AS _high"), F.expr("max(_version) AS _version")

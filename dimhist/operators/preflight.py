@@ -21,7 +21,7 @@ from dimhist.layout import open_rows
 from dimhist.operators.joins import join_on
 from dimhist.operators.reconcile import row_counts
 from dimhist.operators.staging import member_of
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 
 PROBLEMS = ("null_key", "repeated_key", "several_open", "begins_after_run")
@@ -47,7 +47,7 @@ def hold_back(
     reason = joined_labels({problem: F.col(problem) > 0 for problem in PROBLEMS})
     aliases = [f"_member_{index}" for index in range(len(spec.keys))]
     doubtful = counts.select(*spec.keys, reason).toDF(*aliases, "_reason").where("_reason != ''")
-    doubtful = checkpoint(doubtful)
+    doubtful = materialize(doubtful)
     rows = source.withColumns(dict(zip(aliases, member_of(spec, dimension.schema))))
     sound = join_on(rows, doubtful, aliases, "anti")
     held = join_on(rows, doubtful, aliases).withColumnRenamed("_reason", "reason")

@@ -6,6 +6,7 @@ of the snapshots that hold it. That list is as short as the calendar however man
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -17,7 +18,7 @@ from dimhist.functions.columns import all_present, pack, quoted
 from dimhist.functions.dates import date_array
 from dimhist.layout import open_rows
 from dimhist.operators.joins import join_on
-from dimhist.operators.staging import snapshot_date, snapshot_dates
+from dimhist.operators.staging import dated
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,14 @@ class Snapshots:
 
     @classmethod
     def of(cls, feed: DataFrame, column: str) -> Snapshots:
-        """Number the snapshots of a feed that has its run dates in ``column``."""
-        dates = snapshot_dates(feed, column)
-        number = F.array_position(date_array(dates), snapshot_date(feed, column)).cast("int")
-        return cls(feed.withColumn("snapshot", number).drop(column).where("snapshot > 0"), dates)
+        """Number the snapshots of a feed that has its run dates, as M/d/yyyy text, in ``column``."""
+        # A calendar day has at most four spellings, which bounds what is collected and broadcast.
+        days = dict(dated(feed.select(F.col(column).alias("text"), column).distinct(), column).collect())
+        dates = sorted(set(days.values()))
+        number = {day: index for index, day in enumerate(dates, 1)}
+        numbers = F.from_json(F.lit(json.dumps({text: number[day] for text, day in days.items()})), "map<string,int>")
+        calendar = feed.sparkSession.range(0, 1, numPartitions=1).select(F.explode(numbers).alias(column, "snapshot"))
+        return cls(feed.join(F.broadcast(calendar), column).drop(column), dates)
 
     @property
     def count(self) -> int:
@@ -45,7 +50,12 @@ class Snapshots:
 
     def attendance(self, keys: Sequence[str]) -> DataFrame:
         """One row per member with the ascending numbers of the snapshots it is ``seen`` in."""
-        return self.rows.groupBy(*keys).agg(F.expr("sort_array(collect_set(snapshot)) AS seen"))
+        members = self.rows.groupBy(*keys)
+        if self.count >= 64:
+            return members.agg(F.expr("sort_array(collect_set(snapshot)) AS seen"))
+        # Bits in a number aggregate about twice as fast as a set does.
+        seen = f"filter(sequence(1, {self.count}), n -> getbit(_bits, n) = 1) AS seen"
+        return members.agg(F.expr("bit_or(shiftleft(1L, snapshot)) AS _bits")).select(*keys, F.expr(seen))
 
 
 def spells(snapshots: Snapshots, keys: Sequence[str]) -> DataFrame:

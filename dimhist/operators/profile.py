@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import joined_labels, pack, quoted
 from dimhist.functions.dates import parse_run_date
 from dimhist.operators.dedupe import dedupe
+from dimhist.operators.joins import split_by_repeated_key
 from dimhist.operators.staging import dated
+from dimhist.sources.scratch import materialize
 
 
 def run_dates(feed: DataFrame, column: str) -> DataFrame:
     """Each run date text with its ``n_rows`` and, if readable, ``snapshot_date`` and ``load_order``."""
     texts = feed.groupBy(column).agg(F.expr("count(*) AS n_rows"))
-    texts = texts.withColumn("snapshot_date", parse_run_date(F.col(column)))
+    texts = materialize(texts.withColumn("snapshot_date", parse_run_date(F.col(column))))
     # Unreadable texts can be any number, but a calendar day has at most four readable spellings.
     order = F.dense_rank().over(Window.orderBy("snapshot_date"))
     readable = texts.where("snapshot_date IS NOT NULL").withColumn("load_order", order)
@@ -42,7 +44,8 @@ def column_profile(feed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def duplicates(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each repeated key with its ``n_rows``, ``n_variants`` and the columns in which they conflict."""
-    variants = feed.groupBy(*feed.columns).agg(F.expr("count(*) AS _rows"))
+    shared, _ = split_by_repeated_key(feed, keys)
+    variants = shared.groupBy(*feed.columns).agg(F.expr("count(*) AS _rows"))
     disagrees = {
         name: F.expr(f"min(struct({quoted(name)})) != max(struct({quoted(name)}))")
         for name in feed.columns
@@ -61,24 +64,28 @@ def key_candidates(feed: DataFrame, base: Sequence[str], extras: Sequence[str],
 
     Rows clash only if they also agree in the column ``within``, which tells snapshots apart.
     """
+    coarsest = [within, *base]
     subsets = [chosen for size in range(len(extras) + 1) for chosen in combinations(extras, size)]
-    finest = feed.distinct().groupBy(within, *base, *extras).agg(F.expr("count(*) AS _rows"))
-    name = F.concat_ws(
-        ",", F.lit(",".join(base)), *(F.when(F.grouping(extra) == 0, extra) for extra in extras)
-    )
-    groups = finest.groupingSets([[within, *base, *chosen] for chosen in subsets], within, *base, *extras)
-    sizes = groups.agg(name.alias("candidate"), F.expr("sum(_rows) AS _size")).select("candidate", "_size")
-    # An empty feed has no groups, yet every candidate is reported.
     names = F.lit([",".join([*base, *chosen]) for chosen in subsets])
-    listed = feed.sparkSession.range(0, 1, numPartitions=1).select(F.explode(names).alias("candidate"))
+    name = F.concat_ws(",", F.lit(",".join(base)), *(F.when(F.grouping(extra) == 0, extra) for extra in extras))
+
+    # Most rows are alone even under the shortest key, and so make one group of every candidate.
+    shared, alone = split_by_repeated_key(feed, coarsest)
+    singles = alone.agg(F.expr("count(*) AS _groups")).select(F.explode(names).alias("candidate"), "_groups")
+    sizes = (
+        shared.distinct()
+        .groupingSets([[*coarsest, *chosen] for chosen in subsets], *coarsest, *extras)
+        .agg(name.alias("candidate"), F.expr("count(*) AS _size"))
+        .selectExpr("candidate", "1L AS _groups", "_size")
+    )
     return (
-        sizes.unionByName(listed, allowMissingColumns=True)
+        sizes.unionByName(singles.withColumn("_size", F.expr("least(_groups, 1)")))
         .groupBy("candidate")
         .agg(
-            F.expr("count(_size) AS n_groups"),
+            F.expr("sum(_groups) AS n_groups"),
             F.expr("count_if(_size > 1) AS n_clashing"),
-            F.expr("nvl(sum(_size - 1), 0) AS n_lost"),
-            F.expr("nvl(max(_size), 0) AS largest_group"),
+            F.expr("sum(_groups * (_size - 1)) AS n_lost"),
+            F.expr("max(_size) AS largest_group"),
         )
     )
 

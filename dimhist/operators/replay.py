@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimhist.functions.columns import pack, quoted
 from dimhist.layout import closed_rows, expected_flag, open_rows
@@ -18,7 +19,7 @@ from dimhist.operators.merge import action, effects, pair, with_changes
 from dimhist.operators.numbering import assign_keys, fill_keys, highest_key
 from dimhist.operators.sequences import following, in_order, last_known, previous, running_sum
 from dimhist.operators.staging import stage
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 
 
@@ -75,7 +76,7 @@ def replay_states(
     All the joining and sorting is done here, once. Each state is then a filter without a shuffle,
     which is what makes a backup before every load affordable.
     """
-    journal = checkpoint(_journal(dimension, feed, spec, day))
+    journal = materialize(_journal(dimension, feed, spec, day))
     identity = _key_order(spec)
     inserted = journal.where("_change = 'insert'").select("key", *identity)
     keys = assign_keys(inserted, identity, highest_key(dimension))
@@ -84,7 +85,7 @@ def replay_states(
     first_altered = altered.groupBy("key").agg(F.min("_since").alias("_until"))
     stored = open_rows(dimension).join(first_altered, "key", "left")
     rows = altered.unionByName(added).unionByName(stored, allowMissingColumns=True)
-    rows = checkpoint(rows.select(*dimension.columns, "_since", "_until").hint("rebalance"))
+    rows = materialize(rows.select(*dimension.columns, "_since", "_until").hint("rebalance"))
 
     def state_after(last: date) -> DataFrame:
         current = rows.where(
@@ -96,51 +97,74 @@ def replay_states(
 
 
 def _key_order(spec: DimensionSpec) -> list[str]:
-    return ["begin_date", *spec.keys, "_origin"]
+    return ["begin_date", *spec.keys, "version", "_origin"]
 
 
 def _journal(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: str) -> DataFrame:
     """The change sets of all loads. A row stands from the load ``_since`` until the load ``_until``.
 
-    Rows of added versions have a null key. A member with several open rows has a line of descent
-    for each, told apart by ``_origin``. A line has one step per date, so its window stays small.
+    Only a member's first record is compared with the stored open row; what each later one meets
+    follows from the records before it. A member with several open rows has a line of descent for
+    each, told apart by ``_origin``. Rows of added versions have a null key.
     """
-    dated = feed.withColumn("_since", F.col(day)).where("_since IS NOT NULL")
-    staged = stage(dated, spec, dimension.schema, per=["_since"])
-    pairs = pair(dimension, staged, spec.keys).where("_staged IS NOT NULL")
-    steps = pairs.selectExpr("*", "_stored.key AS _origin", "_staged._since")
-    line = Window.partitionBy(*spec.keys, "_origin").orderBy("_since")
-    earlier = line.rowsBetween(Window.unboundedPreceding, -1)
-
-    stored = F.when(F.isnotnull("_stored"), pack(spec.attributes, "_stored"))
-    held = F.coalesce(F.lag(pack(spec.attributes, "_staged")).over(line), stored)
-    at = F.col("_since").cast(dimension.schema["begin_date"].dataType)
-    opened_at = F.when(F.expr("_action != 'type1'"), at)
-    # What the open row holds is looked up again after the filter, because a step that changes
-    # nothing must not pass on its untracked values.
+    time_type = dimension.schema["begin_date"].dataType.simpleString()
     steps = (
-        steps.withColumn("_held", held)
-        .withColumn("_action", action(spec, dimension.schema, "_held"))
-        .where("_action != 'unchanged'")
-        .withColumns(
-            {
-                "_held": held,
-                "_opened": F.count(opened_at).over(earlier).cast("int"),
-                "_opened_at": F.max(opened_at).over(earlier),
-                "_next": F.lead("_since").over(line),
-                "_at": at,
-            }
-        )
+        pair(dimension, _revisions(feed, spec, dimension.schema, day), spec.keys)
+        .where("_staged IS NOT NULL")
+        .select(*spec.keys, "_stored", "_staged.*")
+        .withColumn("_first_action", action(spec, dimension.schema, "_stored", "_first"))
+        .withColumn("_first_opened", F.expr("_before IS NOT NULL AND _first_action IN ('new', 'type2')"))
+        .withColumn("_added", F.expr("_opened + int(_first_opened)"))
     )
 
+    # A first record that changes nothing must not pass on its untracked values.
+    as_stored = "_before IS NULL OR (_step = 2 AND _first_action = 'unchanged')"
     met = {name: f"_stored.{quoted(name)}" for name in dimension.columns if name not in spec.keys}
-    met |= {name: f"_held.{quoted(name)}" for name in spec.attributes}
+    met |= {name: f"IF({as_stored}, {met[name]}, _before.{quoted(name)})" for name in spec.attributes}
     met |= {
-        "key": "IF(_opened = 0, _stored.key, NULL)",
-        "begin_date": "coalesce(_opened_at, _stored.begin_date)",
-        "version": "IF(_opened = 0, _stored.version, coalesce(_stored.version, 0) + _opened)",
-        "most_recent": "IF(_opened = 0, _stored.most_recent, 'Y')",
+        "key": "IF(_added = 0, _stored.key, NULL)",
+        "begin_date": f"IF(_added = 0, _stored.begin_date, CAST(_opened_on AS {time_type}))",
+        "version": "IF(_added = 0, _stored.version, coalesce(_stored.version, 0) + _added)",
+        "most_recent": "IF(_added = 0, _stored.most_recent, 'Y')",
     }
-    steps = steps.selectExpr("*", *(f"{value} AS {quoted(name)}" for name, value in met.items()))
+    steps = steps.selectExpr(
+        *map(quoted, spec.keys),
+        *(f"{value} AS {quoted(name)}" for name, value in met.items()),
+        "_now AS _staged",
+        "IF(_before IS NULL, _first_action, _action) AS _action",
+        f"CAST(_since AS {time_type}) AS _at",
+        "_stored.key AS _origin",
+        "_since",
+        "_next",
+    )
     until = F.expr("IF(_change = 'close', NULL, _next) AS _until")
     return effects(steps, spec).select("_change", *dimension.columns, "_origin", "_since", until)
+
+
+def _revisions(feed: DataFrame, spec: DimensionSpec, like: StructType, day: str) -> DataFrame:
+    """Each member's first record and those that change a tracked value, with what leads up to each.
+
+    ``_opened`` counts the Type 2 changes before the record, and ``_opened_on`` dates the last of
+    them, or else the first record. A member has one record per date, so its window stays small.
+    """
+    dated = feed.withColumn("_since", F.col(day)).where("_since IS NOT NULL")
+    records = stage(dated, spec, like, per=["_since"]).select(*spec.keys, "_since", pack(spec.attributes).alias("_now"))
+    records = records.withColumn("_hash", F.xxhash64(*spec.keys))
+    member = Window.partitionBy("_hash", *spec.keys).orderBy("_since")
+    earlier = member.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.lag("_now").over(member)
+    return (
+        records.withColumn("_before", before)
+        .withColumn("_action", action(spec, like, "_before", "_now"))
+        .where("_action != 'unchanged'")
+        .withColumns(
+            {
+                "_before": before,
+                "_first": F.first("_now").over(member.rowsBetween(Window.unboundedPreceding, 0)),
+                "_step": F.row_number().over(member),
+                "_opened": F.count_if(F.expr("_action = 'type2'")).over(earlier).cast("int"),
+                "_opened_on": F.max(F.expr("IF(_action = 'type1', NULL, _since)")).over(earlier),
+                "_next": F.lead("_since").over(member),
+            }
+        )
+    )

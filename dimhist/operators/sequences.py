@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dimhist.functions.columns import pack
 from dimhist.operators.joins import join_on
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 
 # The session setting for the number of rows from which a group is cut into slices.
 HOT_GROUP_ROWS = "spark.dimhist.hotGroupRows"
@@ -160,10 +160,10 @@ def in_order(
     if not hot_rows:
         return Sequences(rows, keys, order)
 
-    hot_keys = F.broadcast(checkpoint(hot.select(*keys)))
+    hot_keys = F.broadcast(materialize(hot.select(*keys)))
     slices = _SLICES_PER_TASK * min(tasks, int(2 * hot_rows / threshold) + 1)
     spread = join_on(rows, hot_keys, keys, "semi").repartitionByRange(slices, *keys, *order)
-    sliced = checkpoint(spread.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(spread.withColumn(_SLICE, F.spark_partition_id()))
     whole = join_on(rows, hot_keys, keys, "anti")
     return Sequences(sliced.unionByName(whole, allowMissingColumns=True), keys, order, True)
 

@@ -74,26 +74,19 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
     chosen here no value at the share is missed, and none below half of it is reported.
     """
     counters, reported = int(40 / share), int(2 / share)
-    names = [f"_column_{index}" for index in range(len(columns))]
-    partial = rows.groupBy(_merger()).agg(
-        F.expr("count(*) AS _rows"),
-        *(
-            F.expr(f"approx_top_k_accumulate(string({quoted(column)}), {counters}) AS {name}")
-            for name, column in zip(names, columns)
-        ),
+    names = [quoted(column) for column in columns]
+    sketched = (F.expr(f"approx_top_k_accumulate(string({name}), {counters}) AS {name}") for name in names)
+    combined = (F.expr(f"approx_top_k_combine({name}, {counters}) AS {name}") for name in names)
+    partial = rows.groupBy(_merger()).agg(F.expr("count(*) AS _rows"), *sketched)
+    # Grouping by a constant gives no row for an empty table, which has no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(F.expr("sum(_rows) AS _rows"), *combined)
+    tops = merged.selectExpr("_rows", *(f"approx_top_k_estimate({name}, {reported}) AS {name}" for name in names))
+    return (
+        tops.unpivot("_rows", list(columns), "column_name", "_top")
+        .select("_rows", "column_name", F.inline("_top").alias("key_value", "n_rows"))
+        .where(F.col("n_rows") >= 0.75 * share * F.col("_rows"))
+        .drop("_rows")
     )
-    tops = (
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.expr(f"approx_top_k_estimate({name}, {reported}) AS _top"),
-        )
-        for name, column in zip(names, columns)
-    )
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.expr("sum(_rows) AS _rows"), *(F.expr(f"approx_top_k_combine({name}, {counters}) AS {name}") for name in names)
-    )
-    values = merged.select("_rows", F.inline(F.array(*tops))).select("*", F.inline("_top").alias("key_value", "n_rows"))
-    return values.where(F.col("n_rows") >= 0.75 * share * F.col("_rows")).select("column_name", "key_value", "n_rows")
 
 
 def _merger() -> Column:

@@ -69,7 +69,8 @@ def snapshot_date(feed: DataFrame, column: str) -> Column:
 def dated(feed: DataFrame, column: str) -> DataFrame:
     """The rows whose run date is readable, with ``snapshot_date`` in place of that column."""
     others = [name for name in feed.columns if name != column]
-    parsed = feed.select(*others, snapshot_date(feed, column).alias("snapshot_date"))
+    # A filter on a plain column would be pushed below it, and every date parsed twice.
+    parsed = feed.select(*others, F.explode(F.array(snapshot_date(feed, column))).alias("snapshot_date"))
     return parsed.where("snapshot_date IS NOT NULL")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import quoted
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.sequences import in_order, running_sum, total
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 
 
 def add_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def summarize(frequencies: DataFrame, keys: Sequence[str], value: str, weight: s
         f"{quoted(weight)} AS _rows",
         f"IF({quoted(value)} IS NULL, 0, {quoted(weight)}) AS _values",
     )
-    ordered = in_order(checkpoint(counts), keys, ["_value"])
+    ordered = in_order(materialize(counts), keys, ["_value"])
     ranked = ordered.scan(_rank=running_sum(F.col("_values")), _all=total(F.col("_values"))).rows
     lower, upper = "min(IF(2 * _rank >= _all, _value, NULL))", "min(IF(2 * _rank > _all, _value, NULL))"
     return ranked.groupBy(*keys).agg(

@@ -14,7 +14,7 @@ from dimhist.operators.dedupe import dedupe
 from dimhist.operators.joins import join_on
 from dimhist.operators.periods import periods
 from dimhist.operators.sequences import Sequences, in_order, last_known
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 
 
 def as_of(dimension: DataFrame, keys: Sequence[str], time: date) -> DataFrame:
@@ -70,7 +70,7 @@ def as_of_join(
     the work is their sum rather than their product, however hot a member is.
     """
     events = changes.where(all_present(keys)).select(*keys, F.col(since).alias("_at"), value)
-    filled = timeline(facts, checkpoint(events), keys, time).scan(_value=last_known(F.col(value))).rows
+    filled = timeline(facts, materialize(events), keys, time).scan(_value=last_known(F.col(value))).rows
     return filled.where("_is_fact").select(*facts.columns, F.col("_value").alias(value))
 
 

@@ -13,7 +13,7 @@ from dimhist.functions.columns import all_present, labels_where, pack
 from dimhist.functions.compare import differs
 from dimhist.layout import HISTORY_ORDER, expected_flag
 from dimhist.operators.sequences import Sequences, following, in_order, last_known, previous, running_sum
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 
 
@@ -87,7 +87,7 @@ def compact(dimension: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataF
     )
     alone = dimension.where(~all_present(spec.keys)).selectExpr("*", "1L AS _place", "true AS _ends", "1L AS _run")
     alone = alone.withColumn("_first", pack(["key", "begin_date", "_place"]))
-    labelled = checkpoint(runs.unionByName(alone))
+    labelled = materialize(runs.unionByName(alone))
 
     survivors = labelled.where("_ends").withColumns(
         {

@@ -5,3 +5,21 @@ Every job is a function of a session and ``data_dir``, the folder that holds the
 unless it is given a ``warehouse``. Beside each module, a ``_sql`` module states the same results in
 plain DuckDB SQL, written independently, which the tests compare them with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs by name: the public functions of the modules under ``accounts`` and ``staff``."""
+    jobs = {}
+    for found in pkgutil.walk_packages(__path__, f"{__name__}."):
+        in_subpackage = "." in found.name.removeprefix(f"{__name__}.")
+        if in_subpackage and not found.name.endswith("_sql"):
+            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+            jobs |= {name: job for name, job in functions if job.__module__ == found.name and name[0] != "_"}
+    return jobs

@@ -23,7 +23,7 @@ FEED_SPEC = SPECS / "account_feed.json"
 
 PROFILES = DimensionSpec.of(
     ACCOUNT,
-    type2=["tier", "credit_limit", "paperless", "renews_on", "verified_at", "card_token", "channels", "address", "settings"],
+    type2="tier credit_limit paperless renews_on verified_at card_token channels address settings".split(),
     type1=["risk"],
     unordered=["settings"],
     rank_by=["row_id"],

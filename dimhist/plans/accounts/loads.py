@@ -17,7 +17,7 @@ from dimhist.operators.preflight import find_problems
 from dimhist.plans.accounts import ACCOUNTS, RUN_DATE
 from dimhist.plans.tables import SPECS, attach, prepared, read, results
 from dimhist.sources.catalog import Warehouse
-from dimhist.sources.scratch import checkpoint
+from dimhist.sources.scratch import materialize
 from dimhist.spec import LoadSpec, OnProblems
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,7 @@ def merge_change_set(spark: SparkSession, data_dir: str, *, warehouse: Warehouse
 def load_preflight_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what would corrupt the load, and log whether it is refused. No table is written."""
     dimension, source = read(spark, data_dir, "account_dim"), read(spark, data_dir, "account_stage")
-    problems = checkpoint(find_problems(dimension, source, ACCOUNTS, RUN_DATE))
+    problems = materialize(find_problems(dimension, source, ACCOUNTS, RUN_DATE))
     try:
         refuse_problems(problems)
     except LoadRefusedError as refusal:

@@ -33,8 +33,9 @@ def postings_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*ACCOUNT, F.expr("year(posted_at) AS posting_year"), F.expr("applies.city AS city_then"))
         .agg(F.expr("count(*) AS n"), F.expr("nvl(sum(amount), 0) AS amount"))
     )
-    latest = dedupe(dimension.select(*ACCOUNT, *HISTORY_ORDER, "city"), ACCOUNT).selectExpr(*ACCOUNT, "city AS city_now")
-    views = join_on(per_account, latest, ACCOUNT).selectExpr("*", "posexplode(array(city_then, city_now)) AS (as_is, city)")
+    cities = dimension.selectExpr(*ACCOUNT, *HISTORY_ORDER, "city AS city_now")
+    both = join_on(per_account, dedupe(cities, ACCOUNT, HISTORY_ORDER), ACCOUNT)
+    views = both.selectExpr("*", "posexplode(array(city_then, city_now)) AS (as_is, city)")
     return views.groupBy("posting_year", "city").agg(
         F.expr("sum(IF(as_is = 0, n, 0)) AS n_as_was"),
         F.expr("CAST(sum(IF(as_is = 0, amount, 0)) AS decimal(22,2)) AS amount_as_was"),

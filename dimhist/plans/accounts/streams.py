@@ -13,7 +13,7 @@ from dimhist.operators.facts import look_up_in_periods
 from dimhist.operators.periods import periods
 from dimhist.plans.accounts import ACCOUNT, FEED
 from dimhist.plans.tables import read, stream
-from dimhist.sources.scratch import checkpoint, new_folder
+from dimhist.sources.scratch import materialize, new_folder
 from dimhist.streaming.dimension import DimensionLoad
 from dimhist.streaming.facts import FactEnrichment, RunningTotals
 from dimhist.streaming.feeds import DeliveryMonitor, LatestValues
@@ -48,7 +48,7 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str, folder: str | No
 
 def stream_postings_by_city(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Total the arriving postings per month and the city that their account had at the time."""
-    cities = checkpoint(periods(read(spark, data_dir, "account_dim"), ACCOUNT, ["city"]))
+    cities = materialize(periods(read(spark, data_dir, "account_dim"), ACCOUNT, ["city"]))
 
     def contribute(postings: DataFrame) -> DataFrame:
         return look_up_in_periods(postings, cities, ACCOUNT, "posted_at").selectExpr(

@@ -11,7 +11,7 @@ from dimhist.plans.accounts import ACCOUNT, ACCOUNTS, NAMES
 from dimhist.plans.tables import read, results
 from dimhist.sources.catalog import Warehouse
 from dimhist.sources.export import export_sorted
-from dimhist.sources.scratch import checkpoint, new_folder
+from dimhist.sources.scratch import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def history_compact(spark: SparkSession, data_dir: str, *, warehouse: Warehouse
 def dimension_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that only the live table or only its backup holds. Logs whether the two are equal."""
     live, backup = read(spark, data_dir, "account_dim"), read(spark, data_dir, "account_dim_backup")
-    differences = checkpoint(reconcile(live, backup, ("live", "backup")))
+    differences = materialize(reconcile(live, backup, ("live", "backup")))
     if differences.isEmpty():
         log.info("account_dim equals its backup")
     else:

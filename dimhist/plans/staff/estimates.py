@@ -28,9 +28,9 @@ _SIGNATURES = (
     ("first", "gender", "shifted_pay_band"),
     ("organization", "title", "pay"),
 )
-# The width of a pay band, and the greatest usual raise, as logarithms of a ratio.
+# The width of a pay band, and the upper ends of a small and a large raise, as logarithms of a ratio.
 _PAY_BAND = 0.3
-_USUAL_RAISE = 0.15
+_RAISES = (0.05, 0.15)
 
 
 def approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def _agreement(old: Column, new: Column) -> list[Column]:
     return [
         *(old[name] == new[name] for name in exact),
         *(similarity(old[name], new[name]) >= 0.75 for name in ("first", "last")),
-        (new["pay"] - old["pay"]).between(0, _USUAL_RAISE),
+        *((new["pay"] - old["pay"]).between(0, most) for most in _RAISES),
         (new["pay"] - old["pay"]).isNull(),
     ]
 

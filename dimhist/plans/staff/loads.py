@@ -152,9 +152,13 @@ def surrogate_keys_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_keys(unseen, MEMBER, highest_key(dimension))
 
 
-def organization_dimension_build(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def organization_dimension_build(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store a dimension of organizations, each described on every date as most of its staff rows have it."""
-    spec = DimensionSpec.of(["home_organization"], type2=["organization_level"], type1=["home_organization_description"])
+    spec = DimensionSpec.of(
+        ["home_organization"], type2=["organization_level"], type1=["home_organization_description"]
+    )
     rows = dated(read(spark, data_dir, "employees"), "run_date").where("home_organization IS NOT NULL")
     described = most_frequent(rows, [*spec.keys, "snapshot_date"], spec.attributes)
     return results(spark, warehouse).write("organization_dim", build_dimension(described, spec, "snapshot_date"))

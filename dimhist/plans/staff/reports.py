@@ -36,7 +36,7 @@ def pay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     kind, level, representation = groups = ["pay_rate_type", "organization_level", "type_of_representation"]
     staff = open_rows(read(spark, data_dir, "employee_dim"))
     pays = staff.select(*groups, to_integer(F.col("pay_rate")).alias("pay"))
-    grain = F.expr(f"array('both', 'level', 'representation', 'total')[2 * grouping({level}) + grouping({representation})]")
+    grain = F.lit(["both", "level", "representation", "total"])[2 * F.grouping(level) + F.grouping(representation)]
     subtotals = [[kind, *chosen, "pay"] for chosen in ([level, representation], [level], [representation], [])]
     frequencies = pays.groupingSets(subtotals, *groups, "pay").agg(grain.alias("grain"), F.expr("count(*) AS n"))
     summary = summarize(frequencies, ["grain", *groups], "pay", "n")

@@ -1 +1 @@
-"""Reading and writing: catalog tables, live dimensions with backups, exports and checkpoints."""
+"""Reading and writing: catalog tables, live dimensions with backups, exports and intermediate results."""

@@ -11,13 +11,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dimhist.errors import TableExistsError, TableMissingError
 from dimhist.functions.columns import quoted
-from dimhist.sources.files import list_paths, qualified_path
+from dimhist.sources.files import exists, list_paths, qualified_path
 from dimhist.sources.scratch import new_folder, unique_suffix
 
 log = logging.getLogger(__name__)
@@ -32,13 +33,13 @@ class Database:
 
     def create(self, location: str | None = None) -> Database:
         """Create the database if it is missing, at ``location`` or else in Spark's warehouse."""
-        where = f" LOCATION {_literal(location)}" if location else ""
+        where = f" LOCATION {_literal(qualified_path(self.spark, location))}" if location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)}{where}")
         return self
 
     def location(self) -> str:
         """The folder under which new tables are written."""
-        return self._described(f"DATABASE {quoted(self.name)}", "Location").rstrip("/")
+        return unquote(self.spark.catalog.getDatabase(quoted(self.name)).locationUri).rstrip("/")
 
     def tables(self) -> list[str]:
         """The names of the database's tables, in lower case."""
@@ -80,6 +81,7 @@ class Database:
         folder = f"{self.location()}/{table.lower()}-{unique_suffix()}"
         spread = rows if files is None else rows.repartition(files)
         spread.write.parquet(folder, partitionBy=list(partition_by) or None)
+        log.info("wrote %s.%s to %s", self.name, table, folder)
         if replace and self.has(table):
             if not partition_by and not properties and self._could_hold(table, rows.schema):
                 self.spark.sql(f"ALTER TABLE {self._full(table)} SET LOCATION {_literal(folder)}")
@@ -91,6 +93,8 @@ class Database:
         """Give existing Parquet files a table name, without copying them."""
         self.require_new(table)
         path = qualified_path(self.spark, path)
+        if not exists(self.spark, path):
+            raise TableMissingError(f"there is nothing at {path}")
         self.spark.catalog.createTable(self._full(table), path, "parquet", schema)
         if schema is None and self._is_partitioned(table):
             self.spark.catalog.recoverPartitions(self._full(table))

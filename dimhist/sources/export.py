@@ -19,5 +19,6 @@ def export_sorted(dimension: DataFrame, keys: Sequence[str], folder: str, files:
     spark = dimension.sparkSession
     numbered = number_rows(dimension, [*keys, "version", "key"], "position").select("position", *dimension.columns)
     files = min(files or int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_FILES)
-    numbered.repartitionByRange(files, *keys).sortWithinPartitions("position").write.option("maxRecordsPerFile", 0).parquet(folder)
+    whole_members = numbered.repartitionByRange(files, *keys).sortWithinPartitions("position")
+    whole_members.write.option("maxRecordsPerFile", 0).parquet(folder)
     return spark.read.schema(numbered.schema).parquet(folder)

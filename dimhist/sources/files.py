@@ -13,6 +13,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The qualified paths under ``folder`` that match a glob pattern, sorted."""
     file_system, location = _locate(spark, f"{_escaped(folder)}/{pattern}")

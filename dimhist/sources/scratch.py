@@ -1,10 +1,12 @@
 """Intermediate results that outlive any executor.
 
-They are kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+They are written under the shared folder that the cluster names in ``spark.checkpoint.dir``. Lazy
+results go on reading them, so they are left for that folder's retention rule to remove.
 """
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +15,11 @@ from dimhist.errors import DimensionError
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise DimensionError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="dimhist-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise DimensionError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder()
 
 
 def unique_suffix() -> str:
@@ -31,21 +29,21 @@ def unique_suffix() -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that does not exist yet, under the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/dimhist-{label}-{unique_suffix()}"
+    return f"{shared_folder(spark)}/dimhist-{label}-{unique_suffix()}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, so that every later read sees the same rows in the same partitions."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as Parquet in the shared folder, and read them back.
 
-
-def set_down(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back.
-
-    Unlike a checkpoint, which inherits the size estimates of the plan behind it, the result has its
-    true size. Loops need that, since estimates multiply with every join.
+    ``DataFrame.checkpoint`` would inherit the size estimates and the constraints of the plan behind
+    it. The estimates multiply with every join, and Spark 4.1 trips over the constraints when one
+    plan uses a checkpoint twice. A written table has its true size, and its columns can be pruned.
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="dimhist-")

@@ -38,7 +38,8 @@ class DimensionLoad(StreamJob):
         self.records = self.table("records", record.schema, lambda rows: dedupe(rows, per_date, spec.rank_by))
 
         version = self._history(None).selectExpr("0L AS key", "*", "false AS _retired", "0L AS _batch")
-        self.versions = self.table("versions", version.schema, lambda rows: dedupe(rows, ["key", *spec.keys], ["_batch"]))
+        per_key = ["key", *spec.keys]
+        self.versions = self.table("versions", version.schema, lambda rows: dedupe(rows, per_key, ["_batch"]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.write(batch_id, lambda: batch.where(snapshot_date(batch, self._column).isNull()))
