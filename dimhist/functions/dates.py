@@ -3,7 +3,7 @@
 import re
 from calendar import monthrange
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from dimhist.errors import RunDateError
 # How run dates and stored times are written, and the fixed offset of Eastern Standard Time.
 RUN_DATE_PATTERN = "([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})"
 TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-EST_OFFSET = "-05:00"
+EST_OFFSET = timedelta(hours=-5)
 
 _SECONDS_PER_DAY = 86_400
 
@@ -72,7 +72,7 @@ def epoch_seconds(day: Column) -> Column:
 
 def utc_to_est(time: Column) -> Column:
     """A UTC time on the Eastern Standard clock: five hours back, in summer too."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(EST_OFFSET), time)
+    return time + F.lit(EST_OFFSET)
 
 
 def covers(start: Column, stop: Column, time: Column) -> Column:

@@ -10,15 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.functions.columns import all_present
+from dimhist.functions.columns import all_present, pack, quoted
 from dimhist.functions.dates import moment
 from dimhist.layout import as_first_versions, is_open
-from dimhist.operators.joins import unmatched
+from dimhist.operators.joins import join_on, unmatched
 from dimhist.operators.numbering import assign_keys, highest_key
 from dimhist.operators.periods import periods
 from dimhist.operators.sequences import last_known, running_sum, total
+from dimhist.operators.staging import stage
 from dimhist.operators.temporal import as_of_join, timeline
 from dimhist.sources.scratch import materialize
+from dimhist.spec import DimensionSpec
 
 
 def look_up(
@@ -98,11 +100,24 @@ def storage_tiers(
 def inferred_members(dimension: DataFrame, facts: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Placeholder rows for members that facts name but the dimension lacks.
 
-    A placeholder has null attributes and begins with its member's first fact. The first load that
-    brings the member closes it like any other version.
+    A placeholder has null attributes and begins with its member's first fact. A load that brings
+    the member closes it like any other version, unless ``fill_placeholders`` is run first.
     """
     firsts = facts.where(all_present([*keys, time])).groupBy(*keys).agg(F.min(time).alias("_first"))
     begin = F.col("_first").cast(dimension.schema["begin_date"].dataType)
     unseen = as_first_versions(unmatched(firsts, dimension, keys), begin).drop("_first")
     placeholders = dimension.limit(0).unionByName(unseen, allowMissingColumns=True)
     return assign_keys(placeholders, keys, highest_key(dimension)).select(*dimension.columns)
+
+
+def fill_placeholders(dimension: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Give placeholders their member's values from ``source`` in place, whatever the attributes' types.
+
+    Facts that already have a placeholder's key then see real values. A placeholder is an open
+    version 1 whose mapped attributes are all null.
+    """
+    blank = [f"{quoted(name)} IS NULL" for name in ["end_date", *spec.attributes]]
+    is_placeholder = F.expr(" AND ".join(["version <=> 1", *blank]))
+    staged = stage(source, spec, dimension.schema).select(*spec.keys, pack(spec.attributes).alias("_staged"))
+    filled = join_on(dimension.where(is_placeholder).drop(*spec.attributes), staged, spec.keys, "left")
+    return dimension.where(~is_placeholder).unionByName(filled.select("*", "_staged.*").drop("_staged"))

@@ -102,8 +102,12 @@ def upsert(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def with_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
-    """``upsert`` for changes that were computed from this very dimension, so touch no closed row."""
-    return upsert(open_rows(dimension), changes).unionByName(closed_rows(dimension))
+    """``upsert`` for changes computed from this very dimension and labelled in ``_change``.
+
+    They touch no closed row and their inserts replace nothing, so neither takes part in the join.
+    """
+    kept = open_rows(dimension).join(changes.where("_change != 'insert'").select("key"), "key", "anti")
+    return changes.select(*dimension.columns).unionByName(kept).unionByName(closed_rows(dimension))
 
 
 def pair(dimension: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,6 +19,8 @@ from dimhist.sources.scratch import materialize
 SHORT_HISTORY_ROWS = "spark.dimhist.shortHistoryRows"
 
 _DEFAULT_SHORT_HISTORY_ROWS = 100
+# Whether a version covers any time at all.
+_LASTS = "_version.begin_date IS NOT NULL AND nvl(_version.end_date > _version.begin_date, true)"
 
 
 def periods(dimension: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
@@ -30,19 +32,22 @@ def periods(dimension: DataFrame, keys: Sequence[str], columns: Sequence[str] =
     """
     version = pack(dict.fromkeys(["begin_date", "key", "end_date", *columns]))
     versions = dimension.where(all_present(keys)).select(*keys, version.alias("_version"))
-    limit = int(dimension.sparkSession.conf.get(SHORT_HISTORY_ROWS, str(_DEFAULT_SHORT_HISTORY_ROWS)))
-    long = versions.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {limit}").drop("_size")
-    if not long.count():
-        return _periods_from_lists(versions, keys)
-    long = materialize(long)
-    return (
-        _periods_from_lists(join_on(versions, long, keys, "anti"), keys)
-        .unionByName(_periods_from_blocks(join_on(versions, long, keys, "semi"), keys))
-        .unionByName(_first_periods(join_on(versions, long, keys, "semi"), keys), allowMissingColumns=True)
-    )
+    short, long = split_by_length(versions, keys)
+    cut = _periods_from_lists(short, keys)
+    if long is None:
+        return cut
+    cut = cut.unionByName(_periods_from_blocks(long, keys))
+    return cut.unionByName(_first_periods(long, keys), allowMissingColumns=True)
 
 
-_LASTS = "_version.begin_date IS NOT NULL AND nvl(_version.end_date > _version.begin_date, true)"
+def split_by_length(versions: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The versions of members with a short history, by an exact count, and the others if there are any."""
+    limit = int(versions.sparkSession.conf.get(SHORT_HISTORY_ROWS, str(_DEFAULT_SHORT_HISTORY_ROWS)))
+    long = versions.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {limit}").drop("_size")
+    if long.isEmpty():
+        return versions, None
+    long = materialize(long)
+    return join_on(versions, long, keys, "anti"), join_on(versions, long, keys, "semi")
 
 
 def _periods_from_lists(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -64,7 +64,7 @@ def build_dimension(records: DataFrame, spec: DimensionSpec, time: str) -> DataF
 def replay(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: str) -> DataFrame:
     """The dimension after merging ``feed`` once per value of its date column ``day``, in order."""
     final = _journal(dimension, feed, spec, day).where("_until IS NULL")
-    changes = final.select(*dimension.columns, "_origin")
+    changes = final.drop("_since", "_until")
     return with_changes(dimension, fill_keys(changes, _key_order(spec), highest_key(dimension)))
 
 
@@ -85,7 +85,7 @@ def replay_states(
     first_altered = altered.groupBy("key").agg(F.min("_since").alias("_until"))
     stored = open_rows(dimension).join(first_altered, "key", "left")
     rows = altered.unionByName(added).unionByName(stored, allowMissingColumns=True)
-    rows = materialize(rows.select(*dimension.columns, "_since", "_until").hint("rebalance"))
+    rows = materialize(rows.select(*dimension.columns, "_since", "_until"))
 
     def state_after(last: date) -> DataFrame:
         current = rows.where(

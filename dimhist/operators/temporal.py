@@ -1,20 +1,21 @@
 """Reading a dimension at a moment, over a series of moments, and against other timed rows."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.functions.columns import all_present, pack
-from dimhist.functions.compare import holds_map
+from dimhist.functions.columns import all_present, joined_labels, pack, quoted
+from dimhist.functions.compare import differs, holds_map
 from dimhist.functions.dates import covers, date_array, moment
 from dimhist.layout import HISTORY_ORDER, is_open
 from dimhist.operators.dedupe import dedupe
-from dimhist.operators.joins import join_on
-from dimhist.operators.periods import periods
+from dimhist.operators.joins import join_on, matched, side_by_side
+from dimhist.operators.periods import periods, split_by_length
 from dimhist.operators.sequences import Sequences, in_order, last_known
 from dimhist.sources.scratch import materialize
+from dimhist.spec import DimensionSpec
 
 
 def as_of(dimension: DataFrame, keys: Sequence[str], time: date) -> DataFrame:
@@ -48,6 +49,41 @@ def as_of_each(
     return on_days.select(name, *keys, *(F.col("applies")[column].alias(column) for column in columns))
 
 
+def net_changes(dimension: DataFrame, spec: DimensionSpec, start: date, stop: date) -> DataFrame:
+    """The members that were added, ended or changed from one moment to another, whatever lay between.
+
+    ``old_key`` and ``new_key`` are the versions at the two moments, and ``changed_columns`` names
+    the Type 2 attributes in which they differ.
+    """
+    pairs = side_by_side(as_of(dimension, spec.keys, start), as_of(dimension, spec.keys, stop), spec.keys)
+    changed = joined_labels({f.target: differs("_old", "_new", [f], dimension.schema) for f in spec.type2})
+    return pairs.select(
+        *(F.expr(f"coalesce(_new, _old).{quoted(name)}").alias(name) for name in spec.keys),
+        F.expr("CASE WHEN _old IS NULL THEN 'added' WHEN _new IS NULL THEN 'ended' ELSE 'changed' END AS change"),
+        F.expr("_old.key AS old_key"),
+        F.expr("_new.key AS new_key"),
+        F.when(all_present(["_old", "_new"]), changed).alias("changed_columns"),
+    ).where("NOT changed_columns <=> ''")
+
+
+def days_per_year(dimension: DataFrame, keys: Sequence[str], columns: Sequence[str], until: date) -> DataFrame:
+    """Each stretch of ``columns`` per ``year``, with the ``days`` before ``until`` at whose start it applied.
+
+    Weighting by those days gives what a daily snapshot of the dimension would, without making one.
+    """
+    stretches = periods(dimension, keys, columns).selectExpr(
+        *map(quoted, keys),
+        "applies",
+        "date_add(date(valid_from - INTERVAL 1 MICROSECOND), 1) AS _first",
+        f"date(least(valid_to, TIMESTAMP_NTZ '{until}') - INTERVAL 1 MICROSECOND) AS _last",
+    )
+    years = stretches.where("applies IS NOT NULL AND _first <= _last").withColumn(
+        "year", F.expr("explode(sequence(year(_first), year(_last)))")
+    )
+    days = "datediff(least(_last, make_date(year, 12, 31)), greatest(_first, make_date(year, 1, 1))) + 1 AS days"
+    return years.selectExpr(*map(quoted, keys), *(f"applies.{quoted(name)}" for name in columns), "year", days)
+
+
 def timeline(facts: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> Sequences:
     """Facts and events of each member in one order; at the same instant, events come first.
 
@@ -77,14 +113,21 @@ def as_of_join(
 def overlap_join(dimension: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row of ``dimension`` with each version of ``history`` that it shares time with.
 
-    ``history`` is as ``build_history`` makes it from dated snapshots, and lends its attributes.
-    ``valid_from`` and ``valid_to`` bound the shared time.
+    ``history`` is as ``build_history`` makes it, and lends its attributes. ``valid_from`` and
+    ``valid_to`` bound the shared time. A row is tried against all versions of a short history. In a
+    long one, it looks up the versions at its two ends and is joined only to those in between.
     """
     lent = [name for name in history.columns if name not in dimension.columns]
-    other = history.where(all_present(keys)).select(
-        *keys, *lent, F.expr("begin_date AS _begin"), F.expr("end_date AS _end")
-    )
-    shared = join_on(dimension, other, keys).selectExpr(
-        "*", "greatest(begin_date, _begin) AS valid_from", "least(end_date, _end) AS valid_to"
+    versions = history.where(all_present(keys)).selectExpr(
+        *map(quoted, [*keys, *lent]), "begin_date AS _begin", "end_date AS _end", "version AS _number"
     )
-    return shared.where("nvl(valid_to > valid_from, true)").drop("_begin", "_end")
+    short, long = split_by_length(materialize(versions), keys)
+    met = join_on(dimension, short, keys)
+    if long is not None:
+        rows = matched(dimension, long, keys).withColumn("_stop", F.coalesce("end_date", moment(datetime.max)))
+        rows = as_of_join(rows, long, keys, "begin_date", "_begin", "_number").withColumnRenamed("_number", "_from")
+        rows = as_of_join(materialize(rows), long, keys, "_stop", "_begin", "_number")
+        rows = rows.withColumn("_number", F.expr("explode(sequence(least(nvl(_from, 1), _number), _number))"))
+        met = met.unionByName(join_on(rows.drop("_from", "_stop"), long, [*keys, "_number"]))
+    shared = met.selectExpr("*", "greatest(begin_date, _begin) AS valid_from", "least(end_date, _end) AS valid_to")
+    return shared.where("nvl(valid_to > valid_from, true)").drop("_begin", "_end", "_number")

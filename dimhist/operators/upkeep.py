@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import all_present, labels_where, pack
 from dimhist.functions.compare import differs
 from dimhist.layout import HISTORY_ORDER, expected_flag
-from dimhist.operators.sequences import Sequences, following, in_order, last_known, previous, running_sum
+from dimhist.operators.sequences import Sequences, final, following, in_order, last_known, previous, running_sum
 from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 
@@ -61,6 +61,14 @@ def repair(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     return repaired.unionByName(dimension.where(~all_present(keys)))
 
 
+def overwrite_history(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Give all of a member's versions the Type 1 values of its last one, which loads do not do."""
+    names = [field.target for field in spec.type1]
+    rows = histories(dimension, spec.keys).scan(_latest=final(names)).rows
+    corrected = rows.withColumns({name: F.col("_latest")[name] for name in names}).select(*dimension.columns)
+    return corrected.unionByName(dimension.where(~all_present(spec.keys)))
+
+
 def compact(dimension: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
     """Fold each version that follows on seamlessly and changes no Type 2 value into the one before.
 

@@ -48,10 +48,15 @@ def rollback_and_reload(
     *,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load the whole feed with backups, then withdraw the faulty run and load the later ones again."""
+    """Load the whole feed with backups, then withdraw the faulty run and load the later ones again.
+
+    A run that the feed does not hold has no backup and nothing to withdraw, so nothing changes.
+    """
     spec = LoadSpec.from_file(FEED_SPEC)
     warehouse = prepared(spark, data_dir, spec, warehouse)
-    catch_up(warehouse, spec, after=LAST_LOAD, backups_before=backups_before)
+    loaded = catch_up(warehouse, spec, after=LAST_LOAD, backups_before=backups_before)
+    if snapshot(read(spark, data_dir, "account_feed"), "run_date", faulty).isEmpty():
+        return loaded
     return withdraw_load(warehouse, spec, faulty, backups_before=backups_before)
 
 

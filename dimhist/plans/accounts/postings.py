@@ -5,13 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhist.functions.dates import moment
 from dimhist.layout import HISTORY_ORDER
 from dimhist.operators.dedupe import dedupe
-from dimhist.operators.facts import inferred_members, look_up, restated_keys, storage_tiers
+from dimhist.operators.facts import fill_placeholders, inferred_members, look_up, restated_keys, storage_tiers
 from dimhist.operators.joins import join_on
-from dimhist.plans.accounts import ACCOUNT
+from dimhist.operators.merge import merge
+from dimhist.plans.accounts import ACCOUNT, ACCOUNTS, RUN_DATE
 from dimhist.plans.tables import read, results
 from dimhist.sources.catalog import Warehouse
+from dimhist.sources.scratch import materialize
 
 
 def postings_key_lookup(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -58,6 +61,14 @@ def postings_inferred_members(spark: SparkSession, data_dir: str, *, warehouse:
     return placeholders
 
 
+def merge_into_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load after early postings: their placeholders are filled in, not closed, so their keys stay right."""
+    postings, dimension = _inputs(spark, data_dir)
+    early, source = postings.where(F.col("posted_at") < moment(RUN_DATE)), read(spark, data_dir, "account_stage")
+    awaiting = dimension.unionByName(inferred_members(dimension, early, ACCOUNT, "posted_at"))
+    return merge(materialize(fill_placeholders(awaiting, source, ACCOUNTS)), source, ACCOUNTS, RUN_DATE)
+
+
 def postings_restate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings whose surrogate key is another in the live dimension than in its backup."""
     postings, dimension = _inputs(spark, data_dir)

@@ -1,7 +1,7 @@
 """The results of ``postings`` in DuckDB SQL."""
 
-from dimhist.plans.accounts.merges_sql import ACCOUNT
-from dimhist.plans.sql_parts import greatest
+from dimhist.plans.accounts.merges_sql import ACCOUNT, ATTRIBUTES, RUN_TIME, STAGED_ACCOUNTS, TYPE1, TYPE2
+from dimhist.plans.sql_parts import equal, greatest, merged
 
 _COVERS = """d.account_number = p.account_number
     AND d.begin_date <= p.posted_at AND p.posted_at < coalesce(d.end_date, 'infinity')"""
@@ -40,14 +40,33 @@ SELECT posting_year, city,
 FROM views GROUP BY 1, 2
 """
 
-PLACEHOLDER_ACCOUNTS = """
-SELECT * FROM account_dim WHERE false
-UNION ALL BY NAME
-SELECT (SELECT coalesce(max(key), 0) FROM account_dim) + row_number() OVER (ORDER BY account_number) AS key,
-    account_number, min(posted_at) AS begin_date, 1 AS version, 'Y' AS most_recent
-FROM account_postings ANTI JOIN account_dim USING (account_number)
-WHERE account_number IS NOT NULL AND posted_at IS NOT NULL GROUP BY account_number
-"""
+
+def _placeholders(before: str) -> str:
+    return f"""SELECT * FROM account_dim WHERE false
+    UNION ALL BY NAME
+    SELECT (SELECT coalesce(max(key), 0) FROM account_dim) + row_number() OVER (ORDER BY account_number) AS key,
+        account_number, min(posted_at) AS begin_date, 1 AS version, 'Y' AS most_recent
+    FROM account_postings ANTI JOIN account_dim USING (account_number)
+    WHERE account_number IS NOT NULL AND posted_at < {before} GROUP BY account_number"""
+
+
+PLACEHOLDER_ACCOUNTS = _placeholders("'infinity'")
+
+_BLANK = " AND ".join(f"t.{name} IS NULL" for name in ["end_date", *ATTRIBUTES])
+_FILLED = ", ".join(
+    f"CASE WHEN t.version = 1 AND {_BLANK} THEN s.{name} ELSE t.{name} END AS {name}" for name in ATTRIBUTES
+)
+MERGE_INTO_PLACEHOLDERS = merged(
+    f"""SELECT t.* REPLACE ({_FILLED})
+    FROM (SELECT * FROM account_dim UNION ALL SELECT * FROM ({_placeholders(RUN_TIME)})) t
+    LEFT JOIN ({STAGED_ACCOUNTS}) s ON {equal("t", "s", ACCOUNT)}""",
+    STAGED_ACCOUNTS,
+    RUN_TIME,
+    ACCOUNT,
+    ATTRIBUTES,
+    type2=TYPE2,
+    type1=TYPE1,
+)
 
 RESTATED_KEYS = f"""
 SELECT posting_id, o.account_number, o.key AS old_key, n.key AS new_key

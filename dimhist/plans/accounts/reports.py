@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhist.functions.dates import add_months
-from dimhist.operators.temporal import as_of, as_of_each, current
+from dimhist.operators.temporal import as_of, as_of_each, current, days_per_year, net_changes
 from dimhist.operators.views import change_log, load_stats, with_current_and_prior
-from dimhist.plans.accounts import ACCOUNT, ACCOUNTS, SCORE
+from dimhist.plans.accounts import ACCOUNT, ACCOUNTS, LAST_LOAD, RUN_DATE, SCORE
 from dimhist.plans.tables import read
 
 
@@ -35,6 +35,22 @@ def monthly_city_totals(
     )
 
 
+def yearly_city_averages(spark: SparkSession, data_dir: str, until: date = RUN_DATE) -> DataFrame:
+    """Account-days and mean salary per year and city, weighting each version by how long it applied."""
+    stretches = days_per_year(read(spark, data_dir, "account_dim"), ACCOUNT, ["city", "salary"], until)
+    return stretches.groupBy("year", "city").agg(
+        F.expr("sum(days) AS account_days"),
+        F.expr("double(sum(salary * days)) / sum(IF(salary IS NULL, NULL, days)) AS mean_salary"),
+    )
+
+
+def dimension_net_changes(
+    spark: SparkSession, data_dir: str, start: date = date(2014, 1, 1), stop: date = LAST_LOAD
+) -> DataFrame:
+    """What a reader who last looked at ``start`` has to know at ``stop``; changes that were undone drop out."""
+    return net_changes(read(spark, data_dir, "account_dim"), ACCOUNTS, start, stop)
+
+
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attribute of which account changed when, from what to what."""
     return change_log(read(spark, data_dir, "account_dim"), ACCOUNTS)

@@ -32,6 +32,25 @@ SELECT CAST(moment AS DATE) AS month_start, city, count(*) AS n_accounts, count(
 FROM ({_applying_at(_MONTHS)}) GROUP BY 1, 2
 """
 
+_DAYS = """SELECT unnest(range(CAST(min(begin_date) AS DATE), DATE '2014-12-26', INTERVAL 1 DAY)) AS moment
+    FROM account_dim"""
+YEARLY_CITY_AVERAGES = f"""
+SELECT CAST(year(moment) AS INT) AS year, city, count(*) AS account_days,
+    CAST(CAST(sum(salary) AS VARCHAR) AS DOUBLE) / count(salary) AS mean_salary
+FROM ({_applying_at(_DAYS)}) GROUP BY 1, 2
+"""
+
+_DIFFERING = ", ".join(f"CASE WHEN o.{name} IS DISTINCT FROM n.{name} THEN '{name}' END" for name in TYPE2)
+NET_CHANGES = f"""
+SELECT account_number,
+    CASE WHEN o.key IS NULL THEN 'added' WHEN n.key IS NULL THEN 'ended' ELSE 'changed' END AS change,
+    o.key AS old_key, n.key AS new_key,
+    CASE WHEN change = 'changed' THEN concat_ws(',', {_DIFFERING}) END AS changed_columns
+FROM ({_applying_at("SELECT TIMESTAMP '2014-01-01 00:00:00' AS moment")}) o
+FULL JOIN ({_applying_at("SELECT TIMESTAMP '2014-11-26 00:00:00' AS moment")}) n USING (account_number)
+WHERE changed_columns IS DISTINCT FROM ''
+"""
+
 ATTRIBUTE_CHANGES = " UNION ALL ".join(
     f"""
     SELECT key, account_number, begin_date AS changed_at, '{name}' AS attribute,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimhist.operators.identity import shared_trait_clusters
 from dimhist.operators.reconcile import drift, reconcile
-from dimhist.operators.upkeep import audit, compact, repair
+from dimhist.operators.upkeep import audit, compact, overwrite_history, repair
 from dimhist.plans.accounts import ACCOUNT, ACCOUNTS, NAMES
 from dimhist.plans.tables import read, results
 from dimhist.sources.catalog import Warehouse
@@ -28,6 +28,12 @@ def history_repair(spark: SparkSession, data_dir: str, *, warehouse: Warehouse |
     return results(spark, warehouse).write("account_dim_repaired", repaired)
 
 
+def history_overwrite_type1(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store a copy in which every version has its account's latest score, for reports that group by it."""
+    corrected = overwrite_history(read(spark, data_dir, "account_dim"), ACCOUNTS)
+    return results(spark, warehouse).write("account_dim_overwritten", corrected)
+
+
 def history_compact(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a copy without needless versions, and the map from old surrogate keys to surviving ones."""
     compacted, key_map = compact(read(spark, data_dir, "account_dim"), ACCOUNTS)

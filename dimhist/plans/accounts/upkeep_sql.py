@@ -1,7 +1,7 @@
 """The results of ``upkeep`` in DuckDB SQL."""
 
 from dimhist.plans.accounts.merges_sql import ATTRIBUTES, TYPE2
-from dimhist.plans.sql_parts import listed
+from dimhist.plans.sql_parts import greatest, listed
 
 IN_ORDER = "WINDOW w AS (PARTITION BY account_number ORDER BY begin_date, key)"
 _AS_BEFORE = " AND ".join(f"{name} IS NOT DISTINCT FROM lag({name}) OVER w" for name in TYPE2)
@@ -35,6 +35,12 @@ SELECT * REPLACE (CASE WHEN end_date IS NULL THEN 'Y' ELSE 'N' END AS most_recen
 UNION ALL SELECT * FROM account_dim WHERE account_number IS NULL
 """
 
+LATEST_SCORE_THROUGHOUT = f"""
+SELECT d.* REPLACE (CASE WHEN l.key IS NULL THEN d.double_test ELSE l.double_test END AS double_test)
+FROM account_dim d LEFT JOIN ({greatest("account_dim", ["account_number"], ["begin_date", "key"])}) l
+    ON l.account_number = d.account_number
+"""
+
 COMPACTED = f"""
 WITH marked AS (
     SELECT *, coalesce(begin_date = lag(end_date) OVER w AND {_AS_BEFORE}, false) AS continues

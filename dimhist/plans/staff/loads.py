@@ -18,7 +18,6 @@ from dimhist.operators.migrate import migrate
 from dimhist.operators.numbering import assign_keys, highest_key
 from dimhist.operators.replay import build_dimension
 from dimhist.operators.staging import dated, snapshot
-from dimhist.operators.summaries import most_frequent
 from dimhist.operators.views import find
 from dimhist.plans.staff import MEMBER
 from dimhist.plans.tables import SPECS, read, results, stream
@@ -132,6 +131,12 @@ def employee_history_build(spark: SparkSession, data_dir: str, *, warehouse: War
     return catch_up(warehouse, spec)
 
 
+def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff history straight from the raw feed in one pass, for a rebuild that needs no backups."""
+    spec = LoadSpec.from_file(STAFF_SPEC).dimension
+    return build_dimension(_typed_feed(read(spark, data_dir, "employees"), spec), spec, "snapshot_date")
+
+
 def employee_dim_restore(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the history, then reset the dimension to its earliest backup and drop all later states."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -152,18 +157,6 @@ def surrogate_keys_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_keys(unseen, MEMBER, highest_key(dimension))
 
 
-def organization_dimension_build(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Store a dimension of organizations, each described on every date as most of its staff rows have it."""
-    spec = DimensionSpec.of(
-        ["home_organization"], type2=["organization_level"], type1=["home_organization_description"]
-    )
-    rows = dated(read(spark, data_dir, "employees"), "run_date").where("home_organization IS NOT NULL")
-    described = most_frequent(rows, [*spec.keys, "snapshot_date"], spec.attributes)
-    return results(spark, warehouse).write("organization_dim", build_dimension(described, spec, "snapshot_date"))
-
-
 def _fillers() -> dict[str, Column]:
     """Random values for the two numeric attributes that the feed does not deliver."""
     return {"double_test": F.rand(), "decimal_test": (100 * F.rand()).cast("decimal(10,2)")}

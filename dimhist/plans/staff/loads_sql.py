@@ -63,19 +63,9 @@ def _staff_history(days: str) -> str:
 
 STAFF_HISTORY = _staff_history("day >= DATE '2014-07-15'")
 FIRST_TYPED_DIMENSION = _staff_history("day = DATE '2014-07-15'")
+REPLAYED_HISTORY = history(_typed(DAILY_ROWS), "day", _KEYS, ATTRIBUTES, _TYPE2)
 
 KEYS_OF_UNSEEN_MEMBERS = f"""
 SELECT (SELECT coalesce(max(key), 0) FROM employee_dim) + row_number() OVER (ORDER BY {_MEMBER_ORDER}) AS key, *
 FROM (SELECT DISTINCT {listed(MEMBER)} FROM employees) e ANTI JOIN employee_dim d ON {equal("e", "d", MEMBER)}
 """
-
-_DESCRIPTION = ["organization_level", "home_organization_description"]
-_VOTES = f"""(SELECT home_organization, day, {listed(_DESCRIPTION)}, count(*) AS votes
-    FROM ({dated("employees")}) WHERE home_organization IS NOT NULL GROUP BY ALL)"""
-ORGANIZATION_HISTORY = history(
-    greatest(_VOTES, ["home_organization", "day"], ["votes", *_DESCRIPTION]),
-    "day",
-    ["home_organization"],
-    _DESCRIPTION,
-    ["organization_level"],
-)

@@ -10,7 +10,7 @@ from enum import Enum
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from dimhist.errors import SpecError
 from dimhist.layout import CONTROL_COLUMNS
@@ -126,6 +126,9 @@ class DimensionSpec:
     def check_source(self, schema: StructType) -> None:
         """Raise ``SpecError`` unless the source has every column that the spec reads."""
         _require_columns("source", schema, [*(f.source for f in self.mapped), *self.rank_by])
+        for field in self.fields:
+            if field.unordered and not isinstance(schema[field.source].dataType, ArrayType):
+                raise SpecError(f"{field.source} is marked unordered but is not a list")
 
     def check_dimension(self, schema: StructType) -> None:
         """Raise ``SpecError`` unless the dimension has the control columns and every target."""

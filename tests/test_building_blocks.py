@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +15,11 @@ from dimhist.operators.numbering import number_rows
 from dimhist.operators.periods import SHORT_HISTORY_ROWS, periods
 from dimhist.operators.presence import Snapshots, spells
 from dimhist.operators.reconcile import reconcile, same_rows
+from dimhist.operators.replay import build_history
 from dimhist.operators.sequences import final, following, in_order, last_known, previous, running_sum, total
+from dimhist.operators.temporal import overlap_join
+from dimhist.sources.scratch import materialize
+from dimhist.spec import DimensionSpec
 from tests.support import assert_rows, final_plan, settings, table
 
 START = datetime(2020, 1, 1)
@@ -76,6 +81,33 @@ def test_periods_name_the_latest_covering_version(spark, hot_groups, short_histo
         assert_rows(periods(dimension, ["member"]), expected)
 
 
+@pytest.mark.parametrize("short_history", ["5", "1000"])
+def test_an_overlap_join_finds_every_pair_that_shares_time(spark, hot_groups, short_history):
+    source = random.Random(6)
+
+    def member():
+        return source.choice(["hot", "hot", None, f"m{source.randrange(20)}"])
+
+    def time():
+        return START + timedelta(source.randrange(60))
+
+    records = [(member(), source.randrange(3), time()) for _ in range(150)]
+    records = table(spark, "member string, tier int, at timestamp_ntz", records)
+    history = materialize(build_history(records, DimensionSpec.of(["member"], type2=["tier"]), "at"))
+    rows = [(key, member(), time() - timedelta(5), source.choice([None, time(), time()])) for key in range(100)]
+    dimension = table(spark, "key bigint, member string, begin_date timestamp_ntz, end_date timestamp_ntz", rows)
+
+    expected = []
+    for (key, name, begin, end), other in product(rows, history.collect()):
+        start, stop = max(begin, other.begin_date), min(filter(None, [end, other.end_date]), default=None)
+        if name and name == other.member and (stop is None or start < stop):
+            expected.append((key, other.tier, start, stop))
+
+    with settings(spark, {SHORT_HISTORY_ROWS: short_history}):
+        joined = overlap_join(dimension, history, ["member"])
+    assert_rows(joined.select("key", "tier", "valid_from", "valid_to"), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain = random.Random(3).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1200)), (2000, 2000), (1500, 1000)]

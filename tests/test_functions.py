@@ -57,6 +57,11 @@ def test_stored_times_move_five_hours_in_every_season(spark):
     assert_maps(spark, lambda text: utc_to_est(parse_time(text)), cases)
 
 
+def test_adding_months_stays_within_the_month():
+    assert add_months(date(2014, 8, 31), -6) == date(2014, 2, 28)
+    assert add_months(date(2014, 12, 26), 1) == date(2015, 1, 26)
+
+
 def test_numbers_in_text(spark):
     cases = {
         "18.75": (18.75, 18, "truncated"),

@@ -184,6 +184,11 @@ def test_unknown_columns_are_refused(merged, spec):
         merged([STORED], [], spec)
 
 
+def test_only_lists_can_be_unordered(merged):
+    with pytest.raises(SpecError, match="not a list"):
+        merged([STORED], [], DimensionSpec.of(["id"], type2=["city"], unordered=["city"]))
+
+
 def test_merging_again_and_upserting_again_change_nothing(spark, odd_dir):
     dimension, source = read(spark, odd_dir, "account_dim"), read(spark, odd_dir, "account_stage")
     once = merge(dimension, source, ACCOUNTS, RUN_DATE)

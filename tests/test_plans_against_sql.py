@@ -20,7 +20,7 @@ from dimhist.plans.accounts import loads as account_loads
 from dimhist.plans.accounts import loads_sql as account_loads_sql
 from dimhist.plans.accounts import reports as account_reports
 from dimhist.plans.accounts import reports_sql as account_reports_sql
-from dimhist.plans.staff import movement, movement_sql, quality, quality_sql
+from dimhist.plans.staff import derived, derived_sql, movement, movement_sql, quality, quality_sql
 from dimhist.plans.staff import loads as staff_loads
 from dimhist.plans.staff import loads_sql as staff_loads_sql
 from dimhist.plans.staff import reports as staff_reports
@@ -50,6 +50,7 @@ STATED = {
     histories.histories_temporal_join: histories_sql.VERSIONS_WITH_TIER,
     upkeep.dimension_integrity_audit: upkeep_sql.INTEGRITY_PROBLEMS,
     upkeep.history_repair: upkeep_sql.REPAIRED,
+    upkeep.history_overwrite_type1: upkeep_sql.LATEST_SCORE_THROUGHOUT,
     upkeep.history_compact: upkeep_sql.COMPACTED,
     upkeep.dimension_reconcile: upkeep_sql.ROWS_ON_ONE_SIDE,
     upkeep.backup_drift_audit: upkeep_sql.BACKUP_DRIFT,
@@ -58,12 +59,15 @@ STATED = {
     account_reports.dimension_current: account_reports_sql.CURRENT_ACCOUNTS,
     account_reports.dimension_as_of: account_reports_sql.ACCOUNTS_AS_OF,
     account_reports.monthly_city_totals: account_reports_sql.MONTHLY_CITY_TOTALS,
+    account_reports.yearly_city_averages: account_reports_sql.YEARLY_CITY_AVERAGES,
+    account_reports.dimension_net_changes: account_reports_sql.NET_CHANGES,
     account_reports.attribute_change_log: account_reports_sql.ATTRIBUTE_CHANGES,
     account_reports.history_with_current_and_prior: account_reports_sql.CURRENT_AND_PRIOR_CITY,
     account_reports.load_history_stats: account_reports_sql.LOAD_STATISTICS,
     postings.postings_key_lookup: postings_sql.KEYED_POSTINGS,
     postings.postings_as_was_as_is: postings_sql.TOTALS_THEN_AND_NOW,
     postings.postings_inferred_members: postings_sql.PLACEHOLDER_ACCOUNTS,
+    postings.merge_into_placeholders: postings_sql.MERGE_INTO_PLACEHOLDERS,
     postings.postings_restate_keys: postings_sql.RESTATED_KEYS,
     postings.history_archive: postings_sql.STORAGE_TIERS,
     streams.stream_dimension_load: streams_sql.FEED_HISTORY,
@@ -76,9 +80,11 @@ STATED = {
     staff_loads.employee_initial_load: staff_loads_sql.FIRST_TEXT_DIMENSION,
     staff_loads.employee_load_job: staff_loads_sql.STAFF_MERGE,
     staff_loads.employee_history_build: staff_loads_sql.STAFF_HISTORY,
+    staff_loads.replay_history: staff_loads_sql.REPLAYED_HISTORY,
     staff_loads.employee_dim_restore: staff_loads_sql.FIRST_TYPED_DIMENSION,
     staff_loads.surrogate_keys_repeatable: staff_loads_sql.KEYS_OF_UNSEEN_MEMBERS,
-    staff_loads.organization_dimension_build: staff_loads_sql.ORGANIZATION_HISTORY,
+    derived.organization_dimension_build: derived_sql.ORGANIZATION_HISTORY,
+    derived.person_dimension_build: derived_sql.PERSON_HISTORY,
     staff_reports.employee_history_browse: staff_reports_sql.FIRST_STAFF_VERSIONS,
     staff_reports.employee_history_clustered: staff_reports_sql.STAFF_VERSIONS,
     staff_reports.employee_lookup: staff_reports_sql.ROWS_OF_ONE_NAME,
@@ -114,8 +120,6 @@ def test_on_odd_rows_with_hot_groups_split(spark, odd_dir, hot_groups, job):
     assert_matches_sql(job(spark, odd_dir), odd_dir, STATED[job])
 
 
-@pytest.mark.parametrize(
-    "job", [job for job in STATED if job is not histories.rollback_and_reload], ids=lambda job: job.__name__
-)
+@each_job
 def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), empty_dir, STATED[job])

@@ -73,12 +73,12 @@ def test_the_account_load_is_published_once_whenever_it_stops(spark, small_dir,
     assert_rows(database.read("account_dim_pre_12_26_2014"), read(spark, small_dir, "account_dim"))
 
 
-def test_the_rollback_keeps_earlier_backups_and_needs_its_own(spark, small_dir, empty_dir, warehouse):
+def test_the_rollback_keeps_earlier_backups_and_needs_its_own(spark, small_dir, warehouse):
     histories.rollback_and_reload(spark, small_dir, warehouse=warehouse)
     kept = {f"account_dim_pre_{month}_26_2015" for month in (1, 3, 7, 9, 12)}
     assert set(warehouse.database("warehouse").tables()) == {"account_dim", *kept}
     with pytest.raises(TableMissingError):
-        histories.rollback_and_reload(spark, empty_dir)
+        histories.rollback_and_reload(spark, small_dir, backups_before=[])
 
 
 def test_the_copy_is_merged_however_often_the_change_set_is_applied(spark, odd_dir, warehouse):
