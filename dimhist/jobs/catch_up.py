@@ -19,11 +19,13 @@ from dimhist.operators.replay import replay, replay_states
 from dimhist.operators.staging import snapshot, snapshot_date, snapshot_dates
 from dimhist.sources.catalog import Warehouse
 from dimhist.sources.live import LiveTable
+from dimhist.sources.scratch import tidying_up
 from dimhist.spec import LoadSpec, OnProblems
 
 log = logging.getLogger(__name__)
 
 
+@tidying_up()
 def replay_feed(warehouse: Warehouse, spec: LoadSpec, *, after: str | date | None = None) -> DataFrame:
     """Write, as the output table, the dimension as if every date after its last load had been loaded.
 
@@ -45,9 +47,10 @@ def replay_feed(warehouse: Warehouse, spec: LoadSpec, *, after: str | date | Non
     rejected = feed.where(reason.isNotNull()).withColumn("reason", reason)
     live.database.write(quarantine_table(spec), rejected, replace=True)
     backlog = feed.where(reason.isNull()).withColumn("_day", day)
-    return live.database.write(spec.output_table, replay(dimension, backlog, spec.dimension, "_day"))
+    return live.write_state(spec.output_table, replay(dimension, backlog, spec.dimension, "_day"), through=None)
 
 
+@tidying_up()
 def catch_up(
     warehouse: Warehouse,
     spec: LoadSpec,
@@ -82,9 +85,13 @@ def catch_up(
         backlog = backlog.where(reason.isNull())
     backlog = backlog.withColumn("_day", snapshot_date(feed, spec.snapshot_column))
     state_after = replay_states(dimension, backlog, spec.dimension, "_day")
+    base = live.name
     for first, through in _stretches(days, backups_before):
         log.info("publishing %s from %s through %s", spec.target_table, first, through)
-        live.publish(first, partial(state_after, through), spec.output_table, through=through)
+        state = partial(state_after, through, live.database.read(base))
+        live.publish(first, state, spec.output_table, through=through, base=base)
+        # The state that the replay started from is a backup now, and its files may have moved with it.
+        base = live.backup_name(days[0])
     return live.read()
 
 

@@ -18,7 +18,8 @@ from dimhist.operators.merge import initial_load, merge
 from dimhist.operators.preflight import find_problems, hold_back
 from dimhist.operators.staging import misfits, snapshot
 from dimhist.sources.catalog import Warehouse
-from dimhist.sources.live import LiveTable, loaded_through
+from dimhist.sources.live import LiveTable
+from dimhist.sources.scratch import tidying_up
 from dimhist.spec import LoadSpec, OnProblems
 
 log = logging.getLogger(__name__)
@@ -31,25 +32,27 @@ def load_from_file(
     return load(warehouse, LoadSpec.from_file(spec_path), run_date, files=files)
 
 
+@tidying_up()
 def load(warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: int | None = None) -> DataFrame:
     """Write the next state of the dimension as the spec's output table, and return it as read back.
 
     The stored dimension is only read. It is an error if the output table exists.
     """
     day = to_run_date(run_date)
-    target = warehouse.database(spec.target_database)
-    target.require_new(spec.output_table)
-    merged = _next_state(warehouse, spec, day)
-    return target.write(spec.output_table, merged, files=files, properties=loaded_through(day))
+    live = live_table(warehouse, spec)
+    live.database.require_new(spec.output_table)
+    return live.write_state(spec.output_table, _next_state(warehouse, spec, day), day, files=files)
 
 
+@tidying_up()
 def first_load(warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: int | None = None) -> DataFrame:
     """Start the spec's target table, and its database if that is missing, from one snapshot."""
     day = to_run_date(run_date)
-    warehouse.database(spec.target_database).require_new(spec.target_table)
+    live = live_table(warehouse, spec)
+    live.database.require_new(spec.target_table)
     dimension = initial_load(_snapshot(warehouse, spec, day), spec.dimension, day)
-    target = warehouse.create_database(spec.target_database)
-    return target.write(spec.target_table, dimension, files=files, properties=loaded_through(day))
+    warehouse.create_database(spec.target_database)
+    return live.write_state(spec.target_table, dimension, day, files=files)
 
 
 def publish(warehouse: Warehouse, spec: LoadSpec, run_date: str | date) -> DataFrame:
@@ -59,6 +62,7 @@ def publish(warehouse: Warehouse, spec: LoadSpec, run_date: str | date) -> DataF
     return live.read()
 
 
+@tidying_up()
 def load_and_publish(
     warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: int | None = None
 ) -> DataFrame:
@@ -77,7 +81,7 @@ def check(warehouse: Warehouse, spec: LoadSpec, run_date: str | date) -> DataFra
 
 def live_table(warehouse: Warehouse, spec: LoadSpec) -> LiveTable:
     """The spec's target table with its backups."""
-    return LiveTable(warehouse.database(spec.target_database), spec.target_table)
+    return LiveTable(warehouse.database(spec.target_database), spec.target_table, spec.share_history)
 
 
 def quarantine_table(spec: LoadSpec) -> str:

@@ -68,13 +68,12 @@ def replay(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: str)
     return with_changes(dimension, fill_keys(changes, _key_order(spec), highest_key(dimension)))
 
 
-def replay_states(
-    dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: str
-) -> Callable[[date], DataFrame]:
+def replay_states(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: str) -> Callable[..., DataFrame]:
     """Like ``replay``, but return a function that gives the dimension as it is after any date.
 
     All the joining and sorting is done here, once. Each state is then a filter without a shuffle,
-    which is what makes a backup before every load affordable.
+    which is what makes a backup before every load affordable. The closed rows still come from
+    ``dimension``; if its table is renamed meanwhile, pass the function a new read of it as well.
     """
     journal = materialize(_journal(dimension, feed, spec, day))
     identity = _key_order(spec)
@@ -87,11 +86,11 @@ def replay_states(
     rows = altered.unionByName(added).unionByName(stored, allowMissingColumns=True)
     rows = materialize(rows.select(*dimension.columns, "_since", "_until"))
 
-    def state_after(last: date) -> DataFrame:
+    def state_after(last: date, start: DataFrame = dimension) -> DataFrame:
         current = rows.where(
             f"(_since IS NULL OR _since <= DATE '{last}') AND (_until IS NULL OR _until > DATE '{last}')"
         )
-        return current.drop("_since", "_until").unionByName(closed_rows(dimension))
+        return current.drop("_since", "_until").unionByName(closed_rows(start))
 
     return state_after
 

@@ -14,9 +14,10 @@ from dimhist.jobs.dry_run import dry_run
 from dimhist.jobs.load import first_load, live_table, load, load_and_publish, refuse_problems
 from dimhist.operators.merge import change_set, upsert
 from dimhist.operators.preflight import find_problems
-from dimhist.plans.accounts import ACCOUNTS, RUN_DATE
+from dimhist.plans.accounts import ACCOUNTS, LAST_LOAD, RUN_DATE
 from dimhist.plans.tables import SPECS, attach, prepared, read, results
 from dimhist.sources.catalog import Warehouse
+from dimhist.sources.live import SEGMENT
 from dimhist.sources.scratch import materialize
 from dimhist.spec import LoadSpec, OnProblems
 
@@ -71,6 +72,16 @@ def account_load_publish(spark: SparkSession, data_dir: str, *, warehouse: Wareh
     return now.unionByName(before)
 
 
+def account_load_shared_history(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the dimension with its closed rows apart, then load and publish without copying them."""
+    spec = replace(LoadSpec.from_file(STAGE_SPEC), share_history=True)
+    warehouse = prepared(spark, data_dir, spec, warehouse)
+    live = live_table(warehouse, spec)
+    if live.last_load() is None:
+        live.write_state(live.name, live.read(), LAST_LOAD, replace=True)
+    return load_and_publish(warehouse, spec, RUN_DATE).drop(SEGMENT)
+
+
 def merge_change_set(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store only the rows that the load adds or alters, and bring a copy of the dimension up to date with them."""
     dimension, database = read(spark, data_dir, "account_dim"), results(spark, warehouse)

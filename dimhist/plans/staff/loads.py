@@ -22,7 +22,6 @@ from dimhist.operators.views import find
 from dimhist.plans.staff import MEMBER
 from dimhist.plans.tables import SPECS, read, results, stream
 from dimhist.sources.catalog import Warehouse
-from dimhist.sources.live import loaded_through
 from dimhist.sources.scratch import new_folder
 from dimhist.spec import DimensionSpec, LoadSpec
 from dimhist.streaming.feeds import FeedDedupe
@@ -123,11 +122,11 @@ def employee_history_build(spark: SparkSession, data_dir: str, *, warehouse: War
     if not source.has(spec.source_table):
         typed = _typed_feed(read(spark, data_dir, "employees"), spec.dimension)
         source.write(spec.source_table, typed, partition_by=[spec.snapshot_column])
-    if not target.has(spec.target_table) and not live_table(warehouse, spec).backups():
+    live = live_table(warehouse, spec)
+    if not target.has(live.name) and not live.backups():
         members = snapshot(source.read(spec.source_table), spec.snapshot_column, first)
         loaded = initial_load(members, spec.dimension, first)
-        shifted = migrate(loaded, loaded.columns, {"begin_date": utc_to_est})
-        target.write(spec.target_table, shifted, properties=loaded_through(first))
+        live.write_state(live.name, migrate(loaded, loaded.columns, {"begin_date": utc_to_est}), first)
     return catch_up(warehouse, spec)
 
 

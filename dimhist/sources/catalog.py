@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,12 +70,14 @@ class Database:
         replace: bool = False,
         files: int | None = None,
         partition_by: Sequence[str] = (),
+        linked: Mapping[str, str] | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Store ``rows`` as a table and return it as read back.
 
         An existing table is an error unless ``replace`` is set. ``files`` spreads the rows over
-        that many files, at the price of a shuffle; otherwise each task writes its own.
+        that many files, at the price of a shuffle; otherwise each task writes its own. ``linked``
+        maps further values of the one partition column to existing folders, which are not copied.
         """
         if not replace:
             self.require_new(table)
@@ -82,12 +85,20 @@ class Database:
         spread = rows if files is None else rows.repartition(files)
         spread.write.parquet(folder, partitionBy=list(partition_by) or None)
         log.info("wrote %s.%s to %s", self.name, table, folder)
-        if replace and self.has(table):
-            if not partition_by and not properties and self._could_hold(table, rows.schema):
-                self.spark.sql(f"ALTER TABLE {self._full(table)} SET LOCATION {_literal(folder)}")
-                return self.read(table)
+        if replace and not partition_by and not properties and self._could_hold(table, rows.schema):
+            self.spark.sql(f"ALTER TABLE {self._full(table)} SET LOCATION {_literal(folder)}")
+            return self.read(table)
+
+        if replace:
             self.drop(table)
-        return self._declare(table, folder, rows.schema, partition_by, properties or {})
+        definition = f"({rows.schema.toNullable().toDDL()}) USING parquet LOCATION {_literal(folder)}"
+        if properties:
+            definition += f" {_properties_clause(properties)}"
+        if partition_by:
+            self._create_partitioned(table, definition, partition_by, linked or {})
+        else:
+            self.spark.sql(f"CREATE TABLE {self._full(table)} {definition}")
+        return self.read(table)
 
     def attach(self, table: str, path: str, schema: StructType | None = None) -> DataFrame:
         """Give existing Parquet files a table name, without copying them."""
@@ -96,7 +107,7 @@ class Database:
         if not exists(self.spark, path):
             raise TableMissingError(f"there is nothing at {path}")
         self.spark.catalog.createTable(self._full(table), path, "parquet", schema)
-        if schema is None and self._is_partitioned(table):
+        if schema is None and self._partition_columns(table):
             self.spark.catalog.recoverPartitions(self._full(table))
         return self.read(table)
 
@@ -112,7 +123,7 @@ class Database:
         """
         if not self.has(table):
             return
-        if self._described(f"EXTENDED {self._full(table)}", "Type") == "MANAGED":
+        if self._is_managed(table):
             aside = f"{table}_dropped_{unique_suffix()}"
             log.warning("%s.%s is a managed table; it is kept as %s", self.name, table, aside)
             self.rename(table, aside)
@@ -127,53 +138,65 @@ class Database:
         """Add properties to the table or change them."""
         self.spark.sql(f"ALTER TABLE {self._full(table)} SET {_properties_clause(properties)}")
 
+    def partitions(self, table: str) -> dict[tuple[str, str], str]:
+        """The folder of each ``(column, value)`` of a table with one partition column.
+
+        Other tables have none to link to, and neither has a managed one, whose folders move with it.
+        """
+        if len(columns := self._partition_columns(table)) != 1 or self._is_managed(table):
+            return {}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._full(table)}").collect()
+        parts = [(columns[0], unquote(text.partition("=")[2])) for (text,) in listed]
+        return {part: self._details(table, _partition(*part))["Location"] for part in parts}
+
     def unused_folders(self) -> list[str]:
         """Folders of dropped, replaced or unfinished tables. Ask only while no job is writing."""
-        used = {
-            qualified_path(self.spark, location)
-            for table in self.tables()
-            if (location := self._described(f"EXTENDED {self._full(table)}", "Location"))
-        }
+        used = set()
+        for table in self.tables():
+            used.update(filter(None, [self._details(table).get("Location")]))
+            used.update(folder.rpartition("/")[0] for folder in self.partitions(table).values())
+        used = {qualified_path(self.spark, folder) for folder in used}
         written = list_paths(self.spark, self.location(), "*-" + "[0-9a-f]" * len(unique_suffix()))
         return [folder for folder in written if folder not in used]
 
     def _full(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
 
-    def _described(self, subject: str, item: str) -> str:
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {subject}").collect()}
-        return details.get(item, "")
+    def _details(self, table: str, partition: str = "") -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self._full(table)} {partition}").collect()
+        details = dropwhile(lambda row: not row.col_name.startswith("# Detailed"), described)
+        # A partition's own location comes before that of its table.
+        return {item: value for item, value, _ in reversed(list(details))}
 
-    def _is_partitioned(self, table: str) -> bool:
-        return any(column.isPartition for column in self.spark.catalog.listColumns(self._full(table)))
+    def _is_managed(self, table: str) -> bool:
+        return self._details(table)["Type"] == "MANAGED"
+
+    def _partition_columns(self, table: str) -> list[str]:
+        return [column.name for column in self.spark.catalog.listColumns(self._full(table)) if column.isPartition]
 
     def _could_hold(self, table: str, schema: StructType) -> bool:
         """Whether the table can be pointed at a plain folder of such rows in one atomic step."""
+        if not self.has(table) or self.read(table).schema.simpleString() != schema.simpleString():
+            return False
+        details = self._details(table)
         return (
-            self.read(table).schema.simpleString() == schema.simpleString()
-            and self._described(f"EXTENDED {self._full(table)}", "Provider") == "parquet"
-            and not self._described(f"EXTENDED {self._full(table)}", "Num Buckets")
-            and not self._is_partitioned(table)
-            and not self.properties(table)
+            details.get("Provider") == "parquet"
+            and "Num Buckets" not in details
+            and not self._partition_columns(table)
+            and not any(name.startswith("dimhist.") for name in self.properties(table))
         )
 
-    def _declare(
-        self,
-        table: str,
-        folder: str,
-        schema: StructType,
-        partition_by: Sequence[str],
-        properties: Mapping[str, str],
-    ) -> DataFrame:
-        clauses = [f"({schema.toNullable().toDDL()}) USING parquet LOCATION {_literal(folder)}"]
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-        if properties:
-            clauses.append(_properties_clause(properties))
-        self.spark.sql(f"CREATE TABLE {self._full(table)} {' '.join(clauses)}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self._full(table))
-        return self.spark.table(self._full(table))
+    def _create_partitioned(self, table: str, definition: str, by: Sequence[str], linked: Mapping[str, str]) -> None:
+        """Partitions are entered after their table, so it takes its name only once it has them all."""
+        unfinished = f"{table}_unfinished"
+        self.drop(unfinished)
+        name = self._full(unfinished)
+        self.spark.sql(f"CREATE TABLE {name} {definition} PARTITIONED BY ({', '.join(map(quoted, by))})")
+        self.spark.catalog.recoverPartitions(name)
+        if linked:
+            added = (f"{_partition(*by, value)} LOCATION {_literal(path)}" for value, path in linked.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        self.rename(unfinished, table)
 
 
 @dataclass(frozen=True)
@@ -206,6 +229,10 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(column: str, value: str) -> str:
+    return f"PARTITION ({quoted(column)} = {_literal(value)})"
+
+
 def _properties_clause(properties: Mapping[str, str]) -> str:
     pairs = ", ".join(f"{_literal(name)} = {_literal(value)}" for name, value in properties.items())
     return f"TBLPROPERTIES ({pairs})"

@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a path, and the path as its object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The qualified paths under ``folder`` that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, f"{_escaped(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{_escaped(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
@@ -29,7 +35,7 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files at ``path``, a folder or a single file, as a stream."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     pattern = _escaped(path)
     if file_system.isFile(location):
         # The file source takes only folders and patterns, so a lone file is named by a pattern.
@@ -42,8 +48,3 @@ def stream_parquet(
 
 def _escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,28 +9,37 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dimhist.errors import LoadRefusedError, RunDateError, TableMissingError
 from dimhist.functions.dates import to_run_date
+from dimhist.layout import is_open
 from dimhist.sources.catalog import Database
+from dimhist.sources.scratch import unique_suffix
+
+SEGMENT = "history_segment"
 
 _LOADED_THROUGH = "dimhist.loaded_through"
 _RESTORED_FROM = "dimhist.restored_from"
-
-
-def loaded_through(day: date) -> dict[str, str]:
-    """The table property that records the last run date which a state of a dimension includes."""
-    return {_LOADED_THROUGH: day.isoformat()}
+_OPEN_SEGMENT = "open"
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The table ``name`` and its earlier states, kept as ``<name>_pre_<M>_<d>_<yyyy>``."""
+    """The table ``name`` and its earlier states, kept as ``<name>_pre_<M>_<d>_<yyyy>``.
+
+    With ``share_history``, states are partitioned by a further column, ``history_segment``: one
+    partition of open rows and one of the rows that each load closed. Closed rows never change, so a
+    new state points at the closed partitions of the old one instead of copying them. A load and its
+    backup then cost only the open rows, however long the history is.
+    """
 
     database: Database
     name: str
+    share_history: bool = False
 
     def read(self) -> DataFrame:
         """The live rows."""
@@ -56,6 +65,32 @@ class LiveTable:
         recorded = self._loaded_through(self.name)
         return max([*self.backups(), *filter(None, [recorded])], default=None)
 
+    def write_state(
+        self,
+        table: str,
+        rows: DataFrame,
+        through: date | None,
+        *,
+        base: str | None = None,
+        replace: bool = False,
+        files: int | None = None,
+    ) -> DataFrame:
+        """Store a state that is loaded ``through`` a date, and return it as read back.
+
+        ``rows`` must come from loads on top of the table ``base``, by default the live one.
+        """
+        properties = {_LOADED_THROUGH: through.isoformat()} if through else None
+        write = partial(self.database.write, table, replace=replace, files=files, properties=properties)
+        if not self.share_history:
+            return write(rows.drop(SEGMENT))
+        linked = {}
+        if SEGMENT in rows.columns:
+            stored = self.database.partitions(base or self.name).items()
+            linked = {value: path for (column, value), path in stored if column == SEGMENT and value != _OPEN_SEGMENT}
+            rows = rows.where(F.isnull(SEGMENT) | ~F.col(SEGMENT).isin(list(linked)))
+        segment = F.when(is_open(), _OPEN_SEGMENT).otherwise(f"closed-{unique_suffix()}")
+        return write(rows.withColumn(SEGMENT, segment), partition_by=[SEGMENT], linked=linked)
+
     def finish_publishing(self, staging: str) -> None:
         """Put ``staging`` live if a stop came between the two renames of ``promote``."""
         if not self.database.has(self.name) and self.database.has(staging):
@@ -71,6 +106,7 @@ class LiveTable:
         staging: str,
         *,
         through: date | None = None,
+        base: str | None = None,
         files: int | None = None,
     ) -> None:
         """Write ``next_state()`` in full as ``staging``, then put it live as the load of ``day``.
@@ -81,8 +117,7 @@ class LiveTable:
         self.finish_publishing(staging)
         if self._is_published(day):
             return
-        properties = loaded_through(through or day)
-        self.database.write(staging, next_state(), replace=True, files=files, properties=properties)
+        self.write_state(staging, next_state(), through or day, base=base, replace=True, files=files)
         self._swap(day, staging)
 
     def promote(self, day: date, staging: str) -> None:
@@ -93,7 +128,7 @@ class LiveTable:
         self.database.read(staging)
         if (staged := self._loaded_through(staging)) not in (None, day):
             raise LoadRefusedError(f"{staging} holds the load of {staged}, not that of {day}")
-        self.database.set_properties(staging, loaded_through(day))
+        self.database.set_properties(staging, {_LOADED_THROUGH: day.isoformat()})
         self._swap(day, staging)
 
     def restore(self, day: date | None = None) -> None:

@@ -1,16 +1,22 @@
 """Intermediate results that outlive any executor.
 
 They are written under the shared folder that the cluster names in ``spark.checkpoint.dir``. Lazy
-results go on reading them, so they are left for that folder's retention rule to remove.
+results go on reading them, so they are removed only by jobs that know they are done with them.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimhist.errors import DimensionError
+from dimhist.sources.files import locate
+
+_written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,9 +47,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
+    _written.get([]).append((rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def tidying_up() -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes within this block, or decorated function, at its end.
+
+    Only what the block has stored elsewhere can be read afterwards.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for spark, folder in written:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="dimhist-")

@@ -150,6 +150,7 @@ class LoadSpec:
 
     ``snapshot_column`` names the source column that holds the run date, for a source that keeps
     many snapshots. ``close_absent`` says that a snapshot is complete, so missing members have left.
+    ``share_history`` lets the states of the dimension share the files of their closed rows.
     """
 
     source_database: str
@@ -161,6 +162,7 @@ class LoadSpec:
     snapshot_column: str | None = None
     close_absent: bool = False
     on_problems: OnProblems = OnProblems.LOAD
+    share_history: bool = False
 
     def __post_init__(self) -> None:
         inputs = [self.target_table]
@@ -187,6 +189,7 @@ class LoadSpec:
             snapshot_column=_name(document, "snapshotColumn") if has_snapshots else None,
             close_absent=_switch(document, "closeAbsent"),
             on_problems=OnProblems(policy),
+            share_history=_switch(document, "shareHistory"),
         )
 
     @classmethod

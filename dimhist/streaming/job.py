@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from dimhist.sources.scratch import tidying_up
 from dimhist.streaming.tables import BatchTable
 
 
@@ -31,7 +32,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Run with a trigger of ``DataStreamWriter``, such as ``processingTime="5 minutes"``."""
-        writer = self.stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.stream.writeStream.foreachBatch(tidying_up()(self.process)).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def drain(self) -> DataFrame:

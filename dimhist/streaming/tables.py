@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhist.operators.joins import matched
@@ -74,6 +73,6 @@ class BatchTable:
 
     def _union(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nothing = self.spark.range(0).select(F.lit(None).cast(self._schema).alias("row"))
-            return nothing.select("row.*").limit(0)
+            # The filter tells the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], self._schema).where("false")
         return self.spark.read.schema(self._schema).parquet(*folders)

@@ -5,21 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from dimhist.operators.periods import SHORT_HISTORY_ROWS
-from dimhist.operators.sequences import HOT_GROUP_ROWS
 from dimhist.session import local_session
 from dimhist.sources.catalog import Warehouse
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import HOT_GROUPS, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
-    # A zone with summer time shows up anything that depends on the session's clock.
-    session = local_session(
-        8, "6g", {"spark.sql.warehouse.dir": str(folder), "spark.sql.session.timeZone": "America/Sao_Paulo"}
-    )
+    overrides = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.ui.retainedExecutions": "5000",
+        # A zone with summer time shows up anything that depends on the session's clock.
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    session = local_session(8, "6g", overrides)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -57,6 +57,5 @@ def warehouse(spark):
 
 @pytest.fixture
 def hot_groups(spark):
-    """Treat groups of a few rows as the library treats groups of millions."""
-    with settings(spark, {HOT_GROUP_ROWS: "6", SHORT_HISTORY_ROWS: "4"}):
+    with settings(spark, HOT_GROUPS):
         yield

@@ -11,9 +11,15 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dimhist.operators.periods import SHORT_HISTORY_ROWS
+from dimhist.operators.sequences import HOT_GROUP_ROWS
 from dimhist.plans.tables import SCHEMAS
 from dimhist.sources.catalog import Database
 
+# With these, groups of a few rows are treated as groups of millions are.
+HOT_GROUPS = {HOT_GROUP_ROWS: "6", SHORT_HISTORY_ROWS: "4"}
+CONTROL = "begin_date timestamp_ntz, end_date timestamp_ntz, version int, most_recent string"
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

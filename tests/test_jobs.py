@@ -8,8 +8,10 @@ import pytest
 from dimhist.errors import LoadRefusedError, RunDateError, SpecError, TableExistsError, TableMissingError
 from dimhist.jobs.catch_up import catch_up, replay_feed, withdraw_load
 from dimhist.jobs.load import check, first_load, live_table, load, load_and_publish, publish
+from dimhist.sources import scratch
+from dimhist.sources.live import SEGMENT
 from dimhist.spec import DimensionSpec, LoadSpec, OnProblems
-from tests.support import assert_rows, bag, stops_before_step, table
+from tests.support import CONTROL, assert_rows, bag, stops_before_step, table
 
 JAN, FEB, MAR, OCT = (datetime(2024, month, 1) for month in (1, 2, 3, 10))
 SPEC = LoadSpec("landing", "feed", "store", "dim", "next", DimensionSpec.of(["id"], type2=["size"]), "run_date")
@@ -122,6 +124,42 @@ def test_catching_up_goes_on_after_a_stop(warehouse, store, step):
     assert_rows(store.read("dim_pre_3_1_2024"), SECOND_STATE)
 
 
+def test_a_managed_dimension_is_caught_up_and_restored_though_renaming_moves_its_files(spark, warehouse):
+    deliver(warehouse, FEED)
+    store = warehouse.create_database("store")
+    table(spark, f"key bigint, id string, size int, {CONTROL}", SECOND_STATE).write.saveAsTable(f"{store.name}.dim")
+    assert_rows(catch_up(warehouse, SPEC, after="2/1/2024"), LAST_STATE)
+    live_table(warehouse, SPEC).restore()
+    assert_rows(store.read("dim"), SECOND_STATE)
+    assert store.tables() == ["dim"]
+
+
+def test_shared_history_is_not_copied_and_outlives_the_state_that_wrote_it(warehouse, store):
+    def closed_files(rows):
+        return {file for file in rows.inputFiles() if f"{SEGMENT}=closed" in file}
+
+    sharing = replace(SPEC, share_history=True)
+    second = closed_files(load_and_publish(warehouse, sharing, "2/1/2024"))
+    last = catch_up(warehouse, sharing)
+    assert second and second < closed_files(last)
+    assert_rows(last.drop(SEGMENT), LAST_STATE)
+    assert_rows(store.read("dim_pre_3_1_2024").drop(SEGMENT), SECOND_STATE)
+
+    store.drop("dim_pre_3_1_2024")
+    assert store.unused_folders() == []
+    assert_rows(load(warehouse, SPEC, "11/1/2024"), LAST_STATE)
+
+
+def test_jobs_remove_their_own_intermediate_results_and_no_others(spark, warehouse, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    kept = scratch.materialize(store.read("dim"))
+    before = list(tmp_path.iterdir())
+    load_and_publish(warehouse, SPEC, "2/1/2024")
+    assert_rows(catch_up(warehouse, SPEC), LAST_STATE)
+    assert list(tmp_path.iterdir()) == before
+    assert_rows(kept, FIRST_STATE)
+
+
 def test_fewer_backups_give_the_same_dimension(warehouse, store):
     assert_rows(catch_up(warehouse, SPEC, backups_before=[MAR.date()]), LAST_STATE)
     live = live_table(warehouse, SPEC)

@@ -1,6 +1,8 @@
 """Every job whose result SQL can state, against that SQL: same columns, types and rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
@@ -25,7 +27,7 @@ from dimhist.plans.staff import loads as staff_loads
 from dimhist.plans.staff import loads_sql as staff_loads_sql
 from dimhist.plans.staff import reports as staff_reports
 from dimhist.plans.staff import reports_sql as staff_reports_sql
-from tests.support import assert_matches_sql, plans_run
+from tests.support import HOT_GROUPS, assert_matches_sql, plans_run, settings
 
 STATED = {
     merges.merge_hybrid: merges_sql.HYBRID_MERGE,
@@ -40,6 +42,7 @@ STATED = {
     account_loads.load_with_quarantine: account_loads_sql.SOUND_ACCOUNTS_MERGE,
     account_loads.account_first_load: account_loads_sql.FIRST_LOAD,
     account_loads.account_load_publish: account_loads_sql.LIVE_AND_BACKUP,
+    account_loads.account_load_shared_history: merges_sql.HYBRID_MERGE,
     account_loads.merge_change_set: account_loads_sql.CHANGE_SET,
     account_loads.load_preflight_check: account_loads_sql.LOAD_PROBLEMS,
     histories.account_feed_replay: histories_sql.REPLAYED_FEED,
@@ -105,21 +108,33 @@ STATED = {
     movement.snapshot_diff_counted: movement_sql.SNAPSHOT_DIFFERENCES,
 }
 
-each_job = pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def checks(request, spark):
+    """Run the selected jobs on one set of tables, several at a time, since each keeps few cores busy.
 
-@each_job
-def test_on_the_sample_tables_without_products_or_python(spark, small_dir, job):
-    with plans_run(spark) as plans:
-        assert_matches_sql(job(spark, small_dir), small_dir, STATED[job])
-    assert plans and not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", "".join(plans))
+    On the odd tables, groups of a few rows are treated as hot.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params.get("job") for item in request.session.items if item.module is request.module}
 
+    def check(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, STATED[job])
 
-@each_job
-def test_on_odd_rows_with_hot_groups_split(spark, odd_dir, hot_groups, job):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, STATED[job])
+    with (
+        settings(spark, HOT_GROUPS if request.param == "odd_dir" else {}),
+        plans_run(spark) as plans,
+        ThreadPoolExecutor(4) as pool,
+    ):
+        outcomes = {job: pool.submit(check, job) for job in STATED if job in selected}
+    return SimpleNamespace(outcomes=outcomes, plans=plans)
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATED[job])
+@pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(checks, job):
+    checks.outcomes[job].result()
+
+
+def test_no_step_joins_all_pairs_or_runs_python(checks):
+    assert len(checks.plans) >= len(checks.outcomes)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", "".join(checks.plans))
