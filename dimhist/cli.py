@@ -5,6 +5,7 @@ problems or differences.
 """
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -65,7 +66,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
             left, right = (warehouse.database(database).read(table) for database, table in options.tables)
             return _report(reconcile(left, right), "rows in only one table")
         case "run":
-            result = all_jobs()[options.job](warehouse.spark, options.data_dir)
+            result = _run_job(warehouse, options.job, options.data_dir)
             if options.output:
                 result.write.parquet(options.output)
             else:
@@ -73,6 +74,14 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return 0
 
 
+def _run_job(warehouse: Warehouse, name: str, data_dir: str) -> DataFrame:
+    """Run an account or staff job, keeping what it stores under the warehouse's root if it has one."""
+    job = all_jobs()[name]
+    places = {"warehouse": warehouse, "folder": f"{warehouse.root}/{name}"} if warehouse.root else {}
+    accepted = places.keys() & inspect.signature(job).parameters.keys()
+    return job(warehouse.spark, data_dir, **{option: places[option] for option in accepted})
+
+
 def _report(findings: DataFrame, what: str) -> int:
     findings = materialize(findings)
     if count := findings.count():

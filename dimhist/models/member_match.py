@@ -9,15 +9,15 @@ a logistic regression smooths the estimate over the patterns.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.functions.columns import all_present, pack
+from dimhist.functions.columns import pack
 from dimhist.functions.compare import same
 from dimhist.models.logistic import fit_probability
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.joins import join_on
-from dimhist.operators.presence import Snapshots, sole_handovers
+from dimhist.operators.presence import Snapshots, moves, sole_handovers
 from dimhist.sources.scratch import materialize
 
 
@@ -58,16 +58,12 @@ def match_members(
 
 def _events(snapshots: Snapshots, keys: Sequence[str], traits: dict[str, Column]) -> DataFrame:
     """The joiners and leavers of each snapshot, with the ``_traits`` of their nearest row."""
-    rows = dedupe(snapshots.rows.where(all_present(keys)), [*keys, "snapshot"])
-    # A member has one row per snapshot by now.
-    in_time, number = Window.partitionBy(*keys).orderBy("snapshot"), F.col("snapshot")
-    arrives = F.lag(number, 1, 0).over(in_time) < number - 1
-    departs = F.lead(number, 1, snapshots.count + 1).over(in_time) > number + 1
-    kinds = F.array_compact(F.array(F.when(arrives, True), F.when(departs, False)))
-    events = rows.withColumn("_kinds", kinds).withColumn("joins", F.explode("_kinds"))
-    return events.select(
+    events = moves(snapshots.attendance(keys), keys, snapshots.count).withColumnRenamed("snapshot", "_moved_at")
+    nearest = events.withColumn("snapshot", F.expr("IF(joins, _moved_at, _moved_at - 1)"))
+    rows = join_on(snapshots.rows, materialize(nearest), [*keys, "snapshot"])
+    return dedupe(rows, [*keys, "_moved_at"]).select(
         pack(keys).alias("_member"),
-        F.expr("IF(joins, snapshot, snapshot + 1) AS snapshot"),
+        F.col("_moved_at").alias("snapshot"),
         "joins",
         F.struct(*(value.alias(name) for name, value in traits.items())).alias("_traits"),
     )

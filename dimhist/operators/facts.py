@@ -18,7 +18,7 @@ from dimhist.operators.numbering import assign_keys, highest_key
 from dimhist.operators.periods import periods
 from dimhist.operators.sequences import last_known, running_sum, total
 from dimhist.operators.staging import stage
-from dimhist.operators.temporal import as_of_join, timeline
+from dimhist.operators.time_joins import as_of_join, timeline
 from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 
@@ -27,11 +27,11 @@ def look_up(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = ()
 ) -> DataFrame:
     """Every fact once, with the struct ``applies`` (``key`` and ``columns``) and a ``status``."""
-    return look_up_in_periods(facts, periods(dimension, keys, columns), keys, time)
+    return look_up_in_periods(facts, materialize(periods(dimension, keys, columns)), keys, time)
 
 
 def look_up_in_periods(facts: DataFrame, cut: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """``look_up`` in the result of ``periods``, for callers that use one dimension many times.
+    """``look_up`` in the materialized result of ``periods``, for callers that use one dimension many times.
 
     ``status`` is matched, incomplete (null key or time), unknown_member or no_version.
     """
@@ -46,9 +46,7 @@ def look_up_in_periods(facts: DataFrame, cut: DataFrame, keys: Sequence[str], ti
     return found.select(*facts.columns, "_period.applies", status.alias("status"))
 
 
-def restated_keys(
-    facts: DataFrame, old: DataFrame, new: DataFrame, keys: Sequence[str], time: str
-) -> DataFrame:
+def restated_keys(facts: DataFrame, old: DataFrame, new: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """The facts whose ``old_key`` and ``new_key`` differ between two states of a dimension.
 
     Both lookups share one shuffle of the facts.
@@ -71,23 +69,17 @@ def count_facts(dimension: DataFrame, facts: DataFrame, keys: Sequence[str], tim
     paired with a version.
     """
     lasting = dimension.where(all_present([*keys, "begin_date"]) & F.expr("nvl(end_date > begin_date, true)"))
-    edges = lasting.select(
-        *keys,
-        F.expr("key AS _tie"),
-        is_open().alias("_endless"),
-        F.expr("posexplode(array(begin_date, end_date)) AS (_ends, _at)"),
-    ).where("_at IS NOT NULL")
+    both_ends = F.expr("explode(array(begin_date, end_date)) AS _at")
+    edges = lasting.select(*keys, "key", is_open().alias("_open"), both_ends).where("_at IS NOT NULL")
     instants = facts.where(all_present([*keys, time])).groupBy(*keys, time).agg(F.expr("count(*) AS _facts"))
     weight = F.expr("nvl(_facts, 0)")
     counted = timeline(materialize(instants), edges, keys, time).scan(_before=running_sum(weight), _all=total(weight))
-    within = "sum(IF(_ends = 1, _before, IF(_endless, _all, 0) - _before)) AS _within"
-    counts = counted.rows.where("NOT _is_fact").groupBy(F.expr("_tie AS key")).agg(F.expr(within))
+    at_begin, at_end = "min(_before)", "max(IF(_open, _all, _before))"
+    counts = counted.rows.where("NOT _is_fact").groupBy("key").agg(F.expr(f"{at_end} - {at_begin} AS _within"))
     return dimension.join(counts, "key", "left").select(*dimension.columns, F.expr("nvl(_within, 0)").alias(name))
 
 
-def storage_tiers(
-    dimension: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, cutoff: date
-) -> DataFrame:
+def storage_tiers(dimension: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, cutoff: date) -> DataFrame:
     """The dimension with ``n_facts`` and a ``store``: open, closed, or archive.
 
     A row can be archived if it ended by ``cutoff`` and no fact falls within it.
@@ -111,7 +103,7 @@ def inferred_members(dimension: DataFrame, facts: DataFrame, keys: Sequence[str]
 
 
 def fill_placeholders(dimension: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Give placeholders their member's values from ``source`` in place, whatever the attributes' types.
+    """Give placeholders their member's values from ``source`` in place, Type 2 attributes too.
 
     Facts that already have a placeholder's key then see real values. A placeholder is an open
     version 1 whose mapped attributes are all null.

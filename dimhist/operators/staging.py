@@ -39,7 +39,7 @@ def stage(
         *(f"{values[name]} AS {alias}" for name, alias in member.items()),
         *(quoted(name) for name in source.columns if name in read),
     )
-    chosen = dedupe(delivered, [*member.values(), *per], spec.rank_by)
+    chosen = delivered if spec.deduplicated else dedupe(delivered, [*member.values(), *per], spec.rank_by)
     columns = (f"{value} AS {quoted(name)}" for name, value in (values | member).items())
     return chosen.selectExpr(*columns, *map(quoted, per))
 

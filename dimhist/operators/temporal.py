@@ -1,20 +1,18 @@
-"""Reading a dimension at a moment, over a series of moments, and against other timed rows."""
+"""Reading a dimension at a moment, at a series of moments, and over stretches of time."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.functions.columns import all_present, joined_labels, pack, quoted
-from dimhist.functions.compare import differs, holds_map
+from dimhist.functions.compare import differs
 from dimhist.functions.dates import covers, date_array, moment
 from dimhist.layout import HISTORY_ORDER, is_open
 from dimhist.operators.dedupe import dedupe
-from dimhist.operators.joins import join_on, matched, side_by_side
-from dimhist.operators.periods import periods, split_by_length
-from dimhist.operators.sequences import Sequences, in_order, last_known
-from dimhist.sources.scratch import materialize
+from dimhist.operators.joins import side_by_side
+from dimhist.operators.periods import periods
 from dimhist.spec import DimensionSpec
 
 
@@ -82,52 +80,3 @@ def days_per_year(dimension: DataFrame, keys: Sequence[str], columns: Sequence[s
     )
     days = "datediff(least(_last, make_date(year, 12, 31)), greatest(_first, make_date(year, 1, 1))) + 1 AS days"
     return years.selectExpr(*map(quoted, keys), *(f"applies.{quoted(name)}" for name in columns), "year", days)
-
-
-def timeline(facts: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> Sequences:
-    """Facts and events of each member in one order; at the same instant, events come first.
-
-    ``events`` have their time in ``_at``. The facts are marked ``_is_fact``. They are ordered among
-    themselves by a hash, so that even a flood at one instant can be cut into slices.
-    """
-    hashable = [field.name for field in facts.schema if not holds_map(field.dataType)]
-    marked = facts.withColumns({"_at": F.col(time), "_is_fact": F.lit(True), "_tie": F.xxhash64(*hashable)})
-    both = marked.unionByName(events.withColumn("_is_fact", F.lit(False)), allowMissingColumns=True)
-    return in_order(both, keys, ["_at", "_is_fact", "_tie"])
-
-
-def as_of_join(
-    facts: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, since: str, value: str
-) -> DataFrame:
-    """Add to each fact the ``value`` of its member's latest change with ``since`` at or before ``time``.
-
-    ``changes`` have one row per member and time, a non-null value, and a null time for "since
-    always". Null keys match nothing. The two sides are sorted together instead of being joined, so
-    the work is their sum rather than their product, however hot a member is.
-    """
-    events = changes.where(all_present(keys)).select(*keys, F.col(since).alias("_at"), value)
-    filled = timeline(facts, materialize(events), keys, time).scan(_value=last_known(F.col(value))).rows
-    return filled.where("_is_fact").select(*facts.columns, F.col("_value").alias(value))
-
-
-def overlap_join(dimension: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row of ``dimension`` with each version of ``history`` that it shares time with.
-
-    ``history`` is as ``build_history`` makes it, and lends its attributes. ``valid_from`` and
-    ``valid_to`` bound the shared time. A row is tried against all versions of a short history. In a
-    long one, it looks up the versions at its two ends and is joined only to those in between.
-    """
-    lent = [name for name in history.columns if name not in dimension.columns]
-    versions = history.where(all_present(keys)).selectExpr(
-        *map(quoted, [*keys, *lent]), "begin_date AS _begin", "end_date AS _end", "version AS _number"
-    )
-    short, long = split_by_length(materialize(versions), keys)
-    met = join_on(dimension, short, keys)
-    if long is not None:
-        rows = matched(dimension, long, keys).withColumn("_stop", F.coalesce("end_date", moment(datetime.max)))
-        rows = as_of_join(rows, long, keys, "begin_date", "_begin", "_number").withColumnRenamed("_number", "_from")
-        rows = as_of_join(materialize(rows), long, keys, "_stop", "_begin", "_number")
-        rows = rows.withColumn("_number", F.expr("explode(sequence(least(nvl(_from, 1), _number), _number))"))
-        met = met.unionByName(join_on(rows.drop("_from", "_stop"), long, [*keys, "_number"]))
-    shared = met.selectExpr("*", "greatest(begin_date, _begin) AS valid_from", "least(end_date, _end) AS valid_to")
-    return shared.where("nvl(valid_to > valid_from, true)").drop("_begin", "_end", "_number")

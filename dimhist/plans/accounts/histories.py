@@ -13,7 +13,7 @@ from dimhist.operators.backfill import backfill
 from dimhist.operators.replay import build_dimension, build_history
 from dimhist.operators.sequences import in_order, previous
 from dimhist.operators.staging import snapshot
-from dimhist.operators.temporal import overlap_join
+from dimhist.operators.time_joins import overlap_join
 from dimhist.plans.accounts import ACCOUNT, FEED, LAST_LOAD
 from dimhist.plans.tables import SPECS, prepared, read, results
 from dimhist.sources.catalog import Warehouse

@@ -50,12 +50,14 @@ class DimensionSpec:
     """The natural key and the attributes of a dimension.
 
     Where a snapshot repeats a member, the row that is greatest in the source columns ``rank_by``
-    counts. The mapped columns, in the source's order, settle any tie that remains.
+    counts. The mapped columns, in the source's order, settle any tie that remains. ``deduplicated``
+    promises that no snapshot repeats a member, which saves a shuffle of the source.
     """
 
     key_fields: tuple[Field, ...]
     fields: tuple[Field, ...]
     rank_by: tuple[str, ...] = ()
+    deduplicated: bool = False
 
     def __post_init__(self) -> None:
         if not self.key_fields:
@@ -88,7 +90,7 @@ class DimensionSpec:
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> DimensionSpec:
-        """Read the ``keys``, ``fields`` and ``rankBy`` members of a parsed JSON spec."""
+        """Read the ``keys``, ``fields``, ``rankBy`` and ``deduplicated`` members of a parsed JSON spec."""
         key_fields = []
         for entry in _list_of(dict, document, "keys"):
             if not entry:
@@ -96,7 +98,7 @@ class DimensionSpec:
             key_fields += [Field(source, _name(entry, source)) for source in entry]
         fields = [_field(entry) for entry in _list_of(dict, document, "fields")]
         rank_by = _list_of(str, document, "rankBy") if "rankBy" in document else []
-        return cls(tuple(key_fields), tuple(fields), tuple(rank_by))
+        return cls(tuple(key_fields), tuple(fields), tuple(rank_by), _switch(document, "deduplicated"))
 
     @property
     def keys(self) -> list[str]:

@@ -1,5 +1,7 @@
 """Keeping a dimension up to date from a stream of dated extracts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ class DimensionLoad(StreamJob):
         return self._standing(None)
 
     def _history(self, members: DataFrame | None) -> DataFrame:
-        return build_history(self.records.read(members), self._spec, "snapshot_date")
+        return build_history(self.records.read(members), replace(self._spec, deduplicated=True), "snapshot_date")
 
     def _standing(self, members: DataFrame | None) -> DataFrame:
         return self.versions.read(members).where("NOT _retired").drop("_retired", "_batch")

@@ -10,7 +10,7 @@ from dimhist.functions.columns import all_present, pack
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.joins import join_on
 from dimhist.operators.summaries import add_up
-from dimhist.operators.temporal import as_of_join
+from dimhist.operators.time_joins import as_of_join
 from dimhist.sources.scratch import materialize
 from dimhist.streaming.job import StreamJob
 
@@ -87,6 +87,6 @@ class FactEnrichment(StreamJob):
         affected = stored.where(F.col(self._time) >= F.col("_earliest"))
         affected = affected.select(*self._fact_columns, F.struct("record").alias("_stored"))
         pending = materialize(affected.unionByName(facts, allowMissingColumns=True))
-        known = self.changes.read(pending.select(*self._keys))
+        known = materialize(self.changes.read(pending.select(*self._keys)))
         found = as_of_join(pending, known, self._keys, self._time, "_since", "record")
         return found.where("_stored IS NULL OR NOT _stored.record <=> record")

@@ -17,7 +17,7 @@ from dimhist.operators.presence import Snapshots, spells
 from dimhist.operators.reconcile import reconcile, same_rows
 from dimhist.operators.replay import build_history
 from dimhist.operators.sequences import final, following, in_order, last_known, previous, running_sum, total
-from dimhist.operators.temporal import overlap_join
+from dimhist.operators.time_joins import overlap_join
 from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 from tests.support import assert_rows, final_plan, settings, table

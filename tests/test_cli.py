@@ -8,6 +8,7 @@ from dimhist.plans.accounts.histories_sql import REPLAYED_WITHOUT_FAULTY_RUN
 from dimhist.plans.accounts.loads import STAGE_SPEC
 from dimhist.plans.accounts.merges_sql import HYBRID_MERGE
 from dimhist.plans.accounts.reports_sql import CURRENT_ACCOUNTS
+from dimhist.sources.files import list_paths
 from tests.support import assert_matches_sql
 
 
@@ -53,6 +54,14 @@ def test_a_job_is_run_by_name(spark, dimhist, small_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "current")), small_dir, CURRENT_ACCOUNTS)
 
 
+def test_jobs_keep_their_tables_under_the_root(dimhist, warehouse, small_dir):
+    assert dimhist("run", "history_repair", small_dir) == 0
+    assert warehouse.database("warehouse").has("account_dim_repaired")
+    for _ in range(2):
+        assert dimhist("run", "stream_current_accounts", small_dir) == 0
+    assert len(list_paths(warehouse.spark, warehouse.root, "stream_current_accounts/latest/batch-*")) == 1
+
+
 @pytest.mark.parametrize(
     "arguments", [["2/30/2014", STAGE_SPEC], ["2/1/2014", "missing.json"], ["2/1/2014", STAGE_SPEC, "--files", "0"]]
 )

@@ -13,7 +13,7 @@ from dimhist.operators.numbering import number_rows
 from dimhist.operators.replay import replay_states
 from dimhist.operators.sequences import HOT_GROUP_ROWS, in_order, previous
 from dimhist.operators.staging import dated, snapshot
-from dimhist.operators.temporal import as_of_join
+from dimhist.operators.time_joins import as_of_join
 from dimhist.plans.accounts import ACCOUNTS, FEED, RUN_DATE, reports
 from dimhist.plans.staff import MEMBER
 from dimhist.plans.staff.reports import employee_history_browse, employee_lookup

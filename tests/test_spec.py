@@ -43,8 +43,8 @@ def test_keys_and_fields_keep_their_order_and_tracking():
 
 
 def test_options_are_read():
-    spec = parsed(rankBy=["at"], snapshotColumn="run", closeAbsent=True, onProblems="refuse")
-    assert spec.dimension.rank_by == ("at",)
+    spec = parsed(rankBy=["at"], snapshotColumn="run", closeAbsent=True, onProblems="refuse", deduplicated=True)
+    assert (spec.dimension.rank_by, spec.dimension.deduplicated) == (("at",), True)
     assert (spec.snapshot_column, spec.close_absent, spec.on_problems) == ("run", True, OnProblems.REFUSE)
 
 
