@@ -89,8 +89,7 @@ def snapshot(feed: DataFrame, column: str, *days: date) -> DataFrame:
 
 def snapshot_dates(feed: DataFrame, column: str) -> list[date]:
     """The distinct readable run dates of a feed in time order; at most one per calendar day."""
-    days = feed.select(snapshot_date(feed, column)).distinct().collect()
-    return sorted(day for (day,) in days if day is not None)
+    return sorted({day for (day,) in dated(feed.select(column).distinct(), column).collect()})
 
 
 def _converted(name: str, data_type: str) -> str:

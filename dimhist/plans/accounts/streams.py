@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from dimhist.functions.dates import parse_run_date
 from dimhist.operators.facts import look_up_in_periods
+from dimhist.operators.joins import matched
 from dimhist.operators.periods import periods
 from dimhist.plans.accounts import ACCOUNT, FEED
 from dimhist.plans.tables import read, stream
@@ -51,7 +52,8 @@ def stream_postings_by_city(spark: SparkSession, data_dir: str, folder: str | No
     cities = materialize(periods(read(spark, data_dir, "account_dim"), ACCOUNT, ["city"]))
 
     def contribute(postings: DataFrame) -> DataFrame:
-        return look_up_in_periods(postings, cities, ACCOUNT, "posted_at").selectExpr(
+        needed = materialize(matched(cities, postings, ACCOUNT))
+        return look_up_in_periods(postings, needed, ACCOUNT, "posted_at").selectExpr(
             "trunc(posted_at, 'month') AS month_start",
             "applies IS NOT NULL AS matched",
             "applies.city",

@@ -59,9 +59,11 @@ def backup_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift(read(spark, data_dir, "account_dim_backup"), read(spark, data_dir, "account_dim"), ACCOUNTS)
 
 
-def history_sorted_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def history_sorted_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None, *, files: int | None = None
+) -> DataFrame:
     """Export the dimension to a new folder in order of account and version, each account in one file."""
-    return export_sorted(read(spark, data_dir, "account_dim"), ACCOUNT, folder or new_folder(spark, "export"))
+    return export_sorted(read(spark, data_dir, "account_dim"), ACCOUNT, folder or new_folder(spark, "export"), files)
 
 
 def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

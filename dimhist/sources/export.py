@@ -14,11 +14,13 @@ def export_sorted(dimension: DataFrame, keys: Sequence[str], folder: str, files:
     """Write the dimension in order of natural key and version, and return it as read back.
 
     Every row gets its ``position`` in that order. The files of the new ``folder`` follow it by
-    name, and each holds whole members. ``files`` is the most files to write.
+    name, and each holds whole members. ``files`` is the most files to write; by default Spark sizes them.
     """
     spark = dimension.sparkSession
     numbered = number_rows(dimension, [*keys, "version", "key"], "position").select("position", *dimension.columns)
-    files = min(files or int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_FILES)
-    whole_members = numbered.repartitionByRange(files, *keys).sortWithinPartitions("position")
-    whole_members.write.option("maxRecordsPerFile", 0).parquet(folder)
+    if files is None and int(spark.conf.get("spark.sql.shuffle.partitions")) <= _MOST_FILES:
+        whole_members = numbered.repartitionByRange(*keys)
+    else:
+        whole_members = numbered.repartitionByRange(min(files or _MOST_FILES, _MOST_FILES), *keys)
+    whole_members.sortWithinPartitions("position").write.option("maxRecordsPerFile", 0).parquet(folder)
     return spark.read.schema(numbered.schema).parquet(folder)

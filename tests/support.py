@@ -15,10 +15,16 @@ from dimhist.operators.periods import SHORT_HISTORY_ROWS
 from dimhist.operators.sequences import HOT_GROUP_ROWS
 from dimhist.plans.tables import SCHEMAS
 from dimhist.sources.catalog import Database
+from dimhist.spec import DimensionSpec
 
 # With these, groups of a few rows are treated as groups of millions are.
 HOT_GROUPS = {HOT_GROUP_ROWS: "6", SHORT_HISTORY_ROWS: "4"}
+
+# A small dimension with one attribute of each kind.
 CONTROL = "begin_date timestamp_ntz, end_date timestamp_ntz, version int, most_recent string"
+SOURCE = "id string, city string, score double, note string"
+DIMENSION = f"key bigint, {SOURCE}, {CONTROL}"
+SPEC = DimensionSpec.of(["id"], type2=["city"], type1=["score"], untracked=["note"])
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

@@ -1,5 +1,6 @@
 """Spec-driven jobs on catalog tables: what they write, what they refuse, and how they restart."""
 
+import json
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -7,7 +8,7 @@ import pytest
 
 from dimhist.errors import LoadRefusedError, RunDateError, SpecError, TableExistsError, TableMissingError
 from dimhist.jobs.catch_up import catch_up, replay_feed, withdraw_load
-from dimhist.jobs.load import check, first_load, live_table, load, load_and_publish, publish
+from dimhist.jobs.load import check, first_load, live_table, load, load_and_publish, load_from_file, publish
 from dimhist.sources import scratch
 from dimhist.sources.live import SEGMENT
 from dimhist.spec import DimensionSpec, LoadSpec, OnProblems
@@ -60,6 +61,43 @@ def test_a_load_merges_only_its_date_and_is_published_separately(warehouse, stor
     assert store.tables() == ["dim", "dim_pre_2_1_2024"]
 
 
+def test_a_plain_spec_file_loads_managed_tables_in_two_databases(spark, warehouse, tmp_path):
+    source, target = warehouse.create_database("from_db"), warehouse.create_database("to_db")
+    staged = [("a", 2, 0.5), ("b", 1, 0.7), ("c", 1, 0.5)]
+    table(spark, "no string, size int, score double", staged).write.saveAsTable(f"{source.name}.staged")
+    layout = f"key int, id string, size int, score double, {CONTROL.replace('_ntz', '')}"
+    stored = table(spark, layout, [(key, name, 1, 0.5, JAN, None, 1, "Y") for key, name in enumerate("abz", 1)])
+    stored.write.saveAsTable(f"{target.name}.dim")
+    document = {
+        "sourceDatabase": "from_db",
+        "sourceTable": "staged",
+        "targetDatabase": "to_db",
+        "targetTable": "dim",
+        "outputTable": "out",
+        "keys": [{"no": "id"}],
+        "fields": [
+            {"sourceField": "size", "targetField": "size", "type": "2"},
+            {"sourceField": "score", "targetField": "score", "type": "1"},
+        ],
+    }
+    (tmp_path / "spec.json").write_text(json.dumps(document))
+
+    output = load_from_file(warehouse, "2/1/2024", tmp_path / "spec.json")
+
+    assert output.dtypes == stored.dtypes
+    assert_rows(
+        output.drop("begin_date", "end_date"),
+        [
+            (1, "a", 1, 0.5, 1, "N"),
+            (4, "a", 2, 0.5, 2, "Y"),
+            (2, "b", 1, 0.7, 1, "Y"),
+            (5, "c", 1, 0.5, 1, "Y"),
+            (3, "z", 1, 0.5, 1, "Y"),
+        ],
+    )
+    assert_rows(target.read("dim"), stored)
+
+
 @pytest.mark.parametrize(
     ("spec", "run_date", "error"),
     [

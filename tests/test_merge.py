@@ -12,12 +12,9 @@ from dimhist.operators.reconcile import reconcile, same_rows
 from dimhist.plans.accounts import ACCOUNTS, RUN_DATE
 from dimhist.plans.tables import SCHEMAS, read
 from dimhist.spec import DimensionSpec, Field, Tracking
-from tests.support import CONTROL, assert_rows, settings, table
+from tests.support import CONTROL, DIMENSION, SOURCE, SPEC, assert_rows, settings, table
 
 JAN, FEB, MAR = (datetime(2024, month, 1) for month in (1, 2, 3))
-SOURCE = "id string, city string, score double, note string"
-DIMENSION = f"key bigint, {SOURCE}, {CONTROL}"
-SPEC = DimensionSpec.of(["id"], type2=["city"], type1=["score"], untracked=["note"])
 STORED = (1, "a", "Oslo", 1.0, "old", FEB, None, 1, "Y")
 
 

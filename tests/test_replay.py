@@ -10,8 +10,7 @@ from dimhist.operators.merge import merge
 from dimhist.operators.replay import build_dimension, replay, replay_states
 from dimhist.operators.upkeep import audit
 from dimhist.sources.scratch import materialize
-from tests.support import assert_rows, bag, table
-from tests.test_merge import DIMENSION, SOURCE, SPEC
+from tests.support import DIMENSION, SOURCE, SPEC, assert_rows, bag, table
 
 DAYS = [date(2024, month, 1) for month in range(2, 6)]
 EARLIER = datetime(2024, 1, 1)

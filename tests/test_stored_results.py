@@ -124,7 +124,7 @@ def test_the_profile_dimension_keeps_every_attribute_in_its_own_type(spark, odd_
 
 
 def test_exported_files_follow_position_and_hold_whole_accounts(spark, odd_dir, tmp_path):
-    total = upkeep.history_sorted_export(spark, odd_dir, str(tmp_path / "export")).count()
+    total = upkeep.history_sorted_export(spark, odd_dir, str(tmp_path / "export"), files=8).count()
     files = [pq.read_table(path).to_pydict() for path in sorted(tmp_path.glob("export/*.parquet"))]
     assert len(files) > 1
     assert [position for file in files for position in file["position"]] == list(range(1, total + 1))
