@@ -8,10 +8,11 @@ from dimhist.jobs.catch_up import catch_up, replay_feed, withdraw_load
 from dimhist.jobs.load import check, first_load, load, load_and_publish, load_from_file, publish
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.facts import look_up
+from dimhist.operators.history import build_dimension
 from dimhist.operators.merge import change_set, classify, initial_load, merge, upsert
 from dimhist.operators.migrate import migrate
 from dimhist.operators.reconcile import reconcile, same_rows
-from dimhist.operators.replay import build_dimension, replay
+from dimhist.operators.replay import replay
 from dimhist.operators.temporal import as_of, current
 from dimhist.sources.catalog import Database, Warehouse
 from dimhist.sources.live import LiveTable

@@ -1,11 +1,12 @@
 """Loading a backlog: all the run dates of a feed that the dimension has not seen yet.
 
 These jobs need a spec with a ``snapshotColumn``. However many dates there are, the feed is joined
-to the dimension once.
+to the dimension once, unless the spec closes absent members or screens them; then it goes date by date.
 """
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -46,8 +47,8 @@ def replay_feed(warehouse: Warehouse, spec: LoadSpec, *, after: str | date | Non
     )
     rejected = feed.where(reason.isNotNull()).withColumn("reason", reason)
     live.database.write(quarantine_table(spec), rejected, replace=True)
-    backlog = feed.where(reason.isNull()).withColumn("_day", day)
-    return live.write_state(spec.output_table, replay(dimension, backlog, spec.dimension, "_day"), through=None)
+    replayed = replay(dimension, feed.where(reason.isNull()), spec.dimension, spec.snapshot_column)
+    return live.write_state(spec.output_table, replayed, through=None)
 
 
 @tidying_up()
@@ -83,15 +84,13 @@ def catch_up(
         rejected = backlog.where(reason.isNotNull()).withColumn("reason", reason)
         live.database.write(quarantine_table(spec), rejected, replace=True)
         backlog = backlog.where(reason.isNull())
-    backlog = backlog.withColumn("_day", snapshot_date(feed, spec.snapshot_column))
-    state_after = replay_states(dimension, backlog, spec.dimension, "_day")
-    base = live.name
+    states, base = replay_states(dimension, backlog, spec.dimension, spec.snapshot_column), live.name
     for first, through in _stretches(days, backups_before):
         log.info("publishing %s from %s through %s", spec.target_table, first, through)
-        state = partial(state_after, through, live.database.read(base))
-        live.publish(first, state, spec.output_table, through=through, base=base)
+        live.publish(first, partial(states.after, through), spec.output_table, through=through, base=base)
         # The state that the replay started from is a backup now, and its files may have moved with it.
         base = live.backup_name(days[0])
+        states = replace(states, start=live.database.read(base))
     return live.read()
 
 

@@ -5,7 +5,7 @@ a member's history depends on its own records alone, and one window over them ca
 The results equal those of the loop, surrogate keys included.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -13,69 +13,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhist.functions.columns import pack, quoted
-from dimhist.layout import closed_rows, expected_flag, open_rows
+from dimhist.layout import closed_rows, open_rows
 from dimhist.operators.joins import join_on
 from dimhist.operators.merge import action, effects, pair, with_changes
 from dimhist.operators.numbering import assign_keys, fill_keys, highest_key
-from dimhist.operators.sequences import following, in_order, last_known, previous, running_sum
-from dimhist.operators.staging import stage
+from dimhist.operators.staging import snapshot_date, stage
 from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 
 
-def build_history(records: DataFrame, spec: DimensionSpec, time: str) -> DataFrame:
-    """The versions, without surrogate keys, that records give when loaded in order of ``time``.
+@dataclass(frozen=True)
+class States:
+    """A dimension as it is after each date of a replay."""
 
-    ``time`` is a date or a timestamp; records without one are ignored. A member may have any
-    number of records.
-    """
-    timed = records.where(F.isnotnull(time))
-    staged = stage(timed, spec, per=[time])
-    members = timed.select(*(F.col(f.source).alias(f.target) for f in spec.key_fields))
-    observed = staged.select(*spec.keys, F.col(time).alias("_at"), pack(spec.attributes).alias("_now"))
-    opens = F.expr("_action IN ('new', 'type2')")
-    revisions = (
-        in_order(observed, spec.keys, ["_at"], sized_like=members)
-        .scan(_before=previous(["_now"]))
-        .with_columns(_action=action(spec, staged.schema, "_before._now", "_now"))
-        .where(F.expr("_action != 'unchanged'"))
-        .scan(
-            version=running_sum(opens.cast("int")),
-            begin_date=last_known(F.when(opens, F.col("_at"))),
-            _next=following(["_at", "_action"]),
-        )
-    )
-    time_type = "timestamp" if dict(records.dtypes)[time] == "timestamp" else "timestamp_ntz"
-    versions = revisions.rows.where("_next IS NULL OR _next._action = 'type2'").selectExpr(
-        *map(quoted, spec.keys),
-        "_now.*",
-        f"CAST(begin_date AS {time_type})",
-        f"CAST(_next._at AS {time_type}) AS end_date",
-        "CAST(version AS int)",
-    )
-    return versions.withColumn("most_recent", expected_flag())
+    start: DataFrame  # The dimension before the replay. Only its closed rows are still read.
+    dated_rows: DataFrame  # All other rows, each standing from the load ``_since`` until the load ``_until``.
 
+    def after(self, day: date) -> DataFrame:
+        """The dimension with every date up to and including ``day`` loaded. It needs no shuffle."""
+        standing = self.dated_rows.where(f"_since IS NULL OR _since <= DATE '{day}'")
+        standing = standing.where(f"_until IS NULL OR _until > DATE '{day}'")
+        return standing.drop("_since", "_until").unionByName(closed_rows(self.start))
 
-def build_dimension(records: DataFrame, spec: DimensionSpec, time: str) -> DataFrame:
-    """``build_history`` with surrogate keys from 1, in the order in which loads would give them."""
-    return assign_keys(build_history(records, spec, time), ["begin_date", *spec.keys])
 
-
-def replay(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: str) -> DataFrame:
-    """The dimension after merging ``feed`` once per value of its date column ``day``, in order."""
-    final = _journal(dimension, feed, spec, day).where("_until IS NULL")
+def replay(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, column: str) -> DataFrame:
+    """The dimension after merging ``feed`` once per readable run date in ``column``, in time order."""
+    final = _journal(dimension, feed, spec, column).where("_until IS NULL")
     changes = final.drop("_since", "_until")
     return with_changes(dimension, fill_keys(changes, _key_order(spec), highest_key(dimension)))
 
 
-def replay_states(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: str) -> Callable[..., DataFrame]:
-    """Like ``replay``, but return a function that gives the dimension as it is after any date.
+def replay_states(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, column: str) -> States:
+    """Like ``replay``, but keep every state along the way.
 
-    All the joining and sorting is done here, once. Each state is then a filter without a shuffle,
-    which is what makes a backup before every load affordable. The closed rows still come from
-    ``dimension``; if its table is renamed meanwhile, pass the function a new read of it as well.
+    All the joining and sorting is done here, once, which makes a backup before every load affordable.
     """
-    journal = materialize(_journal(dimension, feed, spec, day))
+    journal = materialize(_journal(dimension, feed, spec, column))
     identity = _key_order(spec)
     inserted = journal.where("_change = 'insert'").select("key", *identity)
     keys = assign_keys(inserted, identity, highest_key(dimension))
@@ -84,22 +57,14 @@ def replay_states(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, da
     first_altered = altered.groupBy("key").agg(F.min("_since").alias("_until"))
     stored = open_rows(dimension).join(first_altered, "key", "left")
     rows = altered.unionByName(added).unionByName(stored, allowMissingColumns=True)
-    rows = materialize(rows.select(*dimension.columns, "_since", "_until"))
-
-    def state_after(last: date, start: DataFrame = dimension) -> DataFrame:
-        current = rows.where(
-            f"(_since IS NULL OR _since <= DATE '{last}') AND (_until IS NULL OR _until > DATE '{last}')"
-        )
-        return current.drop("_since", "_until").unionByName(closed_rows(start))
-
-    return state_after
+    return States(dimension, materialize(rows.select(*dimension.columns, "_since", "_until")))
 
 
 def _key_order(spec: DimensionSpec) -> list[str]:
     return ["begin_date", *spec.keys, "version", "_origin"]
 
 
-def _journal(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: str) -> DataFrame:
+def _journal(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, column: str) -> DataFrame:
     """The change sets of all loads. A row stands from the load ``_since`` until the load ``_until``.
 
     Only a member's first record is compared with the stored open row; what each later one meets
@@ -108,7 +73,7 @@ def _journal(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: st
     """
     time_type = dimension.schema["begin_date"].dataType.simpleString()
     steps = (
-        pair(dimension, _revisions(feed, spec, dimension.schema, day), spec.keys)
+        pair(dimension, _revisions(feed, spec, dimension.schema, column), spec.keys)
         .where("_staged IS NOT NULL")
         .select(*spec.keys, "_stored", "_staged.*")
         .withColumn("_first_action", action(spec, dimension.schema, "_stored", "_first"))
@@ -140,13 +105,13 @@ def _journal(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, day: st
     return effects(steps, spec).select("_change", *dimension.columns, "_origin", "_since", until)
 
 
-def _revisions(feed: DataFrame, spec: DimensionSpec, like: StructType, day: str) -> DataFrame:
+def _revisions(feed: DataFrame, spec: DimensionSpec, like: StructType, column: str) -> DataFrame:
     """Each member's first record and those that change a tracked value, with what leads up to each.
 
     ``_opened`` counts the Type 2 changes before the record, and ``_opened_on`` dates the last of
     them, or else the first record. A member has one record per date, so its window stays small.
     """
-    dated = feed.withColumn("_since", F.col(day)).where("_since IS NOT NULL")
+    dated = feed.withColumn("_since", snapshot_date(feed, column)).where("_since IS NOT NULL")
     records = stage(dated, spec, like, per=["_since"]).select(*spec.keys, "_since", pack(spec.attributes).alias("_now"))
     records = records.withColumn("_hash", F.xxhash64(*spec.keys))
     member = Window.partitionBy("_hash", *spec.keys).orderBy("_since")

@@ -10,7 +10,7 @@ from dimhist.functions.columns import all_present, joined_labels, pack
 from dimhist.functions.compare import differs
 from dimhist.jobs.catch_up import catch_up, replay_feed, withdraw_load
 from dimhist.operators.backfill import backfill
-from dimhist.operators.replay import build_dimension, build_history
+from dimhist.operators.history import build_dimension, build_history
 from dimhist.operators.sequences import in_order, previous
 from dimhist.operators.staging import snapshot
 from dimhist.operators.time_joins import overlap_join

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dimhist.operators.dedupe import dedupe
+from dimhist.operators.history import build_dimension
 from dimhist.operators.identity import identity_chains
 from dimhist.operators.joins import join_on
 from dimhist.operators.presence import Snapshots
-from dimhist.operators.replay import build_dimension
 from dimhist.operators.staging import dated
 from dimhist.operators.summaries import most_frequent
 from dimhist.plans.staff import MEMBER

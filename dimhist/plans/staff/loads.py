@@ -12,11 +12,11 @@ from dimhist.jobs.catch_up import catch_up
 from dimhist.jobs.load import live_table, load
 from dimhist.layout import VALIDITY_COLUMNS, as_first_versions
 from dimhist.operators.dedupe import dedupe
+from dimhist.operators.history import build_dimension
 from dimhist.operators.joins import unmatched
 from dimhist.operators.merge import initial_load
 from dimhist.operators.migrate import migrate
 from dimhist.operators.numbering import assign_keys, highest_key
-from dimhist.operators.replay import build_dimension
 from dimhist.operators.staging import dated, snapshot
 from dimhist.operators.views import find
 from dimhist.plans.staff import MEMBER

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from dimhist.functions.compare import differs
 from dimhist.layout import VALIDITY_COLUMNS
 from dimhist.operators.dedupe import dedupe
+from dimhist.operators.history import build_history
 from dimhist.operators.joins import side_by_side
 from dimhist.operators.numbering import assign_keys, fill_keys, highest_key
-from dimhist.operators.replay import build_history
 from dimhist.operators.staging import dated, snapshot_date
 from dimhist.spec import DimensionSpec, Field
 from dimhist.streaming.job import StreamJob

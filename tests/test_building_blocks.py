@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from dimhist.operators.components import components
 from dimhist.operators.dedupe import dedupe
+from dimhist.operators.history import build_history
 from dimhist.operators.identity import typo_pairs
 from dimhist.operators.numbering import number_rows
 from dimhist.operators.periods import SHORT_HISTORY_ROWS, periods
 from dimhist.operators.presence import Snapshots, spells
 from dimhist.operators.reconcile import reconcile, same_rows
-from dimhist.operators.replay import build_history
 from dimhist.operators.sequences import final, following, in_order, last_known, previous, running_sum, total
 from dimhist.operators.time_joins import overlap_join
 from dimhist.sources.scratch import materialize

@@ -83,8 +83,8 @@ def test_closed_rows_go_straight_from_the_scan_to_the_output(spark, small_dir):
 
 def test_the_states_of_a_replay_need_no_further_shuffle(spark, small_dir):
     feed = dated(read(spark, small_dir, "account_feed"), "run_date")
-    state_after = replay_states(read(spark, small_dir, "account_dim"), feed, FEED, "snapshot_date")
-    assert "Exchange" not in final_plan(state_after(date(2015, 3, 26)))
+    states = replay_states(read(spark, small_dir, "account_dim"), feed, FEED, "snapshot_date")
+    assert "Exchange" not in final_plan(states.after(date(2015, 3, 26)))
 
 
 def test_filters_and_limits_reach_the_scan(spark, small_dir):

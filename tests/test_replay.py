@@ -6,8 +6,9 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dimhist.operators.history import build_dimension
 from dimhist.operators.merge import merge
-from dimhist.operators.replay import build_dimension, replay, replay_states
+from dimhist.operators.replay import replay, replay_states
 from dimhist.operators.upkeep import audit
 from dimhist.sources.scratch import materialize
 from tests.support import DIMENSION, SOURCE, SPEC, assert_rows, bag, table
@@ -28,15 +29,15 @@ a_few_large_examples = settings(max_examples=4, deadline=None, database=None, de
 def test_replay_equals_repeated_merges_after_every_date(spark, data):
     stored = [(3 * key, *row) for key, row in enumerate(data.draw(stored_rows), 1)]
     dimension, feed = table(spark, DIMENSION, stored), table(spark, f"{SOURCE}, day date", data.draw(feed_rows))
-    state_after = replay_states(dimension, feed, SPEC, "day")
+    states = replay_states(dimension, feed, SPEC, "day")
 
     looped = dimension
     for day in DAYS:
         looped = materialize(merge(looped, feed.where(F.col("day") == day), SPEC, day))
-        assert_rows(state_after(day), looped)
+        assert_rows(states.after(day), looped)
 
     assert_rows(replay(dimension, feed, SPEC, "day"), looped)
-    assert_rows(state_after(EARLIER.date()), dimension)
+    assert_rows(states.after(EARLIER.date()), dimension)
     assert not bag(dimension.where("end_date IS NOT NULL")) - bag(looped)
     assert set(bag(looped.select("key")).values()) == {1}
 
