@@ -16,7 +16,7 @@ from dimhist.functions.columns import pack
 from dimhist.functions.compare import same
 from dimhist.models.logistic import fit_probability
 from dimhist.operators.dedupe import dedupe
-from dimhist.operators.joins import join_on
+from dimhist.operators.joins import join_on, join_salted
 from dimhist.operators.presence import Snapshots, moves, sole_handovers
 from dimhist.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def _events(snapshots: Snapshots, keys: Sequence[str], traits: dict[str, Column]
     """The joiners and leavers of each snapshot, with the ``_traits`` of their nearest row."""
     events = moves(snapshots.attendance(keys), keys, snapshots.count).withColumnRenamed("snapshot", "_moved_at")
     nearest = events.withColumn("snapshot", F.expr("IF(joins, _moved_at, _moved_at - 1)"))
-    rows = join_on(snapshots.rows, materialize(nearest), [*keys, "snapshot"])
+    rows = join_salted(snapshots.rows, materialize(nearest), [*keys, "snapshot"])
     return dedupe(rows, [*keys, "_moved_at"]).select(
         pack(keys).alias("_member"),
         F.col("_moved_at").alias("snapshot"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import pack
 from dimhist.functions.compare import differs
 from dimhist.functions.dates import moment
-from dimhist.operators.joins import join_on
+from dimhist.operators.joins import join_salted
 from dimhist.operators.merge import upsert
 from dimhist.operators.numbering import assign_keys, highest_key
 from dimhist.operators.staging import stage
@@ -29,7 +29,7 @@ def backfill(dimension: DataFrame, source: DataFrame, spec: DimensionSpec, as_of
 
     late = stage(source, spec, dimension.schema).select(*spec.keys, pack(spec.attributes).alias("_late"))
     spanning = dimension.where(spans)
-    paired = join_on(spanning, late, spec.keys).withColumn("_stored", pack(spec.attributes))
+    paired = join_salted(spanning, late, spec.keys).withColumn("_stored", pack(spec.attributes))
     split = materialize(paired.where(differs("_stored", "_late", spec.type2, dimension.schema)).drop("_stored"))
 
     first_parts = split.withColumns({"end_date": at, "most_recent": F.lit("N")})
@@ -40,6 +40,6 @@ def backfill(dimension: DataFrame, source: DataFrame, spec: DimensionSpec, as_of
     parts = first_parts.drop("_late").unionByName(second_parts.drop("_origin"))
 
     moved = split.select(*spec.keys).distinct().withColumn("_moved", F.lit(1))
-    later = join_on(dimension.where(is_later), moved, spec.keys, "left")
+    later = join_salted(dimension.where(is_later), moved, spec.keys, "left")
     later = later.withColumn("version", F.expr("version + coalesce(_moved, 0)")).drop("_moved")
     return upsert(spanning, parts).unionByName(later).unionByName(dimension.where(~spans & ~is_later))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import all_present, pack, quoted
 from dimhist.functions.text import folded
 from dimhist.operators.components import components
-from dimhist.operators.joins import join_on, split_by_repeated_key
+from dimhist.operators.joins import join_on, join_salted, split_by_repeated_key
 from dimhist.operators.presence import Snapshots, key_changes
 from dimhist.sources.scratch import materialize
 
@@ -79,5 +79,5 @@ def shared_trait_clusters(rows: DataFrame, key: str, traits: Sequence[str]) -> D
     named = rows.where(F.isnotnull(key))
     holders = named.where(all_present(traits)).select(key, *traits)
     hubs = holders.groupBy(*traits).agg(F.min(key).alias("_hub"), F.max(key).alias("_greatest"))
-    links = join_on(holders, hubs.where("_hub != _greatest"), traits).select(key, "_hub")
+    links = join_salted(holders, hubs.where("_hub != _greatest"), traits).select(key, "_hub")
     return components(named.select(key).distinct(), links)

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dimhist.functions.columns import fingerprint, pack, quoted
 from dimhist.functions.compare import same
+from dimhist.operators.skew import find_hot_keys, row_hash
 from dimhist.sources.scratch import materialize
 
 
@@ -24,6 +26,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.selectExpr("_left.*", *added)
 
 
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_on`` that spreads the hot keys of ``left`` itself, however the session is set up.
+
+    It reads the keys of ``left`` once more, so use it where that side is a stored table.
+    """
+    return join_on(*_salted(left, right, keys), how).drop("_salt")
+
+
+def split_by_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The salted inner join with a ``right`` that is unique on ``keys``, and the rest of ``left``."""
+    sides = _salted(left, right, keys)
+    return join_on(*sides, "inner").drop("_salt"), join_on(*sides, "anti").drop("_salt")
+
+
 def unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``left`` whose key is not in ``right``, however often ``right`` repeats a key."""
     return join_on(left, right.select(*keys).distinct(), keys, "anti")
@@ -42,8 +58,8 @@ def split_by_repeated_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFra
     """
     hashed = rows.withColumn("_hash", fingerprint(keys))
     repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    shared, alone = (hashed.join(repeated, "_hash", how).drop("_hash") for how in ("semi", "anti"))
-    return shared, alone
+    shared, alone = split_by_match(hashed, repeated, ["_hash"])
+    return shared.drop("_hash"), alone.drop("_hash")
 
 
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,3 +67,14 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     old = left.select(pack(left.columns).alias("_old"))
     new = right.select(pack(right.columns).alias("_new"))
     return old.join(new, same("_old", "_new", keys), "full")
+
+
+def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    """Both sides and their join keys, with each hot left row given one salt and its partners all of them."""
+    hot = find_hot_keys(left, keys)
+    if hot is None:
+        return left, right, keys
+    # The partition parts identical rows, and unlike a random number it is the same in a retried task.
+    salt = F.when(hot.is_hot, F.pmod(F.hash(row_hash(left), F.spark_partition_id()), hot.pieces)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.is_hot, hot.pieces - 1).otherwise(0)))
+    return left.withColumn("_salt", salt), right.withColumn("_salt", every_salt), [*keys, "_salt"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.functions.columns import all_present, pack, quoted
-from dimhist.operators.joins import join_on
+from dimhist.operators.joins import join_on, split_by_match
 from dimhist.operators.sequences import following, in_order, running_sum
 from dimhist.sources.scratch import materialize
 
@@ -46,8 +46,8 @@ def split_by_length(versions: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     long = versions.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {limit}").drop("_size")
     if long.isEmpty():
         return versions, None
-    long = materialize(long)
-    return join_on(versions, long, keys, "anti"), join_on(versions, long, keys, "semi")
+    of_long, of_short = split_by_match(versions, materialize(long), keys)
+    return of_short, materialize(of_long)
 
 
 def _periods_from_lists(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,7 +77,7 @@ def _periods_from_blocks(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     member = [quoted(name) for name in keys]
     interval = ["_version.begin_date", "_version.end_date"]
     distinct = versions.where(_LASTS).groupBy(*keys, *interval).agg(F.expr("max(_version) AS _version"))
-    edges = materialize(distinct.select(*keys, "_version")).selectExpr(
+    edges = distinct.select(*keys, "_version").selectExpr(
         "*", "posexplode(array(_version.end_date, _version.begin_date)) AS (_begins, _at)"
     )
     edges = edges.selectExpr("*", "_at IS NULL AS _never", "_version.key AS _key")

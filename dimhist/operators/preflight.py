@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import all_present, joined_labels
 from dimhist.functions.dates import moment
 from dimhist.layout import open_rows
-from dimhist.operators.joins import join_on
+from dimhist.operators.joins import split_by_match
 from dimhist.operators.reconcile import row_counts
 from dimhist.operators.staging import member_of
 from dimhist.sources.scratch import materialize
@@ -47,11 +47,9 @@ def hold_back(
     reason = joined_labels({problem: F.col(problem) > 0 for problem in PROBLEMS})
     aliases = [f"_member_{index}" for index in range(len(spec.keys))]
     doubtful = counts.select(*spec.keys, reason).toDF(*aliases, "_reason").where("_reason != ''")
-    doubtful = materialize(doubtful)
     rows = source.withColumns(dict(zip(aliases, member_of(spec, dimension.schema))))
-    sound = join_on(rows, doubtful, aliases, "anti")
-    held = join_on(rows, doubtful, aliases).withColumnRenamed("_reason", "reason")
-    return sound.drop(*aliases), held.drop(*aliases)
+    held, sound = split_by_match(rows, materialize(doubtful), aliases)
+    return sound.drop(*aliases), held.drop(*aliases).withColumnRenamed("_reason", "reason")
 
 
 def _rows_per_problem(

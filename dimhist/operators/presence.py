@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import all_present, pack, quoted
 from dimhist.functions.dates import date_array
 from dimhist.layout import open_rows
-from dimhist.operators.joins import join_on
+from dimhist.operators.joins import join_salted
 from dimhist.operators.staging import dated
 
 
@@ -129,7 +129,7 @@ def key_changes(attendance: DataFrame, keys: Sequence[str], latest: int, changin
 def stale_open_rows(dimension: DataFrame, snapshots: Snapshots, keys: Sequence[str]) -> DataFrame:
     """The open rows of members missing from the latest snapshot, with ``last_seen`` and ``n_missed``."""
     latest = snapshots.rows.groupBy(*keys).agg(F.expr("max(snapshot) AS _last"))
-    rows = join_on(open_rows(dimension), latest, keys, "left").withColumns(
+    rows = join_salted(open_rows(dimension), latest, keys, "left").withColumns(
         {
             "last_seen": snapshots.date_of(F.col("_last")),
             "n_missed": F.expr(f"{snapshots.count} - nvl(_last, 0)"),

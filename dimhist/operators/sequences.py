@@ -1,10 +1,9 @@
 """Window functions over groups of any size.
 
 A plain window sorts each group in one task, which stalls a job when one member holds a third of all
-rows. Here such groups are found in a sample and cut into slices of consecutive rows. The window runs
-within each slice, and one summary row per slice carries what the other slices need to know. The
-sample decides only how the work is spread, never the result. Without hot groups the plan is that of
-a plain window.
+rows. Here such groups are cut into slices of consecutive rows. The window runs within each slice,
+and one summary row per slice carries what the other slices need to know. Without hot groups the
+plan is that of a plain window.
 
     in_order(dimension, ["account"], ["begin_date", "key"]).scan(before=previous(["city"])).rows
 """
@@ -19,14 +18,9 @@ from pyspark.sql import functions as F
 
 from dimhist.functions.columns import pack
 from dimhist.operators.joins import join_on
+from dimhist.operators.skew import find_hot_keys
 from dimhist.sources.scratch import materialize
 
-# The session setting for the number of rows from which a group is cut into slices.
-HOT_GROUP_ROWS = "spark.dimhist.hotGroupRows"
-
-_DEFAULT_HOT_GROUP_ROWS = 50_000
-_SAMPLED_ROWS_OF_HOT_GROUP = 50
-_SLICES_PER_TASK = 4
 _SLICE = "_slice"
 
 
@@ -152,31 +146,14 @@ def in_order(
     """
     if len(order) == 1 and dict(rows.dtypes)[order[0]] == "date":
         return Sequences(rows, keys, order)
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    threshold = int(settings.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-    hot = _largest_groups(rows if sized_like is None else sized_like, keys, threshold, tasks)
-    hot_rows = sum(size for (size,) in hot.select("_size").collect())
-    if not hot_rows:
+    hot = find_hot_keys(rows if sized_like is None else sized_like, keys)
+    if hot is None:
         return Sequences(rows, keys, order)
 
-    hot_keys = F.broadcast(materialize(hot.select(*keys)))
-    slices = _SLICES_PER_TASK * min(tasks, int(2 * hot_rows / threshold) + 1)
-    spread = join_on(rows, hot_keys, keys, "semi").repartitionByRange(slices, *keys, *order)
+    # Range boundaries come from a sample, so the slices are written down before anything uses them.
+    spread = rows.where(hot.is_hot).repartitionByRange(hot.pieces, *keys, *order)
     sliced = materialize(spread.withColumn(_SLICE, F.spark_partition_id()))
-    whole = join_on(rows, hot_keys, keys, "anti")
-    return Sequences(sliced.unionByName(whole, allowMissingColumns=True), keys, order, True)
-
-
-def _largest_groups(rows: DataFrame, keys: Sequence[str], threshold: int, tasks: int) -> DataFrame:
-    """The groups that seem to have ``threshold`` rows or more, with their estimated ``_size``.
-
-    No more than ``tasks`` groups can exceed an even share of one task, so no more are returned.
-    """
-    rate = min(1.0, _SAMPLED_ROWS_OF_HOT_GROUP / threshold)
-    sample = rows.select(*keys).sample(rate, seed=0)
-    sizes = sample.groupBy(*keys).agg(F.expr(f"count(*) / {rate}D AS _size"))
-    return sizes.where(f"_size >= {threshold}").orderBy(F.desc("_size")).limit(tasks)
+    return Sequences(sliced.unionByName(rows.where(~hot.is_hot), allowMissingColumns=True), keys, order, True)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

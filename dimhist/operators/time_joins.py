@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.functions.columns import all_present, quoted
-from dimhist.functions.compare import holds_map
 from dimhist.functions.dates import moment
-from dimhist.operators.joins import join_on, matched
+from dimhist.layout import VALIDITY_COLUMNS
+from dimhist.operators.joins import join_on, join_salted, matched
 from dimhist.operators.periods import split_by_length
 from dimhist.operators.sequences import Sequences, in_order, last_known
+from dimhist.operators.skew import row_hash
 from dimhist.sources.scratch import materialize
 
 
@@ -21,8 +22,7 @@ def timeline(facts: DataFrame, events: DataFrame, keys: Sequence[str], time: str
     ``events`` have their time in ``_at``. The facts are marked ``_is_fact``. They are ordered among
     themselves by a hash, so that even a flood at one instant can be cut into slices.
     """
-    hashable = [field.name for field in facts.schema if not holds_map(field.dataType)]
-    marked = facts.withColumns({"_at": F.col(time), "_is_fact": F.lit(True), "_tie": F.xxhash64(*hashable)})
+    marked = facts.withColumns({"_at": F.col(time), "_is_fact": F.lit(True), "_tie": row_hash(facts)})
     both = marked.unionByName(events.withColumn("_is_fact", F.lit(False)), allowMissingColumns=True)
     return in_order(both, keys, ["_at", "_is_fact", "_tie"])
 
@@ -48,12 +48,12 @@ def overlap_join(dimension: DataFrame, history: DataFrame, keys: Sequence[str])
     ``valid_to`` bound the shared time. A row is tried against all versions of a short history. In a
     long one, it looks up the versions at its two ends and is joined only to those in between.
     """
-    lent = [name for name in history.columns if name not in dimension.columns]
+    lent = [name for name in history.columns if name not in (*keys, *VALIDITY_COLUMNS)]
     versions = history.where(all_present(keys)).selectExpr(
         *map(quoted, [*keys, *lent]), "begin_date AS _begin", "end_date AS _end", "version AS _number"
     )
     short, long = split_by_length(materialize(versions), keys)
-    met = join_on(dimension, short, keys)
+    met = join_salted(dimension, short, keys)
     if long is not None:
         rows = matched(dimension, long, keys).withColumn("_stop", F.coalesce("end_date", moment(datetime.max)))
         rows = as_of_join(rows, long, keys, "begin_date", "_begin", "_number").withColumnRenamed("_number", "_from")

@@ -91,5 +91,5 @@ def histories_temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account versions with the tier from the profiles, cut wherever either changes."""
     tiers = DimensionSpec.of(ACCOUNT, type2=["tier"], rank_by=PROFILES.rank_by)
     history = build_history(read(spark, data_dir, "account_profiles"), tiers, "snapshot_date")
-    joined = overlap_join(read(spark, data_dir, "account_dim"), history, ACCOUNT)
-    return joined.select("key", *ACCOUNT, "city", "salary", "tier", "valid_from", "valid_to")
+    versions = read(spark, data_dir, "account_dim").select("key", *ACCOUNT, "city", "salary", "begin_date", "end_date")
+    return overlap_join(versions, history, ACCOUNT).drop("begin_date", "end_date")

@@ -45,8 +45,8 @@ def employee_identity_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_open_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions that are still open although their member has left the feed."""
-    stale = stale_open_rows(read(spark, data_dir, "employee_dim"), _snapshots(spark, data_dir), MEMBER)
-    return stale.select("key", *MEMBER, "last_seen", "n_missed")
+    dimension = read(spark, data_dir, "employee_dim").select("key", *MEMBER, "end_date")
+    return stale_open_rows(dimension, _snapshots(spark, data_dir), MEMBER).drop("end_date")
 
 
 def snapshot_diff_counted(spark: SparkSession, data_dir: str) -> DataFrame:

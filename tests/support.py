@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dimhist.operators.periods import SHORT_HISTORY_ROWS
-from dimhist.operators.sequences import HOT_GROUP_ROWS
+from dimhist.operators.skew import HOT_GROUP_ROWS
 from dimhist.plans.tables import SCHEMAS
 from dimhist.sources.catalog import Database
 from dimhist.spec import DimensionSpec

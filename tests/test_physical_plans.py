@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from dimhist.layout import as_first_versions
 from dimhist.operators.dedupe import dedupe
+from dimhist.operators.joins import join_on, split_by_match
 from dimhist.operators.merge import classify, merge
 from dimhist.operators.numbering import number_rows
 from dimhist.operators.replay import replay_states
-from dimhist.operators.sequences import HOT_GROUP_ROWS, in_order, previous
+from dimhist.operators.sequences import in_order, previous
+from dimhist.operators.skew import HOT_GROUP_ROWS
 from dimhist.operators.staging import dated, snapshot
 from dimhist.operators.time_joins import as_of_join
 from dimhist.plans.accounts import ACCOUNTS, FEED, RUN_DATE, reports
@@ -58,10 +60,23 @@ def test_a_flood_of_facts_at_one_instant_is_spread_over_tasks(skewed):
     assert largest_share(joined) < 0.2
 
 
-def test_the_join_of_a_merge_splits_a_hot_member(skewed):
+def test_a_merge_spreads_a_hot_member_without_help_from_spark(spark, skewed):
     dimension = as_first_versions(skewed, F.lit(date(2020, 1, 1)))
-    plan = final_plan(classify(dimension, skewed, DimensionSpec.of(["member"], type2=["city"])))
-    assert "SortMergeJoin(skew=true)" in plan
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(classify(dimension, skewed, DimensionSpec.of(["member"], type2=["city"]))) < 0.25
+
+
+def test_salting_spreads_identical_rows_too(spark, skewed):
+    copies = skewed.select("member")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found, rest = split_by_match(copies, copies.distinct(), ["member"])
+        assert largest_share(found) < 0.25
+        assert (found.count(), rest.count()) == (ROWS, 0)
+
+
+def test_spark_can_split_a_plain_join_even_right_after_an_aggregation(skewed):
+    joined = join_on(skewed, skewed.groupBy("member").count(), ["member"], "left")
+    assert "SortMergeJoin(skew=true)" in final_plan(joined)
 
 
 def test_deduplication_reduces_before_its_one_shuffle(spark, small_dir):
