@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimhist.functions.columns import fingerprint, pack, quoted
 from dimhist.functions.compare import same
-from dimhist.operators.skew import find_hot_keys, row_hash
+from dimhist.operators.skew import HotKeys, find_hot_keys, row_hash
 from dimhist.sources.scratch import materialize
 
 
@@ -31,12 +31,28 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
     It reads the keys of ``left`` once more, so use it where that side is a stored table.
     """
-    return join_on(*_salted(left, right, keys), how).drop("_salt")
+    return join_on(*_salted(left, right, keys, find_hot_keys(left, keys)), how).drop("_salt")
+
+
+def join_full(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join in which null matches null, for a ``right`` with few rows per key.
+
+    A full outer join cannot be salted, so if ``left`` has hot keys it becomes a salted left join
+    plus an anti join.
+    """
+    if hot := find_hot_keys(left, keys):
+        known = join_on(*_salted(left, right, keys, hot), "left").drop("_salt")
+        return known.unionByName(unmatched(right, left, keys), allowMissingColumns=True)
+    joined = left.alias("_left").join(right.alias("_right"), same("_left", "_right", keys), "full")
+    return joined.selectExpr(
+        *(f"coalesce(_left.{name}, _right.{name}) AS {name}" for name in map(quoted, keys)),
+        *(quoted(name) for name in left.columns + right.columns if name not in keys),
+    )
 
 
 def split_by_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The salted inner join with a ``right`` that is unique on ``keys``, and the rest of ``left``."""
-    sides = _salted(left, right, keys)
+    sides = _salted(left, right, keys, find_hot_keys(left, keys))
     return join_on(*sides, "inner").drop("_salt"), join_on(*sides, "anti").drop("_salt")
 
 
@@ -69,9 +85,10 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return old.join(new, same("_old", "_new", keys), "full")
 
 
-def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+def _salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotKeys | None
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """Both sides and their join keys, with each hot left row given one salt and its partners all of them."""
-    hot = find_hot_keys(left, keys)
     if hot is None:
         return left, right, keys
     # The partition parts identical rows, and unlike a random number it is the same in a retried task.

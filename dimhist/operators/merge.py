@@ -26,7 +26,7 @@ from dimhist.functions.columns import pack, quoted
 from dimhist.functions.compare import differs
 from dimhist.functions.dates import moment
 from dimhist.layout import as_first_versions, closed_rows, open_rows
-from dimhist.operators.joins import join_on, join_salted, unmatched
+from dimhist.operators.joins import join_full, join_on
 from dimhist.operators.numbering import assign_keys, fill_keys, highest_key
 from dimhist.operators.staging import member_of, stage
 from dimhist.spec import DimensionSpec
@@ -111,18 +111,12 @@ def with_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def pair(dimension: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Open and staged rows side by side: ``keys`` and the structs ``_stored`` and ``_staged``.
-
-    This is a full outer join, written as a left join plus an anti join. In those a hot key can be
-    salted, and Spark can broadcast a snapshot that it finds small; a full outer join allows neither.
-    """
+    """Open and staged rows side by side: ``keys`` and the structs ``_stored`` and ``_staged``."""
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, pack(c for c in rows.columns if c not in keys).alias(name))
 
-    stored, staged = packed(open_rows(dimension), "_stored"), packed(staged, "_staged")
-    known = join_salted(stored, staged, keys, "left")
-    return known.unionByName(unmatched(staged, stored, keys), allowMissingColumns=True)
+    return join_full(packed(open_rows(dimension), "_stored"), packed(staged, "_staged"), keys)
 
 
 def action(

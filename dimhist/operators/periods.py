@@ -43,10 +43,11 @@ def periods(dimension: DataFrame, keys: Sequence[str], columns: Sequence[str] =
 def split_by_length(versions: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The versions of members with a short history, by an exact count, and the others if there are any."""
     limit = int(versions.sparkSession.conf.get(SHORT_HISTORY_ROWS, str(_DEFAULT_SHORT_HISTORY_ROWS)))
-    long = versions.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {limit}").drop("_size")
+    sizes = versions.groupBy(*keys).agg(F.expr("count(*) AS _size"))
+    long = materialize(sizes.where(f"_size > {limit}").drop("_size"))
     if long.isEmpty():
         return versions, None
-    of_long, of_short = split_by_match(versions, materialize(long), keys)
+    of_long, of_short = split_by_match(versions, long, keys)
     return of_short, materialize(of_long)
 
 
