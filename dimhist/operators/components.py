@@ -7,7 +7,7 @@ chains. Every step is a minimum per node and a join back, so no task gathers a n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.operators.joins import join_on
+from dimhist.operators.joins import join_on, join_salted
 from dimhist.sources.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     leaves = edges.withColumnRenamed("parent", "root")
     sizes = leaves.groupBy("root").agg(F.expr("count(*) + 1 AS size"))
-    linked = join_on(leaves, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
+    linked = join_salted(leaves, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
     labelled = join_on(nodes.toDF("node"), linked, ["node"], "left")
     return labelled.selectExpr("node", "nvl(root, node) AS root", "nvl(size, 1) AS size")
 
@@ -35,7 +35,7 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its parent to that parent's least parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    return join_on(edges, grandparents, ["parent"], "left").selectExpr("node", "nvl(least, parent) AS parent")
+    return join_salted(edges, grandparents, ["parent"], "left").selectExpr("node", "nvl(least, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

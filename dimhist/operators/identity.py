@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import all_present, pack, quoted
 from dimhist.functions.text import folded
 from dimhist.operators.components import components
-from dimhist.operators.joins import join_on, join_salted, split_by_repeated_key
+from dimhist.operators.joins import join_salted, split_by_repeated_key
 from dimhist.operators.presence import Snapshots, key_changes
 from dimhist.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def spelling_variants(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min(F.struct(F.expr("-n_rows"), pack(keys).alias("spelling")))["spelling"].alias("preferred"),
         F.expr("count(*) AS _spellings"),
     )
-    variants = join_on(spellings, groups.where("_spellings > 1"), ["_folded"])
+    variants = join_salted(spellings, groups.where("_spellings > 1"), ["_folded"])
     return variants.select(*keys, "n_rows", "preferred")
 
 

@@ -108,7 +108,7 @@ def test_an_overlap_join_finds_every_pair_that_shares_time(spark, hot_groups, sh
     assert_rows(joined.select("key", "tier", "valid_from", "valid_to"), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
+def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, hot_groups):
     chain = random.Random(3).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1200)), (2000, 2000), (1500, 1000)]
     nodes = table(spark, "node int", [(node,) for node in {node for link in links for node in link}])

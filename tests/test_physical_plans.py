@@ -40,7 +40,7 @@ def skewed(spark):
     """Rows of which one member holds a third."""
     with settings(spark, AS_IF_LARGE):
         member = "IF(id % 3 = 0, 'hot', string(id)) AS member"
-        yield spark.range(ROWS).selectExpr("id AS key", member, "md5(string(id)) AS city")
+        yield spark.range(ROWS, numPartitions=8).selectExpr("id AS key", member, "md5(string(id)) AS city")
 
 
 def largest_share(rows):
