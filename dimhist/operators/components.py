@@ -7,8 +7,9 @@ chains. Every step is a minimum per node and a join back, so no task gathers a n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.operators.joins import join_on, join_salted
-from dimhist.sources.scratch import materialize
+from dimhist.operators.joins import join_on, join_salted, join_spread
+from dimhist.operators.skew import HotKeys, find_hot_keys
+from dimhist.sources.scratch import materialize, supersede
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -16,18 +17,22 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has one column of distinct, orderable values, and ``links`` two columns of them.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-
-    leaves = edges.withColumnRenamed("parent", "root")
+    leaves = roots(links)
     sizes = leaves.groupBy("root").agg(F.expr("count(*) + 1 AS size"))
     linked = join_salted(leaves, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
     labelled = join_on(nodes.toDF("node"), linked, ["node"], "left")
     return labelled.selectExpr("node", "nvl(root, node) AS root", "nvl(size, 1) AS size")
 
 
+def roots(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` that is not the least of its component, with that least node as ``root``."""
+    ends = links.toDF("a", "b").where("a != b")
+    edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+    while not _only_stars(edges):
+        edges = supersede(edges, _small_star(_large_star(edges), find_hot_keys(edges, ["node"])))
+    return edges.withColumnRenamed("parent", "root")
+
+
 def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.expr("min(parent) AS least"))
 
@@ -38,9 +43,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return join_salted(edges, grandparents, ["parent"], "left").selectExpr("node", "nvl(least, parent) AS parent")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_nodes: HotKeys | None) -> DataFrame:
     """Hang every node, and all its other parents, on its least parent."""
-    rehung = join_on(edges, _least_parents(edges), ["node"])
+    rehung = join_spread(edges, _least_parents(edges), ["node"], hot_nodes)
     return rehung.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent").distinct()
 
 

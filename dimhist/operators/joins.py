@@ -31,7 +31,14 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
     It reads the keys of ``left`` once more, so use it where that side is a stored table.
     """
-    return join_on(*_salted(left, right, keys, find_hot_keys(left, keys)), how).drop("_salt")
+    return join_spread(left, right, keys, find_hot_keys(left, keys), how)
+
+
+def join_spread(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "inner"
+) -> DataFrame:
+    """``join_on`` that spreads the given hot keys of ``left``."""
+    return join_on(*_salted(left, right, keys, hot), how).drop("_salt")
 
 
 def join_full(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +48,7 @@ def join_full(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     plus an anti join.
     """
     if hot := find_hot_keys(left, keys):
-        known = join_on(*_salted(left, right, keys, hot), "left").drop("_salt")
+        known = join_spread(left, right, keys, hot, "left")
         return known.unionByName(unmatched(right, left, keys), allowMissingColumns=True)
     joined = left.alias("_left").join(right.alias("_right"), same("_left", "_right", keys), "full")
     return joined.selectExpr(

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from dimhist.errors import DimensionError
 from dimhist.sources.files import locate
 
 _written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     _written.get([]).append((rows.sparkSession, folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Other DataFrames are ignored."""
+    for step in steps:
+        if folder := _folder_of.pop(step, None):
+            _remove(step.sparkSession, folder)
+
+
+def supersede(step: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next ``rows`` of an iteration, and discard the ``step`` that they came from."""
+    stored = materialize(rows)
+    discard(step)
+    return stored
 
 
 @contextmanager
@@ -64,8 +82,12 @@ def tidying_up() -> Iterator[None]:
     finally:
         _written.reset(token)
         for spark, folder in written:
-            file_system, location = locate(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 @cache
