@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from dimhist.operators.periods import SHORT_HISTORY_ROWS
 from dimhist.operators.skew import HOT_GROUP_ROWS
-from dimhist.plans.tables import SCHEMAS
 from dimhist.sources.catalog import Database
 from dimhist.spec import DimensionSpec
 
@@ -53,10 +52,9 @@ def assert_rows(actual, expected):
 def sql_result(data_dir, sql):
     """The columns, with Spark's names for their types, and the rows of DuckDB SQL over the input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         types = [str(kind).lower() for kind in result.types]
         return list(zip(result.columns, (_SPARK_TYPE_NAMES.get(kind, kind) for kind in types))), result.fetchall()
