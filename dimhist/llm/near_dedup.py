@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from dimhist.llm.frames import attach, carrying, column, texts_of, unpacked
 from dimhist.llm.minhash import LINK_SCHEMA, SKETCH_SCHEMA, Similarity, link_block, sketch
 from dimhist.operators.components import roots
-from dimhist.operators.joins import join_salted
-from dimhist.sources.scratch import discard, materialize
+from dimhist.operators.joins import join_salted, join_spread
+from dimhist.operators.skew import find_hot_keys
+from dimhist.sources.scratch import discard, materialize, supersede
 
 # A document weighs so much more than its text, which bounds the number of short ones in a block.
 _DOCUMENT_BYTES = 4096
@@ -111,7 +112,7 @@ def _link_with_leaders(members: DataFrame, rule: Similarity, block_bytes: int) -
     """The links within each leader's blocks, and each document's ``part`` and ``label`` after them.
 
     A leader's followers form two parts. Those in the settled one need not meet again, because they
-    are all connected with the leader or were all in one block.
+    are all connected with the leader or were all in one block. Parts order by their leader's blocks.
     """
     sizes = materialize(members.groupBy("leader").agg(_blocks(block_bytes)))
     followers = attach(members, sizes, ["leader"])
@@ -123,24 +124,33 @@ def _link_with_leaders(members: DataFrame, rule: Similarity, block_bytes: int) -
 
     connected = links.selectExpr("doc_id", "root AS leader", "root AS label")
     placed = followers.join(connected, ["doc_id", "leader"], "left").withColumn("label", F.coalesce("label", "doc_id"))
-    part = "struct(leader, blocks = 1 OR label = leader AS settled) AS part"
+    part = "struct(blocks, leader, blocks = 1 OR label = leader AS settled) AS part"
     return links, materialize(placed.selectExpr("doc_id", "weight", "prefix", "label", part))
 
 
 def _link_the_rest(members: DataFrame, placed: DataFrame, rule: Similarity, block_bytes: int) -> DataFrame:
-    """The links between parts, and within unsettled ones. Only documents that share a list take part."""
+    """The links between parts, and within unsettled ones.
+
+    A document visits each greater part with which it shares a list. A part receives all its visitors
+    together, and only with the documents in their lists, so a large one is not copied for each of them.
+    """
     postings = placed.withColumn("key", F.explode("prefix")).drop("prefix")
-    present = postings.selectExpr("key", "part AS other").distinct()
-    pending = join_salted(postings, present, ["key"]).where("part != other OR NOT part.settled")
-    meetings = materialize(pending.drop("key").distinct())
-
-    sides = meetings.groupBy("part", "other").agg(_blocks(block_bytes))
-    opposite = sides.selectExpr("other AS part", "part AS other", "blocks AS other_blocks")
-    sized = join_salted(meetings, sides.join(opposite, ["part", "other"]), ["part", "other"])
-    rows = sized.join(members.select("doc_id", "text", "prefix"), "doc_id")
-    rows = rows.withColumn("other_block", F.expr("explode(sequence(0L, other_blocks - 1))"))
-    ends = F.xxhash64("part", _own_block()), F.xxhash64("other", "other_block")
-    tile = F.xxhash64(F.least(*ends), F.greatest(*ends))
+    hot, described = find_hot_keys(postings, ["key"]), ["host", "doc_id", "weight", "label"]
+    at_home = postings.withColumnRenamed("part", "host")
+    visits = join_spread(postings, at_home.select("key", "host").distinct(), ["key"], hot)
+    visits = visits.where("host > part OR (host = part AND NOT part.settled)")
+    visits = materialize(visits.groupBy(*described).agg(F.collect_set("key").alias("keys")))
+    visited = visits.select("host", F.explode("keys").alias("key")).distinct()
+    homes = join_spread(at_home, visited, ["host", "key"], hot, "semi").select(*described).distinct()
+    sides = visits.selectExpr(*described, "true AS visiting"), homes.withColumn("visiting", F.lit(False))
+    meetings = supersede(visits, sides[0].unionByName(sides[1]))
+
+    sizes = meetings.groupBy("host", "visiting").agg(_blocks(block_bytes))
+    opposite = sizes.selectExpr("host", "NOT visiting AS visiting", "blocks AS other_blocks")
+    rows = join_salted(meetings, sizes.join(opposite, ["host", "visiting"]), ["host", "visiting"])
+    rows = rows.join(members.select("doc_id", "text", "prefix"), "doc_id")
+    rows = rows.withColumn("other", F.expr("explode(sequence(0L, other_blocks - 1))")).withColumn("own", _own_block())
+    tile = F.expr("IF(visiting, xxhash64(host, own, other), xxhash64(host, other, own))")
     return _link_blocks(rows.withColumn("is_leader", F.lit(False)), tile, rule)
 
 
