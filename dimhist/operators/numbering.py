@@ -31,7 +31,11 @@ def number_sorted(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     Each task counts its own rows, and only one count per partition is collected. The rows are
     written down first, because range boundaries come from a sample and could differ between reads.
     """
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    return number_places(materialize(rows.withColumn("_place", F.monotonically_increasing_id())), name, after)
+
+
+def number_places(placed: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Turn ``_place``, a ``monotonically_increasing_id`` that is the same on every read, into dense numbers."""
     partition = f"int(shiftright(_place, {_POSITION_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

@@ -102,9 +102,9 @@ def sole_handovers(events: DataFrame, member: Column, signatures: Sequence[Colum
     ``events`` are as ``moves`` gives them, and the signatures are values of one type. A null
     signature matches nothing. Each is settled by counting, so a common one costs no pairs.
     """
-    signed = events.select(
-        "snapshot", "joins", member.alias("_member"), F.posexplode(F.array(*signatures)).alias("_rule", "_signature")
-    )
+    rules = {f"_signature_{index}": signature for index, signature in enumerate(signatures)}
+    signed = events.withColumns({"_member": member, **rules})
+    signed = signed.unpivot(["snapshot", "joins", "_member"], list(rules), "_rule", "_signature")
     groups = (
         signed.where("_signature IS NOT NULL")
         .groupBy("snapshot", "_rule", "_signature")
@@ -141,16 +141,19 @@ def stale_open_rows(dimension: DataFrame, snapshots: Snapshots, keys: Sequence[s
 def counted_differences(snapshots: Snapshots) -> DataFrame:
     """The rows that a snapshot holds more or less often, ``n_after``, than the one before, ``n_before``."""
     content = [name for name in snapshots.rows.columns if name != "snapshot"]
-    twice = snapshots.rows.selectExpr("*", "explode(array(snapshot, snapshot + 1)) AS _compared")
-    counts = (
-        twice.where(f"_compared BETWEEN 2 AND {snapshots.count}")
-        .groupBy(snapshots.date_of(F.col("_compared")).alias("snapshot_date"), *content)
-        .agg(
-            F.expr("count_if(snapshot < _compared) AS n_before"),
-            F.expr("count_if(snapshot = _compared) AS n_after"),
+    if snapshots.count < 64:
+        # A counter per snapshot needs one shuffle. A longer calendar is first counted sparsely.
+        counters = ", ".join(f"count_if(snapshot = {number})" for number in range(1, max(snapshots.count, 1) + 1))
+        counted = snapshots.rows.groupBy(*content).agg(F.expr(f"array({counters}) AS _counts"))
+    else:
+        sparse = snapshots.rows.groupBy(*content, "snapshot").agg(F.expr("count(*) AS _rows")).groupBy(*content)
+        counted = sparse.agg(F.expr("map_from_entries(collect_list(struct(snapshot, _rows))) AS _rows")).withColumn(
+            "_counts", F.expr(f"transform(sequence(1, {snapshots.count}), n -> nvl(_rows[n], 0))")
         )
-    )
-    return counts.where("n_before != n_after")
+    steps = counted.selectExpr("*", "posexplode(_counts) AS (_index, n_after)")
+    changed = steps.withColumn("n_before", F.expr("get(_counts, _index - 1)")).where("n_before != n_after")
+    day = snapshots.date_of(F.col("_index") + 1).alias("snapshot_date")
+    return changed.select(day, *content, "n_before", "n_after")
 
 
 def _numbered_spells(attendance: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ def browse(dimension: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
 def clustered(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows with each member's versions together and in order, but the members in no order.
 
-    Adaptive execution may spread a member over several partitions if it is too large for one.
+    A member gains at most one version per load, so none is too large for a partition.
     """
-    return dimension.hint("rebalance", *keys).sortWithinPartitions(*keys, "version", "key")
+    return dimension.repartition(*keys).sortWithinPartitions(*keys, "version", "key")
 
 
 def with_predecessors(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:

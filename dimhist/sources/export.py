@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dimhist.operators.numbering import number_rows
+from dimhist.operators.numbering import number_places
 
 # Spark pads file numbers to five digits, so beyond this many their name order is not their order.
 _MOST_FILES = 100_000
@@ -14,13 +16,18 @@ def export_sorted(dimension: DataFrame, keys: Sequence[str], folder: str, files:
     """Write the dimension in order of natural key and version, and return it as read back.
 
     Every row gets its ``position`` in that order. The files of the new ``folder`` follow it by
-    name, and each holds whole members. ``files`` is the most files to write; by default Spark sizes them.
+    name, and each holds whole members. ``files`` is the most files to write, by default the number
+    of shuffle partitions. The rows are shuffled and sorted once.
     """
     spark = dimension.sparkSession
-    numbered = number_rows(dimension, [*keys, "version", "key"], "position").select("position", *dimension.columns)
-    if files is None and int(spark.conf.get("spark.sql.shuffle.partitions")) <= _MOST_FILES:
-        whole_members = numbered.repartitionByRange(*keys)
-    else:
-        whole_members = numbered.repartitionByRange(min(files or _MOST_FILES, _MOST_FILES), *keys)
-    whole_members.sortWithinPartitions("position").write.option("maxRecordsPerFile", 0).parquet(folder)
+    ranges = min(files or int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_FILES)
+    ordered = dimension.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys, "version", "key")
+    # Caching fixes the sampled range boundaries, so a lost partition is computed again just as it was.
+    ordered = ordered.persist(StorageLevel.DISK_ONLY)
+    try:
+        placed = ordered.withColumn("_place", F.monotonically_increasing_id())
+        numbered = number_places(placed, "position").select("position", *dimension.columns)
+        numbered.write.option("maxRecordsPerFile", 0).parquet(folder)
+    finally:
+        ordered.unpersist()
     return spark.read.schema(numbered.schema).parquet(folder)
