@@ -1,10 +1,10 @@
 """Matching members that left a feed with members that joined it, when several things changed at once.
 
 There are no labelled matches to learn from, so the model learns against decoys. The same search that
-pairs a snapshot's leavers with its joiners also pairs them with the joiners of the snapshot before.
-Those were present side by side, so they are different people, and they show how often each pattern
-of agreement arises by chance. What real candidates show beyond that is put down to true matches, and
-a logistic regression smooths the estimate over the patterns.
+pairs a snapshot's leavers with its joiners also pairs them with as many members who stayed. Those
+were present side by side with the leavers, so they are different people, and they show how often each
+pattern of agreement arises by chance. What real candidates show beyond that is put down to true
+matches, and a logistic regression smooths the estimate over the patterns.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,12 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.functions.columns import pack
-from dimhist.functions.compare import same
+from dimhist.functions.columns import all_present, fingerprint, pack
 from dimhist.models.logistic import fit_probability
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.joins import join_on, join_salted
-from dimhist.operators.presence import Snapshots, moves, sole_handovers
+from dimhist.operators.presence import Snapshots, moves
+from dimhist.operators.sequences import in_order, last_known
 from dimhist.sources.scratch import materialize
 
 
@@ -25,63 +25,89 @@ def match_members(
     snapshots: Snapshots,
     keys: Sequence[str],
     traits: dict[str, Column],
-    signatures: Sequence[Sequence[str]],
+    measure: Column,
+    blocks: Sequence[Sequence[str]],
     compare: Callable[[Column, Column], Sequence[Column]],
-    threshold: float = 0.8,
+    threshold: float = 0.5,
 ) -> DataFrame:
-    """Propose, per ``snapshot``, one-to-one pairs of ``leaver`` and ``joiner`` with their ``probability``.
+    """Per ``snapshot``, each ``leaver``'s likeliest ``joiner``, its ``probability``, and whether it is ``proposed``.
 
-    ``traits`` are what is known of a member, computed from its row. A leaver and a joiner are
-    candidates if they are the only ones to share all the traits of some signature, so candidates
-    grow with the members and not with their pairs. ``compare`` turns the structs of two members'
-    traits into features with few distinct values. Decoys need three snapshots; with fewer, nothing
-    is proposed.
+    ``traits`` and the number ``measure`` are what is known of a member, computed from its row. Members
+    that share all the traits of one of the ``blocks`` are sorted by the measure, and each is a candidate
+    for the nearest of the other side in both directions. So no block is too crowded, and candidates grow
+    with the members and not with their pairs. An agreement counts the more, the rarer its value is.
+    ``compare`` adds features with few distinct values, from two structs of the traits and ``measure``.
+
+    Proposed pairs reach ``threshold`` and are one to one. A leaver without any candidate has no row.
     """
-    events = materialize(_events(snapshots, keys, traits))
-    pairs = _candidates(events, keys, signatures)
-    features = compare(F.col("_gone"), F.col("_joined"))
+    members = materialize(_with_rarity(_members(snapshots, keys, traits | {"measure": measure}), list(traits)))
+    leavers = members.where("_role = 'leaver'").selectExpr("_id AS _old", "_member AS leaver", "_traits AS _gone")
+    partners = members.selectExpr("_id AS _new", "snapshot", "_member AS joiner", "_role", "_traits", "_rarity")
+    pairs = join_salted(join_salted(materialize(_candidates(members, blocks)), leavers, ["_old"]), partners, ["_new"])
+
+    agrees = {name: F.col("_gone")[name] == F.col("_traits")[name] for name in traits}
+    rarity = sum(F.when(same, F.col("_rarity")[name]).otherwise(0) for name, same in agrees.items())
+    features = [*agrees.values(), F.round(rarity), *compare(F.col("_gone"), F.col("_traits"))]
     names = [f"_feature_{index}" for index in range(len(features))]
     known = (F.nvl(feature.cast("double"), F.lit(0.0)).alias(name) for feature, name in zip(features, names))
-    pairs = materialize(pairs.select("snapshot", "leaver", "joiner", "_decoy", *known))
+    pairs = materialize(pairs.select("snapshot", "leaver", "joiner", F.expr("_role = 'decoy' AS _decoy"), *known))
 
-    # Real candidates come from one more pair of snapshots than decoys do.
-    by_chance = f"count_if(_decoy) * {(snapshots.count - 1) / max(snapshots.count - 2, 1)}D"
     cells = pairs.groupBy(*names).agg(
-        F.expr(f"greatest(count_if(NOT _decoy) - {by_chance}, 0) AS n_yes"), F.expr(f"{by_chance} AS n_no")
+        F.expr("greatest(count_if(NOT _decoy) - count_if(_decoy), 0) AS n_yes"), F.expr("count_if(_decoy) AS n_no")
     )
-    probability = fit_probability(cells, [F.col(name) for name in names])
-    scored = pairs.where(f"NOT _decoy AND {snapshots.count} >= 3").withColumn("probability", probability)
-    likely = scored.where(F.col("probability") >= threshold).select("snapshot", "leaver", "joiner", "probability")
-    best_for_leaver = dedupe(likely, ["snapshot", "leaver"], ["probability"])
-    return dedupe(best_for_leaver, ["snapshot", "joiner"], ["probability"])
+    probability = fit_probability(cells, [F.col(name) for name in names]).alias("probability")
+    scored = pairs.where("NOT _decoy").select("snapshot", "leaver", "joiner", probability)
+    best = materialize(dedupe(scored, ["snapshot", "leaver"], ["probability"]))
+    chosen = dedupe(best, ["snapshot", "joiner"], ["probability"]).selectExpr("snapshot", "joiner", "leaver AS _chosen")
+    proposed = (F.col("leaver") == F.col("_chosen")) & (F.col("probability") >= threshold)
+    return join_salted(best, chosen, ["snapshot", "joiner"]).select(*best.columns, proposed.alias("proposed"))
+
 
+def _members(snapshots: Snapshots, keys: Sequence[str], traits: dict[str, Column]) -> DataFrame:
+    """Each snapshot's leavers, joiners and about as many decoys, with the ``_traits`` of their nearest row."""
+    attendance = materialize(snapshots.attendance(keys).where(all_present(keys)))
+    movers = moves(attendance, keys, snapshots.count).withColumn("_role", F.expr("IF(joins, 'joiner', 'leaver')"))
+    present = attendance.select("*", F.explode("seen").alias("snapshot"))
+    present = present.withColumn("_stays", F.expr("array_contains(seen, snapshot - 1)"))
+    shares = present.groupBy("snapshot").agg(F.expr("try_divide(count_if(NOT _stays), count_if(_stays)) AS _share"))
+    draw = F.pmod(fingerprint([*keys, "snapshot"]), F.lit(1 << 30)) / (1 << 30)
+    decoys = present.join(F.broadcast(shares), "snapshot").where(F.col("_stays") & (draw < F.col("_share")))
+    events = movers.drop("joins").unionByName(decoys.select(*keys, "snapshot", F.lit("decoy").alias("_role")))
 
-def _events(snapshots: Snapshots, keys: Sequence[str], traits: dict[str, Column]) -> DataFrame:
-    """The joiners and leavers of each snapshot, with the ``_traits`` of their nearest row."""
-    events = moves(snapshots.attendance(keys), keys, snapshots.count).withColumnRenamed("snapshot", "_moved_at")
-    nearest = events.withColumn("snapshot", F.expr("IF(joins, _moved_at, _moved_at - 1)"))
+    nearest = events.withColumns({"_at": F.col("snapshot"), "snapshot": F.expr("snapshot - int(_role = 'leaver')")})
     rows = join_salted(snapshots.rows, materialize(nearest), [*keys, "snapshot"])
-    return dedupe(rows, [*keys, "_moved_at"]).select(
+    described = dedupe(rows, [*keys, "_at"]).select(
+        pack([*keys, "_at"]).alias("_id"),
         pack(keys).alias("_member"),
-        F.col("_moved_at").alias("snapshot"),
-        "joins",
+        F.col("_at").alias("snapshot"),
+        "_role",
         F.struct(*(value.alias(name) for name, value in traits.items())).alias("_traits"),
     )
+    return materialize(described)
 
 
-def _candidates(events: DataFrame, keys: Sequence[str], signatures: Sequence[Sequence[str]]) -> DataFrame:
-    """Real and ``_decoy`` pairs, with the traits of the member that is ``_gone`` and the one that ``_joined``."""
+def _with_rarity(members: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Add ``_rarity``: per trait, minus the logarithm of the share of members that have the same value."""
+    hashes = ", ".join(f"'{name}', xxhash64(_traits.{name})" for name in traits)
+    values = members.selectExpr("_id", f"stack({len(traits)}, {hashes}) AS (_trait, _value)")
+    rarities = values.groupBy("_trait", "_value").agg(F.expr(f"ln({members.count()} / count(*)) AS _nats"))
+    per_member = join_salted(values, rarities, ["_trait", "_value"]).groupBy("_id")
+    rarity = F.expr("map_from_entries(collect_list(struct(_trait, _nats))) AS _rarity")
+    return join_on(members, per_member.agg(rarity), ["_id"])
 
-    def signed(names: Sequence[str]) -> Column:
-        values = [f"_traits.{name}" for name in names]
-        return F.expr(f"IF({' AND '.join(f'{v} IS NOT NULL' for v in values)}, xxhash64({', '.join(values)}), NULL)")
 
-    def handovers(delay: int) -> DataFrame:
-        delayed = events.withColumn("snapshot", F.expr(f"snapshot + IF(joins, {delay}, 0)"))
-        found = sole_handovers(delayed, F.col("_member"), [signed(names) for names in signatures])
-        return found.selectExpr("*", f"snapshot - {delay} AS _joined_at", f"{delay} > 0 AS _decoy")
-
-    pairs = handovers(0).unionByName(handovers(1)).where(~same("leaver", "joiner", keys)).distinct()
-    leavers = events.where("NOT joins").selectExpr("snapshot", "_member AS leaver", "_traits AS _gone")
-    joiners = events.where("joins").selectExpr("snapshot AS _joined_at", "_member AS joiner", "_traits AS _joined")
-    return join_on(join_on(pairs, leavers, ["snapshot", "leaver"]), joiners, ["_joined_at", "joiner"])
+def _candidates(members: DataFrame, blocks: Sequence[Sequence[str]]) -> DataFrame:
+    """The ids of a leaver, ``_old``, and of a joiner or decoy, ``_new``, that are neighbours in some block."""
+    hashes = ", ".join(f"xxhash64({n}, snapshot, _traits.{', _traits.'.join(b)})" for n, b in enumerate(blocks))
+    searches = "explode(IF(_role = 'leaver', array('joiner', 'decoy'), array(_role)))"
+    placed = (
+        members.withColumn("_block", F.expr(f"explode(array({hashes}))"))
+        .withColumn("_search", F.expr(searches))
+        .withColumn("_way", F.expr("explode(array(1, -1))"))
+        .selectExpr("xxhash64(_block, _search, _way) AS _line", "_way * _traits.measure AS _place", "_id", "_role")
+    )
+    leaves = F.col("_role") == "leaver"
+    nearest = in_order(materialize(placed), ["_line"], ["_place", "_id"]).scan(
+        _old=last_known(F.when(leaves, F.col("_id"))), _new=last_known(F.when(~leaves, F.col("_id")))
+    )
+    return nearest.rows.select("_old", "_new").where("_old IS NOT NULL AND _new IS NOT NULL").distinct()

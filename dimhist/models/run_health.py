@@ -6,6 +6,8 @@ from the runs themselves as median and median absolute deviation, which a minori
 cannot move. No run is faulted for a deviation that its small size would explain.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -25,12 +27,13 @@ _LEAST_LOG_SPREAD = 0.08
 
 
 def assess_runs(
-    feed: DataFrame, dimension: DataFrame, spec: DimensionSpec, column: str, threshold: float = 5.0
+    feed: DataFrame, dimension: DataFrame, spec: DimensionSpec, column: str, last_load: date, threshold: float = 5.0
 ) -> DataFrame:
     """One row per run date in ``column``, with its ``n_members``, ``score`` and whether it is ``flagged``.
 
     ``score`` is the run's greatest deviation in standard deviations, and ``reasons`` names the
-    measures beyond ``threshold``, the worst first.
+    measures beyond ``threshold``, the worst first. A run that is not after ``last_load`` is flagged
+    as ``date_passed`` however sound it is: it needs a backfill, and must not be loaded.
     """
     # These windows see one row per run date.
     runs = Window.partitionBy("measure")
@@ -43,10 +46,11 @@ def assess_runs(
         .withColumn("z", F.expr(f"abs(value - usual) / greatest(spread, IF(is_share, {share_noise}, {log_noise}))"))
     )
     beyond = f"sort_array(collect_list(IF(z > {threshold}, struct(z, measure), NULL)), false)"
+    passed = f"snapshot_date <= DATE '{last_load}'"
     return scored.groupBy("snapshot_date", "n_members").agg(
         F.expr("round(max(z), 2) AS score"),
-        F.expr(f"max(z) > {threshold} AS flagged"),
-        F.expr(f"array_join({beyond}.measure, ',') AS reasons"),
+        F.expr(f"max(z) > {threshold} OR {passed} AS flagged"),
+        F.expr(f"concat_ws(',', IF({passed}, 'date_passed', NULL), {beyond}.measure) AS reasons"),
     )
 
 

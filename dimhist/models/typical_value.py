@@ -9,10 +9,9 @@ from dimhist.operators.joins import join_on
 from dimhist.operators.summaries import summarize
 from dimhist.sources.scratch import materialize
 
-# The finest groups are small and noisy. One is heard from three rows on, the fewest that outvote a
-# wrong value, and its parent group weighs against it like ten rows of its own.
-_TRUSTED_ROWS = 3
-_PARENT_WEIGHT = 10
+# The finest groups are small and noisy, and one wrong value can be their median. A group of n rows pulls
+# the estimate away from that of its parent group by n² / (n² + this): 3% with one row, 77% with ten.
+_PARENT_WEIGHT = 30
 # Values are counted on a logarithmic scale, in steps of a thousandth.
 _STEPS = 1000
 
@@ -30,7 +29,7 @@ def typical_values(examples: DataFrame, wanted: DataFrame, traits: Sequence[str]
     prefixes = [list(traits[:size]) for size in range(len(traits), -1, -1)]
     groups = histogram.groupingSets([[*prefix, "_step"] for prefix in prefixes], *traits, "_step")
     medians = summarize(groups.agg(length, F.expr("sum(_count) AS _count")), ["_length", *traits], "_step", "_count")
-    medians = materialize(medians.where(f"_length < {len(traits)} OR n_values >= {_TRUSTED_ROWS}"))
+    medians = materialize(medians)
 
     estimates = wanted.withColumn("_parent", F.lit(None).cast("double"))
     for prefix in prefixes[1:-1]:
@@ -40,6 +39,6 @@ def typical_values(examples: DataFrame, wanted: DataFrame, traits: Sequence[str]
     overall = medians.where("_length = 0").select("median").scalar()
     estimates = estimates.withColumn("_parent", F.coalesce("_parent", overall))
     finest = medians.where(f"_length = {len(traits)}").select(*traits, "median", "n_values")
-    pull = f"nvl((median - _parent) * n_values / (n_values + {_PARENT_WEIGHT}), 0)"
+    pull = f"nvl((median - _parent) * pow(n_values, 2) / (pow(n_values, 2) + {_PARENT_WEIGHT}), 0)"
     estimate = F.expr(f"exp((_parent + {pull}) / {_STEPS})").alias(name)
     return join_on(estimates, finest, traits, "left").select(*wanted.columns, estimate)

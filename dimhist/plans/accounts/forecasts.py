@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimhist.models.change_risk import change_risk
 from dimhist.models.run_health import assess_runs
-from dimhist.plans.accounts import ACCOUNT, FEED
+from dimhist.plans.accounts import ACCOUNT, FEED, LAST_LOAD
 from dimhist.plans.tables import read
 
 
@@ -19,4 +19,5 @@ def account_change_risk(
 
 def bad_snapshot_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every run of the feed against the others, and flag those that should not be loaded."""
-    return assess_runs(read(spark, data_dir, "account_feed"), read(spark, data_dir, "account_dim"), FEED, "run_date")
+    feed, dimension = read(spark, data_dir, "account_feed"), read(spark, data_dir, "account_dim")
+    return assess_runs(feed, dimension, FEED, "run_date", LAST_LOAD)

@@ -1,5 +1,7 @@
 """Quick estimates and learned models over the staff feed."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,23 +16,16 @@ from dimhist.plans.staff import MEMBER
 from dimhist.plans.tables import read
 
 # Sets of traits that a person may well keep through a change of key.
-_SIGNATURES = (
+_BLOCKS = (
     ("first", "last"),
-    ("first", "last", "pay"),
     ("first", "organization"),
-    ("first", "organization", "title"),
     ("last", "organization"),
-    ("first", "pay"),
-    ("last", "pay"),
-    ("first", "title"),
+    ("first", "gender", "pay_type"),
     ("first", "gender", "pay_type", "representation"),
-    ("first", "gender", "pay_band"),
-    ("first", "gender", "shifted_pay_band"),
-    ("organization", "title", "pay"),
+    ("organization", "title"),
 )
-# The width of a pay band, and the upper ends of a small and a large raise, as logarithms of a ratio.
-_PAY_BAND = 0.3
-_RAISES = (0.05, 0.15)
+# The edges between no raise, a small one, the usual one and a large one, as logarithms of a ratio.
+_RAISES = (0.001, 0.02, 0.04, 0.15)
 
 
 def approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +62,8 @@ def pay_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose which absent member each new one continues, even if name, organization and title all changed."""
+    """The new member likeliest to continue each absent one, even if name, organization and title all changed."""
     snapshots = Snapshots.of(read(spark, data_dir, "employees"), "run_date")
-    log_pay = F.log(_known_pay())
     traits = {
         "first": folded(F.col("first_name")),
         "last": folded(F.col("last_name")),
@@ -78,25 +72,23 @@ def member_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "gender": F.col("gender"),
         "pay_type": F.col("pay_rate_type"),
         "representation": F.col("type_of_representation"),
-        "pay": log_pay,
-        "pay_band": F.floor(log_pay / _PAY_BAND),
-        "shifted_pay_band": F.floor(log_pay / _PAY_BAND + 0.5),
     }
-    return match_members(snapshots, MEMBER, traits, _SIGNATURES, _agreement).select(
+    return match_members(snapshots, MEMBER, traits, F.log(_known_pay()), _BLOCKS, _likeness).select(
         snapshots.date_of(F.col("snapshot")).alias("snapshot_date"),
         *(F.col("leaver")[name].alias(f"old_{name}") for name in MEMBER),
         *(F.col("joiner")[name].alias(f"new_{name}") for name in MEMBER),
         "probability",
+        "proposed",
     )
 
 
-def _agreement(old: Column, new: Column) -> list[Column]:
-    exact = ("first", "last", "organization", "title", "gender", "pay_type", "representation", "pay")
+def _likeness(old: Column, new: Column) -> list[Column]:
+    raised = new["measure"] - old["measure"]
     return [
-        *(old[name] == new[name] for name in exact),
         *(similarity(old[name], new[name]) >= 0.75 for name in ("first", "last")),
-        *((new["pay"] - old["pay"]).between(0, most) for most in _RAISES),
-        (new["pay"] - old["pay"]).isNull(),
+        *(raised.between(least, most) for least, most in pairwise(_RAISES)),
+        raised == 0,
+        raised.isNull(),
     ]
 
 

@@ -13,6 +13,7 @@ from dimhist.plans.accounts.forecasts import account_change_risk, bad_snapshot_d
 from dimhist.plans.sql_parts import dated, listed
 from dimhist.plans.staff import MEMBER, estimates
 from dimhist.plans.staff.loads_sql import CONTENT, READABLE_PAY
+from dimhist.plans.staff.movement import employee_transfers
 from tests.odd_tables import write_rows
 from tests.support import assert_rows, sql_rows
 
@@ -146,27 +147,51 @@ def test_change_risk_never_sees_the_future(spark, medium_dir, tmp_path):
     )
 
 
-def test_planted_moves_are_matched_though_name_organization_and_title_change(spark, medium_dir, tmp_path):
+def match_planted_moves(spark, data_dir, folder, seed, pay_factor):
+    """Move 150 steady members under made-up keys and titles, and let 150 others just leave.
+
+    Return the share of movers whose best candidate is right, the share that is rightly proposed, and
+    the share of right ones among the proposals for all 300.
+    """
     steady = f"""SELECT {listed(MEMBER)} FROM {FEED} WHERE concat({listed(MEMBER)}) = {" || ".join(MEMBER)}
         GROUP BY ALL HAVING count(DISTINCT day) = 10 AND count(*) = 10 ORDER BY ALL"""
-    chosen = random.Random(5).sample(sql_rows(medium_dir, steady), 300)
-    # The first half move, under made-up names. The second half just leave, and must stay unmatched.
-    movers = {old: (f"MOVED{n}", old[1], f"9{n}") for n, old in enumerate(chosen[:150])}
+    chosen = random.Random(seed).sample(sql_rows(data_dir, steady), 300)
+    movers, chosen = {old: (f"MOVED{n}", old[1], f"9{n}") for n, old in enumerate(chosen[:150])}, set(chosen)
     rows = []
-    for row in stored_rows(medium_dir, "employees"):
-        member = tuple(row[name] for name in MEMBER)
+    for row in stored_rows(data_dir, "employees"):
+        member, pay = tuple(row[name] for name in MEMBER), row["pay_rate"]
         if member not in chosen or not (row["run_date"] or "").endswith(("2016", "2017")):
             rows.append(row)
         elif member in movers:
-            rows.append(row | dict(zip(MEMBER, movers[member])) | {"title_description": "NEW POST"})
+            pay = f"{float(pay) * pay_factor:.2f}" if (pay or "").replace(".", "", 1).isdecimal() else pay
+            rows.append(row | dict(zip(MEMBER, movers[member])) | {"title_description": "NEW POST", "pay_rate": pay})
+
+    found = estimates.member_match_model(spark, store_rows(folder, "employees", rows)).collect()
+
+    proposed = [row for row in found if row.proposed]
+    assert len({row[:4] for row in found}) == len(found)
+    assert len({(row[0], *row[4:7]) for row in proposed}) == len(proposed)
+    right = [row.proposed for row in found if movers.get(row[1:4]) == row[4:7]]
+    return len(right) / 150, sum(right) / 150, sum(right) / max(1, sum(row[1:4] in chosen for row in proposed))
+
+
+def test_planted_moves_are_matched_though_name_organization_and_title_change(spark, medium_dir, tmp_path):
+    _, recall, precision = match_planted_moves(spark, medium_dir, tmp_path, seed=5, pay_factor=1)
+    assert recall >= 0.8 and precision >= 0.95
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_moves_with_a_raise_are_found_however_crowded_the_feed(spark, data_root, tmp_path, scale):
+    found, _, precision = match_planted_moves(spark, str(data_root / scale), tmp_path, seed=77, pay_factor=1.03)
+    assert found >= 0.8 and precision >= 0.9
 
-    found = estimates.member_match_model(spark, store_rows(tmp_path, "employees", rows)).collect()
 
-    proposed = {row[1:4]: row[4:7] for row in found if row[1:4] in chosen}
-    right = sum(movers.get(old) == new for old, new in proposed.items())
-    assert right >= 0.8 * len(movers)
-    assert right >= 0.95 * len(proposed)
-    assert len({row[:4] for row in found}) == len({(row[0], *row[4:7]) for row in found}) == len(found)
+def test_two_snapshots_are_enough_to_propose_the_plain_transfers(spark, medium_dir, tmp_path):
+    rows = [row for row in stored_rows(medium_dir, "employees") if (row["run_date"] or "").endswith("2014")]
+    data_dir = store_rows(tmp_path, "employees", rows)
+    proposed = {row[1:7] for row in estimates.member_match_model(spark, data_dir).where("proposed").collect()}
+    transfers = {(*row[1:4], *row[1:3], row[4]) for row in employee_transfers(spark, data_dir).collect()}
+    assert len(transfers & proposed) >= 0.9 * len(transfers) > 0
 
 
 def test_matching_and_run_scoring_bear_odd_and_empty_tables(spark, odd_dir, empty_dir):
@@ -178,9 +203,10 @@ def test_matching_and_run_scoring_bear_odd_and_empty_tables(spark, odd_dir, empt
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_the_faulty_run_is_the_only_monthly_run_flagged(spark, data_root, scale):
-    runs = bad_snapshot_detector(spark, str(data_root / scale)).where("year(snapshot_date) = 2015").collect()
-    (faulty,) = (run for run in runs if run.flagged)
-    assert len(runs) == 12
-    assert faulty.snapshot_date == date(2015, 6, 26)
+def test_only_the_faulty_run_and_the_late_extract_are_flagged(spark, data_root, scale):
+    runs = bad_snapshot_detector(spark, str(data_root / scale)).collect()
+    late, faulty = sorted(run for run in runs if run.flagged)
+    assert len(runs) == 13
+    assert (late.snapshot_date, faulty.snapshot_date) == (date(2014, 6, 10), date(2015, 6, 26))
+    assert late.reasons.startswith("date_passed") and "null:" not in late.reasons
     assert {"null:city", "median:salary"} <= set(faulty.reasons.split(","))
