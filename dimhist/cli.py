@@ -18,6 +18,8 @@ from dimhist.errors import DimensionError
 from dimhist.functions.dates import to_run_date
 from dimhist.jobs.catch_up import catch_up, withdraw_load
 from dimhist.jobs.load import check, first_load, live_table, load, load_and_publish, publish
+from dimhist.jobs.retention import retire
+from dimhist.jobs.schedule import scheduled_load
 from dimhist.operators.reconcile import reconcile
 from dimhist.plans import all_jobs
 from dimhist.session import job_session
@@ -49,11 +51,22 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
     match options.command:
         case "load":
             job = load_and_publish if options.publish else load
-            job(warehouse, options.spec, options.run_date, files=options.files)
+            job(warehouse, options.spec, options.run_date, files=options.files, allow_empty=options.allow_empty)
         case "first-load":
-            first_load(warehouse, options.spec, options.run_date, files=options.files)
+            first_load(warehouse, options.spec, options.run_date, files=options.files, allow_empty=options.allow_empty)
         case "publish":
-            publish(warehouse, options.spec, options.run_date)
+            publish(warehouse, options.spec, options.run_date, allow_empty=options.allow_empty)
+        case "scheduled-load":
+            entry = scheduled_load(warehouse.spark, options.folder, options.run_date, options.spec, options.prefix)
+            print(entry.asDict())
+            return 0 if entry.status == "loaded" else 2
+        case "expire":
+            for day, freed in live_table(warehouse, options.spec).expire(options.keep).items():
+                print(f"dropped the backup before {day}, which freed {freed} bytes")
+        case "retire":
+            retire(warehouse.database(options.database), warehouse.create_database(options.archive))
+        case "unused":
+            print(*warehouse.database(options.database).unused_folders(), sep="\n")
         case "catch-up":
             catch_up(warehouse, options.spec, after=options.after, skip=options.skip)
         case "withdraw":
@@ -114,16 +127,29 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = spec_command("load", "merge one snapshot and write the output table")
     loading.add_argument("--publish", action="store_true", help="also put the result live, keeping a backup")
-    for command in (loading, spec_command("first-load", "start a dimension from one snapshot")):
+    starting = spec_command("first-load", "start a dimension from one snapshot")
+    publishing = spec_command("publish", "put the output table of a load live, keeping a backup")
+    for command in (loading, starting):
         command.add_argument("--files", type=_positive, help="number of files to write")
+    for command in (loading, starting, publishing):
+        command.add_argument("--allow-empty", action="store_true", help="accept a snapshot without rows")
     spec_command("check", "list what would corrupt a load")
-    spec_command("publish", "put the output table of a load live, keeping a backup")
+    scheduled = commands.add_parser("scheduled-load", help="load and publish one date, and record it in the ledger")
+    scheduled.add_argument("folder", help="the root folder of the databases")
+    scheduled.add_argument("run_date", type=run_date, help="M/d/yyyy")
+    scheduled.add_argument("spec", help="JSON load spec file")
     catching_up = spec_command("catch-up", "load and publish every date not loaded yet", dated=False)
     catching_up.add_argument("--after", type=run_date, help="the last load, if the table does not record it")
     for command in (catching_up, spec_command("withdraw", "undo one load and load the later dates again")):
         command.add_argument("--skip", type=run_date, action="append", default=[], help="a date to leave out")
     restoring = spec_command("restore", "go back to a backup and drop all later states", dated=False)
     restoring.add_argument("--before", type=run_date, help="the load to go back before; by default the first")
+    expiring = spec_command("expire", "drop all backups but the earliest and the newest", dated=False)
+    expiring.add_argument("--keep", type=_positive, default=2, help="how many of the newest to keep")
+    retiring = commands.add_parser("retire", help="copy a database into another, verify the copies, and drop it")
+    retiring.add_argument("database")
+    retiring.add_argument("archive")
+    commands.add_parser("unused", help="list a database's folders that no table needs").add_argument("database")
 
     comparing = commands.add_parser("reconcile", help="list the rows that only one of two tables holds")
     comparing.add_argument("tables", nargs=2, type=_table, metavar="DB.TABLE")

@@ -21,5 +21,9 @@ class TableMissingError(DimensionError):
     """A table or backup that the job needs is not there."""
 
 
+class CopyMismatchError(DimensionError):
+    """A copy of a table does not hold what its original holds."""
+
+
 class LoadRefusedError(DimensionError):
     """Loading would corrupt the dimension."""

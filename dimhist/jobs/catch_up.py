@@ -8,17 +8,16 @@ import logging
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.errors import LoadRefusedError, SpecError
 from dimhist.functions.dates import to_run_date
-from dimhist.jobs.load import live_table, load_and_publish, misfit_reason, quarantine_table, read_source
+from dimhist.jobs.load import live_table, load_and_publish, misfit_reason, quarantine, read_source
 from dimhist.operators.replay import replay, replay_states
 from dimhist.operators.staging import snapshot, snapshot_date, snapshot_dates
-from dimhist.sources.catalog import Warehouse
+from dimhist.sources.catalog import SEGMENT, Warehouse
 from dimhist.sources.live import LiveTable
 from dimhist.sources.scratch import tidying_up
 from dimhist.spec import LoadSpec, OnProblems
@@ -31,24 +30,26 @@ def replay_feed(warehouse: Warehouse, spec: LoadSpec, *, after: str | date | Non
     """Write, as the output table, the dimension as if every date after its last load had been loaded.
 
     ``after`` is the date of that load, for a table that does not record it. Rows whose run date is
-    unreadable or already passed, or whose values do not fit, go to the quarantine table.
+    unreadable or already passed, or whose values do not fit, go to the quarantine table. The output
+    table records its first and last date, and is published under either.
     """
     if not _one_pass_suits(spec):
         raise SpecError("a spec with 'closeAbsent' or 'onProblems' must be loaded date by date")
     live = live_table(warehouse, spec)
     live.database.require_new(spec.output_table)
-    feed, dimension = _read_feed(warehouse, spec), live.read()
+    feed, dimension = _read_feed(warehouse, spec), live.read_for_load()
     spec.dimension.check_dimension(dimension.schema)
-    day = snapshot_date(feed, spec.snapshot_column)
+    day, last = snapshot_date(feed, spec.snapshot_column), _last_load(live, after)
+    days = [later for later in snapshot_dates(feed, spec.snapshot_column) if later > last]
     reason = (
         F.when(day.isNull(), "unreadable_run_date")
-        .when(day <= _last_load(live, after), "run_date_passed")
+        .when(day <= last, "run_date_passed")
         .otherwise(misfit_reason(feed, spec, dimension))
     )
-    rejected = feed.where(reason.isNotNull()).withColumn("reason", reason)
-    live.database.write(quarantine_table(spec), rejected, replace=True)
     replayed = replay(dimension, feed.where(reason.isNull()), spec.dimension, spec.snapshot_column)
-    return live.write_state(spec.output_table, replayed, through=None)
+    rejected = feed.where(reason.isNotNull()).withColumns({"reason": reason, "load_date": F.when(day > last, day)})
+    quarantine(warehouse, spec, rejected, [None, *days])
+    return live.write_state(spec.output_table, replayed, max(days, default=last), first=min(days, default=None))
 
 
 @tidying_up()
@@ -63,34 +64,42 @@ def catch_up(
     """Load and publish, in time order, each date after the last load. Return the live table.
 
     After a stop, a new call goes on with the first unfinished date. The dates in ``skip`` are left
-    out. By default the state before every load is kept. Since each backup is a full copy,
-    ``backups_before`` can name the dates that get one; the others are published together with the
-    date before them.
+    out. By default the state before every load is kept. Since each backup is a copy, at least of the
+    open rows, ``backups_before`` can name the dates that get one; the others are published together
+    with the date before them.
     """
     live = live_table(warehouse, spec)
     live.finish_publishing(spec.output_table)
-    feed, dimension = _read_feed(warehouse, spec), live.read()
+    feed, dimension = _read_feed(warehouse, spec), live.read_for_load()
     spec.dimension.check_dimension(dimension.schema)
     last = _last_load(live, after)
     days = [day for day in snapshot_dates(feed, spec.snapshot_column) if day > last and day not in skip]
     if not days or not _one_pass_suits(spec):
         for day in days:
             load_and_publish(warehouse, spec, day)
+            if day not in dict(_stretches(days, backups_before)):
+                live.database.drop(live.backup_name(day))
+                live.database.free_storage()
         return live.read()
 
     backlog = snapshot(feed, spec.snapshot_column, *days)
     if spec.dimension.converted(feed.schema, dimension.schema):
         reason = misfit_reason(feed, spec, dimension)
-        rejected = backlog.where(reason.isNotNull()).withColumn("reason", reason)
-        live.database.write(quarantine_table(spec), rejected, replace=True)
+        marks = {"reason": reason, "load_date": snapshot_date(feed, spec.snapshot_column)}
+        quarantine(warehouse, spec, backlog.where(reason.isNotNull()).withColumns(marks), days)
         backlog = backlog.where(reason.isNull())
-    states, base = replay_states(dimension, backlog, spec.dimension, spec.snapshot_column), live.name
+    states = replay_states(dimension, backlog, spec.dimension, spec.snapshot_column)
     for first, through in _stretches(days, backups_before):
         log.info("publishing %s from %s through %s", spec.target_table, first, through)
-        live.publish(first, partial(states.after, through), spec.output_table, through=through, base=base)
-        # The state that the replay started from is a backup now, and its files may have moved with it.
-        base = live.backup_name(days[0])
-        states = replace(states, start=live.database.read(base))
+        if first == days[0]:
+            state = states.after(through)
+        elif spec.share_history:
+            state = states.since(last, through).withColumn(SEGMENT, F.lit(None).cast("string"))
+        else:
+            # The state that the replay started from is a backup now, and its files may have moved with it.
+            state = replace(states, start=live.database.read_segmented(live.backup_name(days[0]))).after(through)
+        live.publish(first, lambda state=state: state, spec.output_table, through=through)
+        last = through
     return live.read()
 
 

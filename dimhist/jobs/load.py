@@ -1,10 +1,14 @@
 """Loading one snapshot: read the tables that a spec names, merge them, and store the result.
 
 Everything that can refuse a load is checked before anything is written. Rows that a load sets aside
-go to the table ``<outputTable>_quarantine``, with a ``reason``.
+go to the table ``<outputTable>_quarantine``, with a ``reason`` and their ``load_date``.
+
+A snapshot without rows is most likely a mistyped date or a failed delivery. Unless ``allow_empty`` is
+set, it may not close members, and its date may not go on record as loaded.
 """
 
 import logging
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 from pathlib import Path
@@ -33,7 +37,9 @@ def load_from_file(
 
 
 @tidying_up()
-def load(warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: int | None = None) -> DataFrame:
+def load(
+    warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: int | None = None, allow_empty: bool = False
+) -> DataFrame:
     """Write the next state of the dimension as the spec's output table, and return it as read back.
 
     The stored dimension is only read. It is an error if the output table exists.
@@ -41,42 +47,49 @@ def load(warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: i
     day = to_run_date(run_date)
     live = live_table(warehouse, spec)
     live.database.require_new(spec.output_table)
-    return live.write_state(spec.output_table, _next_state(warehouse, spec, day), day, files=files)
+    state = _next_state(warehouse, spec, day, allow_empty or not spec.close_absent)
+    return live.write_state(spec.output_table, state, day, files=files)
 
 
 @tidying_up()
-def first_load(warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: int | None = None) -> DataFrame:
+def first_load(
+    warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: int | None = None, allow_empty: bool = False
+) -> DataFrame:
     """Start the spec's target table, and its database if that is missing, from one snapshot."""
     day = to_run_date(run_date)
     live = live_table(warehouse, spec)
     live.database.require_new(spec.target_table)
-    dimension = initial_load(_snapshot(warehouse, spec, day), spec.dimension, day)
+    if not allow_empty:
+        _require_rows(warehouse, spec, day)
+    dimension = initial_load(read_snapshot(warehouse, spec, day), spec.dimension, day)
     warehouse.create_database(spec.target_database)
     return live.write_state(spec.target_table, dimension, day, files=files)
 
 
-def publish(warehouse: Warehouse, spec: LoadSpec, run_date: str | date) -> DataFrame:
+def publish(warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, allow_empty: bool = False) -> DataFrame:
     """Put the output table of an earlier ``load`` live, keeping the former dimension as a backup."""
-    live = live_table(warehouse, spec)
-    live.promote(to_run_date(run_date), spec.output_table)
+    live, day = live_table(warehouse, spec), to_run_date(run_date)
+    if spec.snapshot_column and not allow_empty and live.database.has(spec.output_table):
+        _require_rows(warehouse, spec, day)
+    live.promote(day, spec.output_table)
     return live.read()
 
 
 @tidying_up()
 def load_and_publish(
-    warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: int | None = None
+    warehouse: Warehouse, spec: LoadSpec, run_date: str | date, *, files: int | None = None, allow_empty: bool = False
 ) -> DataFrame:
     """``load`` and ``publish`` in one. It can be run again after a stop, or after it has finished."""
     day = to_run_date(run_date)
     live = live_table(warehouse, spec)
-    live.publish(day, lambda: _next_state(warehouse, spec, day), spec.output_table, files=files)
+    live.publish(day, lambda: _next_state(warehouse, spec, day, allow_empty), spec.output_table, files=files)
     return live.read()
 
 
 def check(warehouse: Warehouse, spec: LoadSpec, run_date: str | date) -> DataFrame:
     """The problems that the load of ``run_date`` would meet. Nothing is written."""
     day = to_run_date(run_date)
-    return find_problems(live_table(warehouse, spec).read(), _snapshot(warehouse, spec, day), spec.dimension, day)
+    return find_problems(live_table(warehouse, spec).read(), read_snapshot(warehouse, spec, day), spec.dimension, day)
 
 
 def live_table(warehouse: Warehouse, spec: LoadSpec) -> LiveTable:
@@ -84,9 +97,19 @@ def live_table(warehouse: Warehouse, spec: LoadSpec) -> LiveTable:
     return LiveTable(warehouse.database(spec.target_database), spec.target_table, spec.share_history)
 
 
-def quarantine_table(spec: LoadSpec) -> str:
-    """The table, in the target database, of the rows that the latest load set aside."""
-    return f"{spec.output_table}_quarantine"
+def quarantine(warehouse: Warehouse, spec: LoadSpec, rows: DataFrame, days: Collection[date | None]) -> DataFrame:
+    """Store the rows that the loads of ``days`` set aside, in place of any from an earlier attempt.
+
+    The rows of all other ``load_date`` stay. Returns those of ``days`` as read back.
+    """
+    database, table = warehouse.database(spec.target_database), f"{spec.output_table}_quarantine"
+    of_these_loads = F.coalesce(F.col("load_date").isin([day for day in days if day]), F.lit(False))
+    if None in days:
+        of_these_loads |= F.isnull("load_date")
+    if database.has(table):
+        earlier = database.read(table).unionByName(rows.limit(0), allowMissingColumns=True)
+        rows = earlier.where(~of_these_loads).unionByName(rows, allowMissingColumns=True)
+    return database.write(table, rows, replace=True).where(of_these_loads)
 
 
 def read_source(warehouse: Warehouse, spec: LoadSpec) -> DataFrame:
@@ -104,16 +127,23 @@ def misfit_reason(source: DataFrame, spec: LoadSpec, dimension: DataFrame) -> Co
     return F.when(columns != "", F.concat(F.lit("does_not_fit:"), columns))
 
 
-def _snapshot(warehouse: Warehouse, spec: LoadSpec, day: date) -> DataFrame:
+def read_snapshot(warehouse: Warehouse, spec: LoadSpec, day: date) -> DataFrame:
+    """The source rows that the load of ``day`` takes."""
     source = read_source(warehouse, spec)
     return snapshot(source, spec.snapshot_column, day) if spec.snapshot_column else source
 
 
-def _next_state(warehouse: Warehouse, spec: LoadSpec, day: date) -> DataFrame:
+def _require_rows(warehouse: Warehouse, spec: LoadSpec, day: date) -> None:
+    if (spec.snapshot_column or spec.close_absent) and read_snapshot(warehouse, spec, day).isEmpty():
+        raise LoadRefusedError(f"{spec.source_table} has no rows for {day}; allow an empty snapshot if that is meant")
+
+
+def _next_state(warehouse: Warehouse, spec: LoadSpec, day: date, allow_empty: bool) -> DataFrame:
     """Screen the snapshot as the spec asks, store what is set aside, and merge the rest."""
-    target = warehouse.database(spec.target_database)
-    dimension, source = target.read(spec.target_table), _snapshot(warehouse, spec, day)
+    dimension, source = live_table(warehouse, spec).read_for_load(), read_snapshot(warehouse, spec, day)
     spec.dimension.check_dimension(dimension.schema)
+    if not allow_empty:
+        _require_rows(warehouse, spec, day)
 
     set_aside = []
     if spec.dimension.converted(source.schema, dimension.schema):
@@ -128,7 +158,8 @@ def _next_state(warehouse: Warehouse, spec: LoadSpec, day: date) -> DataFrame:
 
     withheld = None
     if set_aside:
-        withheld = target.write(quarantine_table(spec), reduce(DataFrame.unionByName, set_aside), replace=True)
+        rejected = reduce(DataFrame.unionByName, set_aside).withColumn("load_date", F.lit(day))
+        withheld = quarantine(warehouse, spec, rejected, [day])
     log.info("merging %s into %s as of %s", spec.source_table, spec.target_table, day)
     return merge(dimension, source, spec.dimension, day, close_absent=spec.close_absent, withheld=withheld)
 

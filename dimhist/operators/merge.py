@@ -12,7 +12,8 @@ type1      a Type 1 attribute differs     overwrite the row's attributes, untrac
 unchanged  otherwise                      none
 =========  =============================  =====================================================
 
-Closed rows take no part and are never shuffled.
+Open rows are shuffled once, for the pairing, which also passes on those that stay as they are. Closed
+rows take no part and are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -28,7 +29,7 @@ from dimhist.functions.dates import moment
 from dimhist.layout import as_first_versions, closed_rows, open_rows
 from dimhist.operators.joins import join_full, join_on
 from dimhist.operators.numbering import assign_keys, fill_keys, highest_key
-from dimhist.operators.staging import member_of, stage
+from dimhist.operators.staging import member_of, stage, verify_deduplicated
 from dimhist.spec import DimensionSpec
 
 
@@ -49,10 +50,8 @@ def merge(
     ``close_absent`` closes the members that the snapshot lacks. ``withheld`` are rows that were
     taken out of the snapshot; their members have not left, so they stay open.
     """
-    changes = change_set(
-        dimension, source, spec, as_of, close_absent=close_absent, withheld=withheld, label="_change"
-    )
-    return with_changes(dimension, changes)
+    rows = _outcome(dimension, source, spec, as_of, close_absent, withheld, keep=True)
+    return rows.drop("_change").unionByName(closed_rows(dimension))
 
 
 def change_set(
@@ -66,22 +65,37 @@ def change_set(
     label: str = "change",
 ) -> DataFrame:
     """Only the rows that ``merge`` adds or alters, labelled insert, close or overwrite."""
+    changes = _outcome(dimension, source, spec, as_of, close_absent, withheld, keep=False)
+    return changes.withColumnRenamed("_change", label)
+
+
+def _outcome(
+    dimension: DataFrame,
+    source: DataFrame,
+    spec: DimensionSpec,
+    as_of: date,
+    close_absent: bool,
+    withheld: DataFrame | None,
+    keep: bool,
+) -> DataFrame:
+    """The keyed ``effects`` of one load."""
     pairs = pair(dimension, stage(source, spec, dimension.schema), spec.keys)
+    verify_deduplicated(source, spec, dimension.schema)
+    decided = action(spec, dimension.schema)
     if close_absent and withheld is not None:
         spared = withheld.select(*member_of(spec, dimension.schema), F.lit(True).alias("_spared"))
         pairs = join_on(pairs, spared.distinct(), spec.keys, "left")
-        pairs = pairs.where("_staged IS NOT NULL OR _spared IS NULL")
+        decided = F.when(F.expr("_staged IS NULL AND _spared"), "unchanged").otherwise(decided)
     steps = pairs.select(
         *spec.keys,
         "_stored.*",
         "_staged",
         F.expr("_stored.key AS _origin"),
-        action(spec, dimension.schema).alias("_action"),
+        decided.alias("_action"),
         moment(as_of).cast(dimension.schema["begin_date"].dataType).alias("_at"),
     )
-    changes = effects(steps, spec, close_absent).select("_change", *dimension.columns, "_origin")
-    keyed = fill_keys(changes, [*spec.keys, "version", "_origin"], highest_key(dimension))
-    return keyed.drop("_origin").withColumnRenamed("_change", label)
+    changes = effects(steps, spec, close_absent, keep).select("_change", *dimension.columns, "_origin")
+    return fill_keys(changes, [*spec.keys, "version", "_origin"], highest_key(dimension)).drop("_origin")
 
 
 def classify(dimension: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -92,7 +106,9 @@ def classify(dimension: DataFrame, source: DataFrame, spec: DimensionSpec) -> Da
 
 def initial_load(source: DataFrame, spec: DimensionSpec, as_of: date) -> DataFrame:
     """A new dimension with one open version per member of ``source``, keyed from 1."""
-    return assign_keys(as_first_versions(stage(source, spec), moment(as_of)), spec.keys)
+    members = stage(source, spec)
+    verify_deduplicated(source, spec)
+    return assign_keys(as_first_versions(members, moment(as_of)), spec.keys)
 
 
 def upsert(rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -101,15 +117,6 @@ def upsert(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.select(*rows.columns).unionByName(kept)
 
 
-def with_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
-    """``upsert`` for changes computed from this very dimension and labelled in ``_change``.
-
-    They touch no closed row and their inserts replace nothing, so neither takes part in the join.
-    """
-    kept = open_rows(dimension).join(changes.where("_change != 'insert'").select("key"), "key", "anti")
-    return changes.select(*dimension.columns).unionByName(kept).unionByName(closed_rows(dimension))
-
-
 def pair(dimension: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Open and staged rows side by side: ``keys`` and the structs ``_stored`` and ``_staged``."""
 
@@ -132,17 +139,19 @@ def action(
     )
 
 
-def effects(steps: DataFrame, spec: DimensionSpec, close_absent: bool = False) -> DataFrame:
+def effects(steps: DataFrame, spec: DimensionSpec, close_absent: bool = False, keep: bool = False) -> DataFrame:
     """Expand each step into the rows that it writes, labelled in ``_change``.
 
     A step holds the columns of the open row (null for a new member), the ``_staged`` struct, its
-    ``_action`` and the time ``_at`` of the load. Inserted rows have a null key.
+    ``_action`` and the time ``_at`` of the load. Inserted rows have a null key. With ``keep``, an open
+    row that the step leaves alone is passed on too.
     """
-    changes = f"""explode(CASE _action
-        WHEN 'new' THEN array('insert')
-        WHEN 'type2' THEN array('close', 'insert')
-        WHEN 'type1' THEN array('overwrite')
-        WHEN 'absent' THEN IF({close_absent}, array('close'), NULL) END)"""
+    changes = f"""explode(CASE
+        WHEN _action = 'new' THEN array('insert')
+        WHEN _action = 'type2' THEN array('close', 'insert')
+        WHEN _action = 'type1' THEN array('overwrite')
+        WHEN _action = 'absent' AND {close_absent} THEN array('close')
+        WHEN {keep} THEN array('keep') END)"""
     values = {
         "key": "IF(_change = 'insert', NULL, key)",
         "begin_date": "IF(_change = 'insert', _at, begin_date)",
@@ -151,6 +160,6 @@ def effects(steps: DataFrame, spec: DimensionSpec, close_absent: bool = False) -
         "most_recent": "CASE _change WHEN 'insert' THEN 'Y' WHEN 'close' THEN 'N' ELSE most_recent END",
     }
     for name in spec.attributes:
-        values[name] = f"IF(_change = 'close', {quoted(name)}, _staged.{quoted(name)})"
+        values[name] = f"IF(_change IN ('close', 'keep'), {quoted(name)}, _staged.{quoted(name)})"
     rows = steps.withColumn("_change", F.expr(changes))
     return rows.withColumns({name: F.expr(value) for name, value in values.items()})

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhist.functions.columns import pack, quoted
-from dimhist.layout import closed_rows, open_rows
+from dimhist.layout import closed_rows
 from dimhist.operators.joins import join_on
-from dimhist.operators.merge import action, effects, pair, with_changes
+from dimhist.operators.merge import action, effects, pair
 from dimhist.operators.numbering import assign_keys, fill_keys, highest_key
-from dimhist.operators.staging import snapshot_date, stage
+from dimhist.operators.staging import snapshot_date, stage, verify_deduplicated
 from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
 
@@ -31,16 +31,20 @@ class States:
 
     def after(self, day: date) -> DataFrame:
         """The dimension with every date up to and including ``day`` loaded. It needs no shuffle."""
+        return self.since(date.min, day).unionByName(closed_rows(self.start))
+
+    def since(self, earlier: date, day: date) -> DataFrame:
+        """``after(day)`` without the rows that were closed by ``earlier``, which that state holds already."""
         standing = self.dated_rows.where(f"_since IS NULL OR _since <= DATE '{day}'")
         standing = standing.where(f"_until IS NULL OR _until > DATE '{day}'")
-        return standing.drop("_since", "_until").unionByName(closed_rows(self.start))
+        return standing.where(f"end_date IS NULL OR _since > DATE '{earlier}'").drop("_since", "_until")
 
 
 def replay(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, column: str) -> DataFrame:
     """The dimension after merging ``feed`` once per readable run date in ``column``, in time order."""
     final = _journal(dimension, feed, spec, column).where("_until IS NULL")
-    changes = final.drop("_since", "_until")
-    return with_changes(dimension, fill_keys(changes, _key_order(spec), highest_key(dimension)))
+    keyed = fill_keys(final.select(*dimension.columns, "_origin"), _key_order(spec), highest_key(dimension))
+    return keyed.drop("_origin").unionByName(closed_rows(dimension))
 
 
 def replay_states(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, column: str) -> States:
@@ -53,10 +57,7 @@ def replay_states(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, co
     inserted = journal.where("_change = 'insert'").select("key", *identity)
     keys = assign_keys(inserted, identity, highest_key(dimension))
     added = join_on(journal.where("key IS NULL").drop("key"), keys, identity)
-    altered = journal.where("key IS NOT NULL")
-    first_altered = altered.groupBy("key").agg(F.min("_since").alias("_until"))
-    stored = open_rows(dimension).join(first_altered, "key", "left")
-    rows = altered.unionByName(added).unionByName(stored, allowMissingColumns=True)
+    rows = journal.where("key IS NOT NULL").unionByName(added)
     return States(dimension, materialize(rows.select(*dimension.columns, "_since", "_until")))
 
 
@@ -65,7 +66,7 @@ def _key_order(spec: DimensionSpec) -> list[str]:
 
 
 def _journal(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, column: str) -> DataFrame:
-    """The change sets of all loads. A row stands from the load ``_since`` until the load ``_until``.
+    """The stored open rows and the changes of all loads. A row stands from the load ``_since`` until ``_until``.
 
     Only a member's first record is compared with the stored open row; what each later one meets
     follows from the records before it. A member with several open rows has a line of descent for
@@ -74,12 +75,13 @@ def _journal(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, column:
     time_type = dimension.schema["begin_date"].dataType.simpleString()
     steps = (
         pair(dimension, _revisions(feed, spec, dimension.schema, column), spec.keys)
-        .where("_staged IS NOT NULL")
         .select(*spec.keys, "_stored", "_staged.*")
         .withColumn("_first_action", action(spec, dimension.schema, "_stored", "_first"))
         .withColumn("_first_opened", F.expr("_before IS NOT NULL AND _first_action IN ('new', 'type2')"))
         .withColumn("_added", F.expr("_opened + int(_first_opened)"))
     )
+    day = snapshot_date(feed, column)
+    verify_deduplicated(feed.where(day.isNotNull()), spec, dimension.schema, day)
 
     # A first record that changes nothing must not pass on its untracked values.
     as_stored = "_before IS NULL OR (_step = 2 AND _first_action = 'unchanged')"
@@ -91,18 +93,21 @@ def _journal(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, column:
         "version": "IF(_added = 0, _stored.version, coalesce(_stored.version, 0) + _added)",
         "most_recent": "IF(_added = 0, _stored.most_recent, 'Y')",
     }
+    # One more step before a member's first passes on the stored row, which stands until a load alters it.
+    steps = steps.withColumn("_stays", F.expr("explode(IF(nvl(_step, 1) = 1, array(true, false), array(false)))"))
+    steps = steps.where("IF(_stays, _stored IS NOT NULL, _step > 1 OR (_step = 1 AND _first_action != 'unchanged'))")
     steps = steps.selectExpr(
         *map(quoted, spec.keys),
-        *(f"{value} AS {quoted(name)}" for name, value in met.items()),
+        *(f"IF(_stays, _stored.{quoted(name)}, {value}) AS {quoted(name)}" for name, value in met.items()),
         "_now AS _staged",
-        "IF(_before IS NULL, _first_action, _action) AS _action",
+        "CASE WHEN _stays THEN 'unchanged' WHEN _before IS NULL THEN _first_action ELSE _action END AS _action",
         f"CAST(_since AS {time_type}) AS _at",
         "_stored.key AS _origin",
-        "_since",
-        "_next",
+        "IF(_stays, NULL, _since) AS _since",
+        "IF(_stays AND _first_action != 'unchanged', _since, _next) AS _next",
     )
     until = F.expr("IF(_change = 'close', NULL, _next) AS _until")
-    return effects(steps, spec).select("_change", *dimension.columns, "_origin", "_since", until)
+    return effects(steps, spec, keep=True).select("_change", *dimension.columns, "_origin", "_since", until)
 
 
 def _revisions(feed: DataFrame, spec: DimensionSpec, like: StructType, column: str) -> DataFrame:

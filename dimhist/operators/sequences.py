@@ -76,6 +76,16 @@ def running_sum(value: Column) -> Scan:
     )
 
 
+def running_max(value: Column) -> Scan:
+    """The greatest value up to and including this row."""
+    return Scan(
+        lambda w: F.max(value).over(_up_to(w, 0)),
+        lambda _: F.max(value),
+        lambda s, w: F.max(s).over(_up_to(w, -1)),
+        F.greatest,
+    )
+
+
 def total(value: Column) -> Scan:
     """The sum of a value over the whole group."""
     return Scan(

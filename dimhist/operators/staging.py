@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimhist.errors import LoadRefusedError
 from dimhist.functions.columns import joined_labels, quoted
 from dimhist.functions.dates import parse_run_date
 from dimhist.operators.dedupe import dedupe
@@ -44,6 +45,17 @@ def stage(
     return chosen.selectExpr(*columns, *map(quoted, per))
 
 
+def verify_deduplicated(source: DataFrame, spec: DimensionSpec, like: StructType | None = None, *per: Column) -> None:
+    """Refuse a source that repeats a member, per value of ``per``, although its spec promises otherwise.
+
+    A repeat would give two open rows with one surrogate key. Only the keys are read and shuffled.
+    """
+    if spec.deduplicated:
+        member = member_of(spec, like) if like else [field.source for field in spec.key_fields]
+        if repeated := source.groupBy(*member, *per).agg(F.expr("count(*) AS _rows")).where("_rows > 1").take(1):
+            raise LoadRefusedError(f"the source is not deduplicated: {repeated[0][:-1]} occurs {repeated[0][-1]} times")
+
+
 def member_of(spec: DimensionSpec, like: StructType) -> list[Column]:
     """A source row's natural key under the names and types of ``like``; null where it does not fit."""
     return [F.col(f.source).try_cast(like[f.target].dataType).alias(f.target) for f in spec.key_fields]

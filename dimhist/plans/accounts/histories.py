@@ -1,6 +1,7 @@
 """Account history from many dated records: backlogs, rollbacks, late extracts and other sources."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import all_present, joined_labels, pack
 from dimhist.functions.compare import differs
 from dimhist.jobs.catch_up import catch_up, replay_feed, withdraw_load
+from dimhist.jobs.load import live_table
+from dimhist.jobs.schedule import read_ledger, scheduled_load
 from dimhist.operators.backfill import backfill
+from dimhist.operators.bitemporal import bitemporal_history
 from dimhist.operators.history import build_dimension, build_history
 from dimhist.operators.sequences import in_order, previous
-from dimhist.operators.staging import snapshot
+from dimhist.operators.staging import snapshot, snapshot_dates
 from dimhist.operators.time_joins import overlap_join
 from dimhist.plans.accounts import ACCOUNT, FEED, LAST_LOAD
-from dimhist.plans.tables import SPECS, prepared, read, results
+from dimhist.plans.tables import SPECS, prepared, read, results, store
 from dimhist.sources.catalog import Warehouse
+from dimhist.sources.scratch import new_folder, tidying_up, unique_suffix
 from dimhist.spec import DimensionSpec, LoadSpec
 
 FEED_SPEC = SPECS / "account_feed.json"
@@ -44,22 +49,42 @@ def rollback_and_reload(
     spark: SparkSession,
     data_dir: str,
     faulty: date = FAULTY_RUN,
-    backups_before: Collection[date] | None = QUARTERLY_BACKUPS,
+    backups_before: Collection[date] | None = None,
     *,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Load the whole feed with backups, then withdraw the faulty run and load the later ones again.
 
-    A run that the feed does not hold has no backup and nothing to withdraw, so nothing changes.
+    By default there is a backup before that run and before each quarter's last. A run that was never
+    loaded has nothing to withdraw, so nothing changes.
     """
-    spec = LoadSpec.from_file(FEED_SPEC)
+    spec = replace(LoadSpec.from_file(FEED_SPEC), share_history=True)
     warehouse = prepared(spark, data_dir, spec, warehouse)
+    backups_before = [*QUARTERLY_BACKUPS, faulty] if backups_before is None else backups_before
     loaded = catch_up(warehouse, spec, after=LAST_LOAD, backups_before=backups_before)
-    if snapshot(read(spark, data_dir, "account_feed"), "run_date", faulty).isEmpty():
+    if faulty <= LAST_LOAD or snapshot(read(spark, data_dir, "account_feed"), "run_date", faulty).isEmpty():
         return loaded
     return withdraw_load(warehouse, spec, faulty, backups_before=backups_before)
 
 
+def scheduled_load_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Start a run of its own for each date of the feed, then the last once more, and return their ledger.
+
+    The runs share only what is stored under ``folder``.
+    """
+    spec, root = LoadSpec.from_file(FEED_SPEC), folder or new_folder(spark, "warehouse")
+    with Warehouse.opened(spark, root) as warehouse:
+        store(warehouse.create_database(spec.source_database), data_dir, spec.source_table)
+        if not warehouse.create_database(spec.target_database).tables():
+            dimension = read(spark, data_dir, spec.target_table)
+            live_table(warehouse, spec).write_state(spec.target_table, dimension, LAST_LOAD)
+    days = snapshot_dates(read(spark, data_dir, spec.source_table), spec.snapshot_column)
+    for day in days + days[-1:]:
+        scheduled_load(spark, root, day, FEED_SPEC)
+    return read_ledger(Warehouse(spark, root, alias=f"run_{unique_suffix()}_"), spec)
+
+
+@tidying_up()
 def late_snapshot_backfill(
     spark: SparkSession, data_dir: str, run_date: date = LATE_RUN, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -75,6 +100,16 @@ def history_from_change_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_history(records, FEED, "timestamp_test")
 
 
+@tidying_up()
+def history_bitemporal(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store when each record applied and when that was believed, so that past reports can be reproduced."""
+    feed = read(spark, data_dir, "account_feed").drop("run_date")
+    history = bitemporal_history(feed, ACCOUNT, "timestamp_test", "received_at", "record_id")
+    ordered = history.select("record_id", *history.drop("record_id").columns)
+    return results(spark, warehouse).write("account_history_bitemporal", ordered)
+
+
+@tidying_up()
 def merge_all_types(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the history of the profiles, whose attributes are of all types, and list what each version changed."""
     built = build_dimension(read(spark, data_dir, "account_profiles"), PROFILES, "snapshot_date")

@@ -83,3 +83,24 @@ SELECT * FROM (
     JOIN ({history(_PROFILES, "snapshot_date", ACCOUNT, ["tier"], ["tier"])}) p USING (account_number)
 ) WHERE valid_to IS NULL OR valid_from < valid_to
 """
+
+BITEMPORAL_HISTORY = f"""
+WITH records AS (
+    SELECT DISTINCT * FROM account_feed WHERE account_number IS NOT NULL AND timestamp_test IS NOT NULL
+), moments AS (
+    SELECT *, lead(moment) OVER (PARTITION BY account_number ORDER BY moment) AS next_moment
+    FROM (SELECT DISTINCT account_number, received_at AS moment FROM records)
+), known AS (
+    SELECT account_number, moment, next_moment, timestamp_test, max(record_id) AS record_id
+    FROM moments JOIN records USING (account_number) WHERE received_at <= moment GROUP BY ALL
+), ended AS (
+    SELECT *, lead(timestamp_test) OVER (PARTITION BY account_number, moment ORDER BY timestamp_test) AS valid_to
+    FROM known
+), beliefs AS (
+    SELECT record_id, valid_to, min(moment) AS known_from,
+        CASE WHEN count(next_moment) = count(*) THEN max(next_moment) END AS known_to
+    FROM ended GROUP BY record_id, valid_to
+)
+SELECT record_id, account_number, {listed(ATTRIBUTES)}, timestamp_test AS valid_from, valid_to, known_from, known_to
+FROM beliefs JOIN records USING (record_id)
+"""

@@ -17,8 +17,7 @@ from dimhist.operators.preflight import find_problems
 from dimhist.plans.accounts import ACCOUNTS, LAST_LOAD, RUN_DATE
 from dimhist.plans.tables import SPECS, attach, prepared, read, results
 from dimhist.sources.catalog import Warehouse
-from dimhist.sources.live import SEGMENT
-from dimhist.sources.scratch import materialize
+from dimhist.sources.scratch import materialize, tidying_up
 from dimhist.spec import LoadSpec, OnProblems
 
 log = logging.getLogger(__name__)
@@ -79,9 +78,10 @@ def account_load_shared_history(spark: SparkSession, data_dir: str, *, warehouse
     live = live_table(warehouse, spec)
     if live.last_load() is None:
         live.write_state(live.name, live.read(), LAST_LOAD, replace=True)
-    return load_and_publish(warehouse, spec, RUN_DATE).drop(SEGMENT)
+    return load_and_publish(warehouse, spec, RUN_DATE)
 
 
+@tidying_up()
 def merge_change_set(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store only the rows that the load adds or alters, and bring a copy of the dimension up to date with them."""
     dimension, database = read(spark, data_dir, "account_dim"), results(spark, warehouse)

@@ -11,12 +11,14 @@ from dimhist.operators.dedupe import dedupe
 from dimhist.operators.facts import fill_placeholders, inferred_members, look_up, restated_keys, storage_tiers
 from dimhist.operators.joins import join_on
 from dimhist.operators.merge import merge
+from dimhist.operators.numbering import highest_key
 from dimhist.plans.accounts import ACCOUNT, ACCOUNTS, RUN_DATE
 from dimhist.plans.tables import read, results
 from dimhist.sources.catalog import Warehouse
-from dimhist.sources.scratch import materialize
+from dimhist.sources.scratch import materialize, tidying_up
 
 
+@tidying_up()
 def postings_key_lookup(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every posting with the surrogate key of its account's version, or why it has none."""
     postings, dimension = _inputs(spark, data_dir)
@@ -47,6 +49,7 @@ def postings_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidying_up()
 def postings_inferred_members(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the dimension with placeholders for accounts that only postings name; return the placeholders.
 
@@ -57,8 +60,8 @@ def postings_inferred_members(spark: SparkSession, data_dir: str, *, warehouse:
     if database.has(table):
         dimension = database.read(table)
     placeholders = inferred_members(dimension, postings, ACCOUNT, "posted_at")
-    database.write(table, dimension.unionByName(placeholders), replace=True)
-    return placeholders
+    added = F.col("key") > highest_key(dimension)
+    return database.write(table, dimension.unionByName(placeholders), replace=True).where(added)
 
 
 def merge_into_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +79,7 @@ def postings_restate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated_keys(postings.drop("amount"), backup, dimension, ACCOUNT, "posted_at").drop("posted_at")
 
 
+@tidying_up()
 def history_archive(
     spark: SparkSession, data_dir: str, cutoff: date = date(2014, 1, 1), *, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The account feed and the postings as streams.
 
 Each job processes the files that have arrived and returns its table. Given the ``folder`` of an
-earlier run, it goes on where that one stopped.
+earlier run, it goes on where that one stopped. ``stream_database`` names a folder's tables for other readers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,5 +77,6 @@ def stream_postings_latest_record(spark: SparkSession, data_dir: str, folder: st
         fact_time="posted_at",
         record_time="timestamp_test",
         rank_by=["record_id"],
+        shown=["posting_id", *ACCOUNT, "record.record_id", "record.city", "record.salary"],
     )
-    return job.drain().select("posting_id", *ACCOUNT, "record.record_id", "record.city", "record.salary")
+    return job.drain()

@@ -11,7 +11,7 @@ from dimhist.plans.accounts import ACCOUNT, ACCOUNTS, NAMES
 from dimhist.plans.tables import read, results
 from dimhist.sources.catalog import Warehouse
 from dimhist.sources.export import export_sorted
-from dimhist.sources.scratch import materialize, new_folder
+from dimhist.sources.scratch import materialize, new_folder, tidying_up
 
 log = logging.getLogger(__name__)
 
@@ -22,18 +22,21 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return problems.replace("null_key", "null_account", "problem")
 
 
+@tidying_up()
 def history_repair(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a copy in which each account's versions follow one another without gap or overlap."""
     repaired = repair(read(spark, data_dir, "account_dim"), ACCOUNT)
     return results(spark, warehouse).write("account_dim_repaired", repaired)
 
 
+@tidying_up()
 def history_overwrite_type1(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a copy in which every version has its account's latest score, for reports that group by it."""
     corrected = overwrite_history(read(spark, data_dir, "account_dim"), ACCOUNTS)
     return results(spark, warehouse).write("account_dim_overwritten", corrected)
 
 
+@tidying_up()
 def history_compact(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a copy without needless versions, and the map from old surrogate keys to surviving ones."""
     compacted, key_map = compact(read(spark, data_dir, "account_dim"), ACCOUNTS)

@@ -1,7 +1,9 @@
 """Further dimensions derived from the staff feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dimhist.functions.numbers import to_integer
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.history import build_dimension
 from dimhist.operators.identity import identity_chains
@@ -10,11 +12,14 @@ from dimhist.operators.presence import Snapshots
 from dimhist.operators.staging import dated
 from dimhist.operators.summaries import most_frequent
 from dimhist.plans.staff import MEMBER
+from dimhist.plans.staff.loads import STAFF_SPEC
 from dimhist.plans.tables import read, results
 from dimhist.sources.catalog import Warehouse
-from dimhist.spec import DimensionSpec
+from dimhist.sources.scratch import tidying_up
+from dimhist.spec import DimensionSpec, LoadSpec
 
 
+@tidying_up()
 def organization_dimension_build(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -27,13 +32,19 @@ def organization_dimension_build(
     return results(spark, warehouse).write("organization_dim", build_dimension(described, spec, "snapshot_date"))
 
 
+@tidying_up()
 def person_dimension_build(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store a dimension of persons, in which a transfer or a new last name is a version and not a new member."""
+    """Store a dimension of persons, in which a transfer or a new last name is a version and not a new member.
+
+    It tracks all attributes of the staff dimension. A member that is linked to no other, as one with a
+    null in its key never is, is a person of its own.
+    """
     feed, changing = read(spark, data_dir, "employees"), ["last_name", "home_organization"]
-    person = [f"person_{name}" for name in MEMBER]
-    chains = identity_chains(Snapshots.of(feed, "run_date"), MEMBER, changing)
-    posts = dated(feed.select(*MEMBER, "title_description", "run_date"), "run_date")
-    posts = dedupe(posts, [*MEMBER, "snapshot_date"])
-    rows = join_on(posts, chains.select("node.*", "root.*").toDF(*MEMBER, *person), MEMBER)
-    spec = DimensionSpec.of(person, type2=[*changing, "title_description"])
+    staff = LoadSpec.from_file(STAFF_SPEC).dimension
+    chains = identity_chains(Snapshots.of(feed, "run_date"), MEMBER, changing).select("node.*", "root")
+    posts = dedupe(dated(feed, "run_date"), [*MEMBER, "snapshot_date"])
+    person = {f"person_{name}": F.coalesce(F.col("root")[name], name) for name in MEMBER}
+    rows = join_on(posts, chains, MEMBER, "left").withColumns(person | {"pay_rate": to_integer(F.col("pay_rate"))})
+    type2, type1 = ([field.target for field in fields] for fields in (staff.type2, staff.type1))
+    spec = DimensionSpec.of(list(person), type2=[*changing, *type2], type1=type1, rank_by=changing)
     return results(spark, warehouse).write("person_dim", build_dimension(rows, spec, "snapshot_date"))

@@ -1,7 +1,7 @@
 """The results of ``derived`` in DuckDB SQL."""
 
 from dimhist.plans.sql_parts import dated, greatest, history, listed
-from dimhist.plans.staff.loads_sql import MEMBER
+from dimhist.plans.staff.loads_sql import ATTRIBUTES, DAILY_ROWS, INTEGER_PAY, MEMBER
 from dimhist.plans.staff.movement_sql import PERSONS
 
 _DESCRIPTION = ["organization_level", "home_organization_description"]
@@ -16,7 +16,12 @@ ORGANIZATION_HISTORY = history(
 )
 
 _PERSON = [f"person_{name}" for name in MEMBER]
-_POST = ["last_name", "home_organization", "title_description"]
-_PERSON_ROWS = f"""(SELECT *, person_organization AS person_home_organization
-    FROM ({dated("employees")}) JOIN ({PERSONS}) USING ({listed(MEMBER)}))"""
-PERSON_HISTORY = history(greatest(_PERSON_ROWS, [*_PERSON, "day"], _POST), "day", _PERSON, _POST, _POST)
+_CHANGING = ["last_name", "home_organization"]
+_TYPE1 = ["home_organization_description"]
+_TYPE2 = [*_CHANGING, *(name for name in ATTRIBUTES if name not in _TYPE1)]
+_PERSON_ROWS = f"""(SELECT posts.* REPLACE ({INTEGER_PAY} AS pay_rate),
+        coalesce(person_last_name, last_name) AS person_last_name,
+        coalesce(person_first_name, first_name) AS person_first_name,
+        coalesce(person_organization, home_organization) AS person_home_organization
+    FROM ({DAILY_ROWS}) posts LEFT JOIN ({PERSONS}) USING ({listed(MEMBER)}))"""
+PERSON_HISTORY = history(greatest(_PERSON_ROWS, [*_PERSON, "day"], _CHANGING), "day", _PERSON, _TYPE2 + _TYPE1, _TYPE2)

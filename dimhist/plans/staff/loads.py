@@ -1,6 +1,8 @@
 """From the raw staff feed to the staff dimension: deduplicate, load, migrate, load on, restore."""
 
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,7 @@ from dimhist.functions.dates import midnight_text, parse_time, to_run_date, utc_
 from dimhist.functions.numbers import to_integer
 from dimhist.jobs.catch_up import catch_up
 from dimhist.jobs.load import live_table, load
-from dimhist.layout import VALIDITY_COLUMNS, as_first_versions
+from dimhist.layout import VALIDITY_COLUMNS, as_first_versions, open_rows
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.history import build_dimension
 from dimhist.operators.joins import unmatched
@@ -22,7 +24,7 @@ from dimhist.operators.views import find
 from dimhist.plans.staff import MEMBER
 from dimhist.plans.tables import SPECS, read, results, stream
 from dimhist.sources.catalog import Warehouse
-from dimhist.sources.scratch import new_folder
+from dimhist.sources.scratch import new_folder, tidying_up
 from dimhist.spec import DimensionSpec, LoadSpec
 from dimhist.streaming.feeds import FeedDedupe
 
@@ -66,6 +68,7 @@ def stream_feed_dedupe(spark: SparkSession, data_dir: str, folder: str | None =
     return FeedDedupe(feed, folder or new_folder(spark, "stream"), MEMBER, "run_date").drain()
 
 
+@tidying_up()
 def employee_initial_load(
     spark: SparkSession, data_dir: str, run_date: str = FIRST_RUN, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -111,12 +114,13 @@ def employee_load_job(
     return load(warehouse, spec, day)
 
 
+@tidying_up()
 def employee_history_build(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the whole chain, from the first snapshot to the latest, with a backup before each load.
 
-    Run again in the same warehouse, it skips the steps that are done.
+    The states share their closed rows. Run again in the same warehouse, it skips the steps that are done.
     """
-    spec, first = LoadSpec.from_file(STAFF_SPEC), to_run_date(FIRST_RUN)
+    spec, first = replace(LoadSpec.from_file(STAFF_SPEC), share_history=True), to_run_date(FIRST_RUN)
     warehouse = warehouse or Warehouse.scratch(spark)
     source, target = map(warehouse.create_database, (spec.source_database, spec.target_database))
     if not source.has(spec.source_table):
@@ -149,6 +153,26 @@ def employee_dim_restore(spark: SparkSession, data_dir: str, *, warehouse: Wareh
     return live.read()
 
 
+def backup_expiry(
+    spark: SparkSession, data_dir: str, keep_newest: int = 2, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the history, keep its earliest and newest backups, and report on every state and the storage freed."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    employee_history_build(spark, data_dir, warehouse=warehouse)
+    live = live_table(warehouse, LoadSpec.from_file(STAFF_SPEC))
+    states = {live.name: None} | {live.backup_name(day): day for day in live.backups()}
+    labelled = (open_rows(live.database.read(table)).select(F.lit(table).alias("table")) for table in states)
+    n_open = dict(reduce(DataFrame.union, labelled).groupBy("table").count().collect())
+    freed = live.expire(keep_newest)
+
+    def described(table: str, day: date | None) -> Column:
+        status = "live" if day is None else "dropped" if day in freed else "kept"
+        values = F.struct(*map(F.lit, (table, day, status, n_open.get(table, 0), freed.get(day, 0))))
+        return values.cast("struct<table_name string, backup_date date, status string, n_open long, bytes_freed long>")
+
+    return spark.range(1).select(F.inline(F.array(*(described(table, day) for table, day in states.items()))))
+
+
 def surrogate_keys_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next surrogate keys, in natural-key order, for the feed's members that the dimension lacks."""
     dimension = read(spark, data_dir, "employee_dim")

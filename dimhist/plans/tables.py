@@ -58,6 +58,13 @@ def attach(database: Database, data_dir: str, table: str) -> DataFrame:
     return database.attach(table, _path(data_dir, table), StructType.fromDDL(SCHEMAS[table]))
 
 
+def store(database: Database, data_dir: str, *tables: str) -> None:
+    """Copy input tables into a database, unless it has them already."""
+    for table in tables:
+        if not database.has(table):
+            database.write(table, read(database.spark, data_dir, table))
+
+
 def prepared(spark: SparkSession, data_dir: str, spec: LoadSpec, warehouse: Warehouse | None) -> Warehouse:
     """The warehouse, or a new one, with the spec's source and target tables in their databases."""
     warehouse = warehouse or Warehouse.scratch(spark)

@@ -2,14 +2,19 @@
 
 Every write goes to a new folder, and the table's name is pointed at that folder only once it is
 complete. A failed write therefore changes no table, a table can be replaced by rows computed from
-it, and renaming moves no data. Nothing here deletes files: ``Database.unused_folders`` lists what
-the owner of the storage may remove.
+it, and renaming moves no data. Only ``Database.free_storage`` deletes files, and only those that this
+process wrote. ``Database.unused_folders`` lists what else the owner of the storage may remove.
+
+A table can be made of *segments*, folders that it may share with other tables. It is then a view over
+a table partitioned by the column ``SEGMENT``, so any reader sees just its own columns.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import dropwhile
 from urllib.parse import unquote
@@ -19,25 +24,61 @@ from pyspark.sql.types import StructType
 
 from dimhist.errors import TableExistsError, TableMissingError
 from dimhist.functions.columns import quoted
-from dimhist.sources.files import exists, list_paths, qualified_path
-from dimhist.sources.scratch import new_folder, unique_suffix
+from dimhist.sources.definitions import Definition, TableList
+from dimhist.sources.files import exists, list_paths, qualified_path, read_json, size_in_bytes, write_json
+from dimhist.sources.scratch import is_own, new_folder, own_folder, remove_own, unique_suffix
 
 log = logging.getLogger(__name__)
 
+SEGMENT = "dimhist_segment"
+
+# The property of a view over segments that holds the suffix of the folder with their list.
+_SEGMENTS_AT = "dimhist.segments_at"
+_SEGMENT_LIST = "_segments.json"
+_SUFFIX = "[0-9a-f]" * len(unique_suffix())
+
 
 @dataclass(frozen=True)
 class Database:
-    """The tables of one catalog database."""
+    """The tables of one catalog database. With a ``listed``, every change is recorded there too."""
 
     spark: SparkSession
     name: str
+    listed: TableList | None = None
+
+    def exists(self) -> bool:
+        """Whether the catalog has the database."""
+        return self.spark.catalog.databaseExists(quoted(self.name))
 
     def create(self, location: str | None = None) -> Database:
         """Create the database if it is missing, at ``location`` or else in Spark's warehouse."""
+        if self.listed and self.listed.read() is None:
+            self.listed.write({})
         where = f" LOCATION {_literal(qualified_path(self.spark, location))}" if location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)}{where}")
         return self
 
+    def reopen(self) -> Database:
+        """Name the database and the tables of its list again, if the catalog has lost them."""
+        if self.listed and not self.exists() and (tables := self.listed.read()) is not None:
+            self.create(self.listed.folder)
+            for table, definition in tables.items():
+                self._define(table, definition)
+        return self
+
+    def drop_database(self) -> None:
+        """Drop all tables, free the storage that this process gave them, and drop the database, if it exists."""
+        if not self.exists():
+            return
+        if managed := [table for table in self.tables() if self._kind(table) == "MANAGED"]:
+            raise TableExistsError(f"dropping {self.name} would delete the managed tables {', '.join(managed)}")
+        for table in self.tables():
+            self.drop(table)
+        self.free_storage()
+        if self.listed:
+            self.listed.write(None)
+        self._forget()
+
     def location(self) -> str:
         """The folder under which new tables are written."""
         return unquote(self.spark.catalog.getDatabase(quoted(self.name)).locationUri).rstrip("/")
@@ -45,7 +86,8 @@ class Database:
     def tables(self) -> list[str]:
         """The names of the database's tables, in lower case."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
-        return sorted(row.tableName.lower() for row in listed if not row.isTemporary)
+        names = (row.tableName.lower() for row in listed if not row.isTemporary)
+        return sorted(name for name in names if not re.fullmatch(f"segments_{_SUFFIX}", name))
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
@@ -58,10 +100,14 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows."""
-        if not self.has(table):
-            raise TableMissingError(f"there is no table {self.name}.{table}")
+        self._require(table)
         return self.spark.table(self._full(table))
 
+    def read_segmented(self, table: str) -> DataFrame:
+        """The table's rows as stored: with their ``SEGMENT``, if it is made of segments."""
+        folder = self.has(table) and self._segments_at(table)
+        return self.read(_segment_table(folder) if folder else table)
+
     def write(
         self,
         table: str,
@@ -71,33 +117,36 @@ class Database:
         files: int | None = None,
         partition_by: Sequence[str] = (),
         linked: Mapping[str, str] | None = None,
+        shown: Sequence[str] | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Store ``rows`` as a table and return it as read back.
 
         An existing table is an error unless ``replace`` is set. ``files`` spreads the rows over
-        that many files, at the price of a shuffle; otherwise each task writes its own. ``linked``
-        maps further values of the one partition column to existing folders, which are not copied.
+        that many files, at the price of a shuffle; otherwise each task writes its own.
+
+        With ``linked``, the table is made of segments: those that the rows name in ``SEGMENT``, and
+        the given ``segments`` of other tables, which are not copied. Readers see the SQL
+        expressions ``shown``, by default all other columns.
         """
         if not replace:
             self.require_new(table)
-        folder = f"{self.location()}/{table.lower()}-{unique_suffix()}"
+        label = table.lower()
+        if linked is not None:
+            label, partition_by, shown = "segments", [SEGMENT], list(shown or map(quoted, rows.drop(SEGMENT).columns))
+        folder = own_folder(f"{qualified_path(self.spark, self.location())}/{label}")
         spread = rows if files is None else rows.repartition(files)
         spread.write.parquet(folder, partitionBy=list(partition_by) or None)
         log.info("wrote %s.%s to %s", self.name, table, folder)
-        if replace and not partition_by and not properties and self._could_hold(table, rows.schema):
-            self.spark.sql(f"ALTER TABLE {self._full(table)} SET LOCATION {_literal(folder)}")
-            return self.read(table)
-
-        if replace:
-            self.drop(table)
-        definition = f"({rows.schema.toNullable().toDDL()}) USING parquet LOCATION {_literal(folder)}"
-        if properties:
-            definition += f" {_properties_clause(properties)}"
-        if partition_by:
-            self._create_partitioned(table, definition, partition_by, linked or {})
-        else:
-            self.spark.sql(f"CREATE TABLE {self._full(table)} {definition}")
+        if linked is not None:
+            written = {unquote(path.rpartition("=")[2]): path for path in self._segment_folders(folder)}
+            write_json(self.spark, f"{folder}/{_SEGMENT_LIST}", {**linked, **written})
+
+        columns = rows.schema.toNullable().toDDL()
+        definition = Definition(folder, columns, list(partition_by), dict(properties or {}), shown)
+        with self._recording() as tables:
+            self._define(table, definition, replacing=replace and self.has(table))
+            tables[table.lower()] = definition
         return self.read(table)
 
     def attach(self, table: str, path: str, schema: StructType | None = None) -> DataFrame:
@@ -106,14 +155,19 @@ class Database:
         path = qualified_path(self.spark, path)
         if not exists(self.spark, path):
             raise TableMissingError(f"there is nothing at {path}")
-        self.spark.catalog.createTable(self._full(table), path, "parquet", schema)
-        if schema is None and self._partition_columns(table):
+        attached = self.spark.catalog.createTable(self._full(table), path, "parquet", schema)
+        if partition_by := self.partition_columns(table) if schema is None else []:
             self.spark.catalog.recoverPartitions(self._full(table))
+        with self._recording() as tables:
+            tables[table.lower()] = Definition(path, attached.schema.toDDL(), partition_by)
         return self.read(table)
 
     def rename(self, table: str, new_name: str) -> None:
         """Give the table another name in this database."""
-        self.spark.sql(f"ALTER TABLE {self._full(table)} RENAME TO {self._full(new_name)}")
+        with self._recording() as tables:
+            self.spark.sql(f"ALTER {self._object(table)} RENAME TO {self._full(new_name)}")
+            if definition := tables.pop(table.lower(), None):
+                tables[new_name.lower()] = definition
 
     def drop(self, table: str) -> None:
         """Free the table's name, if it is taken, and leave its files.
@@ -121,82 +175,165 @@ class Database:
         The catalog would delete the files of a managed table, which other tools may have made, so
         such a table is set aside under a new name instead.
         """
-        if not self.has(table):
-            return
-        if self._is_managed(table):
-            aside = f"{table}_dropped_{unique_suffix()}"
-            log.warning("%s.%s is a managed table; it is kept as %s", self.name, table, aside)
-            self.rename(table, aside)
-        else:
-            self.spark.sql(f"DROP TABLE {self._full(table)}")
+        if self.has(table):
+            with self._recording() as tables:
+                self._undefine(table)
+                tables.pop(table.lower(), None)
 
     def properties(self, table: str) -> dict[str, str]:
-        """The table's properties. They follow it through renames."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._full(table)}").collect())
+        """The properties that this library has given the table. They follow it through renames."""
+        found = self._all_properties(table).items()
+        return {name: value for name, value in found if name.startswith("dimhist.") and name != _SEGMENTS_AT}
 
     def set_properties(self, table: str, properties: Mapping[str, str]) -> None:
         """Add properties to the table or change them."""
-        self.spark.sql(f"ALTER TABLE {self._full(table)} SET {_properties_clause(properties)}")
+        with self._recording() as tables:
+            self.spark.sql(f"ALTER {self._object(table)} SET {_properties_clause(properties)}")
+            if definition := tables.get(table.lower()):
+                definition.properties.update(properties)
 
-    def partitions(self, table: str) -> dict[tuple[str, str], str]:
-        """The folder of each ``(column, value)`` of a table with one partition column.
+    def partition_columns(self, table: str) -> list[str]:
+        """The columns by which the table is partitioned."""
+        return [column.name for column in self.spark.catalog.listColumns(self._full(table)) if column.isPartition]
 
-        Other tables have none to link to, and neither has a managed one, whose folders move with it.
-        """
-        if len(columns := self._partition_columns(table)) != 1 or self._is_managed(table):
-            return {}
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._full(table)}").collect()
-        parts = [(columns[0], unquote(text.partition("=")[2])) for (text,) in listed]
-        return {part: self._details(table, _partition(*part))["Location"] for part in parts}
+    def segments(self, table: str) -> dict[str, str]:
+        """The folder of each of the table's segments; none if it is not made of any."""
+        folder = self._segments_at(table)
+        return read_json(self.spark, f"{folder}/{_SEGMENT_LIST}") if folder else {}
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that the table needs."""
+        self._require(table)
+        own = self._segments_at(table) or self._details(table).get("Location")
+        return [own, *self.segments(table).values()] if own else []
 
     def unused_folders(self) -> list[str]:
-        """Folders of dropped, replaced or unfinished tables. Ask only while no job is writing."""
-        used = set()
-        for table in self.tables():
-            used.update(filter(None, [self._details(table).get("Location")]))
-            used.update(folder.rpartition("/")[0] for folder in self.partitions(table).values())
-        used = {qualified_path(self.spark, folder) for folder in used}
-        written = list_paths(self.spark, self.location(), "*-" + "[0-9a-f]" * len(unique_suffix()))
-        return [folder for folder in written if folder not in used]
+        """Folders of dropped, replaced or unfinished tables and segments. Ask only while no job is writing."""
+        needed = {folder for table in self.tables() for folder in self.folders(table)}
+        # Folders are told by their unique suffixes, which no spelling of a path can change.
+        used = set(re.findall(f"-({_SUFFIX})", " ".join(needed)))
+        unused = []
+        for folder in list_paths(self.spark, self.location(), f"*-{_SUFFIX}"):
+            if folder.rpartition("-")[2] in used:
+                unused += (path for path in self._segment_folders(folder) if path not in needed)
+            else:
+                unused.append(folder)
+        return unused
+
+    def free_storage(self) -> int:
+        """Delete the ``unused_folders`` that this process wrote, and return their bytes. Others are only logged."""
+        unused = self.unused_folders()
+        freed = sum(size_in_bytes(self.spark, folder) for folder in filter(is_own, unused))
+        if others := [folder for folder in unused if not is_own(folder)]:
+            log.warning("%s has %d unused folders from earlier runs, such as %s", self.name, len(others), others[0])
+        for folder in unused:
+            remove_own(self.spark, folder)
+        return freed
 
     def _full(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
 
-    def _details(self, table: str, partition: str = "") -> dict[str, str]:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self._full(table)} {partition}").collect()
-        details = dropwhile(lambda row: not row.col_name.startswith("# Detailed"), described)
-        # A partition's own location comes before that of its table.
-        return {item: value for item, value, _ in reversed(list(details))}
+    def _require(self, table: str) -> None:
+        if not self.has(table):
+            raise TableMissingError(f"there is no table {self.name}.{table}")
 
-    def _is_managed(self, table: str) -> bool:
-        return self._details(table)["Type"] == "MANAGED"
+    def _kind(self, table: str) -> str:
+        return self.spark.catalog.getTable(self._full(table)).tableType
 
-    def _partition_columns(self, table: str) -> list[str]:
-        return [column.name for column in self.spark.catalog.listColumns(self._full(table)) if column.isPartition]
+    def _object(self, table: str) -> str:
+        return f"{'VIEW' if self._kind(table) == 'VIEW' else 'TABLE'} {self._full(table)}"
+
+    def _details(self, table: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self._full(table)}").collect()
+        return {row[0]: row[1] for row in dropwhile(lambda row: not row[0].startswith("# Detailed"), described)}
+
+    def _all_properties(self, table: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._full(table)}").collect())
 
-    def _could_hold(self, table: str, schema: StructType) -> bool:
-        """Whether the table can be pointed at a plain folder of such rows in one atomic step."""
-        if not self.has(table) or self.read(table).schema.simpleString() != schema.simpleString():
+    def _segments_at(self, table: str) -> str | None:
+        suffix = self._all_properties(table).get(_SEGMENTS_AT)
+        return suffix and f"{self.location()}/segments-{suffix}"
+
+    def _segment_folders(self, folder: str) -> list[str]:
+        return list_paths(self.spark, folder, f"{SEGMENT}=*")
+
+    @contextmanager
+    def _recording(self) -> Iterator[dict[str, Definition]]:
+        """The listed tables, to be changed along with the catalog."""
+        tables = (self.listed and self.listed.read()) or {}
+        yield tables
+        if self.listed:
+            self.listed.write(tables)
+
+    def _define(self, table: str, definition: Definition, replacing: bool = False) -> None:
+        """Enter a table in the catalog. One of the same kind and columns is replaced in a single step."""
+        if definition.shown is not None:
+            self._define_view(table, definition, replacing)
+        elif replacing and self._could_move_to(table, definition):
+            self.spark.sql(f"ALTER TABLE {self._full(table)} SET LOCATION {_literal(definition.folder)}")
+        else:
+            # Partitions are entered after their table, so it takes its name only once it has them all.
+            first_name = _segment_table(definition.folder) if definition.partition_by else table
+            if replacing:
+                self._undefine(table)
+            self._create_table(first_name, definition)
+            if definition.partition_by:
+                self.spark.catalog.recoverPartitions(self._full(first_name))
+                self.spark.sql(f"ALTER TABLE {self._full(first_name)} RENAME TO {self._full(table)}")
+
+    def _define_view(self, table: str, definition: Definition, replacing: bool) -> None:
+        stored = _segment_table(definition.folder)
+        self._create_table(stored, definition)
+        segments = read_json(self.spark, f"{definition.folder}/{_SEGMENT_LIST}").items()
+        if added := [f"PARTITION ({SEGMENT} = {_literal(name)}) LOCATION {_literal(path)}" for name, path in segments]:
+            self.spark.sql(f"ALTER TABLE {self._full(stored)} ADD {' '.join(added)}")
+        former = replacing and self._segments_at(table)
+        if replacing and not former:
+            self._undefine(table)
+        properties = definition.properties | {_SEGMENTS_AT: definition.folder.rpartition("-")[2]}
+        query = f"SELECT {', '.join(definition.shown)} FROM {self._full(stored)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._full(table)} {_properties_clause(properties)} AS {query}")
+        if former:
+            self.spark.sql(f"DROP TABLE {self._full(_segment_table(former))}")
+
+    def _create_table(self, table: str, definition: Definition) -> None:
+        clauses = [f"({definition.columns}) USING parquet LOCATION {_literal(definition.folder)}"]
+        if definition.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, definition.partition_by))})")
+        if definition.properties:
+            clauses.append(_properties_clause(definition.properties))
+        self.spark.sql(f"CREATE TABLE {self._full(table)} {' '.join(clauses)}")
+
+    def _undefine(self, table: str) -> None:
+        if self._kind(table) == "MANAGED":
+            aside = f"{table}_dropped_{unique_suffix()}"
+            log.warning("%s.%s is a managed table; it is kept as %s", self.name, table, aside)
+            self.spark.sql(f"ALTER TABLE {self._full(table)} RENAME TO {self._full(aside)}")
+            return
+        folder = self._segments_at(table)
+        self.spark.sql(f"DROP {self._object(table)}")
+        if folder:
+            self.spark.sql(f"DROP TABLE {self._full(_segment_table(folder))}")
+
+    def _could_move_to(self, table: str, definition: Definition) -> bool:
+        """Whether pointing the table at the new folder is all that it takes."""
+        if definition.partition_by or definition.properties:
             return False
         details = self._details(table)
         return (
-            details.get("Provider") == "parquet"
+            self.read(table).schema.toNullable().toDDL() == definition.columns
+            and details.get("Provider") == "parquet"
             and "Num Buckets" not in details
-            and not self._partition_columns(table)
-            and not any(name.startswith("dimhist.") for name in self.properties(table))
+            and not self.partition_columns(table)
+            and not self.properties(table)
         )
 
-    def _create_partitioned(self, table: str, definition: str, by: Sequence[str], linked: Mapping[str, str]) -> None:
-        """Partitions are entered after their table, so it takes its name only once it has them all."""
-        unfinished = f"{table}_unfinished"
-        self.drop(unfinished)
-        name = self._full(unfinished)
-        self.spark.sql(f"CREATE TABLE {name} {definition} PARTITIONED BY ({', '.join(map(quoted, by))})")
-        self.spark.catalog.recoverPartitions(name)
-        if linked:
-            added = (f"{_partition(*by, value)} LOCATION {_literal(path)}" for value, path in linked.items())
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-        self.rename(unfinished, table)
+    def _forget(self) -> None:
+        """Take a database without managed tables out of the catalog, and leave all files."""
+        # The catalog deletes the folder of a database that is dropped, so it is given an empty one first.
+        empty = qualified_path(self.spark, new_folder(self.spark, "dropped"))
+        self.spark.sql(f"ALTER DATABASE {quoted(self.name)} SET LOCATION {_literal(empty)}")
+        self.spark.sql(f"DROP DATABASE {quoted(self.name)} CASCADE")
 
 
 @dataclass(frozen=True)
@@ -204,33 +341,53 @@ class Warehouse:
     """Where the databases that specs name are found.
 
     ``prefix`` is put before every database name, so that one spec serves several environments in
-    one catalog. New databases are created under ``root``, or else in Spark's warehouse folder.
+    one catalog. New databases are created under ``root``, or else in Spark's warehouse folder. Those
+    under a root are ``lasting``: a later process finds them and their tables there, without a metastore.
     """
 
     spark: SparkSession
     root: str | None = None
     prefix: str = ""
+    lasting: bool = True
+    alias: str = ""  # Put before the names in the catalog, but not before those of the folders.
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse of its own in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"), f"run_{unique_suffix()}_")
+        """An empty warehouse of its own in the cluster's shared folder, for this process only."""
+        return cls(spark, new_folder(spark, "warehouse"), f"run_{unique_suffix()}_", lasting=False)
+
+    @classmethod
+    @contextmanager
+    def opened(cls, spark: SparkSession, root: str, prefix: str = "") -> Iterator[Warehouse]:
+        """The warehouse under ``root`` as it is stored, under catalog names that last for this block only."""
+        alias = f"open_{unique_suffix()}_"
+        try:
+            yield cls(spark, root, prefix, alias=alias)
+        finally:
+            for (name,) in spark.sql(f"SHOW DATABASES LIKE '{alias}*'").collect():
+                Database(spark, name)._forget()
 
     def database(self, name: str) -> Database:
         """The database of that name, whether or not it exists."""
-        return Database(self.spark, self.prefix + name)
+        listed = TableList(self.spark, self._folder(name)) if self.root and self.lasting else None
+        return Database(self.spark, self.alias + self.prefix + name, listed).reopen()
 
     def create_database(self, name: str) -> Database:
         """The database of that name, created if it is missing."""
-        return self.database(name).create(self.root and f"{self.root}/{self.prefix}{name}")
+        return self.database(name).create(self.root and self._folder(name))
 
+    def _folder(self, name: str) -> str:
+        return f"{self.root}/{self.prefix}{name}"
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+def _segment_table(folder: str) -> str:
+    """The hidden table that holds the partitions written to a folder."""
+    suffix = folder.rpartition("-")[2]
+    return f"segments_{suffix if re.fullmatch(_SUFFIX, suffix) else unique_suffix()}"
 
 
-def _partition(column: str, value: str) -> str:
-    return f"PARTITION ({quoted(column)} = {_literal(value)})"
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _properties_clause(properties: Mapping[str, str]) -> str:

@@ -1,6 +1,8 @@
 """Paths on whatever file system the session uses."""
 
+import json
 import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,28 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new, small JSON file. It takes its name only once it is whole."""
+    file_system, unfinished = locate(spark, f"{path}.unfinished")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(json.dumps(value).encode())
+    if not file_system.rename(unfinished, locate(spark, path)[1]):
+        raise OSError(f"cannot write {path}")
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:

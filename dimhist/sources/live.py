@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from dimhist.errors import LoadRefusedError, RunDateError, TableMissingError
 from dimhist.functions.dates import to_run_date
 from dimhist.layout import is_open
-from dimhist.sources.catalog import Database
+from dimhist.sources.catalog import SEGMENT, Database
+from dimhist.sources.files import exists
 from dimhist.sources.scratch import unique_suffix
 
-SEGMENT = "history_segment"
-
+_LOADED_FROM = "dimhist.loaded_from"
 _LOADED_THROUGH = "dimhist.loaded_through"
 _RESTORED_FROM = "dimhist.restored_from"
 _OPEN_SEGMENT = "open"
@@ -31,10 +31,10 @@ _OPEN_SEGMENT = "open"
 class LiveTable:
     """The table ``name`` and its earlier states, kept as ``<name>_pre_<M>_<d>_<yyyy>``.
 
-    With ``share_history``, states are partitioned by a further column, ``history_segment``: one
-    partition of open rows and one of the rows that each load closed. Closed rows never change, so a
-    new state points at the closed partitions of the old one instead of copying them. A load and its
-    backup then cost only the open rows, however long the history is.
+    With ``share_history``, a state is made of segments: one of open rows, and one of the rows that
+    each load closed. Closed rows never change, so a new state links the closed segments of the old one
+    instead of copying them. A load and its backup then cost only the open rows, however long the
+    history is.
     """
 
     database: Database
@@ -45,6 +45,10 @@ class LiveTable:
         """The live rows."""
         return self.database.read(self.name)
 
+    def read_for_load(self) -> DataFrame:
+        """The live rows with their ``SEGMENT``, if they have one, by which ``write_state`` knows them again."""
+        return self.database.read_segmented(self.name)
+
     def backup_name(self, day: date) -> str:
         """The name of the state before the load of ``day``."""
         return f"{self.name}_pre_{day.month}_{day.day}_{day.year:04}"
@@ -71,25 +75,25 @@ class LiveTable:
         rows: DataFrame,
         through: date | None,
         *,
-        base: str | None = None,
+        first: date | None = None,
         replace: bool = False,
         files: int | None = None,
     ) -> DataFrame:
-        """Store a state that is loaded ``through`` a date, and return it as read back.
+        """Store a state that adds the loads from ``first`` ``through`` a date, and return it as read back.
 
-        ``rows`` must come from loads on top of the table ``base``, by default the live one.
+        Rows with a ``SEGMENT`` column continue the live table, whose closed segments are linked.
         """
-        properties = {_LOADED_THROUGH: through.isoformat()} if through else None
+        dates = {_LOADED_THROUGH: through, _LOADED_FROM: first}
+        properties = {name: day.isoformat() for name, day in dates.items() if day}
         write = partial(self.database.write, table, replace=replace, files=files, properties=properties)
         if not self.share_history:
             return write(rows.drop(SEGMENT))
         linked = {}
         if SEGMENT in rows.columns:
-            stored = self.database.partitions(base or self.name).items()
-            linked = {value: path for (column, value), path in stored if column == SEGMENT and value != _OPEN_SEGMENT}
+            linked = {name: path for name, path in self.database.segments(self.name).items() if name != _OPEN_SEGMENT}
             rows = rows.where(F.isnull(SEGMENT) | ~F.col(SEGMENT).isin(list(linked)))
-        segment = F.when(is_open(), _OPEN_SEGMENT).otherwise(f"closed-{unique_suffix()}")
-        return write(rows.withColumn(SEGMENT, segment), partition_by=[SEGMENT], linked=linked)
+        segment = F.when(is_open(), _OPEN_SEGMENT).otherwise(f"closed_{unique_suffix()}")
+        return write(rows.withColumn(SEGMENT, segment), linked=linked)
 
     def finish_publishing(self, staging: str) -> None:
         """Put ``staging`` live if a stop came between the two renames of ``promote``."""
@@ -106,7 +110,6 @@ class LiveTable:
         staging: str,
         *,
         through: date | None = None,
-        base: str | None = None,
         files: int | None = None,
     ) -> None:
         """Write ``next_state()`` in full as ``staging``, then put it live as the load of ``day``.
@@ -117,24 +120,32 @@ class LiveTable:
         self.finish_publishing(staging)
         if self._is_published(day):
             return
-        self.write_state(staging, next_state(), through or day, base=base, replace=True, files=files)
+        self.write_state(staging, next_state(), through or day, replace=True, files=files)
         self._swap(day, staging)
 
     def promote(self, day: date, staging: str) -> None:
-        """Put the written table ``staging`` live as the load of ``day``, keeping a backup."""
+        """Put the written table ``staging`` live as the load of ``day``, keeping a backup.
+
+        If it holds several loads, ``day`` is the first or the last, and the backup is named for the first.
+        """
         self.finish_publishing(staging)
         if self._is_published(day):
             return
         self.database.read(staging)
-        if (staged := self._loaded_through(staging)) not in (None, day):
-            raise LoadRefusedError(f"{staging} holds the load of {staged}, not that of {day}")
-        self.database.set_properties(staging, {_LOADED_THROUGH: day.isoformat()})
-        self._swap(day, staging)
+        through = self._loaded_through(staging) or day
+        first = date.fromisoformat(self._property(staging, _LOADED_FROM) or through.isoformat())
+        if day not in (first, through):
+            raise LoadRefusedError(f"{staging} holds the loads from {first} through {through}, not that of {day}")
+        if first <= (self.last_load() or date.min):
+            raise LoadRefusedError(f"{self.name} has been loaded further since {staging} was written")
+        self.database.set_properties(staging, {_LOADED_THROUGH: through.isoformat()})
+        self._swap(first, staging)
 
     def restore(self, day: date | None = None) -> None:
         """Go back to the state before the load of ``day``, by default the earliest one kept.
 
-        The live table and all later backups are dropped, but only if that state exists.
+        The live table and all later backups are dropped, but only if that state exists. Their files
+        are deleted as far as this process wrote them.
         """
         backups = self.backups()
         day = day or min(backups, default=None)
@@ -150,6 +161,25 @@ class LiveTable:
         for later in reversed(backups[backups.index(day) + 1 :]):
             self.database.drop(self.backup_name(later))
         self.database.rename(backup, self.name)
+        self.database.free_storage()
+
+    def expire(self, keep_newest: int) -> dict[date, int]:
+        """Drop all backups but the earliest and the ``keep_newest``, and return the bytes that each freed.
+
+        Nothing is dropped unless the live table and the backups to keep can be read. Files that those
+        share, or that an earlier process wrote, stay.
+        """
+        if keep_newest < 0:
+            raise ValueError("the number of backups to keep cannot be negative")
+        backups = self.backups()
+        expired = backups[1 : max(0, len(backups) - keep_newest)]
+        for table in [self.name, *(self.backup_name(day) for day in backups if day not in expired)]:
+            self._require_readable(table)
+        freed = {}
+        for day in expired:
+            self.database.drop(self.backup_name(day))
+            freed[day] = self.database.free_storage()
+        return freed
 
     def is_being_restored(self) -> bool:
         """Whether a ``restore`` was stopped halfway."""
@@ -161,6 +191,12 @@ class LiveTable:
         later = (self.backup_name(other) for other in self.backups() if other > day)
         return any(self._property(backup, _RESTORED_FROM) == day.isoformat() for backup in later)
 
+    def _require_readable(self, table: str) -> None:
+        """Spark takes a missing folder for an empty one, so the folders are looked for too."""
+        if lost := [folder for folder in self.database.folders(table) if not exists(self.database.spark, folder)]:
+            raise TableMissingError(f"{table} has lost its files at {lost[0]}; nothing was dropped")
+        self.database.read(table).write.format("noop").mode("overwrite").save()
+
     def _swap(self, day: date, staging: str) -> None:
         if self._was_restored(day):
             self.database.set_properties(self.name, {_RESTORED_FROM: ""})

@@ -18,6 +18,8 @@ from dimhist.errors import DimensionError
 from dimhist.sources.files import locate
 
 _written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
+# The folders that this process has made for itself. The library removes no others.
+_own_folders: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -37,7 +39,27 @@ def unique_suffix() -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that does not exist yet, under the shared folder."""
-    return f"{shared_folder(spark)}/dimhist-{label}-{unique_suffix()}"
+    return own_folder(f"{shared_folder(spark)}/dimhist-{label}")
+
+
+def own_folder(stem: str) -> str:
+    """The path of a new folder that starts with ``stem``, and that this process may remove again."""
+    folder = f"{stem}-{unique_suffix()}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder if ``is_own`` says that it may go; leave any other."""
+    if is_own(path):
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+        _own_folders.discard(path)
+
+
+def is_own(path: str) -> bool:
+    """Whether the path is a folder from ``own_folder``, or lies directly in one."""
+    return path in _own_folders or path.rpartition("/")[0] in _own_folders
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,7 +81,7 @@ def discard(*steps: DataFrame) -> None:
     """Remove results of ``materialize`` that nothing will read again. Other DataFrames are ignored."""
     for step in steps:
         if folder := _folder_of.pop(step, None):
-            _remove(step.sparkSession, folder)
+            remove_own(step.sparkSession, folder)
 
 
 def supersede(step: DataFrame, rows: DataFrame) -> DataFrame:
@@ -82,12 +104,7 @@ def tidying_up() -> Iterator[None]:
     finally:
         _written.reset(token)
         for spark, folder in written:
-            _remove(spark, folder)
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = locate(spark, own_folder)
-    file_system.delete(location, True)
+            remove_own(spark, folder)
 
 
 @cache

@@ -10,10 +10,11 @@ from dimhist.layout import VALIDITY_COLUMNS
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.history import build_history
 from dimhist.operators.joins import side_by_side
-from dimhist.operators.numbering import assign_keys, fill_keys, highest_key
+from dimhist.operators.numbering import assign_keys, fill_keys
 from dimhist.operators.staging import dated, snapshot_date
 from dimhist.spec import DimensionSpec, Field
 from dimhist.streaming.job import StreamJob
+from dimhist.streaming.tables import BatchTable, reduced_by
 
 
 class DimensionLoad(StreamJob):
@@ -32,42 +33,43 @@ class DimensionLoad(StreamJob):
         self._spec, self._column = spec, column
         self._member = [field.source for field in spec.key_fields]
         self._identity = ["begin_date", *spec.keys]
-        self.quarantine = self.table("quarantine", feed.schema)
+        self.quarantine = BatchTable(self.database, "quarantine", feed.schema, F.current_date())
 
         read = {*spec.rank_by, *(field.source for field in spec.mapped), column}
         record = dated(feed.select(*(name for name in feed.columns if name in read)), column)
         per_date = [*self._member, "snapshot_date"]
-        self.records = self.table("records", record.schema, lambda rows: dedupe(rows, per_date, spec.rank_by))
+        best = reduced_by(lambda rows: dedupe(rows, per_date, spec.rank_by))
+        self.records = BatchTable(self.database, "records", record.schema, self._member, best)
 
-        version = self._history(None).selectExpr("0L AS key", "*", "false AS _retired", "0L AS _batch")
-        per_key = ["key", *spec.keys]
-        self.versions = self.table("versions", version.schema, lambda rows: dedupe(rows, per_key, ["_batch"]))
+        version = self._history(None).selectExpr("0L AS key", "*")
+        self.versions = BatchTable(self.database, "dimension", version.schema, spec.keys, _revised, counter="key")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.write(batch_id, lambda: batch.where(snapshot_date(batch, self._column).isNull()))
         self.records.write(batch_id, lambda: dated(batch, self._column))
-        self.versions.write(batch_id, lambda: self._revisions(batch).withColumn("_batch", F.lit(batch_id)))
+        self.versions.write(batch_id, lambda: self._revisions(batch))
 
     def result(self) -> DataFrame:
-        return self._standing(None)
+        return self.versions.read()
 
     def _history(self, members: DataFrame | None) -> DataFrame:
         return build_history(self.records.read(members), replace(self._spec, deduplicated=True), "snapshot_date")
 
-    def _standing(self, members: DataFrame | None) -> DataFrame:
-        return self.versions.read(members).where("NOT _retired").drop("_retired", "_batch")
-
     def _revisions(self, batch: DataFrame) -> DataFrame:
-        if not self.versions.folders():
+        if not self.versions.exists():
             return assign_keys(self._history(None), self._identity).withColumn("_retired", F.lit(False))
         members = batch.select(*self._member)
         rebuilt = self._history(members)
-        pairs = side_by_side(self._standing(members.toDF(*self._spec.keys)), rebuilt, self._identity)
+        pairs = side_by_side(self.versions.read(members.toDF(*self._spec.keys)), rebuilt, self._identity)
         content = [Field(name, name) for name in (*self._spec.attributes, *VALIDITY_COLUMNS)]
         revised = pairs.where(differs("_old", "_new", content, rebuilt.schema)).select(
             "_old.key",
             F.coalesce("_new", F.col("_old").dropFields("key")).alias("_row"),
             F.isnull("_new").alias("_retired"),
         )
-        highest = highest_key(self.versions.as_written())
-        return fill_keys(revised.select("key", "_row.*", "_retired"), self._identity, highest)
+        return fill_keys(revised.select("key", "_row.*", "_retired"), self._identity, self.versions.highest())
+
+
+def _revised(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    standing = revisions.where("NOT _retired").select(*stored.columns)
+    return stored.join(revisions, "key", "anti").unionByName(standing)

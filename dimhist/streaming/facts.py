@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 
 from dimhist.functions.columns import all_present, pack
 from dimhist.operators.dedupe import dedupe
-from dimhist.operators.joins import join_on
+from dimhist.operators.joins import join_salted
 from dimhist.operators.summaries import add_up
 from dimhist.operators.time_joins import as_of_join
+from dimhist.sources.catalog import SEGMENT
 from dimhist.sources.scratch import materialize
 from dimhist.streaming.job import StreamJob
+from dimhist.streaming.tables import BatchTable, reduced_by
 
 
 class RunningTotals(StreamJob):
@@ -32,7 +34,7 @@ class RunningTotals(StreamJob):
     ) -> None:
         super().__init__(facts, folder)
         self._contribute = contribute
-        self.totals = self.table("totals", schema, lambda rows: add_up(rows, by))
+        self.totals = BatchTable(self.database, "totals", schema, by, reduced_by(lambda rows: add_up(rows, by)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.write(batch_id, lambda: self._contribute(batch))
@@ -46,6 +48,8 @@ class FactEnrichment(StreamJob):
 
     Both sides are streams. When a record arrives late, the stored facts that it suits better are
     revised. ``fact_id`` identifies a fact, and ``rank_by`` settles records of the same instant.
+    Facts are stored by month, and a batch looks only at the months from its earliest record on.
+    ``shown`` are the SQL expressions that readers of the table ``enriched`` see.
     """
 
     def __init__(
@@ -59,6 +63,7 @@ class FactEnrichment(StreamJob):
         fact_time: str,
         record_time: str,
         rank_by: Sequence[str],
+        shown: Sequence[str] | None = None,
     ) -> None:
         values = [name for name in dict.fromkeys([record_time, *rank_by, *records.columns]) if name not in keys]
         usable = records.where(all_present([*keys, record_time]))
@@ -66,9 +71,11 @@ class FactEnrichment(StreamJob):
         super().__init__(facts.unionByName(changes, allowMissingColumns=True), folder)
         self._keys, self._time, self._fact_columns = list(keys), fact_time, facts.columns
         # A record begins with its time and rank, so of two records the greater is the better.
-        self.changes = self.table("changes", changes.schema, lambda rows: dedupe(rows, [*keys, "_since"]))
-        enriched = self.stream.drop("_since").schema
-        self.enriched = self.table("enriched", enriched, lambda rows: dedupe(rows, [fact_id, *keys], ["record"]))
+        best_change = reduced_by(lambda rows: dedupe(rows, [*keys, "_since"]))
+        best_record = reduced_by(lambda rows: dedupe(rows, [fact_id, *keys], ["record"]))
+        enriched, month = self.stream.drop("_since").schema, F.trunc(fact_time, "month")
+        self.changes = BatchTable(self.database, "changes", changes.schema, keys, best_change)
+        self.enriched = BatchTable(self.database, "enriched", enriched, month, best_record, shown)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         facts = batch.where("_since IS NULL").select(*self._fact_columns)
@@ -77,13 +84,15 @@ class FactEnrichment(StreamJob):
         self.enriched.write(batch_id, lambda: self._enrich(facts, changes))
 
     def result(self) -> DataFrame:
-        return self.enriched.read()
+        return self.enriched.read().selectExpr(*self.enriched.shown or "*")
 
     def _enrich(self, facts: DataFrame, changes: DataFrame) -> DataFrame:
-        if not self.enriched.folders():
+        if not self.enriched.exists():
             return as_of_join(facts, self.changes.read(), self._keys, self._time, "_since", "record")
         earliest = changes.groupBy(*self._keys).agg(F.min("_since").alias("_earliest"))
-        stored = join_on(self.enriched.read(changes.select(*self._keys)), earliest, self._keys)
+        first_month = changes.agg(F.trunc(F.min("_since"), "month")).first()[0]
+        recent = self.enriched.read_segments(F.col(SEGMENT).try_cast("date") >= F.lit(first_month))
+        stored = join_salted(recent, earliest, self._keys)
         affected = stored.where(F.col(self._time) >= F.col("_earliest"))
         affected = affected.select(*self._fact_columns, F.struct("record").alias("_stored"))
         pending = materialize(affected.unionByName(facts, allowMissingColumns=True))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from dimhist.functions.columns import all_present
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.joins import join_on
-from dimhist.operators.staging import dated, snapshot, snapshot_date, snapshot_dates
+from dimhist.operators.staging import dated, snapshot_date
 from dimhist.operators.summaries import add_up
 from dimhist.streaming.job import StreamJob
+from dimhist.streaming.tables import BatchTable, reduced_by
 
 
 class FeedDedupe(StreamJob):
@@ -23,8 +24,8 @@ class FeedDedupe(StreamJob):
         super().__init__(feed, folder)
         self._column = column
         self._identity = [*keys, "snapshot_date"]
-        self.passed = self.table("passed", dated(feed, column).schema)
-        self.quarantine = self.table("quarantine", feed.schema)
+        self.passed = BatchTable(self.database, "passed", dated(feed, column).schema, F.col("snapshot_date"))
+        self.quarantine = BatchTable(self.database, "quarantine", feed.schema, F.current_date())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.write(batch_id, lambda: batch.where(snapshot_date(batch, self._column).isNull()))
@@ -35,11 +36,9 @@ class FeedDedupe(StreamJob):
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         rows = dedupe(dated(batch, self._column), self._identity)
-        if not self.passed.folders():
+        if not self.passed.exists():
             return rows
-        # Parquet statistics skip the stored files of all other snapshots.
-        earlier = snapshot(self.passed.read(), "snapshot_date", *snapshot_dates(batch, self._column))
-        return join_on(rows, earlier, self._identity, "anti")
+        return join_on(rows, self.passed.read_beside(dated(batch, self._column)), self._identity, "anti")
 
 
 class LatestValues(StreamJob):
@@ -47,7 +46,8 @@ class LatestValues(StreamJob):
 
     def __init__(self, feed: DataFrame, folder: str, keys: Sequence[str], rank_by: Sequence[str]) -> None:
         super().__init__(feed.where(all_present(keys)), folder)
-        self.latest = self.table("latest", feed.schema, lambda rows: dedupe(rows, keys, rank_by))
+        greatest = reduced_by(lambda rows: dedupe(rows, keys, rank_by))
+        self.latest = BatchTable(self.database, "latest", feed.schema, keys, greatest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.latest.write(batch_id, lambda: batch)
@@ -57,7 +57,7 @@ class LatestValues(StreamJob):
 
 
 class DeliveryMonitor(StreamJob):
-    """Count rows, distinct records, and the records that meet each of ``checks``, per value of ``by``.
+    """Count rows, distinct records, and the records that meet each of ``checks``, per day in ``by``.
 
     Rows with the same ``record`` identifier are copies of one record.
     """
@@ -66,8 +66,9 @@ class DeliveryMonitor(StreamJob):
         super().__init__(feed.select(by, record, *(test.alias(name) for name, test in checks.items())), folder)
         self._record, self._by, self._checks = record, by, list(checks)
         counts = feed.selectExpr(by, *(f"0L AS {name}" for name in ["n_rows", "n_records", *checks]))
-        self.counts = self.table("counts", counts.schema, lambda rows: add_up(rows, [by]))
-        self.seen = self.table("seen", feed.select(by, record).schema)
+        summed = reduced_by(lambda rows: add_up(rows, [by]))
+        self.counts = BatchTable(self.database, "counts", counts.schema, F.year(by), summed)
+        self.seen = BatchTable(self.database, "seen", feed.select(by, record).schema, F.trunc(by, "month"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The counts are stored first, so that they never find their own batch among the seen.
@@ -78,10 +79,7 @@ class DeliveryMonitor(StreamJob):
         return self.counts.read()
 
     def _increments(self, batch: DataFrame) -> DataFrame:
-        seen = self.seen.read()
-        if self.seen.folders():
-            low, high = batch.agg(F.min(self._by), F.max(self._by)).first()
-            seen = seen.where(F.col(self._by).between(low, high) | F.isnull(self._by))
+        seen = self.seen.read_beside(batch) if self.seen.exists() else self.seen.read()
         seen = seen.select(self._record, F.lit(True).alias("_seen")).distinct()
         records = batch.groupBy(*batch.columns).agg(F.expr("count(*) AS n_rows"))
         return join_on(records, seen, [self._record], "left").selectExpr(

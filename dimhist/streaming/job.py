@@ -1,15 +1,24 @@
 """What all streaming jobs share."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from hashlib import sha256
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from dimhist.sources.catalog import Database, Warehouse
+from dimhist.sources.files import qualified_path
 from dimhist.sources.scratch import tidying_up
-from dimhist.streaming.tables import BatchTable
+
+log = logging.getLogger(__name__)
+
+
+def stream_database(spark: SparkSession, folder: str) -> Database:
+    """The catalog database that holds the tables of the job in ``folder``. Its name follows from that path."""
+    digest = sha256(qualified_path(spark, folder).encode()).hexdigest()[:12]
+    return Warehouse(spark, folder, alias=f"stream_{digest}_").create_database("tables")
 
 
 class StreamJob(ABC):
@@ -21,6 +30,7 @@ class StreamJob(ABC):
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.stream = stream
         self.folder = folder
+        self.database = stream_database(stream.sparkSession, folder)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -32,7 +42,8 @@ class StreamJob(ABC):
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Run with a trigger of ``DataStreamWriter``, such as ``processingTime="5 minutes"``."""
-        writer = self.stream.writeStream.foreachBatch(tidying_up()(self.process)).trigger(**trigger)
+        log.info("the tables of %s are in the database %s", self.folder, self.database.name)
+        writer = self.stream.writeStream.foreachBatch(self._process_tidily).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def drain(self) -> DataFrame:
@@ -40,8 +51,7 @@ class StreamJob(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-    def table(
-        self, name: str, schema: StructType, combine: Callable[[DataFrame], DataFrame] | None = None
-    ) -> BatchTable:
-        """A table in the job's folder."""
-        return BatchTable(self.stream.sparkSession, f"{self.folder}/{name}", schema, combine)
+    @tidying_up()
+    def _process_tidily(self, batch: DataFrame, batch_id: int) -> None:
+        self.database.free_storage()
+        self.process(batch, batch_id)

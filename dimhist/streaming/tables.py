@@ -1,78 +1,111 @@
-"""An exactly-once Parquet sink for ``foreachBatch``."""
+"""An exactly-once catalog table for ``foreachBatch``, of which a batch reads and writes only its share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimhist.operators.joins import matched
-from dimhist.sources.files import list_paths
-from dimhist.sources.scratch import unique_suffix
+from dimhist.functions.columns import fingerprint
+from dimhist.operators.joins import join_salted
+from dimhist.sources.catalog import SEGMENT, Database
+from dimhist.sources.scratch import materialize
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The session setting for the buckets of a new table; by default as many as there are shuffle partitions.
+STREAM_BUCKETS = "spark.dimhist.streamBuckets"
+
+_LAST_BATCH = "dimhist.last_batch"
+_BUCKETS = "dimhist.buckets"
+_HIGHEST = "dimhist.highest"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A folder that gains one subfolder per micro-batch.
+    """A table in segments, cut ``by`` an expression such as a date, or into buckets of the named columns.
 
-    A subfolder counts once Spark has marked it ``_SUCCESS``, so a batch that is run again after a
-    stop is stored exactly once. Without ``combine`` the table is the union of its batches. With it,
-    the table is ``combine`` of that union, for example the latest row or the sum per key. An upsert
-    thus costs only the rows of its batch. Every ``fold_every`` batches the combined table is written
-    whole, after which the earlier subfolders are no longer read.
+    A batch rewrites the segments that it has rows for, as ``merge(stored, new)`` or else as their
+    union, and links the others. The number of the last batch is a property of the table, so both change
+    in one step and a batch that is run again after a stop is stored once. Any reader finds the
+    finished rows under the table's name. Replaced files stay until the next batch, for reads under way.
     """
 
-    spark: SparkSession
-    path: str
+    database: Database
+    name: str
     schema: StructType
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    fold_every: int = 16
+    by: Column | Sequence[str]
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    shown: Sequence[str] | None = None  # SQL expressions that readers see in place of the stored columns.
+    counter: str | None = None  # A column whose greatest value is remembered, even after its row has gone.
+
+    def exists(self) -> bool:
+        """Whether a batch has been stored."""
+        return self.database.has(self.name)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows that match ``among``, whose columns ``combine`` must group by."""
-        folders = self.folders()
-        rows = self._union(folders)
-        if among is not None:
-            rows = matched(rows, among, among.columns)
-        return self._combined(rows) if len(folders) > 1 else rows
+        """The stored rows, or only those that match ``among``, which must have the columns of ``by``."""
+        if among is None:
+            return self._stored().drop(SEGMENT)
+        return join_salted(self.read_beside(among), among.distinct(), among.columns, "semi")
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the segments that ``rows`` would go to."""
+        return self.read_segments(F.col(SEGMENT).isin(_distinct(rows.select(self._segment()))))
+
+    def read_segments(self, condition: Column) -> DataFrame:
+        """The stored rows whose ``SEGMENT`` meets the condition. No other file is opened."""
+        return self._stored().where(condition).drop(SEGMENT)
 
-    def as_written(self) -> DataFrame:
-        """The rows of all batches, not combined."""
-        return self._union(self.folders())
+    def highest(self) -> int:
+        """The greatest ``counter`` that was ever written; 0 at first."""
+        return self._number(_HIGHEST, 0)
 
     def write(self, batch_id: int, compute: Callable[[], DataFrame]) -> None:
         """Store the rows ``compute()`` for a batch, unless an earlier attempt has done so."""
-        batch = f"batch-{batch_id:012}"
-        if list_paths(self.spark, self.path, f"{batch}-*/_SUCCESS"):
+        if self._number(_LAST_BATCH, -1) >= batch_id:
             return
-        rows, kind = compute().to(self._schema), "part"
-        if self.combine and len(folders := self.folders()) >= self.fold_every:
-            rows, kind = rows.unionByName(self._union(folders)), "whole"
-        folder = f"{self.path}/{batch}-{kind}-{unique_suffix()}"
-        self._combined(rows).write.option(_MARK_SUCCESS, "true").parquet(folder)
-
-    def folders(self) -> list[str]:
-        """The subfolders that make up the table now. Any others may be removed."""
-        current: dict[str, str] = {}
-        for marker in list_paths(self.spark, self.path, "batch-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            _, batch, kind, _ = folder.rsplit("-", 3)
-            if kind == "whole":
-                current.clear()
-            current[batch] = folder
-        return list(current.values())
-
-    @property
-    def _schema(self) -> StructType:
-        return self.schema.toNullable()
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows).to(self._schema) if self.combine else rows
-
-    def _union(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            # The filter tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], self._schema).where("false")
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        segment = self._segment()
+        rows, stored, linked = compute().withColumn(SEGMENT, segment), self._stored(), {}
+        if self.exists():
+            rows = materialize(rows)
+            touched = _distinct(rows.select(SEGMENT))
+            stored = stored.where(F.col(SEGMENT).isin(touched))
+            linked = {name: path for name, path in self.database.segments(self.name).items() if name not in touched}
+
+        properties = {_LAST_BATCH: str(batch_id), _BUCKETS: str(self._buckets())}
+        if self.counter:
+            properties[_HIGHEST] = str(max(self.highest(), rows.agg(F.max(self.counter)).first()[0] or 0))
+        if self.merge:
+            rows = self.merge(stored.drop(SEGMENT), rows.drop(SEGMENT)).withColumn(SEGMENT, segment)
+        else:
+            rows = stored.unionByName(rows.select(*stored.columns))
+        rows = rows.to(stored.schema).hint("rebalance", SEGMENT)
+        self.database.write(self.name, rows, replace=True, linked=linked, shown=self.shown, properties=properties)
+
+    def _segment(self) -> Column:
+        value = self.by if isinstance(self.by, Column) else F.pmod(fingerprint(self.by), F.lit(self._buckets()))
+        return F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit("none"))
+
+    def _buckets(self) -> int:
+        settings = self.database.spark.conf
+        return self._number(_BUCKETS, int(settings.get(STREAM_BUCKETS, settings.get("spark.sql.shuffle.partitions"))))
+
+    def _number(self, name: str, default: int) -> int:
+        return int(self.database.properties(self.name).get(name, default)) if self.exists() else default
+
+    def _stored(self) -> DataFrame:
+        if self.exists():
+            return self.database.read_segmented(self.name)
+        # The filter tells the optimizer that there are no rows, so it drops joins with them.
+        schema = self.schema.toNullable().add(SEGMENT, "string")
+        return self.database.spark.createDataFrame([], schema).where("false")
+
+
+def reduced_by(reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A ``merge`` that reduces stored and new rows together, as to the latest row or the sum per key."""
+    return lambda stored, new: reduce(stored.unionByName(new.select(*stored.columns)))
+
+
+def _distinct(segments: DataFrame) -> set[str]:
+    """Segment names, of which there is one per bucket or calendar day at most."""
+    return {name for (name,) in segments.distinct().collect()}

@@ -1,5 +1,9 @@
 """The command line."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from dimhist import cli
@@ -43,6 +47,11 @@ def test_catch_up_and_withdraw(dimhist, warehouse, small_dir):
     assert dimhist("withdraw", "6/26/2015", FEED_SPEC) == 0
     assert_matches_sql(warehouse.database("warehouse").read("account_dim"), small_dir, REPLAYED_WITHOUT_FAULTY_RUN)
 
+    assert dimhist("expire", FEED_SPEC, "--keep", 1) == dimhist("retire", "warehouse", "attic") == 0
+    attic = warehouse.database("attic")
+    assert attic.tables() == ["account_dim", "account_dim_pre_12_26_2015", "account_dim_pre_1_26_2015"]
+    assert_matches_sql(attic.read("account_dim"), small_dir, REPLAYED_WITHOUT_FAULTY_RUN)
+
 
 def test_missing_files_are_not_taken_for_an_empty_table(dimhist, tmp_path, capsys):
     assert dimhist(f"--attach=landing.other={tmp_path}/none", "check", "12/26/2014", STAGE_SPEC) == 2
@@ -59,7 +68,17 @@ def test_jobs_keep_their_tables_under_the_root(dimhist, warehouse, small_dir):
     assert warehouse.database("warehouse").has("account_dim_repaired")
     for _ in range(2):
         assert dimhist("run", "stream_current_accounts", small_dir) == 0
-    assert len(list_paths(warehouse.spark, warehouse.root, "stream_current_accounts/latest/batch-*")) == 1
+    assert len(list_paths(warehouse.spark, warehouse.root, "stream_current_accounts/tables/segments-*")) == 1
+
+
+def test_another_process_finds_the_output_table_and_refuses_to_load_again(dimhist, warehouse, small_dir):
+    assert dimhist("run", "account_load_job", small_dir) == 0
+    written = list_paths(warehouse.spark, warehouse.root, "*/account_dim*")
+    places = [f"--root={warehouse.root}", f"--prefix={warehouse.prefix}"]
+    command = [sys.executable, "-m", "dimhist", *places, "run", "account_load_job", small_dir]
+    second = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert second.returncode == 2 and "already exists" in second.stderr
+    assert list_paths(warehouse.spark, warehouse.root, "*/account_dim*") == written
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from dimhist.errors import LoadRefusedError, RunDateError, SpecError, TableExist
 from dimhist.jobs.catch_up import catch_up, replay_feed, withdraw_load
 from dimhist.jobs.load import check, first_load, live_table, load, load_and_publish, load_from_file, publish
 from dimhist.sources import scratch
-from dimhist.sources.live import SEGMENT
+from dimhist.sources.catalog import SEGMENT
 from dimhist.spec import DimensionSpec, LoadSpec, OnProblems
 from tests.support import CONTROL, assert_rows, bag, stops_before_step, table
 
@@ -127,7 +127,7 @@ def test_quarantined_members_are_neither_loaded_nor_closed(warehouse, store):
     spec = replace(SPEC, on_problems=OnProblems.QUARANTINE, close_absent=True)
     assert_rows(load(warehouse, spec, "2/1/2024"), [*FIRST_STATE, (3, "c", 1, FEB, None, 1, "Y")])
     assert_rows(
-        store.read("next_quarantine").drop("run_date"),
+        store.read("next_quarantine").drop("run_date", "load_date"),
         [("a", 2, "repeated_key"), ("a", 3, "repeated_key"), ("b", 2**31, "does_not_fit:size"), (None, 1, "null_key")],
     )
 
@@ -147,10 +147,47 @@ def test_a_replay_quarantines_unreadable_and_passed_dates(warehouse, store):
     )
 
 
-def test_a_published_replay_is_not_loaded_again(warehouse, store):
+@pytest.mark.parametrize("published_as", ["2/1/2024", "10/1/2024"])
+def test_a_published_replay_is_not_loaded_again(warehouse, store, published_as):
     replay_feed(warehouse, SPEC)
-    publish(warehouse, SPEC, "10/1/2024")
+    publish(warehouse, SPEC, published_as)
     assert_rows(catch_up(warehouse, SPEC), LAST_STATE)
+    assert live_table(warehouse, SPEC).backups() == [FEB.date()]
+
+
+def test_the_quarantine_keeps_the_rows_of_every_date_once(warehouse, store):
+    deliver(warehouse, [(None, 1, "2/1/2024"), ("a", 2, "3/1/2024"), (None, 3, "10/1/2024")])
+    spec = replace(SPEC, on_problems=OnProblems.QUARANTINE)
+    assert stops_before_step(1, catch_up, warehouse, spec)
+    catch_up(warehouse, spec, backups_before=[OCT.date()])
+    assert_rows(store.read("next_quarantine").select("size", "load_date"), [(1, FEB.date()), (3, OCT.date())])
+    assert live_table(warehouse, spec).backups() == [FEB.date(), OCT.date()]
+
+
+def test_a_date_without_rows_closes_nothing_and_is_not_published_unless_allowed(warehouse, store):
+    closing = replace(SPEC, close_absent=True)
+    for job, spec in [(load, closing), (load_and_publish, SPEC), (first_load, replace(SPEC, target_table="new"))]:
+        with pytest.raises(LoadRefusedError, match="no rows"):
+            job(warehouse, spec, "2/2/2024")
+    load(warehouse, SPEC, "2/2/2024")
+    with pytest.raises(LoadRefusedError, match="no rows"):
+        publish(warehouse, SPEC, "2/2/2024")
+    assert live_table(warehouse, SPEC).last_load() == JAN.date()
+    assert load_and_publish(warehouse, closing, "2/2/2024", allow_empty=True).where("end_date IS NULL").isEmpty()
+
+
+def test_a_false_promise_of_unique_members_is_refused_before_anything_is_written(warehouse, store):
+    deliver(warehouse, [*FEED, ("a", 9, "02/01/2024")])
+    spec = replace(SPEC, dimension=replace(SPEC.dimension, deduplicated=True))
+    for job in (
+        lambda: load(warehouse, spec, "2/1/2024"),
+        lambda: first_load(warehouse, replace(spec, target_table="new"), "2/1/2024"),
+        lambda: replay_feed(warehouse, spec),
+        lambda: catch_up(warehouse, spec),
+    ):
+        with pytest.raises(LoadRefusedError, match="not deduplicated"):
+            job()
+    assert store.tables() == ["dim"]
 
 
 @pytest.mark.parametrize("step", [0, 2, 3, 4, 8, 99])
@@ -180,11 +217,14 @@ def test_shared_history_is_not_copied_and_outlives_the_state_that_wrote_it(wareh
     second = closed_files(load_and_publish(warehouse, sharing, "2/1/2024"))
     last = catch_up(warehouse, sharing)
     assert second and second < closed_files(last)
-    assert_rows(last.drop(SEGMENT), LAST_STATE)
-    assert_rows(store.read("dim_pre_3_1_2024").drop(SEGMENT), SECOND_STATE)
+    assert_rows(last, LAST_STATE)
+    assert_rows(warehouse.spark.table(f"{store.name}.dim_pre_3_1_2024"), SECOND_STATE)
+    written = set().union(*(closed_files(store.read(name)) for name in store.tables()))
+    assert_rows(warehouse.spark.read.parquet(*written), [row for row in LAST_STATE if row[4]])
 
     store.drop("dim_pre_3_1_2024")
-    assert store.unused_folders() == []
+    assert [folder.rpartition("/")[2] for folder in store.unused_folders()] == [f"{SEGMENT}=open"]
+    assert store.free_storage() > 0
     assert_rows(load(warehouse, SPEC, "11/1/2024"), LAST_STATE)
 
 

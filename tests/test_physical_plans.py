@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,17 +12,19 @@ from dimhist.operators.dedupe import dedupe
 from dimhist.operators.joins import join_on, split_by_match
 from dimhist.operators.merge import classify, merge
 from dimhist.operators.numbering import number_rows
-from dimhist.operators.replay import replay_states
+from dimhist.operators.replay import replay, replay_states
 from dimhist.operators.sequences import in_order, previous
 from dimhist.operators.skew import HOT_GROUP_ROWS
 from dimhist.operators.staging import dated, snapshot
 from dimhist.operators.time_joins import as_of_join
+from dimhist.operators.views import clustered
 from dimhist.plans.accounts import ACCOUNTS, FEED, RUN_DATE, reports
 from dimhist.plans.staff import MEMBER
+from dimhist.plans.staff.movement import snapshot_diff_counted
 from dimhist.plans.staff.reports import employee_history_browse, employee_lookup
 from dimhist.plans.tables import read
 from dimhist.spec import DimensionSpec
-from tests.support import final_plan, settings
+from tests.support import final_plan, plans_run, settings
 
 # With these, small tables are planned as large ones would be.
 AS_IF_LARGE = {
@@ -91,9 +94,32 @@ def test_chained_scans_share_one_shuffle(spark, small_dir):
 
 def test_closed_rows_go_straight_from_the_scan_to_the_output(spark, small_dir):
     merged = merge(read(spark, small_dir, "account_dim"), read(spark, small_dir, "account_stage"), ACCOUNTS, RUN_DATE)
-    *_, above_scan, _, scan = final_plan(merged).strip(" +-\n").splitlines()
+    top, *_, above_scan, _, scan = final_plan(merged).strip(" +-\n").splitlines()
     assert "PushedFilters: [IsNotNull(end_date)]" in scan
-    assert re.match(r" {6}\+- \*\(\d+\) Filter", above_scan)
+    assert top == "Union" and re.match(r"\+- \*\(\d+\) Filter", above_scan)
+
+
+def test_merges_and_replays_join_the_open_rows_once(spark, small_dir):
+    dimension, stage, feed = (read(spark, small_dir, f"account_{name}") for name in ("dim", "stage", "feed"))
+    for load in (lambda: merge(dimension, stage, ACCOUNTS, RUN_DATE), lambda: replay(dimension, feed, FEED, "run_date")):
+        with settings(spark, AS_IF_LARGE), plans_run(spark) as plans:
+            assert "Exchange" not in final_plan(load())
+        assert sum("Join" in plan for plan in plans) == 1
+        assert not any("LeftAnti" in plan for plan in plans)
+
+
+def test_clustered_members_stay_whole_in_partitions_above_the_advisory_size(spark):
+    versions = spark.range(ROWS, numPartitions=8).selectExpr("id AS key", "id % 9000 AS member", "-id AS version")
+    with settings(spark, AS_IF_LARGE):
+        rows = clustered(versions, ["member"]).select("member", F.spark_partition_id(), "version").collect()
+    runs = [[row.version for row in run] for _, run in groupby(rows, lambda row: row[:2])]
+    assert len(runs) == 9000 and all(run == sorted(run) for run in runs)
+
+
+def test_snapshot_differences_shuffle_each_row_once(spark, small_dir):
+    plan = final_plan(snapshot_diff_counted(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Generate" not in plan.partition("Exchange hashpartitioning")[2].partition("BroadcastQueryStage")[0]
 
 
 def test_the_states_of_a_replay_need_no_further_shuffle(spark, small_dir):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from dimhist.plans import all_jobs
 from dimhist.plans.accounts import (
     histories,
     histories_sql,
@@ -13,6 +14,8 @@ from dimhist.plans.accounts import (
     merges_sql,
     postings,
     postings_sql,
+    retention,
+    retention_sql,
     streams,
     streams_sql,
     upkeep,
@@ -49,6 +52,9 @@ STATED = {
     histories.rollback_and_reload: histories_sql.REPLAYED_WITHOUT_FAULTY_RUN,
     histories.late_snapshot_backfill: histories_sql.BACKFILLED,
     histories.history_from_change_times: histories_sql.CHANGE_TIME_HISTORY,
+    histories.history_bitemporal: histories_sql.BITEMPORAL_HISTORY,
+    retention.database_retire: retention_sql.TABLES_AFTER_RETIREMENT,
+    retention.departed_accounts_erase: retention_sql.ERASED_STATES,
     histories.merge_all_types: histories_sql.PROFILE_VERSIONS,
     histories.histories_temporal_join: histories_sql.VERSIONS_WITH_TIER,
     upkeep.dimension_integrity_audit: upkeep_sql.INTEGRITY_PROBLEMS,
@@ -109,20 +115,29 @@ STATED = {
 }
 
 
-@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def assert_can_be_aggregated(result):
+    """Pruning all columns, or all but one, takes other paths through the optimizer than reading them does."""
+    groups = result.groupBy(result.columns[0]).agg({"*": "count"}).collect()
+    assert sum(size for _, size in groups) == result.count()
+
+
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "odd_dir+hot", "empty_dir"])
 def checks(request, spark):
     """Run the selected jobs on one set of tables, several at a time, since each keeps few cores busy.
 
-    On the odd tables, groups of a few rows are treated as hot.
+    The odd tables are run twice, the second time with groups of a few rows treated as hot.
     """
-    data_dir = request.getfixturevalue(request.param)
+    data_dir = request.getfixturevalue(request.param.removesuffix("+hot"))
     selected = {item.callspec.params.get("job") for item in request.session.items if item.module is request.module}
 
     def check(job):
-        assert_matches_sql(job(spark, data_dir), data_dir, STATED[job])
+        result = job(spark, data_dir)
+        assert_matches_sql(result, data_dir, STATED[job])
+        if request.param == "small_dir":
+            assert_can_be_aggregated(result)
 
     with (
-        settings(spark, HOT_GROUPS if request.param == "odd_dir" else {}),
+        settings(spark, HOT_GROUPS if request.param.endswith("+hot") else {}),
         plans_run(spark) as plans,
         ThreadPoolExecutor(4) as pool,
     ):
@@ -135,6 +150,12 @@ def test_job_matches_its_sql(checks, job):
     checks.outcomes[job].result()
 
 
+def test_results_that_sql_cannot_state_can_be_aggregated_too(spark, odd_dir):
+    others = [job for job in all_jobs().values() if job not in STATED]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda job: assert_can_be_aggregated(job(spark, odd_dir)), others))
+
+
 def test_no_step_joins_all_pairs_or_runs_python(checks):
     assert len(checks.plans) >= len(checks.outcomes)
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", "".join(checks.plans))

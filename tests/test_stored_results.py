@@ -1,6 +1,7 @@
 """What the account and staff jobs leave behind, and the results that SQL cannot state."""
 
 import json
+from datetime import date
 from statistics import correlation, mean
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from dimhist.plans.accounts.merges_sql import HYBRID_MERGE
 from dimhist.plans.staff import loads as staff
 from dimhist.plans.staff import loads_sql as staff_sql
 from dimhist.plans.tables import read
+from dimhist.sources import scratch
 from dimhist.spec import DimensionSpec
 from tests.support import assert_matches_sql, assert_rows, bag, stops_before_step
 
@@ -81,6 +83,19 @@ def test_the_rollback_keeps_earlier_backups_and_needs_its_own(spark, small_dir,
         histories.rollback_and_reload(spark, small_dir, backups_before=[])
 
 
+def test_any_loaded_date_can_be_withdrawn(spark, small_dir):
+    begun = histories.rollback_and_reload(spark, small_dir, date(2015, 5, 26)).selectExpr("date(begin_date)")
+    assert (date(2015, 5, 26),) not in bag(begun) and (date(2015, 6, 26),) in bag(begun)
+
+
+def test_jobs_that_store_their_result_leave_no_steps_behind(spark, small_dir, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    jobs = upkeep.history_compact, postings.history_archive, histories.late_snapshot_backfill
+    for job in (*jobs, postings.postings_key_lookup, staff.employee_initial_load):
+        assert job(spark, small_dir, warehouse=warehouse).count() > 0
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_the_copy_is_merged_however_often_the_change_set_is_applied(spark, odd_dir, warehouse):
     for _ in range(2):
         loads.merge_change_set(spark, odd_dir, warehouse=warehouse)

@@ -18,9 +18,10 @@ from dimhist.plans.staff.loads import stream_feed_dedupe
 from dimhist.plans.tables import stream
 from dimhist.streaming.dimension import DimensionLoad
 from dimhist.streaming.feeds import FeedDedupe
-from dimhist.streaming.tables import BatchTable
+from dimhist.streaming.job import stream_database
+from dimhist.streaming.tables import STREAM_BUCKETS, BatchTable, reduced_by
 from tests.odd_tables import write_rows
-from tests.support import Stopped, assert_matches_sql, assert_rows, bag, sql_rows, table
+from tests.support import Stopped, assert_matches_sql, assert_rows, bag, settings, sql_rows, table
 
 PIECES = 3
 
@@ -33,8 +34,8 @@ def in_pieces(spark, odd_dir, tmp_path, monkeypatch):
 
     def write_then_stop(self, batch_id, compute):
         write(self, batch_id, compute)
-        if (self.path, batch_id) not in stopped_after:
-            stopped_after.add((self.path, batch_id))
+        if (self.name, batch_id) not in stopped_after:
+            stopped_after.add((self.name, batch_id))
             raise Stopped
 
     def deliver(name, piece):
@@ -68,17 +69,23 @@ def in_pieces(spark, odd_dir, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("job", "tables", "sql"),
+    ("job", "tables", "stored", "sql"),
     [
-        (streams.stream_current_accounts, ["account_feed"], streams_sql.LATEST_VALUES),
-        (streams.stream_delivery_monitor, ["account_feed"], streams_sql.DELIVERY_COUNTS),
-        (streams.stream_postings_by_city, ["account_postings"], streams_sql.POSTINGS_BY_CITY),
-        (streams.stream_postings_latest_record, ["account_postings", "account_feed"], streams_sql.POSTINGS_WITH_RECORD),
+        (streams.stream_current_accounts, ["account_feed"], "latest", streams_sql.LATEST_VALUES),
+        (streams.stream_delivery_monitor, ["account_feed"], "counts", streams_sql.DELIVERY_COUNTS),
+        (streams.stream_postings_by_city, ["account_postings"], "totals", streams_sql.POSTINGS_BY_CITY),
+        (
+            streams.stream_postings_latest_record,
+            ["account_postings", "account_feed"],
+            "enriched",
+            streams_sql.POSTINGS_WITH_RECORD,
+        ),
     ],
     ids=["latest values", "delivery counts", "totals", "enrichment"],
 )
-def test_batches_order_and_stops_do_not_matter(odd_dir, in_pieces, job, tables, sql):
+def test_batches_order_and_stops_do_not_matter(spark, odd_dir, in_pieces, job, tables, stored, sql):
     assert_matches_sql(in_pieces(job, *tables), odd_dir, sql)
+    assert_matches_sql(spark.table(f"{stream_database(spark, in_pieces.folder).name}.{stored}"), odd_dir, sql)
 
 
 def test_only_the_keys_of_a_streamed_dimension_depend_on_arrival(spark, odd_dir, in_pieces):
@@ -87,6 +94,7 @@ def test_only_the_keys_of_a_streamed_dimension_depend_on_arrival(spark, odd_dir,
     keys = [row.key for row in result.collect()]
     assert len(set(keys)) == len(keys) and min(keys) > 0
     job = DimensionLoad(stream(spark, odd_dir, "account_feed"), in_pieces.folder, FEED, "run_date")
+    assert_rows(spark.read.parquet(*spark.table(f"{job.database.name}.dimension").inputFiles()), result)
     undated = f"SELECT * EXCLUDE (day) FROM ({with_day('account_feed')}) WHERE day IS NULL"
     assert_matches_sql(job.quarantine.read(), odd_dir, undated)
 
@@ -120,16 +128,23 @@ def test_a_version_keeps_its_key_and_a_retired_key_is_not_reused(spark, tmp_path
     assert_rows(after((5, "Riga")), [(1, 2, "Oslo", 1), (2, 4, "Rome", 2), (4, 5, "Riga", 3)])
 
 
-def test_a_batch_table_ignores_repeated_and_unfinished_batches_and_folds_the_rest(spark, tmp_path):
-    schema = "name string, n bigint"
-    totals = BatchTable(spark, str(tmp_path), StructType.fromDDL(schema), lambda rows: add_up(rows, ["name"]), 3)
-    rows = table(spark, schema, [("a", 1), ("a", 1), (None, 5)])
-    for batch_id in [0, 1, 1, 2, 3, 4]:
-        totals.write(batch_id, lambda: rows)
-    assert len(totals.folders()) == 2
-    assert_rows(totals.read(), [("a", 10), (None, 25)])
-
-    max(tmp_path.glob("batch-*/_SUCCESS")).unlink()
-    assert_rows(totals.read(), [("a", 8), (None, 20)])
-    totals.write(4, lambda: rows)
-    assert_rows(totals.read(table(spark, "name string", [(None,)])), [(None, 25)])
+def test_a_batch_is_stored_once_and_touches_only_its_own_buckets(spark, warehouse):
+    schema, database = "name string, n bigint", warehouse.create_database("db")
+    summed = reduced_by(lambda rows: add_up(rows, ["name"]))
+    totals = BatchTable(database, "totals", StructType.fromDDL(schema), ["name"], summed)
+    many, one = [(str(number), 1) for number in range(200)], table(spark, schema, [(None, 2), (None, 3)])
+    with settings(spark, {STREAM_BUCKETS: "10"}):
+        totals.write(0, lambda: table(spark, schema, many))
+    before = database.segments("totals")
+    for batch_id in [1, 1, 0, 2]:
+        totals.write(batch_id, lambda: one)
+    with pytest.raises(Exception, match="broken"):
+        totals.write(3, lambda: spark.range(1).selectExpr("'a' AS name", "bigint(raise_error('broken')) AS n"))
+    totals.write(3, lambda: one)
+    totals.write(4, lambda: one.limit(0))
+
+    assert database.free_storage() > 0
+    assert_rows(spark.table(f"{database.name}.totals"), [*many, (None, 15)])
+    assert len(before.items() & database.segments("totals").items()) == 9
+    assert totals.read_beside(one).count() < 50
+    assert_rows(totals.read(one.select("name")), [(None, 15)])
