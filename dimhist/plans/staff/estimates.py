@@ -19,6 +19,7 @@ from dimhist.plans.tables import read
 _BLOCKS = (
     ("first", "last"),
     ("first", "organization"),
+    ("first", "gender", "level"),
     ("last", "organization"),
     ("first", "gender", "pay_type"),
     ("first", "gender", "pay_type", "representation"),
@@ -69,6 +70,8 @@ def member_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "last": folded(F.col("last_name")),
         "organization": F.trim("home_organization"),
         "title": F.when(F.isnotnull("title_description"), F.xxhash64("title_description")),
+        "unit": F.col("home_organization_description"),
+        "level": F.col("organization_level"),
         "gender": F.col("gender"),
         "pay_type": F.col("pay_rate_type"),
         "representation": F.col("type_of_representation"),
