@@ -109,10 +109,10 @@ def _followers(texts: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _link_with_leaders(members: DataFrame, rule: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The links within each leader's blocks, and each document's ``part`` and ``label`` after them.
+    """The links within each leader's blocks, and each document's ``label`` and ``home`` after them.
 
-    A leader's followers form two parts. Those in the settled one need not meet again, because they
-    are all connected with the leader or were all in one block. Parts order by their leader's blocks.
+    A home is a leader with its followers, and homes order by their blocks. Its ``settled`` followers need
+    not meet again, because they are all connected with the leader or were all in one block.
     """
     sizes = materialize(members.groupBy("leader").agg(_blocks(block_bytes)))
     followers = attach(members, sizes, ["leader"])
@@ -124,26 +124,27 @@ def _link_with_leaders(members: DataFrame, rule: Similarity, block_bytes: int) -
 
     connected = links.selectExpr("doc_id", "root AS leader", "root AS label")
     placed = followers.join(connected, ["doc_id", "leader"], "left").withColumn("label", F.coalesce("label", "doc_id"))
-    part = "struct(blocks, leader, blocks = 1 OR label = leader AS settled) AS part"
-    return links, materialize(placed.selectExpr("doc_id", "weight", "prefix", "label", part))
+    standing = "struct(blocks, leader) AS home", "blocks = 1 OR label = leader AS settled"
+    return links, materialize(placed.selectExpr("doc_id", "weight", "prefix", "label", *standing))
 
 
 def _link_the_rest(members: DataFrame, placed: DataFrame, rule: Similarity, block_bytes: int) -> DataFrame:
-    """The links between parts, and within unsettled ones.
+    """The links between homes, and those of unsettled documents within their own.
 
-    A document visits each greater part with which it shares a list. A part receives all its visitors
+    A document visits each greater home with which it shares a list. A host receives all its visitors
     together, and only with the documents in their lists, so a large one is not copied for each of them.
     """
-    postings = placed.withColumn("key", F.explode("prefix")).drop("prefix")
-    hot, described = find_hot_keys(postings, ["key"]), ["host", "doc_id", "weight", "label"]
-    at_home = postings.withColumnRenamed("part", "host")
-    visits = join_spread(postings, at_home.select("key", "host").distinct(), ["key"], hot)
-    visits = visits.where("host > part OR (host = part AND NOT part.settled)")
-    visits = materialize(visits.groupBy(*described).agg(F.collect_set("key").alias("keys")))
+    postings, described = placed.withColumn("key", F.explode("prefix")), ["doc_id", "weight", "label"]
+    hot, at_home = find_hot_keys(postings, ["key"]), postings.selectExpr(*described, "home AS host", "key")
+    present = at_home.select("key", "host").distinct()
+    away = join_spread(postings.select(*described, "home", "key"), present, ["key"], hot)
+    away = away.where("host > home").groupBy(*described, "host").agg(F.collect_set("key").alias("keys"))
+    unsettled = placed.where("NOT settled").selectExpr(*described, "home AS host", "prefix AS keys")
+    visits = materialize(away.unionByName(unsettled))
     visited = visits.select("host", F.explode("keys").alias("key")).distinct()
-    homes = join_spread(at_home, visited, ["host", "key"], hot, "semi").select(*described).distinct()
-    sides = visits.selectExpr(*described, "true AS visiting"), homes.withColumn("visiting", F.lit(False))
-    meetings = supersede(visits, sides[0].unionByName(sides[1]))
+    hosts = join_spread(at_home, visited, ["host", "key"], hot, "semi").drop("key").distinct()
+    visitors = visits.selectExpr(*hosts.columns, "true AS visiting")
+    meetings = supersede(visits, visitors.unionByName(hosts.withColumn("visiting", F.lit(False))))
 
     sizes = meetings.groupBy("host", "visiting").agg(_blocks(block_bytes))
     opposite = sizes.selectExpr("host", "NOT visiting AS visiting", "blocks AS other_blocks")
