@@ -29,6 +29,7 @@ _CANDIDATE = "|".join(
         r"(?<![\w+/-])[\w+/-]{16,}+={0,2}",
     ]
 )
+_DICTIONARY_WORD = "(?<![a-z0-9])[a-z]{3,12}+(?![a-z0-9])"
 
 # Words that speak for and against a secret, next to a candidate and in the path of its document.
 _SECRET_WORDS = "secret|token|passw|pwd|key|auth|bearer|credential|private"
@@ -47,9 +48,8 @@ class SecretForest:
 
 def common_words(docs: DataFrame, size: int = 2000, *, text_column: str = "text") -> list[str]:
     """A dictionary: the ``size`` most frequent ASCII words of 3 to 12 letters in all documents, ties by spelling."""
-    words = F.explode(F.split(text_or_empty(text_column), "[^A-Za-z0-9]+"))
-    counts = docs.select(words.alias("word")).where("octet_length(word) BETWEEN 3 AND 12")
-    counts = counts.groupBy(F.lower("word").alias("word")).count().where("word NOT RLIKE '[0-9]'")
+    words = F.regexp_extract_all(F.lower(text_or_empty(text_column)), F.lit(_DICTIONARY_WORD), 0)
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
     return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
