@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from dimhist.functions.columns import pack, quoted
 from dimhist.operators.joins import join_on, join_salted
+from dimhist.operators.skew import find_hot_keys
+from dimhist.sources.scratch import materialize
 
 # The session setting for the size up to which ``attach`` broadcasts a table.
 BROADCAST_BYTES = "spark.dimhist.llm.broadcastBytes"
@@ -82,8 +84,12 @@ def total_before(rows: DataFrame, group: str, draw: str, ties: Sequence[str], am
 
     Rows are in the order of the 64-bit hash ``draw``, then of ``ties``. No task sees a whole group:
     each is cut into ranges of the hash, several per shuffle partition, and only the totals of the
-    ranges are summed along the group. The result does not depend on the number of ranges.
+    ranges are summed along the group. The result does not depend on the number of ranges. Rows that
+    share a hot draw, too many for one range, are scattered among the others instead.
     """
+    if hot := find_hot_keys(rows, [draw]):
+        scattered = F.when(hot.is_hot, F.xxhash64(draw, F.monotonically_increasing_id())).otherwise(F.col(draw))
+        rows = materialize(rows.withColumn(draw, scattered))
     bits = (_RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     ranged = rows.withColumns({"_range": F.shiftright(draw, 64 - bits), "_amount": amount.cast("long")})
     totals = ranged.groupBy(group, "_range").agg(F.sum("_amount").alias("_amount"))

@@ -64,8 +64,8 @@ def shard_of(key: Column, tree: Sequence[Shard], seed: int = 0) -> Column:
 def assign_shards(rows: DataFrame, tree: Sequence[Shard], *, key_column: str = "doc_id", seed: int = 0) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` in it, gapless from 0 in a seeded shuffle of the keys.
 
-    Only the key decides. Rows that share one, null included, take neighbouring slots of one shard,
-    in no set order. Columns of those two names are replaced, and an empty table stays empty.
+    Only the key decides the shard. Rows that share one, null included, take their slots in no set
+    order. Columns of those two names are replaced, and an empty table stays empty.
     """
     key = column(key_column)
     placed = carrying(rows, key=key, shard=shard_of(key, tree, seed), draw=F.xxhash64(F.lit(seed), key))
@@ -73,6 +73,8 @@ def assign_shards(rows: DataFrame, tree: Sequence[Shard], *, key_column: str = "
     return unpacked(slotted, {"shard": F.col("shard"), "slot": F.col("slot")})
 
 
-def write_shards(rows: DataFrame, tree: Sequence[Shard], path: str, *, key_column: str = "doc_id", seed: int = 0):
+def write_shards(
+    rows: DataFrame, tree: Sequence[Shard], path: str, *, key_column: str = "doc_id", seed: int = 0
+) -> None:
     """Write the rows as Parquet into the new folder ``path``, with a folder ``shard=N`` for each shard."""
     assign_shards(rows, tree, key_column=key_column, seed=seed).write.partitionBy("shard").parquet(path)

@@ -44,7 +44,8 @@ def test_parts_are_balanced_and_cut_few_edges():
 
 def test_odd_rows_ties_and_fewer_rows_than_asked_for(spark, as_if_large):
     usable = {0: [1.0, 0.0], 1: [0.3, 0.1], 2: [0.3, 0.1], 3: [-5.0, 2.0], 4: [0.0, 9.0]}
-    odd = [(5, None), (6, [0.0, 0.0]), (7, [nan, 1.0]), (8, [1.0, -inf]), (9, [None, 1.0]), (10, []), (None, [1.0, 1.0])]
+    odd = [(5, None), (6, [0.0, 0.0]), (7, [nan, 1.0]), (8, [1.0, -inf]), (9, [None, 1.0]), (10, [])]
+    odd += [(None, [1.0, 1.0])]
     rows = [(*row, "mine", None) for row in [*usable.items(), *odd, (0, [1.0]), (3, [-5.0, 2.0])]]
     vectors = table(spark, f"{VECTORS}, cell string, vector int", rows)
     assert_rows(nearest(build_index(vectors), vectors, 20, probes=1), brute_force_top(usable, usable, 20))

@@ -49,6 +49,14 @@ def test_slots_do_not_depend_on_partitioning(spark):
     assert_gapless(first)
 
 
+def test_a_key_with_most_rows_is_numbered_by_all_tasks(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("IF(id % 10 = 0, id, NULL) AS doc_id")
+    placed = assign_shards(rows, even_tree(4)).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 0.6 * 3000
+    assert len({row.shard for row in placed if row.doc_id is None}) == 1
+    assert_gapless(placed)
+
+
 def test_odd_rows_and_clashing_columns(spark, as_if_large):
     rows = [(None, None), (None, ""), (1, "x" * 2_000_000), *[(2, "same")] * 30]
     docs = table(spark, f"{TEXTS}, shard string, draw int, key int", [(*row, "old", 1, None) for row in rows])
@@ -76,7 +84,8 @@ def test_written_shards_read_back(spark, tmp_path):
 def test_the_job_describes_and_places_every_document(spark, medium_dir):
     texts = {row.doc_id: row.text.encode() for row in queries.read(spark, medium_dir, "documents").collect()}
     rows = queries.shard_assignments(spark, medium_dir).collect()
-    assert_rows([row[:4] for row in rows], [(id_, len(text) + 1, zlib.crc32(text), "key") for id_, text in texts.items()])
+    described = [(id_, len(text) + 1, zlib.crc32(text), "key") for id_, text in texts.items()]
+    assert_rows([row[:4] for row in rows], described)
     assert {row.shard for row in rows} == set(range(16))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {16}
     assert_gapless(rows)
