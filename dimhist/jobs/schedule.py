@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial, reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,7 +23,9 @@ log = logging.getLogger(__name__)
 LEDGER = "run_number int, load_date date, status string, n_staged bigint, n_new bigint, n_closed bigint, n_rows bigint"
 
 
-def scheduled_load(spark: SparkSession, root: str, run_date: str | date, spec_path: str | Path, prefix: str = "") -> Row:
+def scheduled_load(
+    spark: SparkSession, root: str, run_date: str | date, spec_path: str | Path, prefix: str = ""
+) -> Row:
     """Load and publish one date in the warehouse under ``root``, and return the row added to the ledger.
 
     A date that is not after the last load is ``refused``, as is a load that the spec's checks object
@@ -41,13 +44,7 @@ def scheduled_load(spark: SparkSession, root: str, run_date: str | date, spec_pa
         after = live.read()
         before = live.database.read(live.backup_name(day)) if loaded else after
         staged = read_snapshot(warehouse, spec, day).select(*member_of(spec.dimension, after.schema)).distinct()
-        known = open_rows(before).select(*staged.columns, F.lit(True).alias("_known")).distinct()
-        parts = (
-            join_on(staged, known, staged.columns, "left").selectExpr("1", f"int({loaded} AND _known IS NULL)", "0", "0")
-            .union(after.selectExpr("0", "0", "int(end_date IS NOT NULL)", "1"))
-            .union(before.selectExpr("0", "0", "-int(end_date IS NOT NULL)", "0"))
-        )
-        counts = parts.toDF(*ledger.columns[3:]).groupBy().sum().fillna(0).first()
+        counts = _counts(staged, before, after, loaded)
         entry = Row(*ledger.columns)(runs + 1, day, "loaded" if loaded else "refused", *counts)
         added = spark.range(1).select(*map(F.lit, entry))
         live.database.write(_ledger_table(spec), ledger.union(added).coalesce(1), replace=True)
@@ -63,5 +60,17 @@ def read_ledger(warehouse: Warehouse, spec: LoadSpec) -> DataFrame:
     return warehouse.spark.range(0).select(nothing).select("row.*")
 
 
+def _counts(staged: DataFrame, before: DataFrame, after: DataFrame, loaded: bool) -> Row:
+    """The ledger's four counts, as the sums of what each row of the three tables adds to them."""
+    known = open_rows(before).select(*staged.columns, F.lit(True).alias("_known")).distinct()
+    members = join_on(staged, known, staged.columns, "left")
+    parts = [
+        members.selectExpr("1 AS n_staged", f"int({loaded} AND _known IS NULL) AS n_new"),
+        after.selectExpr("int(end_date IS NOT NULL) AS n_closed", "1 AS n_rows"),
+        before.selectExpr("-int(end_date IS NOT NULL) AS n_closed"),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy().sum().fillna(0).first()
+
+
 def _ledger_table(spec: LoadSpec) -> str:
     return f"{spec.target_table}_ledger"

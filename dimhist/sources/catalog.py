@@ -359,7 +359,10 @@ class Warehouse:
     @classmethod
     @contextmanager
     def opened(cls, spark: SparkSession, root: str, prefix: str = "") -> Iterator[Warehouse]:
-        """The warehouse under ``root`` as it is stored, under catalog names that last for this block only."""
+        """The warehouse under ``root`` as it is stored, under catalog names that last for this block only.
+
+        Make tables in it only through ``Database``: a metastore would delete managed ones at the end.
+        """
         alias = f"open_{unique_suffix()}_"
         try:
             yield cls(spark, root, prefix, alias=alias)

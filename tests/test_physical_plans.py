@@ -101,7 +101,8 @@ def test_closed_rows_go_straight_from_the_scan_to_the_output(spark, small_dir):
 
 def test_merges_and_replays_join_the_open_rows_once(spark, small_dir):
     dimension, stage, feed = (read(spark, small_dir, f"account_{name}") for name in ("dim", "stage", "feed"))
-    for load in (lambda: merge(dimension, stage, ACCOUNTS, RUN_DATE), lambda: replay(dimension, feed, FEED, "run_date")):
+    loads = lambda: merge(dimension, stage, ACCOUNTS, RUN_DATE), lambda: replay(dimension, feed, FEED, "run_date")
+    for load in loads:
         with settings(spark, AS_IF_LARGE), plans_run(spark) as plans:
             assert "Exchange" not in final_plan(load())
         assert sum("Join" in plan for plan in plans) == 1

@@ -72,7 +72,7 @@ def test_a_stopped_run_is_recorded_once_by_the_next(spark, tmp_path, step):
 def test_scheduled_runs_add_up_to_the_replayed_feed(spark, odd_dir, empty_dir, tmp_path):
     ledger = sorted(histories.scheduled_load_ledger(spark, odd_dir, str(tmp_path)).collect())
     assert [run.run_number for run in ledger] == list(range(1, len(ledger) + 1))
-    assert [run.status == "loaded" for run in ledger[:-1]] == [run.load_date > date(2014, 11, 26) for run in ledger[:-1]]
+    assert all((run.status == "loaded") == (run.load_date > date(2014, 11, 26)) for run in ledger[:-1])
     assert ledger[-1][1:] == (ledger[-2].load_date, "refused", ledger[-2].n_staged, 0, 0, ledger[-2].n_rows)
     assert all(run.n_rows == before.n_rows + run.n_new + run.n_closed for before, run in zip(ledger, ledger[1:]))
     with Warehouse.opened(spark, str(tmp_path)) as warehouse:
