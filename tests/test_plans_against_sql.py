@@ -128,7 +128,7 @@ def checks(request, spark):
     The odd tables are run twice, the second time with groups of a few rows treated as hot.
     """
     data_dir = request.getfixturevalue(request.param.removesuffix("+hot"))
-    selected = {item.callspec.params.get("job") for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params.get("job") for item in request.session.items if "checks" in item.fixturenames}
 
     def check(job):
         result = job(spark, data_dir)
