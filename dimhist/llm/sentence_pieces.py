@@ -1,6 +1,6 @@
 """SentencePiece BPE encoding and decoding, with the ids and texts that the sentencepiece library gives.
 
-The library only reads the model file. Tasks do the work on flat numpy arrays, two megabytes of text
+The library only reads the model file. Tasks do the work on flat numpy arrays, half a megabyte of text
 at a time, and nothing is shuffled. All three operators return one row for every input row, repeated
 or not, keep a null id, ignore other columns and read texts of any length whole.
 """
@@ -17,8 +17,8 @@ from dimhist.llm.arrays import small_batches
 from dimhist.llm.frames import column, texts_of
 from dimhist.llm.piece_model import SPACE_MARK, PieceModel
 
-_BATCH_BYTES = 2 << 20
-_BATCH_IDS = 1 << 20
+_BATCH_BYTES = 512 << 10
+_BATCH_IDS = 256 << 10
 # A text on which normalising models and unigram models give themselves away.
 _PROBE = "  Ｆｕｌｌ  width,\tﬁne é unbelievability thereinafterwards 12345 \n"
 
