@@ -22,8 +22,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without the lines that many documents share."""
-    cleaned = apply_bitmaps(docs, keep_bitmaps(docs, BOILERPLATE_DOCUMENTS, keep_first=False))
+    """Every document, with each line that many documents share left only where it first occurs.
+
+    Dropping that occurrence too would erase a much-copied document from the corpus altogether.
+    """
+    cleaned = apply_bitmaps(docs, keep_bitmaps(docs, BOILERPLATE_DOCUMENTS, keep_first=True))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

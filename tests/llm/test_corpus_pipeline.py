@@ -18,6 +18,7 @@ def sentences(seed, count):
 
 
 PASSAGE = sentences("passage", 9)
+POPULAR, POPULAR_IDS = sentences("popular", 40), range(40_000, 40_015)
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,7 @@ def stages(spark, medium_dir):
     planted += [(20_000 + seed, f"{sentences(seed, 30)}\n{PASSAGE}") for seed in range(12)]
     planted += [(None, sentences("no id", 30)), (30_000, None), (30_001, ""), (30_002, sentences("long", 20_000))]
     planted += [(30_003, sentences("twice", 30))] * 2
+    planted += [(id_, POPULAR) for id_ in POPULAR_IDS]
     extra = table(spark, SCHEMAS["documents"], [(*row, None, None, None) for row in planted])
     docs = read(spark, medium_dir, "documents").union(extra).selectExpr("*", "1 AS score", "2 AS kept", "3 AS size")
     results = [docs.collect()]
@@ -52,10 +54,11 @@ def test_junk_goes_and_most_documents_stay(stages):
     assert JUNK not in ids(stages[1]) and len(stages[1]) > 0.8 * len(stages[0])
 
 
-def test_a_shared_passage_goes_and_its_documents_stay(stages):
+def test_a_shared_passage_is_left_once_and_its_documents_stay(stages):
     assert ids(stages[2]) == ids(stages[1])
     texts = {row.doc_id: row.text for row in stages[2]}
-    assert [texts[20_000 + seed] for seed in range(12)] == [sentences(seed, 30) for seed in range(12)]
+    assert texts[20_000] == f"{sentences(0, 30)}\n{PASSAGE}"
+    assert [texts[20_000 + seed] for seed in range(1, 12)] == [sentences(seed, 30) for seed in range(1, 12)]
     assert all(row.n_chars == len(row.text) for row in stages[2] if row.text is not None)
 
 
@@ -64,6 +67,13 @@ def test_one_of_each_group_of_copies_stays(stages):
     assert [ids(stages[3])[id_] for id_ in (ORIGINAL, COPY, NEAR_COPY, 30_003)] == [1, 0, 0, 1]
 
 
+def test_a_much_copied_document_reaches_the_mix_once(stages):
+    assert [ids(stages[1])[id_] for id_ in POPULAR_IDS] == [1] * len(POPULAR_IDS)
+    assert [(row.doc_id, row.text) for row in stages[3] if row.doc_id in POPULAR_IDS and row.text] == [
+        (POPULAR_IDS[0], POPULAR)
+    ]
+
+
 def test_the_mix_repeats_and_drops_documents_and_keeps_the_total(stages):
     before, after = (sum(len((row.text or "").split()) for row in rows) for rows in stages[3:5])
     longest = max(len((row.text or "").split()) for row in stages[3])
