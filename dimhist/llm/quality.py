@@ -37,7 +37,8 @@ class Training:
     """How the classifier is fitted."""
 
     max_examples: int = 20_000  # The bound on the labelled documents that are used; a seeded sample beyond it.
-    shard_examples: int = 2_000  # About so many are learned from by one task.
+    shard_examples: int = 2_000  # About so many are learned from by one task,
+    shard_bytes: int = 16 << 20  # or fewer, if their texts would hold more than so many bytes.
     feature_bits: int = 18
     epochs: int = 8
     alpha: float = 0.5  # The learning rate of a weight is alpha / (beta + the norm of its gradients).
@@ -68,10 +69,12 @@ def train_quality(
     usable = given.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     known = usable.join(texts.select("doc_id").distinct(), "doc_id", "semi")
     chosen = materialize(bounded_sample(known, ["doc_id"], training.max_examples, training.seed))
-    shards = max(1, ceil(chosen.count() / training.shard_examples))
+    examples = materialize(texts.join(F.broadcast(chosen), "doc_id"))
 
-    examples = texts.join(F.broadcast(chosen), "doc_id").distinct()
-    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).groupBy("shard")
+    # Hashing a handful of shard numbers would give some tasks several shards and others none.
+    shards = shard_count(examples, training)
+    numbered = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+    dealt = numbered.repartitionById(shards, "shard").distinct().groupBy("shard")
     learned = dealt.applyInArrow(lambda shard: _follow_the_leader(shard, training), "feature long, weight double")
     # Sums of decimals do not depend on the order of their terms.
     sums = learned.groupBy("feature").agg(F.expr("double(sum(cast(weight AS decimal(24, 12)))) AS total")).toArrow()
@@ -80,6 +83,13 @@ def train_quality(
     return weights
 
 
+def shard_count(examples: DataFrame, training: Training) -> int:
+    """The number of tasks that learn from ``doc_id, text`` examples. Repeated rows count once."""
+    sizes = examples.select("doc_id", F.xxhash64("text"), F.octet_length("text").alias("bytes")).distinct()
+    count, total = sizes.selectExpr("count(DISTINCT doc_id)", "nvl(sum(bytes), 0)").first()
+    return max(1, ceil(count / training.shard_examples), min(count, ceil(total / training.shard_bytes)))
+
+
 def quality_score(weights: np.ndarray, text_column: str = "text") -> Column:
     """The probability of label 1 for the whole text. Null scores as the empty text does."""
     bits = (len(weights) - _FIXED_FEATURES).bit_length() - 1
@@ -139,7 +149,7 @@ def _follow_the_leader(shard: pa.Table, training: Training) -> pa.Table:
     """The non-zero weights after online updates on one shard, in a seeded order."""
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     examples, labels = list(_sparse_rows(shard["text"], training.feature_bits)), shard["label"].to_numpy()
-    pull, squares = np.zeros((2, _FIXED_FEATURES + (1 << training.feature_bits)))
+    pull, norm = np.zeros((2, _FIXED_FEATURES + (1 << training.feature_bits)))
 
     def leader(pulls: np.ndarray, norms: np.ndarray) -> np.ndarray:
         beyond_l1 = pulls - np.clip(pulls, -training.l1, training.l1)
@@ -149,16 +159,17 @@ def _follow_the_leader(shard: pa.Table, training: Training) -> pa.Table:
     for _ in range(training.epochs):
         for row in random.permutation(len(examples)):
             features, values = examples[row]
-            norms = np.sqrt(squares[features])
-            weights = leader(pull[features], norms)
+            features = features.astype(np.intp)
+            pulls, norms = pull[features], norm[features]
+            weights = leader(pulls, norms)
             gradient = (_sigmoid((weights * values).sum()) - labels[row]) * values
-            squares[features] += gradient**2
-            pull[features] += gradient - (np.sqrt(squares[features]) - norms) / training.alpha * weights
+            norm[features] = grown = np.sqrt(norms**2 + gradient**2)
+            pull[features] = pulls + gradient - (grown - norms) / training.alpha * weights
 
-    weights = leader(pull, np.sqrt(squares))
+    weights = leader(pull, norm)
     features = np.flatnonzero(weights)
     return pa.table({"feature": features, "weight": weights[features]})
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(margins, -50, 50)))
+    return np.exp(-np.logaddexp(0, -margins))

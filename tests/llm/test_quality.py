@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from dimhist.llm import queries
-from dimhist.llm.quality import Training, keep_quality, quality_score, train_quality
+from dimhist.llm.quality import Training, keep_quality, quality_score, shard_count, train_quality
 from tests.llm.support import TEXTS, documents, words
 from tests.support import assert_rows, table
 
@@ -49,6 +49,12 @@ def test_averaged_shards_of_a_bounded_sample_still_classify(spark):
     assert [row.doc_id for row in keep_quality(unseen, averaged, 0.5).collect()] == [0]
 
 
+def test_long_texts_are_dealt_to_more_tasks(spark):
+    training = Training(shard_examples=10, shard_bytes=1000)
+    short, long, huge = (documents(spark, ["x" * length] * 20) for length in (10, 300, 5000))
+    assert [shard_count(docs, training) for docs in (short, long, long.union(long), huge)] == [2, 6, 6, 20]
+
+
 def test_whole_texts_are_scored_and_null_is_empty(spark, weights):
     texts = [None, "", " \n", prose("a", 2000) + " " + shouting("b", 200_000), prose("c"), prose("c")]
     null, empty, blank, mostly_junk, good, same = (
