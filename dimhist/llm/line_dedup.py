@@ -80,18 +80,20 @@ def apply_bitmaps(
     keys = {"doc_id": column(id_column).cast("long"), "text_hash": F.xxhash64(text_or_empty(text_column))}
     text = F.col("carried")[text_column]
     rows = attach(carrying(docs, **keys), bitmaps, list(keys), "left")
-    rows = rows.withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))
-    rows = rows.withColumn("bounds", F.expr("concat(array(0), nvl(flips, array()), array(size(lines)))"))
+    # Without a bitmap these three are null, so a text that keeps all its lines is never taken apart.
+    rows = rows.withColumn("lines", F.when(F.col("flips").isNotNull(), F.split(text, "\n")))
+    rows = rows.withColumn("bounds", F.expr("concat(array(0), flips, array(array_size(lines)))"))
     rows = rows.withColumn("kept", _kept_lines(F.col("lines"), F.col("bounds")))
-    outputs = {text_column: F.when(F.col("flips").isNull(), text).otherwise(F.array_join("kept", "\n"))}
+    outputs = {text_column: F.coalesce(F.array_join("kept", "\n"), text)}
     if counts:
-        outputs["n_lines"] = F.size("lines").cast("long")
-        outputs["n_dropped"] = outputs["n_lines"] - F.size("kept")
+        breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+        outputs["n_lines"] = F.coalesce(breaks, F.lit(0)).cast("long") + 1
+        outputs["n_dropped"] = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long")
     return unpacked(rows, outputs)
 
 
 def _kept_lines(lines: Column, bounds: Column) -> Column:
-    kept_runs = F.sequence(F.lit(0), F.size(bounds) - 2, F.lit(2))
+    kept_runs = F.sequence(F.lit(0), F.array_size(bounds) - 2, F.lit(2))
     return F.flatten(F.transform(kept_runs, lambda at: F.slice(lines, bounds[at] + 1, bounds[at + 1] - bounds[at])))
 
 

@@ -49,6 +49,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(apply_bitmaps(docs, keep_bitmaps(docs)), expected)
 
 
+def test_lines_are_counted_in_texts_that_lose_none(spark):
+    docs = documents(spark, [None, "", "\n", "é\r\n\nb\n", "b\n"])
+    expected = [(0, None, 1, 0), (1, "", 1, 0), (2, "\n", 2, 0), (3, "é\r\n\nb\n", 4, 0), (4, "", 2, 1)]
+    assert_rows(apply_bitmaps(docs, keep_bitmaps(docs), counts=True), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert apply_bitmaps(docs, keep_bitmaps(docs)).count() == 0
