@@ -1,6 +1,6 @@
 """Fitting a router on a bounded sample of unit vectors: neighbour graph, balanced parts, classifier."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -14,6 +14,7 @@ _SMOOTHING_STEPS = 40
 _REFINING_PASSES = 3
 _IMBALANCE = 1.05
 _TRAINING_STEPS = 60
+_LEVELLING_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ def fit_router(sample: np.ndarray, partitions: int, seed: int) -> Router:
     parts = balanced_parts(neighbours, partitions, seed)
     shares = np.zeros((len(points), partitions), np.float32)
     np.add.at(shares, (np.arange(len(points))[:, None], parts[neighbours]), 1 / neighbours.shape[1])
-    return _softmax_regression(points, shares)
+    return _levelled(_softmax_regression(points, shares), points)
 
 
 def neighbour_graph(points: np.ndarray) -> np.ndarray:
@@ -83,6 +84,28 @@ def balanced_parts(neighbours: np.ndarray, count: int, seed: int) -> np.ndarray:
     return parts
 
 
+def _levelled(router: Router, points: np.ndarray) -> Router:
+    """The router with its biases shifted so that it fills the partitions more evenly.
+
+    Rows go where the classifier puts them, and its mistakes favour some of the balanced parts over
+    others. Each step lowers the biases of the full ones; a step that does not help is halved instead.
+    """
+    scores, partitions = points @ router.weights, len(router.biases)
+
+    def filled(biases: np.ndarray) -> np.ndarray:
+        return np.bincount((scores + biases).argmax(axis=1), minlength=partitions)
+
+    biases, sizes = router.biases, filled(router.biases)
+    step = np.median(np.diff(np.sort(scores + biases, axis=1)[:, -2:]))
+    for _ in range(_LEVELLING_STEPS):
+        tried = biases - step * np.log((sizes + 1) / (sizes.mean() + 1))
+        if (tried_sizes := filled(tried)).var() < sizes.var():
+            biases, sizes = tried, tried_sizes
+        else:
+            step /= 2
+    return replace(router, biases=biases)
+
+
 def _softmax_regression(points: np.ndarray, shares: np.ndarray) -> Router:
     """Gradient descent with momentum on the cross-entropy, with standardised inputs."""
     mean = points.mean(axis=0)

@@ -3,9 +3,10 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 
 from dimhist.llm import queries
-from dimhist.llm.graph_partitions import balanced_parts, neighbour_graph
+from dimhist.llm.graph_partitions import balanced_parts, fit_router, neighbour_graph
 from dimhist.llm.learned_index import build_index, measure_recall, nearest
 from dimhist.llm.vectors import directions
 from tests.llm.support import VECTORS, brute_force_top, clustered_vectors, embeddings
@@ -42,6 +43,13 @@ def test_parts_are_balanced_and_cut_few_edges():
     assert (parts[neighbours] != parts[:, None]).mean() < 0.1
 
 
+def test_rows_beyond_the_sample_fill_the_partitions_evenly():
+    vectors = np.random.default_rng(0).standard_normal((20_000, 48))
+    router = fit_router(vectors[:4000], 40, seed=0)
+    sizes = np.bincount(router.logits(pa.array(vectors[4000:].tolist())).argmax(axis=1), minlength=40)
+    assert sizes.max() < 2 * sizes.min()
+
+
 def test_odd_rows_ties_and_fewer_rows_than_asked_for(spark, as_if_large):
     usable = {0: [1.0, 0.0], 1: [0.3, 0.1], 2: [0.3, 0.1], 3: [-5.0, 2.0], 4: [0.0, 9.0]}
     odd = [(5, None), (6, [0.0, 0.0]), (7, [nan, 1.0]), (8, [1.0, -inf]), (9, [None, 1.0]), (10, [])]
