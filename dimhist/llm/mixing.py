@@ -66,8 +66,11 @@ def apportion(sizes: Mapping[str | None, int], recipe: Recipe) -> tuple[int, lis
 
     fine_enough = sum(targets) // (_BLOCKS_PER_SOURCE * max(1, len(sources)))
     block_tokens = recipe.block_tokens or max(1, min(_LARGEST_BLOCK, fine_enough))
-    blocks, caps = round(sum(targets) / block_tokens), [ceil(Fraction(tokens, block_tokens)) for tokens in available]
-    houses = [sainte_lague(blocks * (shard + 1) // recipe.shards, targets, caps) for shard in range(recipe.shards)]
+    caps = [ceil(Fraction(tokens, block_tokens)) for tokens in available]
+    # A source that is used up claims its short last block in full, or rounding could leave a small one out.
+    votes = [target if target < tokens else cap * block_tokens for target, tokens, cap in zip(targets, available, caps)]
+    blocks = round(sum(votes) / block_tokens)
+    houses = [sainte_lague(blocks * (shard + 1) // recipe.shards, votes, caps) for shard in range(recipe.shards)]
     rows = zip(sources, targets, zip(*houses))
     return block_tokens, [SourceQuota(source, sizes[source], target, held) for source, target, held in rows]
 

@@ -30,6 +30,15 @@ def test_the_excess_over_a_cap_is_shared_again_until_none_is_left():
     assert capped_shares(Fraction(100), [5, 2, 1, 0], [9, 30, 300, 50]) == [9, 30, 61, 0]
 
 
+@given(st.lists(st.integers(1, 20_000), min_size=1, max_size=12))
+def test_a_source_that_is_used_up_gives_all_it_has_even_if_that_is_less_than_a_block(small_sizes):
+    sizes = {"x": 10**9, "y": 3 * 10**8} | {str(at): size for at, size in enumerate(small_sizes)}
+    block, quotas = apportion(sizes, Recipe((5, 2, 1)))
+    for quota in quotas:
+        taken = min(block * quota.blocks_through_shard[-1], 3 * quota.size)
+        assert abs(taken - quota.target) <= (block if quota.source in ("x", "y") else 0)
+
+
 def test_shards_get_their_quotas_of_whole_blocks(spark, as_if_large):
     rows = [(id_, "w " * (5 + id_ % 37), "abbccccccc"[id_ % 10]) for id_ in range(300)]
     recipe = Recipe({"a": 1, "b": 2, "c": 1}, shards=4, block_tokens=16)
