@@ -6,8 +6,8 @@ after shard, so every shard has an integer quota of each source and nearly the m
 source gives as many blocks as its quotas add up to, and a seeded permutation selects those of each
 shard. No document is repeated before all others of its source have been used.
 
-Tokens are words between ASCII white space. Only one row per source is collected, only ids and sizes
-are shuffled, and a source of any size is spread over all tasks.
+Tokens are words between ASCII white space. Only one row per source is collected, a plan shuffles only
+ids and sizes, and a source of any size is spread over all tasks.
 """
 
 import random
@@ -27,6 +27,7 @@ from dimhist.sources.scratch import materialize
 
 _LARGEST_BLOCK = 2048
 _BLOCKS_PER_SOURCE = 1000
+_PLANNED = ["source_size", "target", "taken", "spans"]
 
 
 @dataclass(frozen=True)
@@ -87,21 +88,67 @@ def plan_mix(
 
     ``taken`` counts the row's tokens in the mix, repeats included; a source's come within about a
     block of its ``target``. Each span says which ``tokens``, from the row's token ``start``, go to
-    which ``block`` of the source and which ``shard``. A null or blank text has size 0 and is not
-    taken. Null is a source and an id like any other. Repeated rows are documents of their own, other
-    columns are ignored, and an empty table gives no rows. The result does not depend on partitioning.
+    which ``place`` in which ``block`` of the source, and to which ``shard``.
+
+    A null or blank text has size 0 and is not taken. Null is a source and an id like any other.
+    Repeated rows are documents of their own, other columns are ignored, and an empty table gives no
+    rows. The result does not depend on partitioning.
+    """
+    sized = _sized(docs, id_column, text_column, source_column)
+    return _planned(sized.drop("text"), recipe).select("doc_id", "size", "source", *_PLANNED)
+
+
+def mixed_blocks(
+    docs: DataFrame,
+    recipe: Recipe,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+) -> DataFrame:
+    """The blocks that ``plan_mix`` describes, one per row: ``shard``, ``source``, ``block``, ``tokens``, ``pieces``.
+
+    The pieces are in order, each with its ``doc_id``, its ``start`` in that document and its ``text``,
+    in which every token keeps the white space after it. Only the last block of a source that is used
+    up can be short. Odd rows are treated as in ``plan_mix``.
+    """
+    taken = _planned(_sized(docs, id_column, text_column, source_column), recipe).where("taken > 0")
+    worded = taken.withColumn("words", F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0))
+    spans = worded.selectExpr("doc_id", "source", "words", "inline(spans)")
+    piece = "struct(doc_id, start, array_join(slice(words, int(start) + 1, int(tokens)), '') AS text) AS piece"
+    blocks = spans.selectExpr("shard", "source", "block", "place", "tokens", piece).groupBy("shard", "source", "block")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "piece")))
+    return blocks.agg(F.sum("tokens").alias("tokens"), in_order["piece"].alias("pieces"))
+
+
+def mixed_documents(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
+    """The rows of ``docs``, each as often as the plan takes it, to the nearest whole text.
+
+    Only one document of a source is planned in part. Rows that share an id share their mean.
     """
-    size = F.regexp_count(text_or_empty(text_column), F.lit(WORD)).cast("long")
-    narrow = docs.select(column(id_column).cast("long"), column(source_column).cast("string"), size)
-    sized = materialize(narrow.toDF("doc_id", "source", "size"))
+    wanted = plan.groupBy("doc_id").agg(F.expr("int(round(try_divide(sum(taken), sum(size)))) AS copies"))
+    rows = carrying(docs, doc_id=column(id_column).cast("long"))
+    chosen = attach(rows, materialize(wanted.where("copies > 0")), ["doc_id"])
+    return unpacked(chosen.withColumn("copy", F.expr("explode(sequence(1, copies))")))
+
+
+def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    own = docs.select(column(id_column).cast("long"), column(source_column).cast("string"), text_or_empty(text_column))
+    return own.toDF("doc_id", "source", "text").withColumn("size", F.regexp_count("text", F.lit(WORD)).cast("long"))
+
+
+def _planned(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Rows of ``doc_id``, ``source``, ``size`` and perhaps ``text``, with their part in the mix."""
+    sized = materialize(sized)
     sizes = dict(sized.groupBy("source").sum("size").limit(recipe.max_sources + 1).collect())
     if len(sizes) > recipe.max_sources:
         raise ValueError(f"there are more than max_sources={recipe.max_sources} sources")
     block, quotas = apportion(sizes, recipe)
 
-    rows = attach(sized, docs.sparkSession.createDataFrame(_quota_table(quotas, recipe.seed)), ["source"])
+    rows = attach(sized, sized.sparkSession.createDataFrame(_quota_table(quotas, recipe.seed)), ["source"])
     rows = rows.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "doc_id", "size"))
-    rows = total_before(rows, "number", "draw", ["doc_id", "size"], F.col("size"), "offset")
+    ties = [name for name in ("doc_id", "size", "text") if name in sized.columns]
+    rows = total_before(rows, "number", "draw", ties, F.col("size"), "offset")
 
     # The stretch of the source's stream that the row fills in each epoch, as far as the mix takes it.
     stretches = f"""filter(
@@ -112,22 +159,12 @@ def plan_mix(
         transform(sequence(stretch.low DIV {block}, (stretch.high - 1) DIV {block}), block -> struct(
             size(filter(through_shard, held -> held <= (block * stride + shift) % quota)) AS shard,
             block AS block,
+            greatest(stretch.low - block * {block}, 0) AS place,
             greatest(block * {block}, stretch.low) - stretch.low AS start,
             least((block + 1) * {block}, stretch.high) - greatest(block * {block}, stretch.low) AS tokens))))"""
     taken = "aggregate(stretches, 0L, (total, stretch) -> total + stretch.high - stretch.low)"
-    described = ["doc_id", "size", "source", "source_size", "target"]
-    return rows.withColumn("stretches", F.expr(stretches)).selectExpr(*described, f"{taken} taken", f"{spans} spans")
-
-
-def mixed_documents(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, each as often as the plan takes it, to the nearest whole text.
-
-    Only one document of a source is planned in part. Rows that share an id share their mean.
-    """
-    wanted = plan.groupBy("doc_id").agg(F.expr("int(round(try_divide(sum(taken), sum(size)))) AS copies"))
-    rows = carrying(docs, doc_id=column(id_column).cast("long"))
-    chosen = attach(rows, materialize(wanted.where("copies > 0")), ["doc_id"])
-    return unpacked(chosen.withColumn("copy", F.expr("explode(sequence(1, copies))")))
+    rows = rows.withColumn("stretches", F.expr(stretches))
+    return rows.withColumns({"taken": F.expr(taken), "spans": F.expr(spans)}).select(*sized.columns, *_PLANNED)
 
 
 def _quota_table(quotas: Sequence[SourceQuota], seed: int) -> pa.Table:

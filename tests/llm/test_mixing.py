@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from dimhist.llm import queries
 from dimhist.llm.apportionment import capped_shares, sainte_lague
-from dimhist.llm.mixing import Recipe, apportion, mixed_documents, plan_mix
-from tests.llm.support import TEXTS
+from dimhist.llm.mixing import Recipe, apportion, mixed_blocks, mixed_documents, plan_mix
+from tests.llm.support import TEXTS, words
 from tests.support import assert_rows, table
 
 SOURCED = f"{TEXTS}, source string"
@@ -60,6 +60,34 @@ def test_shards_get_their_quotas_of_whole_blocks(spark, as_if_large):
         assert abs(16 * len(given_to) - quota.target) <= 16
 
 
+def test_blocks_hold_the_planned_tokens_and_join_up_to_the_texts(spark, as_if_large):
+    texts = {id_: " \n"[id_ % 2].join(words(id_, 5 + id_ % 37)) for id_ in range(120)}
+    docs = table(spark, SOURCED, [(id_, text, "abbccccccc"[id_ % 10]) for id_, text in texts.items()])
+    recipe = Recipe({"a": 1, "b": 2, "c": 1}, shards=4, block_tokens=16)
+    plan, blocks = plan_mix(docs, recipe).collect(), mixed_blocks(docs, recipe).sort("source", "block").collect()
+    pieces = [(block, piece) for block in blocks for piece in block.pieces]
+    assert {block.tokens for block in blocks} == {16}
+    assert_rows(
+        [(piece.doc_id, block.shard, block.block, piece.start, len(piece.text.split())) for block, piece in pieces],
+        [(row.doc_id, span.shard, span.block, span.start, span.tokens) for row in plan for span in row.spans],
+    )
+    so_far = ""
+    for _, piece in pieces:
+        so_far = so_far + piece.text if piece.start else piece.text
+        assert texts[piece.doc_id].startswith(so_far)
+
+
+def test_blocks_of_odd_rows(spark):
+    long = "w\t" * 300_000
+    rows = [(1, None, "a"), (2, " \n", ""), (None, " x\vy", "a"), (4, "q", None), (4, "p", None), (5, long, "é")]
+    docs = table(spark, f"{SOURCED}, size string, words int", [(*row, "mine", None) for row in rows])
+    streams = {}
+    for block in mixed_blocks(docs, Recipe((1,), share=3, block_tokens=64)).sort("block").collect():
+        streams.setdefault(block.source, []).extend(piece.text for piece in block.pieces)
+    assert "".join(streams.pop("é")) == long * 3
+    assert streams == {"a": ["x\vy"] * 3, None: ["p", "q"] * 3}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "w\t" * 300_000
     rows = [(1, None, "a"), (2, " \n", ""), (None, "x y z", "a"), (4, "p", None), (4, "p", None), (5, long, "é")]
@@ -73,6 +101,7 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = table(spark, SOURCED, [])
     assert mixed_documents(docs, plan_mix(docs, Recipe((1,)))).count() == 0
+    assert mixed_blocks(docs, Recipe((1,))).count() == 0
 
 
 def test_too_many_sources_are_refused(spark):
