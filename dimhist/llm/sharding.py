@@ -76,5 +76,11 @@ def assign_shards(rows: DataFrame, tree: Sequence[Shard], *, key_column: str = "
 def write_shards(
     rows: DataFrame, tree: Sequence[Shard], path: str, *, key_column: str = "doc_id", seed: int = 0
 ) -> None:
-    """Write the rows as Parquet into the new folder ``path``, with a folder ``shard=N`` for each shard."""
-    assign_shards(rows, tree, key_column=key_column, seed=seed).write.partitionBy("shard").parquet(path)
+    """Write the rows as Parquet into the new folder ``path``, with a folder ``shard=N`` for each shard.
+
+    A shard's files, read in the order of their names, hold its rows in the order of their slots. Each
+    task writes one run of slots, so there are fewer files than tasks and shards together.
+    """
+    placed = assign_shards(rows, tree, key_column=key_column, seed=seed)
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,16 @@ def test_written_shards_read_back(spark, tmp_path):
     assert_rows(spark.read.parquet(str(path)).select(*docs.columns, "shard", "slot"), assign_shards(docs, even_tree(2)))
 
 
+def test_shards_are_written_as_few_files_in_the_order_of_their_slots(spark, as_if_large, tmp_path):
+    path, tasks = tmp_path / "shards", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_shards(spark.range(3000).selectExpr("IF(id % 2 = 0, id, NULL) AS doc_id"), even_tree(8), str(path))
+    shards = [sorted(folder.glob("*.parquet")) for folder in path.glob("shard=*")]
+    assert len(shards) == 8 < sum(map(len, shards)) < 8 + tasks
+    for files in shards:
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert slots == list(range(len(slots)))
+
+
 def test_the_job_describes_and_places_every_document(spark, medium_dir):
     texts = {row.doc_id: row.text.encode() for row in queries.read(spark, medium_dir, "documents").collect()}
     rows = queries.shard_assignments(spark, medium_dir).collect()
