@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
@@ -19,11 +19,22 @@ BROADCAST_BYTES = "spark.dimhist.llm.broadcastBytes"
 # A word, as a regular expression: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 _RANGES_PER_TASK = 8
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python 2 MB at a time, unless it was given a size of its own.
+
+    The operators work on less than that at once. Spark's batches of up to 64 MB only take memory,
+    in the Python worker and outside the executor's heap. No result depends on the size.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
+
+
 def column(name: str) -> Column:
     """The column of that very name, even if it holds dots."""
     return F.col(quoted(name))

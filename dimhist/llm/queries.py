@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhist.llm.frames import text_or_empty
+from dimhist.llm.frames import text_or_empty, use_small_arrow_batches
 from dimhist.llm.learned_index import build_index, nearest
 from dimhist.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from dimhist.llm.minhash import Similarity
@@ -117,6 +117,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boilerplate_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of lines and of boilerplate lines, with a digest of the text without them."""
+    use_small_arrow_batches(spark)
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs, BOILERPLATE_DOCUMENTS, keep_first=False), counts=True)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty("text"), 256).alias("kept_sha256"))
