@@ -6,6 +6,7 @@ Each stage takes all that the one before it kept. All but the last return the co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhist.llm.frames import use_small_arrow_batches
 from dimhist.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from dimhist.llm.minhash import Similarity
 from dimhist.llm.mixing import mixed_documents, plan_mix
@@ -18,6 +19,7 @@ from dimhist.sources.scratch import new_folder, tidying_up
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
+    use_small_arrow_batches(spark)
     return keep_quality(docs, quality_weights(spark, docs, sf_dir), QUALITY_THRESHOLD)
 
 
@@ -26,12 +28,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Dropping that occurrence too would erase a much-copied document from the corpus altogether.
     """
+    use_small_arrow_batches(spark)
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs, BOILERPLATE_DOCUMENTS, keep_first=True))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
+    use_small_arrow_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
@@ -42,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with their number and a digest of the text that they decode to."""
+    use_small_arrow_batches(spark)
     coded = round_trip(docs, load_model())
     return coded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 

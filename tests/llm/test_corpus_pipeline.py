@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from dimhist.llm.frames import use_small_arrow_batches
 from dimhist.llm.queries import SCHEMAS, read
 from dimhist.sources.scratch import materialize
 from tests.llm.support import words
-from tests.support import table
+from tests.support import settings, table
 
 ORIGINAL, COPY, NEAR_COPY, JUNK = range(10_000, 10_004)
 
@@ -86,6 +87,16 @@ def test_every_row_of_the_mix_is_encoded(stages):
     assert all(row.n_tokens == len(row.ids) > 0 for row in stages[5])
 
 
+def test_arrow_batches_are_made_small_unless_the_session_has_a_size_of_its_own(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {name: "8m"}):
+        use_small_arrow_batches(spark)
+        assert spark.conf.get(name) == "8m"
+        spark.conf.unset(name)
+        use_small_arrow_batches(spark)
+        assert spark.conf.get(name) == "2m"
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     for name in ("documents", "labels"):
         table(spark, SCHEMAS[name], []).write.parquet(str(tmp_path / f"{name}.parquet"))
