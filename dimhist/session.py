@@ -1,7 +1,7 @@
 """Spark sessions set up for dimension jobs.
 
-The library works in any session, whatever its time zone, and changes none of its settings. These
-builders serve the command line and runs on one machine.
+These jobs work in any session, whatever its time zone, and change none of its settings. The
+builders here serve the command line and runs on one machine.
 """
 
 from pyspark.sql import SparkSession
