@@ -9,13 +9,17 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimhist.functions.columns import joined_labels, pack, quoted
+from dimhist.functions.columns import fingerprint, joined_labels, pack, quoted
 from dimhist.functions.dates import parse_run_date
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.joins import split_by_repeated_key
+from dimhist.operators.sizing import deal, split_hot, tasks_for
 from dimhist.operators.staging import dated
 from dimhist.sources.scratch import materialize
 
+# Buckets reach their tasks by hash, so it takes many per task to come out even.
+_BUCKETS_PER_TASK = 256
+
 
 def run_dates(feed: DataFrame, column: str) -> DataFrame:
     """Each run date text with its ``n_rows`` and, if readable, ``snapshot_date`` and ``load_order``."""
@@ -62,24 +66,38 @@ def duplicates(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def key_candidates(feed: DataFrame, base: Sequence[str], extras: Sequence[str], within: str) -> DataFrame:
     """How many distinct rows ``base`` plus each subset of ``extras`` would merge, if it were the key.
 
-    Rows clash only if they also agree in the column ``within``, which tells snapshots apart.
+    Rows clash only if they also agree in the column ``within``, which tells snapshots apart. Every
+    group lies within one of the shortest key, so one shuffle by that key serves all candidates.
     """
     coarsest = [within, *base]
     subsets = [chosen for size in range(len(extras) + 1) for chosen in combinations(extras, size)]
-    names = F.lit([",".join([*base, *chosen]) for chosen in subsets])
-    name = F.concat_ws(",", F.lit(",".join(base)), *(F.when(F.grouping(extra) == 0, extra) for extra in extras))
-
-    # Most rows are alone even under the shortest key, and so make one group of every candidate.
-    shared, alone = split_by_repeated_key(feed, coarsest)
-    singles = alone.agg(F.expr("count(*) AS _groups")).select(F.explode(names).alias("candidate"), "_groups")
-    sizes = (
-        shared.distinct()
-        .groupingSets([[*coarsest, *chosen] for chosen in subsets], *coarsest, *extras)
-        .agg(name.alias("candidate"), F.expr("count(*) AS _size"))
-        .selectExpr("candidate", "1L AS _groups", "_size")
-    )
+    candidates = {",".join([*base, *chosen]): chosen for chosen in subsets}
+    each_candidate = F.explode(F.lit(list(candidates))).alias("candidate")
+    chosen_extras = [
+        F.when(F.col("candidate").isin([name for name in candidates if extra in candidates[name]]), F.col(extra))
+        for extra in extras
+    ]
+
+    def sizes(rows: DataFrame) -> DataFrame:
+        # Most rows are alone even under the shortest key. They are only counted, as one group each.
+        content = (F.when(~F.col("_alone"), F.col(quoted(name))).alias(name) for name in feed.columns)
+        distinct = rows.groupBy("_bucket", "_alone", *content).agg(F.expr("count(*) AS _rows"))
+        return (
+            distinct.select("*", each_candidate)
+            .groupBy("_bucket", "_alone", "candidate", *coarsest, *chosen_extras)
+            .agg(F.expr("max(IF(_alone, _rows, 1)) AS _groups"), F.expr("count(*) AS _size"))
+            .select("candidate", "_groups", "_size")
+        )
+
+    tasks = tasks_for(feed)
+    bucket = F.pmod(fingerprint(coarsest), F.lit(_BUCKETS_PER_TASK * (tasks or 1)))
+    ordinary, hot = split_hot(feed.withColumn("_bucket", bucket), coarsest, tasks)
+    alone = F.count("*").over(Window.partitionBy(fingerprint(coarsest), "_bucket", *coarsest)) == 1
+    no_groups = feed.sparkSession.range(1).select(each_candidate, F.expr("0L AS _groups"), F.expr("0L AS _size"))
     return (
-        sizes.unionByName(singles.withColumn("_size", F.expr("least(_groups, 1)")))
+        sizes(deal(ordinary, ["_bucket"], tasks).withColumn("_alone", alone))
+        .union(sizes(hot.withColumn("_alone", F.lit(False))))
+        .union(no_groups)
         .groupBy("candidate")
         .agg(
             F.expr("sum(_groups) AS n_groups"),

@@ -67,3 +67,10 @@ def test_matching_finds_the_same_pairs_in_small_tasks_without_a_shuffle_per_bloc
     with plans_run(spark) as plans:
         assert_rows(estimates.member_match_model(spark, odd_dir).drop("probability"), expected)
     assert "_anchor" in {keys for keys, _ in shuffles(plans)}
+
+
+def test_key_candidates_are_counted_in_small_tasks_without_a_join(spark, odd_dir, small_tasks):
+    with plans_run(spark) as plans:
+        assert_matches_sql(quality.natural_key_candidates(spark, odd_dir), odd_dir, quality_sql.KEY_CLASHES)
+    assert sized_shuffles(spark, plans) == {"_bucket"}
+    assert not any("Join" in plan for plan in plans)
