@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhist.functions.columns import pack
 from dimhist.functions.numbers import to_integer
 from dimhist.operators.dedupe import dedupe
 from dimhist.operators.history import build_dimension
 from dimhist.operators.identity import identity_chains
-from dimhist.operators.joins import join_on
 from dimhist.operators.presence import Snapshots
+from dimhist.operators.sizing import deal, tasks_for
 from dimhist.operators.staging import dated
 from dimhist.operators.summaries import most_frequent
 from dimhist.plans.staff import MEMBER
@@ -41,10 +42,13 @@ def person_dimension_build(spark: SparkSession, data_dir: str, *, warehouse: War
     """
     feed, changing = read(spark, data_dir, "employees"), ["last_name", "home_organization"]
     staff = LoadSpec.from_file(STAFF_SPEC).dimension
-    chains = identity_chains(Snapshots.of(feed, "run_date"), MEMBER, changing).select("node.*", "root")
-    posts = dedupe(dated(feed, "run_date"), [*MEMBER, "snapshot_date"])
-    person = {f"person_{name}": F.coalesce(F.col("root")[name], name) for name in MEMBER}
-    rows = join_on(posts, chains, MEMBER, "left").withColumns(person | {"pay_rate": to_integer(F.col("pay_rate"))})
+    chains = identity_chains(Snapshots.of(feed, "run_date"), MEMBER, changing).where("node != root").drop("size")
+    # As one struct, the key matches null with null, and the join can use the partitions of the deduplication.
+    nodes = dated(feed, "run_date").withColumn("node", pack(MEMBER)).drop(*MEMBER)
+    posts = dedupe(nodes, ["node", "snapshot_date"], deal_by=["node"]).join(chains, "node", "left")
+    person = {f"person_{name}": F.coalesce("root", "node")[name] for name in MEMBER}
+    rows = posts.select("node.*", "*").withColumns(person | {"pay_rate": to_integer(F.col("pay_rate"))})
+    rows = deal(rows.drop("node", "root"), list(person), tasks_for(feed))
     type2, type1 = ([field.target for field in fields] for fields in (staff.type2, staff.type1))
     spec = DimensionSpec.of(list(person), type2=[*changing, *type2], type1=type1, rank_by=changing)
     return results(spark, warehouse).write("person_dim", build_dimension(rows, spec, "snapshot_date"))

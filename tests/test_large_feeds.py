@@ -74,3 +74,9 @@ def test_key_candidates_are_counted_in_small_tasks_without_a_join(spark, odd_dir
         assert_matches_sql(quality.natural_key_candidates(spark, odd_dir), odd_dir, quality_sql.KEY_CLASHES)
     assert sized_shuffles(spark, plans) == {"_bucket"}
     assert not any("Join" in plan for plan in plans)
+
+
+def test_persons_take_one_shuffle_by_member_and_one_by_person(spark, odd_dir, small_tasks):
+    with plans_run(spark) as plans:
+        assert_matches_sql(derived.person_dimension_build(spark, odd_dir), odd_dir, derived_sql.PERSON_HISTORY)
+    assert sized_shuffles(spark, plans) == {"node", "person_last_name, person_first_name, person_home_organization"}
