@@ -187,6 +187,6 @@ def _fillers() -> dict[str, Column]:
 
 def _typed_feed(feed: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One row per member and readable date. Rows are ranked as text, before their pay is converted."""
-    filtered = dedupe(dated(feed, "run_date"), [*MEMBER, "snapshot_date"])
+    filtered = dedupe(dated(feed, "run_date"), [*MEMBER, "snapshot_date"], deal_by=MEMBER)
     layout = [*(field.source for field in spec.mapped), "snapshot_date"]
     return migrate(filtered, layout, _FEED_TYPES, _fillers())

@@ -80,3 +80,10 @@ def test_persons_take_one_shuffle_by_member_and_one_by_person(spark, odd_dir, sm
     with plans_run(spark) as plans:
         assert_matches_sql(derived.person_dimension_build(spark, odd_dir), odd_dir, derived_sql.PERSON_HISTORY)
     assert sized_shuffles(spark, plans) == {"node", "person_last_name, person_first_name, person_home_organization"}
+
+
+def test_the_history_behind_an_expiry_is_deduplicated_in_small_tasks(spark, odd_dir, small_tasks):
+    with plans_run(spark) as plans:
+        statuses = Counter(row.status for row in loads.backup_expiry(spark, odd_dir).collect())
+    assert (statuses["live"], statuses["kept"]) == (1, 3)
+    assert "last_name, first_name, home_organization" in sized_shuffles(spark, plans)
