@@ -31,6 +31,9 @@ from dimhist.streaming.feeds import FeedDedupe
 STAFF_SPEC = SPECS / "employees.json"
 FIRST_RUN = "7/15/2014"
 
+# What tells the rows of the raw feed apart, as stored text.
+_DELIVERED = [*MEMBER, "run_date"]
+
 # The columns of the migrated feed and dimension, in order.
 _MIGRATED = [
     "first_name",
@@ -58,7 +61,7 @@ _DIMENSION_TYPES = _FEED_TYPES | {"begin_date": _eastern_time, "end_date": _east
 
 def employee_feed_dedupe(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the feed with one row per member and run date text, as ``employees_filtered``."""
-    filtered = dedupe(read(spark, data_dir, "employees"), [*MEMBER, "run_date"])
+    filtered = dedupe(read(spark, data_dir, "employees"), _DELIVERED, deal_by=_DELIVERED)
     return results(spark, warehouse).write("employees_filtered", filtered, replace=True)
 
 

@@ -87,3 +87,9 @@ def test_the_history_behind_an_expiry_is_deduplicated_in_small_tasks(spark, odd_
         statuses = Counter(row.status for row in loads.backup_expiry(spark, odd_dir).collect())
     assert (statuses["live"], statuses["kept"]) == (1, 3)
     assert "last_name, first_name, home_organization" in sized_shuffles(spark, plans)
+
+
+def test_the_feed_is_deduplicated_in_small_tasks(spark, odd_dir, small_tasks):
+    with plans_run(spark) as plans:
+        assert_matches_sql(loads.employee_feed_dedupe(spark, odd_dir), odd_dir, loads_sql.FILTERED_FEED)
+    assert sized_shuffles(spark, plans) == {"last_name, first_name, home_organization, run_date"}
