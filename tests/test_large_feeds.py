@@ -93,3 +93,12 @@ def test_the_feed_is_deduplicated_in_small_tasks(spark, odd_dir, small_tasks):
     with plans_run(spark) as plans:
         assert_matches_sql(loads.employee_feed_dedupe(spark, odd_dir), odd_dir, loads_sql.FILTERED_FEED)
     assert sized_shuffles(spark, plans) == {"last_name, first_name, home_organization, run_date"}
+
+
+def test_the_feed_is_migrated_in_small_tasks(spark, odd_dir, request):
+    fillers = "double_test", "decimal_test"
+    expected = loads.employee_feed_migrate(spark, odd_dir).drop(*fillers).collect()
+    request.getfixturevalue("small_tasks")
+    with plans_run(spark) as plans:
+        assert_rows(loads.employee_feed_migrate(spark, odd_dir).drop(*fillers), expected)
+    assert sized_shuffles(spark, plans) == {"last_name, first_name, home_organization, run_date"}
