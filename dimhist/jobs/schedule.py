@@ -13,7 +13,7 @@ from dimhist.errors import LoadRefusedError
 from dimhist.functions.dates import to_run_date
 from dimhist.jobs.load import live_table, load_and_publish, read_snapshot
 from dimhist.layout import open_rows
-from dimhist.operators.joins import join_on
+from dimhist.operators.reconcile import row_counts
 from dimhist.operators.staging import member_of
 from dimhist.sources.catalog import Warehouse
 from dimhist.spec import LoadSpec
@@ -43,7 +43,7 @@ def scheduled_load(
 
         after = live.read()
         before = live.database.read(live.backup_name(day)) if loaded else after
-        staged = read_snapshot(warehouse, spec, day).select(*member_of(spec.dimension, after.schema)).distinct()
+        staged = read_snapshot(warehouse, spec, day).select(*member_of(spec.dimension, after.schema))
         counts = _counts(staged, before, after, loaded)
         entry = Row(*ledger.columns)(runs + 1, day, "loaded" if loaded else "refused", *counts)
         added = spark.range(1).select(*map(F.lit, entry))
@@ -62,10 +62,11 @@ def read_ledger(warehouse: Warehouse, spec: LoadSpec) -> DataFrame:
 
 def _counts(staged: DataFrame, before: DataFrame, after: DataFrame, loaded: bool) -> Row:
     """The ledger's four counts, as the sums of what each row of the three tables adds to them."""
-    known = open_rows(before).select(*staged.columns, F.lit(True).alias("_known")).distinct()
-    members = join_on(staged, known, staged.columns, "left")
+    # A refused run adds no member, so it need not look any up.
+    known = open_rows(before if loaded else before.limit(0)).select(*staged.columns)
+    members = row_counts(staged=staged, known=known).where("n_staged > 0")
     parts = [
-        members.selectExpr("1 AS n_staged", f"int({loaded} AND _known IS NULL) AS n_new"),
+        members.selectExpr("1 AS n_staged", f"int({loaded} AND n_known = 0) AS n_new"),
         after.selectExpr("int(end_date IS NOT NULL) AS n_closed", "1 AS n_rows"),
         before.selectExpr("-int(end_date IS NOT NULL) AS n_closed"),
     ]

@@ -102,3 +102,15 @@ def test_the_feed_is_migrated_in_small_tasks(spark, odd_dir, request):
     with plans_run(spark) as plans:
         assert_rows(loads.employee_feed_migrate(spark, odd_dir).drop(*fillers), expected)
     assert sized_shuffles(spark, plans) == {"last_name, first_name, home_organization, run_date"}
+
+
+def test_a_refused_run_is_counted_without_joining_the_dimension(spark, tmp_path):
+    root, spec_path = str(tmp_path / "root"), tmp_path / "spec.json"
+    spec_path.write_text(json.dumps(DOCUMENT))
+    with Warehouse.opened(spark, root) as warehouse:
+        deliver(warehouse, FEED)
+        first_load(warehouse, LoadSpec.from_file(spec_path), "2/1/2024")
+    with plans_run(spark) as plans:
+        entry = scheduled_load(spark, root, "2/1/2024", spec_path)
+    assert entry[2:] == ("refused", 1, 0, 0, 1)
+    assert not any("Join" in plan for plan in plans)
