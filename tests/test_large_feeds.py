@@ -114,3 +114,9 @@ def test_a_refused_run_is_counted_without_joining_the_dimension(spark, tmp_path)
         entry = scheduled_load(spark, root, "2/1/2024", spec_path)
     assert entry[2:] == ("refused", 1, 0, 0, 1)
     assert not any("Join" in plan for plan in plans)
+
+
+def test_snapshot_differences_are_counted_in_small_tasks(spark, odd_dir, small_tasks):
+    with plans_run(spark) as plans:
+        assert_matches_sql(movement.snapshot_diff_counted(spark, odd_dir), odd_dir, movement_sql.SNAPSHOT_DIFFERENCES)
+    assert len(sized_shuffles(spark, plans)) == 1
