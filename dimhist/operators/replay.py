@@ -17,6 +17,7 @@ from dimhist.layout import closed_rows
 from dimhist.operators.joins import join_on
 from dimhist.operators.merge import action, effects, pair
 from dimhist.operators.numbering import assign_keys, fill_keys, highest_key
+from dimhist.operators.sizing import deal, tasks_for
 from dimhist.operators.staging import snapshot_date, stage, verify_deduplicated
 from dimhist.sources.scratch import materialize
 from dimhist.spec import DimensionSpec
@@ -118,7 +119,7 @@ def _revisions(feed: DataFrame, spec: DimensionSpec, like: StructType, column: s
     """
     dated = feed.withColumn("_since", snapshot_date(feed, column)).where("_since IS NOT NULL")
     records = stage(dated, spec, like, per=["_since"]).select(*spec.keys, "_since", pack(spec.attributes).alias("_now"))
-    records = records.withColumn("_hash", F.xxhash64(*spec.keys))
+    records = deal(records, spec.keys, tasks_for(feed)).withColumn("_hash", F.xxhash64(*spec.keys))
     member = Window.partitionBy("_hash", *spec.keys).orderBy("_since")
     earlier = member.rowsBetween(Window.unboundedPreceding, -1)
     before = F.lag("_now").over(member)

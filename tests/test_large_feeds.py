@@ -120,3 +120,15 @@ def test_snapshot_differences_are_counted_in_small_tasks(spark, odd_dir, small_t
     with plans_run(spark) as plans:
         assert_matches_sql(movement.snapshot_diff_counted(spark, odd_dir), odd_dir, movement_sql.SNAPSHOT_DIFFERENCES)
     assert len(sized_shuffles(spark, plans)) == 1
+
+
+def test_the_history_is_replayed_in_small_tasks_from_a_feed_stored_by_member(spark, odd_dir, warehouse):
+    # The replay reads the deduplicated feed, which is much smaller than the raw one.
+    versions = len(sql_rows(odd_dir, loads_sql.STAFF_HISTORY))
+    with settings(spark, HOT_GROUPS | {TASK_ROWS: str(versions // 20)}), plans_run(spark) as plans:
+        history = loads.employee_history_build(spark, odd_dir, warehouse=warehouse)
+    assert_matches_sql(history, odd_dir, loads_sql.STAFF_HISTORY)
+    assert "first_name, last_name, home_organization" in sized_shuffles(spark, plans)
+    typed = warehouse.database("landing").read("employees_typed")
+    places = set(typed.selectExpr("first_name", "last_name", "home_organization", "input_file_name()").collect())
+    assert len(places) == len({place[:3] for place in places})
