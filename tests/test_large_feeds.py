@@ -132,3 +132,13 @@ def test_the_history_is_replayed_in_small_tasks_from_a_feed_stored_by_member(spa
     typed = warehouse.database("landing").read("employees_typed")
     places = set(typed.selectExpr("first_name", "last_name", "home_organization", "input_file_name()").collect())
     assert len(places) == len({place[:3] for place in places})
+
+
+def test_a_deduplicated_source_is_verified_by_hashes_alone(spark):
+    spec = replace(SPEC, deduplicated=True)
+    source = table(spark, SOURCE, [(member, "Oslo", 1.0, None) for member in ("a", "b", "", None)])
+    with plans_run(spark) as plans:
+        verify_deduplicated(source, spec)
+    assert {keys for keys, _ in shuffles(plans)} == {"_hash"}
+    with pytest.raises(LoadRefusedError, match=r"\(None,\) occurs 2 times"):
+        verify_deduplicated(source.union(source.where("id IS NULL")), spec)
