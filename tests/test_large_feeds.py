@@ -142,3 +142,10 @@ def test_a_deduplicated_source_is_verified_by_hashes_alone(spark):
     assert {keys for keys, _ in shuffles(plans)} == {"_hash"}
     with pytest.raises(LoadRefusedError, match=r"\(None,\) occurs 2 times"):
         verify_deduplicated(source.union(source.where("id IS NULL")), spec)
+
+
+def test_a_rebuild_deduplicates_and_orders_members_after_one_shuffle(spark, odd_dir, small_tasks):
+    with plans_run(spark) as plans:
+        assert_matches_sql(loads.replay_history(spark, odd_dir), odd_dir, loads_sql.REPLAYED_HISTORY)
+    assert "last_name, first_name, home_organization" in sized_shuffles(spark, plans)
+    assert "first_name, last_name, home_organization" not in {keys for keys, _ in shuffles(plans)}
