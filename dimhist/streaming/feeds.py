@@ -35,7 +35,7 @@ class FeedDedupe(StreamJob):
         return self.passed.read()
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        rows = dedupe(dated(batch, self._column), self._identity)
+        rows = dedupe(dated(batch, self._column), self._identity, deal_by=self._identity)
         if not self.passed.exists():
             return rows
         return join_on(rows, self.passed.read_beside(dated(batch, self._column)), self._identity, "anti")

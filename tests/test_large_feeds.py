@@ -149,3 +149,9 @@ def test_a_rebuild_deduplicates_and_orders_members_after_one_shuffle(spark, odd_
         assert_matches_sql(loads.replay_history(spark, odd_dir), odd_dir, loads_sql.REPLAYED_HISTORY)
     assert "last_name, first_name, home_organization" in sized_shuffles(spark, plans)
     assert "first_name, last_name, home_organization" not in {keys for keys, _ in shuffles(plans)}
+
+
+def test_a_large_batch_of_a_stream_is_deduplicated_in_small_tasks(spark, odd_dir, small_tasks):
+    with plans_run(spark) as plans:
+        assert_matches_sql(loads.stream_feed_dedupe(spark, odd_dir), odd_dir, loads_sql.DATED_FILTERED_FEED)
+    assert sized_shuffles(spark, plans) == {"last_name, first_name, home_organization, snapshot_date"}
