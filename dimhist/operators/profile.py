@@ -114,7 +114,7 @@ def volatility(feed: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     An attribute that often flips back is noise, and better kept as Type 1.
     """
     attributes = [name for name in feed.columns if name not in (*keys, column)]
-    rows = dedupe(dated(feed, column), [*keys, "snapshot_date"])
+    rows = dedupe(dated(feed, column), [*keys, "snapshot_date"], deal_by=keys)
     # A member has one row per date by now.
     in_time = Window.partitionBy(*keys).orderBy("snapshot_date")
     values = pack(attributes)

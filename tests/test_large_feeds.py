@@ -155,3 +155,11 @@ def test_a_large_batch_of_a_stream_is_deduplicated_in_small_tasks(spark, odd_dir
     with plans_run(spark) as plans:
         assert_matches_sql(loads.stream_feed_dedupe(spark, odd_dir), odd_dir, loads_sql.DATED_FILTERED_FEED)
     assert sized_shuffles(spark, plans) == {"last_name, first_name, home_organization, snapshot_date"}
+
+
+def test_volatility_deduplicates_and_compares_members_after_one_shuffle(spark, odd_dir, small_tasks):
+    with plans_run(spark) as plans:
+        assert_matches_sql(quality.attribute_volatility(spark, odd_dir), odd_dir, quality_sql.ATTRIBUTE_CHANGE_COUNTS)
+    member = "last_name, first_name, home_organization"
+    assert sized_shuffles(spark, plans) == {member}
+    assert sum(keys == member for keys, _ in shuffles(plans)) == 1
