@@ -36,7 +36,7 @@ def backfill(dimension: DataFrame, source: DataFrame, spec: DimensionSpec, as_of
     late_values = {name: F.col("_late")[name] for name in spec.attributes}
     second_parts = split.withColumns(late_values | {"begin_date": at, "version": F.expr("version + 1")})
     second_parts = second_parts.withColumn("_origin", F.col("key")).drop("_late")
-    second_parts = assign_keys(second_parts, [*spec.keys, "_origin"], highest_key(dimension))
+    second_parts = assign_keys(second_parts, [*spec.keys, "_origin"], highest_key(dimension), stored=True)
     parts = first_parts.drop("_late").unionByName(second_parts.drop("_origin"))
 
     moved = split.select(*spec.keys).distinct().withColumn("_moved", F.lit(1))

@@ -56,7 +56,7 @@ def replay_states(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec, co
     journal = materialize(_journal(dimension, feed, spec, column))
     identity = _key_order(spec)
     inserted = journal.where("_change = 'insert'").select("key", *identity)
-    keys = assign_keys(inserted, identity, highest_key(dimension))
+    keys = assign_keys(inserted, identity, highest_key(dimension), stored=True)
     added = join_on(journal.where("key IS NULL").drop("key"), keys, identity)
     rows = journal.where("key IS NOT NULL").unionByName(added)
     return States(dimension, materialize(rows.select(*dimension.columns, "_since", "_until")))

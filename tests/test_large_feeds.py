@@ -6,10 +6,12 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimhist.errors import LoadRefusedError
 from dimhist.jobs.load import first_load
 from dimhist.jobs.schedule import scheduled_load
+from dimhist.operators.numbering import fill_keys, number_rows
 from dimhist.operators.sizing import TASK_ROWS
 from dimhist.operators.staging import verify_deduplicated
 from dimhist.plans.staff import (
@@ -24,6 +26,7 @@ from dimhist.plans.staff import (
     quality_sql,
 )
 from dimhist.plans.tables import read
+from dimhist.sources import scratch
 from dimhist.sources.catalog import Warehouse
 from dimhist.spec import LoadSpec
 from tests.support import (
@@ -59,6 +62,11 @@ def sized_shuffles(spark, plans):
     return {keys for keys, tasks in shuffles(plans) if tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))}
 
 
+def most_rows_in_a_file(rows):
+    """The most rows that one task has written, of rows that are read straight from files."""
+    return max(size for _, size in rows.select(F.input_file_name().alias("file")).groupBy("file").count().collect())
+
+
 def test_matching_finds_the_same_pairs_in_small_tasks_without_a_shuffle_per_block(spark, odd_dir, request):
     with plans_run(spark) as plans:
         expected = estimates.member_match_model(spark, odd_dir).drop("probability").collect()
@@ -151,6 +159,39 @@ def test_a_rebuild_deduplicates_and_orders_members_after_one_shuffle(spark, odd_
     assert "first_name, last_name, home_organization" not in {keys for keys, _ in shuffles(plans)}
 
 
+def test_a_rebuild_gives_its_keys_in_small_tasks(spark, odd_dir):
+    task_rows = len(sql_rows(odd_dir, loads_sql.REPLAYED_HISTORY)) // 30
+    with settings(spark, HOT_GROUPS | {TASK_ROWS: str(task_rows)}):
+        history = loads.replay_history(spark, odd_dir)
+    assert_matches_sql(history, odd_dir, loads_sql.REPLAYED_HISTORY)
+    assert most_rows_in_a_file(history) <= 2 * task_rows
+
+
+@pytest.mark.parametrize("added", [2000, 8000])
+def test_more_added_rows_are_keyed_in_more_tasks_and_not_in_larger_ones(spark, added):
+    rows = spark.range(1, added + 11).selectExpr("IF(id <= 10, id, NULL) AS key", "id")
+    with settings(spark, {TASK_ROWS: "100"}):
+        keyed = fill_keys(rows, ["id"], 10)
+    assert_rows(keyed, rows.select("id", "id"))
+    assert most_rows_in_a_file(keyed) <= 200
+
+
+def test_numbering_computes_its_rows_once_and_keeps_only_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def negated(number):
+        computed.add(1)
+        return -number
+
+    with settings(spark, {TASK_ROWS: "50"}):
+        numbered = number_rows(spark.range(500).select(negated("id").alias("value")), ["value"], "n")
+    assert_rows(numbered, [(-number, 500 - number) for number in range(500)])
+    assert computed.value == 500
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_large_batch_of_a_stream_is_deduplicated_in_small_tasks(spark, odd_dir, small_tasks):
     with plans_run(spark) as plans:
         assert_matches_sql(loads.stream_feed_dedupe(spark, odd_dir), odd_dir, loads_sql.DATED_FILTERED_FEED)
